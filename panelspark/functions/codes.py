@@ -11,15 +11,12 @@ from panelspark.functions.numbers import to_whole_number
 COUNTY_CODE_WIDTH = 5
 
 
-def place_code(*parts: ColumnOrName) -> Column:
+def place_code(text: ColumnOrName) -> Column:
     """The code that text spells, as a number: ``01001``, ``1001`` and ``1001.0`` are all 1001.
 
-    Several parts, such as the state's and the county's digits, are put together first. Text that is no
-    whole number, or a negative one, has no code.
+    Text that is no whole number, or a negative one, has no code.
     """
-    text = F.concat(*parts)
-    number = to_whole_number(text)
-    return F.when(~text.contains("-") | (number >= 0), number)
+    return to_whole_number(text, allow_negative=False)
 
 
 def zero_pad(code: ColumnOrName, width: int = COUNTY_CODE_WIDTH, missing: int | None = None) -> Column:

@@ -56,13 +56,13 @@ def coordinates_text(geometry: ColumnOrName, compact_json: ColumnOrName) -> Colu
     # Collections cannot nest deeper than the number of times that their member list is named.
     levels = F.array_repeat(F.lit(0), F.regexp_count(compact_json, F.lit('"geometries":')))
     leaves = F.aggregate(levels, F.array(geometry), open_collections)
-    text = F.array_join(F.transform(leaves, lambda leaf: F.to_json(member(leaf, "coordinates"))), " ")
-    return F.regexp_replace(text, _STRING, "null")
+    return F.array_join(F.transform(leaves, lambda leaf: F.to_json(member(leaf, "coordinates"))), " ")
 
 
 def ordinates(coordinates: ColumnOrName, axis: int) -> Column:
     """The longitudes (axis 0) or latitudes (axis 1) of all positions in compact JSON text."""
-    return F.regexp_extract_all(coordinates, F.lit(_POSITION), axis + 1).cast("array<double>")
+    without_strings = F.regexp_replace(coordinates, _STRING, "null")
+    return F.regexp_extract_all(without_strings, F.lit(_POSITION), axis + 1).cast("array<double>")
 
 
 def geometry_text(geometry_type: ColumnOrName, coordinates: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from panelspark.functions import ColumnOrName, as_column
 
 _NUMBER = r"^ *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 _ZERO = r"^ *[+-]?0+(?:\.0+)?(?:[eE][+-]?[0-9]+)? *\z"
-_PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def to_number(text: ColumnOrName) -> Column:
@@ -21,15 +21,16 @@ def to_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def to_whole_number(text: ColumnOrName) -> Column:
+def to_whole_number(text: ColumnOrName, allow_negative: bool = True) -> Column:
     """Text as a bigint if its value is one, however it is spelt: ``47``, ``047``, ``47.0`` or ``4.7e1``."""
     text = as_column(text)
     # A double would lose the last digits of a large value, so the rarer spellings go through a decimal.
     exact = F.trim(text).try_cast("decimal(38,19)")
+    magnitude = F.abs(to_number(text)) if allow_negative else to_number(text)
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+        F.when(text.rlike(_DIGITS), text.try_cast("long"))
         .when(text.rlike(_ZERO), 0)
-        .when((F.abs(to_number(text)) >= 1) & (exact % 1 == 0), exact.try_cast("long"))
+        .when((magnitude >= 1) & (exact % 1 == 0), exact.try_cast("long"))
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class Panel:
         """The columns that identify one row."""
         return [*self.keys, self.order]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """One entity's rows, oldest first."""
         return Window.partitionBy(*self.keys).orderBy(self.order)
