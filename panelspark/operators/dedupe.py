@@ -1,34 +1,25 @@
-"""One whole row per key.
+"""The first whole rows of each key.
 
-Both steps are aggregations, so each task drops its own repeats before the shuffle and a key with
-millions of copies costs one row per task. They also run on streams, where the rows kept are the state.
+Spark turns a filter on ``row_number`` into a limit per group that every task applies before the shuffle.
+A key with millions of copies therefore costs one row per task, and no task ever receives them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions import ColumnOrName
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], extras: dict[str, Column]
-) -> DataFrame:
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    # One aggregate per column, and not one for a struct of all, lets Spark prune those that nobody reads.
-    picked = {name: pick(name, rank) for name in rows.columns if name not in keys} | extras
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in picked.items()))
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str) -> DataFrame:
+    """The first ``k`` rows of each key, numbered from 1 in the column ``name``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k)
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str, **extras: Column) -> DataFrame:
-    """The row of each key that is lowest in ``order``, which must hold no nulls.
 
-    Values of different rows are never mixed. ``extras`` are further aggregates over all rows of the key.
-    """
-    return _one_per_key(rows, keys, order, F.min_by, extras)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str, **extras: Column) -> DataFrame:
-    """Like ``first_per_key``, for the row that is highest in ``order``."""
-    return _one_per_key(rows, keys, order, F.max_by, extras)
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The row of each key that comes first in ``order``, nulls and all. Values of different rows never mix."""
+    return top_per_key(rows, keys, order, 1, "_position_in_key").drop("_position_in_key")

@@ -1,18 +1,20 @@
-"""Uniqueness measures, and the reports and checks that jobs run on them.
+"""Uniqueness measures, and the reports and checks that jobs make of them.
 
-The measures return one-row tables. ``report_*`` logs them, and ``require_*`` stops a job before it
+A measure is a table of one row. ``report`` logs it, and the ``require_*`` checks stop a job before it
 publishes something wrong. Nulls compare equal throughout, so rows with missing keys count too.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import ratio, sum_or_zero
+from panelspark.operators.day_sets import day_sets
+from panelspark.operators.panel import Panel
 
 log = logging.getLogger(__name__)
 
@@ -24,58 +26,65 @@ class DataQualityError(ValueError):
     """A table breaks a rule that later steps rely on."""
 
 
-def distinct_share(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``n_rows``, ``n_distinct`` and ``distinct_share`` over ``columns``, by default over all of them."""
-    copies = table.groupBy(*(columns or table.columns)).agg(F.count("*").alias("_copies"))
-    counts = copies.agg(sum_or_zero("_copies").alias("n_rows"), F.count("*").alias("n_distinct"))
+def _fingerprint(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so each is marked: (null, 'a') and ('a', null) must differ.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _share(groups: DataFrame, n_distinct: Column) -> DataFrame:
+    counts = groups.agg(sum_or_zero("n_rows").alias("n_rows"), n_distinct.alias("n_distinct"))
     return counts.withColumn("distinct_share", ratio("n_distinct", "n_rows"))
 
 
-def key_repeats(table: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
-    """One row per key with ``n_rows`` and ``conflicting``: whether its rows differ outside ``ignore``."""
-    conflicting = F.lit(False)
-    for name in table.columns:
-        if name not in keys and name not in ignore:
-            partly_null = F.count(name).between(1, F.count("*") - 1)
-            conflicting |= partly_null | ~F.min(name).eqNullSafe(F.max(name))
-    return table.groupBy(*keys).agg(F.count("*").alias("n_rows"), conflicting.alias("conflicting"))
+def distinct_share(table: DataFrame) -> DataFrame:
+    """``n_rows``, ``n_distinct`` and ``distinct_share`` of a table's rows. Select columns first to measure a key."""
+    return _share(table.groupBy(*table.columns).agg(F.count("*").alias("n_rows")), F.count("*"))
+
+
+def panel_key_share(reports: DataFrame, panel: Panel) -> DataFrame:
+    """The ``distinct_share`` of entity and day among dated reports, at a fraction of its shuffle."""
+    return _share(day_sets(reports, panel), sum_or_zero("n_days"))
 
 
-def key_profile(table: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
-    """How many keys there are, how many repeat, and how many of those repeat with other values."""
-    return key_repeats(table, keys, ignore).agg(
-        sum_or_zero("n_rows").alias("n_rows"),
+def key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many keys there are, how many repeat, and how many of those repeat with other values.
+
+    Keys are compared as they are. The rows of one key are compared by a 64-bit fingerprint, so their other
+    columns stay out of the shuffle; the chance of overlooking a conflict is one in 2**64.
+    """
+    fingerprinted = table.select(*keys, _fingerprint(table.columns).alias("_content"))
+    per_key = fingerprinted.groupBy(*keys).agg(
+        F.count("*").alias("_copies"), (F.min("_content") != F.max("_content")).alias("_conflicting")
+    )
+    return per_key.agg(
+        sum_or_zero("_copies").alias("n_rows"),
         F.count("*").alias("n_keys"),
-        ratio(F.count("*"), F.sum("n_rows")).alias("key_share"),
-        F.count_if(F.col("n_rows") > 1).alias("n_repeated_keys"),
-        F.count_if("conflicting").alias("n_conflicting_keys"),
+        ratio(F.count("*"), F.sum("_copies")).alias("key_share"),
+        F.count_if(F.col("_copies") > 1).alias("n_repeated_keys"),
+        F.count_if("_conflicting").alias("n_conflicting_keys"),
     )
 
 
 def approx_key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An estimate of the number of keys, from one scan that shuffles a sketch per task and no rows."""
-    # The hash skips nulls, so each is marked: (null, 'a') and ('a', null) are two keys.
-    fingerprint = F.xxhash64(*keys, *map(F.isnull, keys))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", SKETCH_BITS))
-    counts = table.select(fingerprint.alias("fingerprint")).agg(
-        F.count("*").alias("n_rows"), estimate.alias("approx_keys")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("_key", SKETCH_BITS))
+    fingerprints = table.select(_fingerprint(keys).alias("_key"))
+    counts = fingerprints.agg(F.count("*").alias("n_rows"), estimate.alias("approx_keys"))
     return counts.withColumn("approx_share", ratio("approx_keys", "n_rows"))
 
 
-def report_distinct_share(table: DataFrame, label: str, columns: Sequence[str] | None = None) -> Row:
-    """Log a table's row count and its share of distinct rows, or of distinct ``columns``."""
-    found = distinct_share(table, columns).first()
-    compared = f"({', '.join(columns)})" if columns else "rows"
-    log.info("%s: %d rows, %d distinct %s, share %s", label, found.n_rows, found.n_distinct, compared, found[-1])
+def report(share: DataFrame, label: str) -> Row:
+    """Compute and log a ``distinct_share`` or a ``panel_key_share``."""
+    found = share.first()
+    log.info("%s: %d in all, %d distinct, share %s", label, found.n_rows, found.n_distinct, found.distinct_share)
     return found
 
 
-def require_unique(table: DataFrame, label: str, keys: Sequence[str]) -> None:
-    """Report on ``keys`` and raise unless each occurs once."""
-    found = report_distinct_share(table, label, keys)
+def require_unique(share: DataFrame, label: str) -> None:
+    """Report a share, and raise if it shows any repeat."""
+    found = report(share, label)
     if found.n_rows != found.n_distinct:
-        raise DataQualityError(f"{label}: {found.n_rows} rows for {found.n_distinct} keys ({', '.join(keys)})")
+        raise DataQualityError(f"{label}: only {found.n_distinct} of {found.n_rows} are distinct")
 
 
 def require_same_count(before: DataFrame, after: DataFrame, label: str) -> None:

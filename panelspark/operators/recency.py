@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from panelspark.functions import ColumnOrName
 from panelspark.functions.dates import weekday_name
 from panelspark.functions.labels import indicator
+from panelspark.operators.day_sets import day_sets, list_days
 from panelspark.operators.joins import join_lookup
-from panelspark.operators.panel import WEEK
+from panelspark.operators.panel import WEEK, Panel
 
 
 def overall_max(table: DataFrame, column: ColumnOrName = "date") -> Column:
@@ -23,25 +24,24 @@ def overall_max(table: DataFrame, column: ColumnOrName = "date") -> Column:
     return table.agg(F.max(column)).scalar()
 
 
-def with_date_anchors(rows: DataFrame, max_date: Column, date: str = "date") -> DataFrame:
-    """Add the columns with which a dashboard compares the latest day to the same day of earlier weeks.
+def date_anchors(max_date: Column, date: str = "date") -> dict[str, Column]:
+    """The columns with which a dashboard compares the latest day to the same day of earlier weeks.
 
-    ``max_date`` sets the scope: ``overall_max(rows)`` for the table, ``panel.maximum(date)`` per entity.
+    ``max_date`` sets the scope: the table's ``overall_max``, or a panel's ``maximum`` for each entity's own.
     """
-    day, latest = F.col(date), F.col("max_date")
-    week_before, fortnight_before = F.date_sub(latest, WEEK), F.date_sub(latest, 2 * WEEK)
-    return rows.withColumn("max_date", max_date).withColumns(
-        {
-            "one_week_date": week_before,
-            "two_week_date": fortnight_before,
-            "max_date_ind": indicator(day == latest),
-            "one_wk_ind": indicator(day == week_before),
-            "two_week_ind": indicator(day == fortnight_before),
-            "weekday": weekday_name(day),
-            "max_weekday": weekday_name(latest),
-            "weekday_match": indicator(F.weekday(day) == F.weekday(latest)),
-        }
-    )
+    day = F.col(date)
+    week_before, fortnight_before = F.date_sub(max_date, WEEK), F.date_sub(max_date, 2 * WEEK)
+    return {
+        "max_date": max_date,
+        "one_week_date": week_before,
+        "two_week_date": fortnight_before,
+        "max_date_ind": indicator(day == max_date),
+        "one_wk_ind": indicator(day == week_before),
+        "two_week_ind": indicator(day == fortnight_before),
+        "weekday": weekday_name(day),
+        "max_weekday": weekday_name(max_date),
+        "weekday_match": indicator(F.datediff(max_date, day) % WEEK == 0),
+    }
 
 
 def newer_than(rows: DataFrame, high_water: Column, date: str = "date") -> DataFrame:
@@ -64,12 +64,13 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], date: str = "date") -> Dat
     return join_lookup(rows, last_days, [*keys, date], how="inner", null_safe=True)
 
 
-def complete_dates(panel_rows: DataFrame, at_least: int, count_as: str, date: str = "date") -> DataFrame:
-    """The dates on which ``at_least`` entities have a row, with their number: one row per calendar day."""
-    return panel_rows.groupBy(date).agg(F.count("*").alias(count_as)).where(F.col(count_as) >= at_least)
+def complete_dates(reports: DataFrame, panel: Panel, at_least: int, count_as: str) -> DataFrame:
+    """The dates on which ``at_least`` entities report, with their number: one row per calendar day."""
+    dates = list_days(day_sets(reports, panel), panel).groupBy(panel.order).agg(F.count("*").alias(count_as))
+    return dates.where(F.col(count_as) >= at_least)
 
 
 def last_reported(rows: DataFrame, measures: Mapping[str, str], date: str = "date") -> DataFrame:
     """For each ``{feed: column}`` of ``measures``, the ``last_date`` with a value; null if it never has one."""
-    last_dates = [F.max(F.when(F.col(column).isNotNull(), F.col(date))).alias(feed) for feed, column in measures.items()]
+    last_dates = [F.max(F.when(F.isnotnull(column), F.col(date))).alias(feed) for feed, column in measures.items()]
     return rows.agg(*last_dates).unpivot([], list(measures), "feed", "last_date")

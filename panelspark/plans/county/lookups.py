@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.codes import place_code, zero_pad
 from panelspark.functions.labels import label_winner
 from panelspark.functions.numbers import ratio, to_number, to_whole_number
 from panelspark.operators.ordering import tail
+from panelspark.operators.steps import with_required
 from panelspark.sources.tables import LINE_NO, read_table
 
 log = logging.getLogger(__name__)
@@ -25,18 +26,13 @@ CODE_COLUMNS = {
     ELECTION: ["combined_fips"],
 }
 
-
-def _attributes_of(source: str) -> dict[str, Column]:
-    """What a file says about a county."""
-    if source == POPULATION:
-        names = {name: F.col(name) for name in ("sumlev", "stname", "ctyname")}
-        return names | {"pop": to_whole_number("popestimate2019")}
-    if source == METRO:
-        return {name: F.col(name) for name in ("cbsaname", "msaname")}
-    if source == DENSITY:
-        return {"pop_density": ratio(to_number("population"), to_number("area_in_square_miles_total_area"))}
-    votes = {name: F.col(name) for name in ("votes_dem", "votes_gop")}
-    return votes | {"result2016": label_winner("votes_dem", "votes_gop")}
+# The columns in which each file describes a county.
+_DESCRIPTIONS = {
+    POPULATION: ["sumlev", "stname", "ctyname", "popestimate2019"],
+    METRO: ["cbsaname", "msaname"],
+    DENSITY: ["population", "area_in_square_miles_total_area"],
+    ELECTION: ["votes_dem", "votes_gop"],
+}
 
 
 def coded_rows(lookups: DataFrame, *sources: str) -> DataFrame:
@@ -56,8 +52,16 @@ def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
     for source in sources:
         line_in_source = F.when(F.col("source") == source, F.col(LINE_NO))
         columns.append((F.count(line_in_source) > 0).alias(f"in_{source}"))
-        columns += [F.min_by(value, line_in_source).alias(name) for name, value in _attributes_of(source).items()]
-    return coded_rows(lookups, *sources).groupBy("code").agg(*columns).where(F.col("code").isNotNull())
+        columns += [F.min_by(name, line_in_source).alias(name) for name in _DESCRIPTIONS[source]]
+    profiles = with_required(coded_rows(lookups, *sources), "code", F.col("code")).groupBy("code").agg(*columns)
+
+    if POPULATION in sources:
+        profiles = profiles.withColumn("pop", to_whole_number("popestimate2019"))
+    if DENSITY in sources:
+        profiles = profiles.withColumn("pop_density", ratio(*map(to_number, _DESCRIPTIONS[DENSITY])))
+    if ELECTION in sources:
+        profiles = profiles.withColumn("result2016", label_winner(*_DESCRIPTIONS[ELECTION]))
+    return profiles
 
 
 def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.dedupe import last_per_key
 from panelspark.operators.incremental import revised_rows
 from panelspark.plans.county.series import PLACE, with_daily_counts
 from panelspark.sources.keyed_table import KeyedTable
@@ -31,7 +30,7 @@ def apply_load(store: KeyedTable, load: DataFrame) -> None:
     written, so applying a load again, after a stop or by mistake, writes none.
     """
     stored = store.read(matching=load.select(*PLACE.keys))
-    store.commit(store.next_version(), revised_rows(stored, load, PLACE, last_per_key, LINE_NO, with_daily_counts))
+    store.commit(store.next_version(), revised_rows(stored, load, PLACE, F.desc(LINE_NO), with_daily_counts))
 
 
 def split_into_loads(feed: DataFrame, n_loads: int) -> list[DataFrame]:

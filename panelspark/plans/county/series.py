@@ -52,8 +52,12 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first whole report of each county and day, with how often and in how many versions it came."""
     feed = read_table(spark, data_dir, "county_cases")
     versions = feed.groupBy(*PLACE.row_key, *REPORTED).agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("copies"))
-    first = first_per_key(versions, PLACE.row_key, LINE_NO, n_reports=F.sum("copies"), n_versions=F.count("*"))
-    return first.select(*PLACE.row_key, LINE_NO, *REPORTED, "n_reports", "n_versions")
+    days = versions.groupBy(*PLACE.row_key).agg(
+        F.min(F.struct(LINE_NO, *REPORTED)).alias("first"),
+        F.sum("copies").alias("n_reports"),
+        F.count("*").alias("n_versions"),
+    )
+    return days.select(*PLACE.row_key, "first.*", "n_reports", "n_versions")
 
 
 def county_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import per_capita, sum_or_zero
 from panelspark.functions.patches import Patch, patch_by_key
+from panelspark.operators.dedupe import top_per_key
 from panelspark.operators.joins import join_lookup
-from panelspark.operators.ordering import top_per_group
 from panelspark.operators.panel import Panel
 from panelspark.operators.recency import overall_max
 from panelspark.plans.county.enrich import NEW_YORK_CITY, NEW_YORK_CITY_METRO
@@ -99,7 +99,7 @@ def county_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
             "avg_per_1k": per_capita("week_cases", F.col("week_rows") * F.col("pop").cast("double")),
         }
     )
-    hotspots = top_per_group(candidates, ["state"], [F.col("avg_per_1k").desc(), "county"], k, "hotspot_rank")
+    hotspots = top_per_key(candidates, ["state"], [F.col("avg_per_1k").desc(), "county"], k, "hotspot_rank")
     return hotspots.select(*PLACE.keys, "hotspot_rank", "date", "pop", CASES.average, "avg_per_1k")
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import ratio, relative_change, sum_or_zero
-from panelspark.operators.panel import Panel
-from panelspark.operators.recency import with_date_anchors
-from panelspark.plans.state.tracking import NEW_TESTS, STATE, correct_test_counts, read_state_days, with_tracking_trends
-from panelspark.plans.trends import CASES, DEATHS, TESTS, with_trends
+from panelspark.operators.panel import WEEK, Panel
+from panelspark.plans.state.tracking import NEW_TESTS, PATIENTS, STATE, corrected_tests, read_state_days, state_averages
+from panelspark.plans.trends import CASES, DEATHS, TESTS, averages
 
 # The nation is a single series with one row per calendar day, as small as any one state's.
 NATION = Panel([])
@@ -18,31 +17,28 @@ _NATIONAL_SUMS = {
     "new_cases": "positive_increase",
     "new_deaths": "death_increase",
     "new_tests": NEW_TESTS,
-    "hospitalized": "hospitalized_currently",
+    "hospitalized": PATIENTS,
 }
 
 
 def national_testing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national curve: daily cases, deaths, tests and hospital load, with averages and weekly positivity."""
     sums = [sum_or_zero(measure).alias(name) for name, measure in _NATIONAL_SUMS.items()]
-    states = correct_test_counts(read_state_days(spark, data_dir))
+    states = read_state_days(spark, data_dir).withColumns(corrected_tests())
     days = states.groupBy("date").agg(F.count("*").alias("n_states"), *sums)
-    trends = with_trends(days, NATION, {CASES: "new_cases", DEATHS: "new_deaths", TESTS: "new_tests"})
-    positivity = ratio(CASES.average, TESTS.average).alias("thiswk_pp")
-    return trends.select(*days.columns, CASES.average, DEATHS.average, TESTS.average, positivity)
+    trends = days.withColumns(averages(NATION, {CASES: "new_cases", DEATHS: "new_deaths", TESTS: "new_tests"}))
+    return trends.withColumn("thiswk_pp", ratio(CASES.average, TESTS.average))
 
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per state: its latest case average beside those of one and two weeks before, and its direction."""
 
-    def average_on(anchor: str) -> Column:
-        return F.max(F.when(F.col("date") == F.col(anchor), F.col(CASES.average)))
+    def average_of(weeks_back: int) -> Column:
+        return F.max(F.when(F.datediff("max_date", "date") == weeks_back * WEEK, F.col(CASES.average)))
 
-    days = with_date_anchors(with_tracking_trends(read_state_days(spark, data_dir)), STATE.maximum("date"))
+    days = read_state_days(spark, data_dir).withColumns(state_averages(CASES) | {"max_date": STATE.maximum("date")})
     states = days.groupBy("state_abb", "max_date").agg(
-        average_on("max_date").alias("avg_now"),
-        average_on("one_week_date").alias("avg_one_week"),
-        average_on("two_week_date").alias("avg_two_weeks"),
+        average_of(0).alias("avg_now"), average_of(1).alias("avg_one_week"), average_of(2).alias("avg_two_weeks")
     )
     now, before = F.col("avg_now"), F.col("avg_one_week")
     direction = F.when(now > before, "rising").when(now < before, "falling").when(now == before, "flat")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.joins import align_panels
 from panelspark.operators.panel import WEEK
 from panelspark.operators.recency import overall_max
-from panelspark.plans.federal.feeds import HOSPITAL_MEASURES, HOSPITALIZED, STATE, dated_history
+from panelspark.plans.federal.feeds import HOSPITAL_MEASURES, HOSPITALIZED, STATE
 from panelspark.plans.federal.hospitals import provisional_days, settled_days, surviving_downloads
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import counts_schema, read_table
@@ -70,7 +70,7 @@ def hospital_history_catch_up(
     after. So a first run too shows what the newest history did to the provisional figures.
     """
     store = open_hospital_store(spark, store_dir or new_folder(spark, "hospital_history_catch_up"))
-    settled = stage(settled_days(dated_history(read_table(spark, data_dir, "hospital_history"))), "settled_days")
+    settled = stage(settled_days(read_table(spark, data_dir, "hospital_history")), "settled_days")
     provisional = provisional_days(surviving_downloads(read_table(spark, data_dir, "hospital_daily")))
 
     if store.next_version() == 0:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import ANY_LAYOUT, MONTH_DAY_YEAR, YEAR_MONTH_DAY, parse_date
 from panelspark.operators.panel import Panel
+from panelspark.operators.recency import overall_max
+from panelspark.operators.steps import with_required
 from panelspark.sources.tables import ADMISSIONS, BEDS, ICU_PATIENTS
 
 STATE = Panel(["state"])
@@ -34,7 +36,13 @@ def _date_of(feed_name: str) -> Column:
 
 
 def _dated(feed: DataFrame, feed_name: str) -> DataFrame:
-    return feed.withColumn("date", _date_of(feed_name)).where(F.col("date").isNotNull())
+    return with_required(feed, "date", _date_of(feed_name))
+
+
+def latest_date(feed: DataFrame, feed_name: str) -> Column:
+    """The last readable date that a feed names, null if there is none. Each spelling is read only once."""
+    column, _ = DATE_SPELLINGS[feed_name]
+    return overall_max(feed.select(column).distinct(), _date_of(feed_name))
 
 
 def dated_cases(case_death: DataFrame) -> DataFrame:
@@ -60,4 +68,4 @@ def download_rows(hospital_daily: DataFrame) -> DataFrame:
 
 def dated_downloads(hospital_daily: DataFrame) -> DataFrame:
     """The provisional hospital rows that have a readable ``date``."""
-    return download_rows(hospital_daily).where(F.col("date").isNotNull())
+    return with_required(download_rows(hospital_daily), "date", F.col("date"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.numbers import ratio, row_total, sum_or_zero
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, stack
-from panelspark.operators.recency import newer_than, overall_max, trailing_days
+from panelspark.operators.recency import newer_than, trailing_days
 from panelspark.plans.federal.feeds import (
     HOSPITAL_MEASURES,
     HOSPITALIZED,
@@ -20,6 +20,7 @@ from panelspark.plans.federal.feeds import (
     dated_downloads,
     dated_history,
     download_rows,
+    latest_date,
 )
 from panelspark.sources.snapshots import SNAPSHOT_DATE, name_snapshots, read_snapshots, save_snapshots
 from panelspark.sources.tables import ADMISSIONS, LINE_NO, counts_schema, read_table
@@ -45,8 +46,8 @@ def save_and_replay(hospital_daily: DataFrame, store_dir: str) -> DataFrame:
 
 
 def settled_days(history: DataFrame) -> DataFrame:
-    """The first of the dated history's reports for each state and day."""
-    return first_per_key(history, STATE.row_key, LINE_NO).drop(LINE_NO)
+    """The history's first report of each state and readable day."""
+    return first_per_key(dated_history(history), STATE.row_key, LINE_NO).drop(LINE_NO)
 
 
 def provisional_days(snapshots: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def provisional_days(snapshots: DataFrame) -> DataFrame:
 
 def provisional_rows(downloaded: DataFrame, history: DataFrame) -> DataFrame:
     """The downloaded rows from after the last day of any state's history, tagged as provisional."""
-    return newer_than(downloaded, overall_max(history)).withColumn("provisional", F.lit("Yes"))
+    return newer_than(downloaded, latest_date(history, "hospital_history")).withColumn("provisional", F.lit("Yes"))
 
 
 def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -97,12 +98,12 @@ def hospital_panel(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Save the downloads, then extend the settled history by all snapshots and add the daily change."""
     store_dir = store_dir or new_folder(spark, "hospital_panel")
     snapshots = save_and_replay(read_table(spark, data_dir, "hospital_daily"), store_dir)
-    return extend_history(dated_history(read_table(spark, data_dir, "hospital_history")), snapshots)
+    return extend_history(read_table(spark, data_dir, "hospital_history"), snapshots)
 
 
 def recent_hospital_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National hospital totals for the last six provisional days, as a check that the downloads look sane."""
-    history = dated_history(read_table(spark, data_dir, "hospital_history"))
+    history = read_table(spark, data_dir, "hospital_history")
     snapshots = surviving_downloads(read_table(spark, data_dir, "hospital_daily"))
     return national_totals(provisional_rows(snapshots, history))
 
@@ -111,7 +112,7 @@ def provisional_vs_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each state's first provisional bed counts were from those that later settled."""
     downloads = dated_downloads(read_table(spark, data_dir, "hospital_daily"))
     first = first_per_key(downloads, STATE.row_key, "downloaded_at", LINE_NO)
-    settled = settled_days(dated_history(read_table(spark, data_dir, "hospital_history")))
+    settled = settled_days(read_table(spark, data_dir, "hospital_history"))
     pairs = align_panels(
         first.select(*STATE.row_key, F.col(HOSPITALIZED).alias("first")),
         settled.select(*STATE.row_key, F.col(HOSPITALIZED).alias("settled")),

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.functions.numbers import ratio, row_total
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import join_lookup
-from panelspark.operators.quality import report_distinct_share
+from panelspark.operators.quality import panel_key_share, report
 from panelspark.operators.recency import complete_dates, overall_max
 from panelspark.operators.reshape import pivot_wider
-from panelspark.plans.federal.feeds import OUTCOMES, STATE, dated_cases, dated_tests
+from panelspark.plans.federal.feeds import OUTCOMES, STATE, dated_cases, dated_tests, latest_date
 from panelspark.sources.tables import LINE_NO, read_table
 
 # A date counts as reported once this many states have a row for it.
 MIN_STATES = 5
 
+_CASE_COUNTS = ["tot_cases", "tot_death", "new_case", "new_death"]
 _TEST_MEASURES = {"new_tests": "new_results_reported", "total_tests": "total_results_reported"}
 
 
@@ -31,25 +32,25 @@ def with_test_averages(days: DataFrame) -> DataFrame:
 
 def spread_tests(lab_tests: DataFrame) -> DataFrame:
     """One row per state and day with the results by outcome. Inconclusive ones don't count as tests."""
-    results = dated_tests(lab_tests)
-    wide = pivot_wider(results, STATE.row_key, "overall_outcome", OUTCOMES, _TEST_MEASURES, LINE_NO)
+    wide = pivot_wider(dated_tests(lab_tests), STATE.row_key, "overall_outcome", OUTCOMES, _TEST_MEASURES, LINE_NO)
     days = wide.withColumn("new_tests", row_total("new_tests_negative", "new_tests_positive"))
     return with_test_averages(days).withColumns(
         {
             "pct_pos": ratio("new_tests_positive", "new_tests"),
             "last_report_date": STATE.maximum("date"),
-            "test_date": overall_max(results),
+            "test_date": latest_date(lab_tests, "lab_tests"),
         }
     )
 
 
 def smooth_cases(case_death: DataFrame, min_states: int = MIN_STATES) -> DataFrame:
     """One row per state and sufficiently reported day. The averages come first, so dropped days still feed them."""
-    days = first_per_key(dated_cases(case_death), STATE.row_key, LINE_NO).drop(LINE_NO)
+    reports = dated_cases(case_death)
+    days = first_per_key(reports, STATE.row_key, LINE_NO).select(*STATE.row_key, *_CASE_COUNTS)
     smoothed = days.withColumns(
         {"new_case_7d_avg": STATE.moving_mean("new_case"), "new_death_7d_avg": STATE.moving_mean("new_death")}
     )
-    reported = complete_dates(days, min_states, "n_states")
+    reported = complete_dates(reports, STATE, min_states, "n_states")
     return join_lookup(smoothed, reported, "date", "inner").withColumn("case_death_date", overall_max(reported))
 
 
@@ -61,5 +62,5 @@ def testing_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_death_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed federal cases and deaths per state, without the dates on which too few states reported."""
     feed = read_table(spark, data_dir, "case_death")
-    report_distinct_share(dated_cases(feed), "federal case feed", STATE.row_key)
+    report(panel_key_share(dated_cases(feed), STATE), "federal case feed keys")
     return smooth_cases(feed)

@@ -11,10 +11,10 @@ from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import ratio_or_zero
 from panelspark.functions.patches import fill_zero_until
 from panelspark.operators.joins import align_panels, join_lookup, stack
-from panelspark.operators.quality import report_distinct_share, require_unique
+from panelspark.operators.quality import panel_key_share, report, require_unique
 from panelspark.operators.recency import last_reported, overall_max
 from panelspark.plans.federal import hospitals
-from panelspark.plans.federal.feeds import HOSPITALIZED, STATE, dated_cases, dated_history
+from panelspark.plans.federal.feeds import HOSPITALIZED, STATE, dated_cases
 from panelspark.plans.federal.panels import smooth_cases, spread_tests, with_test_averages
 from panelspark.plans.state.lookups import states_by_code
 from panelspark.sources.sinks import write_csv
@@ -56,16 +56,16 @@ def _publish(spark: SparkSession, data_dir: str, snapshots: DataFrame, output_di
     panels = align_panels(
         smooth_cases(case_death),
         spread_tests(read_table(spark, data_dir, "lab_tests")),
-        hospitals.extend_history(dated_history(read_table(spark, data_dir, "hospital_history")), snapshots),
+        hospitals.extend_history(read_table(spark, data_dir, "hospital_history"), snapshots),
         on=STATE.row_key,
     )
     merged, _ = run_together(
         spark,
         lambda: stage(panels, "federal_panels"),
-        lambda: report_distinct_share(dated_cases(case_death), "federal case feed", STATE.row_key),
+        lambda: report(panel_key_share(dated_cases(case_death), STATE), "federal case feed keys"),
     )
     table = fill_and_smooth(merged, read_table(spark, data_dir, "state_lookups"))
-    require_unique(table, "federal table", STATE.row_key)
+    require_unique(panel_key_share(table, STATE), "federal table keys")
     write_csv(table, f"{output_dir}/federal")
     return table
 
@@ -89,7 +89,7 @@ def federal_daily_run(
     """
     store_dir = store_dir or new_folder(spark, "federal_store")
     snapshots = hospitals.save_and_replay(read_table(spark, data_dir, "hospital_daily"), store_dir)
-    history = dated_history(read_table(spark, data_dir, "hospital_history"))
+    history = read_table(spark, data_dir, "hospital_history")
     provisional = stage(hospitals.provisional_rows(snapshots, history), "provisional_rows")
 
     table = _publish(spark, data_dir, provisional, output_dir or new_folder(spark, "federal_daily_run"))

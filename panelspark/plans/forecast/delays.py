@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.regression import fit_lines, fit_non_negative
-from panelspark.plans.state.totals import DEATH_DELAYS, PROJECTION_DELAY, state_death_outlook
-from panelspark.plans.state.tracking import DAILY_COUNTS, STATE, read_state_days
-from panelspark.plans.trends import CASES, DEATHS, with_trends
+from panelspark.plans.state.totals import DEATH_DELAYS, LATER_DEATHS, PROJECTION_DELAY, state_death_outlook
+from panelspark.plans.state.tracking import STATE, read_state_days, state_averages
+from panelspark.plans.trends import CASES, DEATHS
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's two-week death projections scored against the death averages that followed."""
-    projected, outcome = "deaths_proj_2wks", f"deaths_in_{PROJECTION_DELAY}days"
+    projected, outcome = "deaths_proj_2wks", LATER_DEATHS[PROJECTION_DELAY]
     scored = state_death_outlook(spark, data_dir).dropna(subset=[projected, outcome])
     return scored.groupBy("state_abb").agg(
         F.count("*").alias("n_days"),
@@ -25,7 +25,7 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_death_lag_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and delay, the straight line by which later death averages follow the case average."""
-    trends = with_trends(read_state_days(spark, data_dir), STATE, DAILY_COUNTS)
+    trends = read_state_days(spark, data_dir).withColumns(state_averages(CASES, DEATHS))
     later = trends.withColumns({str(delay): STATE.lead(DEATHS.average, delay) for delay in DEATH_DELAYS})
     pairs = later.unpivot(["state_abb", CASES.average], [str(delay) for delay in DEATH_DELAYS], "lag_rows", "deaths")
     fits = fit_lines(pairs, ["state_abb", "lag_rows"], CASES.average, "deaths")
@@ -34,7 +34,7 @@ def case_death_lag_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def death_delay_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's fatality ratio split over the delays of 14, 21 and 28 rows, with no negative share."""
-    trends = with_trends(read_state_days(spark, data_dir), STATE, DAILY_COUNTS, strict=True)
+    trends = read_state_days(spark, data_dir).withColumns(state_averages(CASES, DEATHS, strict=True))
     earlier = trends.withColumns({f"cases_{delay}": STATE.lag(CASES.average, delay) for delay in DEATH_DELAYS})
     weights = {f"w{delay}": f"cases_{delay}" for delay in DEATH_DELAYS}
     return fit_non_negative(earlier, STATE.keys, weights, DEATHS.average)

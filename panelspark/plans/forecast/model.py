@@ -16,8 +16,8 @@ from panelspark.functions.numbers import ratio, row_total
 from panelspark.operators.recency import overall_max
 from panelspark.operators.regression import fit_non_negative
 from panelspark.plans.state.totals import PROJECTION_DELAY
-from panelspark.plans.state.tracking import DAILY_COUNTS, STATE, read_state_days
-from panelspark.plans.trends import CASES, DEATHS, with_trends
+from panelspark.plans.state.tracking import STATE, read_state_days, state_averages
+from panelspark.plans.trends import CASES, DEATHS
 from panelspark.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def _follow_cases(delay: int) -> Column:
 
 def forecast_inputs(days: DataFrame) -> DataFrame:
     """Each row's ``COMPONENTS``, made from nothing later than the row, and the ``outcome`` that they aim at."""
-    trends = with_trends(days, STATE, DAILY_COUNTS, strict=True).withColumns(
+    trends = days.withColumns(state_averages(CASES, DEATHS, strict=True)).withColumns(
         {f"_cases_{delay}": STATE.lag(CASES.average, delay) for delay in DELAYED.values()}
     )
     components = {UNCHANGED: F.col(DEATHS.average)} | {name: _follow_cases(delay) for name, delay in DELAYED.items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.codes import place_code
+from panelspark.operators.day_sets import day_sets, list_days
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, join_lookup
 from panelspark.plans.county.lookups import SOURCES, county_profiles
@@ -37,14 +38,16 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HISTORY) -> DataFrame:
     """The places with too few days for a weekly average. A misspelt name shows up here as a place of its own."""
-    days = first_reports(read_table(spark, data_dir, "county_cases"))
-    places = days.groupBy(*PLACE.keys).agg(
-        F.count("*").alias("n_dates"),
+    feed = read_table(spark, data_dir, "county_cases")
+    lengths = day_sets(feed, PLACE).groupBy(*PLACE.keys).agg(F.sum("n_days").alias("n_dates"))
+    # Only the reports of short places are shuffled. They are few, unless they are repeats.
+    reports = join_lookup(feed, lengths.where(F.col("n_dates") < min_history), PLACE.keys, "inner")
+    places = first_reports(reports).groupBy(*PLACE.keys, "n_dates")
+    return places.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.max_by("cases", "date").alias("last_cases"),
     )
-    return places.where(F.col("n_dates") < min_history)
 
 
 def negative_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,8 @@ def negative_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing days inside each county's series, across which seven rows are more than a week."""
-    days = read_table(spark, data_dir, "county_cases").select(*PLACE.row_key).distinct()
+    # A place's days are brought together while they are still folded, and unfolded where the window runs.
+    days = list_days(day_sets(read_table(spark, data_dir, "county_cases"), PLACE).repartition(*PLACE.keys), PLACE)
     spans = days.withColumn("next_date", PLACE.lead("date")).select(
         *PLACE.keys,
         F.date_add("date", 1).alias("gap_start"),

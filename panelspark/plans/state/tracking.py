@@ -1,7 +1,8 @@
 """Trends of the tracking feed: cases, deaths, tests and hospital load per state and day.
 
-The ``with_*`` steps each add one group of columns. The jobs below expose one group each, and the state
-table chains them all over the same shuffle.
+The metrics are stated as groups of columns. A group needs the daily counts, or their averages, or the
+weekly figures made from those. The jobs here return one group each; the state table adds all groups of
+the same kind together, and so goes over each series only three times.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from panelspark.functions.numbers import ratio, relative_change_or_zero
 from panelspark.functions.patches import Patch, patch_by_key
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.panel import WEEK, Panel
-from panelspark.operators.recency import overall_max, with_date_anchors
-from panelspark.plans.trends import CASES, DEATHS, TESTS, with_trends
+from panelspark.operators.recency import date_anchors, overall_max
+from panelspark.operators.steps import with_required
+from panelspark.plans.trends import CASES, DEATHS, TESTS, Columns, Trend, averages, weekly_growth
 from panelspark.sources.tables import LINE_NO, TRACKING_MEASURES, read_table
 
 STATE = Panel(["state_abb"])
 
 NEW_TESTS = "total_test_results_increase"
+PATIENTS = "hospitalized_currently"
 DAILY_COUNTS = {CASES: "positive_increase", DEATHS: "death_increase", TESTS: NEW_TESTS}
 
 # Two daily test counts that are known to be wrong, and would distort a week of averages each.
@@ -35,163 +38,162 @@ TEST_COUNT_CORRECTIONS = [
 # Hospital charts compare the latest day with the one this many days before it.
 COVERAGE_DAYS = 30
 
-TREND_COLUMNS = [
-    "positive_cases_viral_increase",
-    *(trend.average for trend in DAILY_COUNTS),
-    *(trend.last_week for trend in DAILY_COUNTS),
-    *(trend.growth for trend in DAILY_COUNTS),
-    "latest_pos_incr",
-]
-POSITIVITY_COLUMNS = [
-    "pct_positive",
-    "totalpos_7d",
-    "totaltests_7d",
-    "thiswk_pp",
-    "lstwk_pp",
-    "pp_incr_week",
-    "latest_pp_incr",
-]
-HOSPITAL_COLUMNS = ["hosp_7d_avg", "change_hosp", "change_icu", "lag7_hosp", "hosp_incr_week"]
-PEAK_COLUMNS = [
-    "max_pos",
-    "max_deaths",
-    "max_pos_date",
-    "max_death_date",
-    "days_since_peak_pos",
-    "days_since_peak_death",
-    "perc_decl_fr_death_peak",
-]
-COVERAGE_COLUMNS = ["hosp_flag_date", "today_hosp_flag", "month_hosp_flag", "hosp_include"]
-
 
 def dated_reports(feed: DataFrame) -> DataFrame:
     """The feed's rows that name a real day, repeats included, with the state's code as ``state_abb``."""
-    reports = feed.withColumnRenamed("state", "state_abb").withColumn("date", date_from_digits("date"))
-    return reports.where(F.col("date").isNotNull())
+    return with_required(feed.withColumnRenamed("state", "state_abb"), "date", date_from_digits("date"))
 
 
 def read_state_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report of each state and day."""
-    return first_per_key(dated_reports(read_table(spark, data_dir, "tracking")), STATE.row_key, LINE_NO).drop(LINE_NO)
+    days = first_per_key(dated_reports(read_table(spark, data_dir, "tracking")), STATE.row_key, LINE_NO)
+    return days.select(*STATE.row_key, "fips", *TRACKING_MEASURES)
 
 
-def correct_test_counts(days: DataFrame) -> DataFrame:
-    """Apply the corrections. The day's own positivity, ``pct_positive``, is taken first and stays as reported."""
-    return days.withColumns(
-        {
-            "pct_positive": ratio("positive_increase", NEW_TESTS),
-            NEW_TESTS: patch_by_key(NEW_TESTS, TEST_COUNT_CORRECTIONS),
-        }
-    )
+def latest_tracked_date(spark: SparkSession, data_dir: str) -> Column:
+    """The last real day of the feed, over all states."""
+    return overall_max(read_table(spark, data_dir, "tracking").select("date").distinct(), date_from_digits("date"))
 
 
-def with_tracking_trends(days: DataFrame) -> DataFrame:
-    """Correct the test counts and add the ``TREND_COLUMNS``, which the positivity and the peaks build on."""
-    trends = with_trends(correct_test_counts(days), STATE, DAILY_COUNTS)
-    return trends.withColumns(
-        {
-            "positive_cases_viral_increase": STATE.difference("positive_cases_viral"),
-            "latest_pos_incr": STATE.latest(CASES.growth),
-        }
-    )
+def corrected_tests() -> Columns:
+    """The daily test count with its corrections applied."""
+    return {NEW_TESTS: patch_by_key(NEW_TESTS, TEST_COUNT_CORRECTIONS)}
 
 
-def with_positivity(trends: DataFrame) -> DataFrame:
-    """Add the weekly positivity, and how far each day's own lies above that of the week before.
+def daily_positivity() -> Columns:
+    """The day's own share of positive tests. Add it before or with the corrections: it stays as reported."""
+    return {"pct_positive": ratio("positive_increase", NEW_TESTS)}
 
-    The weekly totals are seven times the averages, so those of a series' first six rows are extrapolated.
-    """
-    totals = {"totalpos_7d": F.col(CASES.average) * WEEK, "totaltests_7d": F.col(TESTS.average) * WEEK}
-    return (
-        trends.withColumns(totals)
-        .withColumn("thiswk_pp", ratio("totalpos_7d", "totaltests_7d"))
-        .withColumn("lstwk_pp", STATE.lag("thiswk_pp", WEEK))
-        .withColumn("pp_incr_week", F.col("pct_positive") - F.col("lstwk_pp"))
-        .withColumn("latest_pp_incr", STATE.latest("pp_incr_week"))
-    )
 
+def state_averages(*trends: Trend, strict: bool = False) -> Columns:
+    """From the counts: the seven-day averages of the given trends."""
+    return averages(STATE, {trend: DAILY_COUNTS[trend] for trend in trends}, strict)
 
-def with_hospital_change(days: DataFrame) -> DataFrame:
-    """Add the smoothed hospital load, its daily change and, on all rows, its growth over the latest week."""
-    load = "hospitalized_currently"
-    changes = days.withColumns(
-        {
-            "hosp_7d_avg": STATE.moving_mean(load),
-            "change_hosp": STATE.difference(load),
-            "change_icu": STATE.difference("in_icu_cumulative"),
-            "lag7_hosp": STATE.lag(load, WEEK),
-        }
-    )
-    return changes.withColumn("hosp_incr_week", STATE.latest(relative_change_or_zero(load, "lag7_hosp")))
-
-
-def with_peaks(trends: DataFrame) -> DataFrame:
-    """Add the peaks of the case and death averages, the days since, and the share by which deaths are down."""
-    peaks = trends.withColumns(
-        {
-            "max_pos": STATE.maximum(CASES.average),
-            "max_deaths": STATE.maximum(DEATHS.average),
-            "max_pos_date": STATE.peak_date(CASES.average),
-            "max_death_date": STATE.peak_date(DEATHS.average),
-        }
-    )
-    return peaks.withColumns(
-        {
-            "days_since_peak_pos": F.datediff("date", "max_pos_date"),
-            "days_since_peak_death": F.datediff("date", "max_death_date"),
-            "perc_decl_fr_death_peak": ratio(F.col("max_deaths") - F.col(DEATHS.average), "max_deaths"),
-        }
-    )
 
+def confirmed_case_change() -> Columns:
+    """From the counts: the day's new laboratory-confirmed cases, which the feed gives only as a running total."""
+    return {"positive_cases_viral_increase": STATE.difference("positive_cases_viral")}
 
-def with_hospital_coverage(days: DataFrame, latest_date: Column) -> DataFrame:
-    """Add ``hosp_include``: on how many of two days, ``latest_date`` and a month before, the state had patients.
+
+def hospital_changes() -> Columns:
+    """From the counts: the smoothed hospital load, the daily changes and the load of a week earlier."""
+    return {
+        "hosp_7d_avg": STATE.moving_mean(PATIENTS),
+        "change_hosp": STATE.difference(PATIENTS),
+        "change_icu": STATE.difference("in_icu_cumulative"),
+        "lag7_hosp": STATE.lag(PATIENTS, WEEK),
+    }
+
+
+def hospital_coverage(latest_date: Column) -> Columns:
+    """From the counts: on how many of two days, ``latest_date`` and a month before, the state had patients.
 
     The score is unknown if the state reported on one of those days but left its hospital load out.
     """
-    has_patients = indicator(F.col("hospitalized_currently") > 0, 1, 0)
-    days_back = F.datediff(latest_date, "date")
-    flagged = days.withColumns(
-        {
-            "hosp_flag_date": has_patients,
-            "today_hosp_flag": F.when(days_back == 0, has_patients).otherwise(0),
-            "month_hosp_flag": F.when(days_back == COVERAGE_DAYS, has_patients).otherwise(0),
-        }
+    has_patients = indicator(F.col(PATIENTS) > 0, 1, 0)
+    today, month_ago = (
+        F.when(F.datediff(latest_date, "date") == days, has_patients).otherwise(0) for days in (0, COVERAGE_DAYS)
     )
-    score = F.col("today_hosp_flag") + F.col("month_hosp_flag")
-    all_known = STATE.over_series(F.count(score)) == STATE.length()
-    return flagged.withColumn("hosp_include", F.when(all_known, STATE.over_series(F.sum(score))).cast("int"))
+    all_known = STATE.over_series(F.count(today + month_ago)) == STATE.length()
+    return {
+        "hosp_flag_date": has_patients,
+        "today_hosp_flag": today,
+        "month_hosp_flag": month_ago,
+        "hosp_include": F.when(all_known, STATE.over_series(F.sum(today + month_ago))).cast("int"),
+    }
+
+
+def weekly_positivity() -> Columns:
+    """From the averages: the week's positivity, and how far the day's own lies above that of the week before.
+
+    The weekly totals are seven times the averages, so those of a series' first six rows are extrapolated.
+    """
+    positives, tests = F.col(CASES.average) * WEEK, F.col(TESTS.average) * WEEK
+    this_week = ratio(positives, tests)
+    last_week = STATE.lag(this_week, WEEK)
+    return {
+        "totalpos_7d": positives,
+        "totaltests_7d": tests,
+        "thiswk_pp": this_week,
+        "lstwk_pp": last_week,
+        "pp_incr_week": F.col("pct_positive") - last_week,
+    }
+
+
+def peaks() -> Columns:
+    """From the averages: the peaks of cases and deaths, the days since, and the share by which deaths are down."""
+    most_deaths = STATE.maximum(DEATHS.average)
+    case_peak, death_peak = STATE.peak_date(CASES.average), STATE.peak_date(DEATHS.average)
+    return {
+        "max_pos": STATE.maximum(CASES.average),
+        "max_deaths": most_deaths,
+        "max_pos_date": case_peak,
+        "max_death_date": death_peak,
+        "days_since_peak_pos": F.datediff("date", case_peak),
+        "days_since_peak_death": F.datediff("date", death_peak),
+        "perc_decl_fr_death_peak": ratio(most_deaths - F.col(DEATHS.average), most_deaths),
+    }
+
+
+def latest_case_growth() -> Columns:
+    """From the weekly figures: the state's current growth in cases, on all of its rows."""
+    return {"latest_pos_incr": STATE.latest(CASES.growth)}
+
+
+def latest_positivity_change() -> Columns:
+    """From the weekly figures: the state's current change in positivity, on all of its rows."""
+    return {"latest_pp_incr": STATE.latest("pp_incr_week")}
+
+
+def latest_hospital_growth() -> Columns:
+    """From the weekly figures: the state's current growth in hospital load, 0 if unknown, on all of its rows."""
+    return {"hosp_incr_week": STATE.latest(relative_change_or_zero(PATIENTS, "lag7_hosp"))}
 
 
 def tracking_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with seven-day averages of cases, deaths and tests, and their week-on-week growth."""
-    trends = with_tracking_trends(read_state_days(spark, data_dir))
-    return trends.select(*STATE.row_key, "fips", *TRACKING_MEASURES, *TREND_COLUMNS)
+    return (
+        read_state_days(spark, data_dir)
+        .withColumns(corrected_tests())
+        .withColumns(confirmed_case_change() | state_averages(*DAILY_COUNTS))
+        .withColumns(weekly_growth(STATE, DAILY_COUNTS))
+        .withColumns(latest_case_growth())
+    )
 
 
 def tracking_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly test positivity per state, and its change against the week before."""
-    trends = with_tracking_trends(read_state_days(spark, data_dir))
-    return with_positivity(trends).select(*STATE.row_key, *POSITIVITY_COLUMNS)
+    weekly = weekly_positivity()
+    return (
+        read_state_days(spark, data_dir)
+        .withColumns(daily_positivity() | corrected_tests())
+        .withColumns(state_averages(CASES, TESTS))
+        .withColumns(weekly)
+        .select(*STATE.row_key, "pct_positive", *weekly)
+        .withColumns(latest_positivity_change())
+    )
 
 
 def tracking_hospital_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed hospital load per state, its daily change and its current weekly growth."""
-    return with_hospital_change(read_state_days(spark, data_dir)).select(*STATE.row_key, *HOSPITAL_COLUMNS)
+    changes, growth = hospital_changes(), latest_hospital_growth()
+    days = read_state_days(spark, data_dir).withColumns(changes).withColumns(growth)
+    return days.select(*STATE.row_key, *changes, *growth)
 
 
 def state_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a state has peaked: its highest case and death averages, and each day's distance from them."""
-    trends = with_tracking_trends(read_state_days(spark, data_dir))
-    return with_peaks(trends).select(*STATE.row_key, CASES.average, DEATHS.average, *PEAK_COLUMNS)
+    days = read_state_days(spark, data_dir).withColumns(state_averages(CASES, DEATHS))
+    return days.select(*STATE.row_key, CASES.average, DEATHS.average).withColumns(peaks())
 
 
 def state_date_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marks for each state's own latest day, the days one and two weeks before, and days on its weekday."""
-    return with_date_anchors(read_state_days(spark, data_dir).select(*STATE.row_key), STATE.maximum("date"))
+    return read_state_days(spark, data_dir).select(*STATE.row_key).withColumns(date_anchors(STATE.maximum("date")))
 
 
 def state_hospital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a state has hospital data both today and a month ago, so that charts can leave out the rest."""
-    days = read_state_days(spark, data_dir)
-    return with_hospital_coverage(days, overall_max(days)).select(*STATE.row_key, *COVERAGE_COLUMNS)
+    days = read_state_days(spark, data_dir).withColumn("latest_date", latest_tracked_date(spark, data_dir))
+    coverage = hospital_coverage(F.col("latest_date"))
+    return days.withColumns(coverage).select(*STATE.row_key, *coverage)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from panelspark.operators.panel import WEEK, Panel
 
+Columns = dict[str, Column]
+
 
 class Trend(NamedTuple):
     """The names of a measure's seven-day average, of that average a week earlier and of the growth since."""
@@ -23,9 +25,17 @@ DEATHS = Trend("death_7d_avg", "lstwk_death_7d_avg", "deaths_incr_week")
 TESTS = Trend("test_7d_avg", "lstwk_test_7d_avg", "tests_incr_week")
 
 
-def with_trends(days: DataFrame, panel: Panel, daily_counts: Mapping[Trend, str], strict: bool = False) -> DataFrame:
-    """Add each trend from its column of daily counts. With ``strict``, only full weeks are averaged."""
-    averages = {trend.average: panel.moving_mean(counts, strict=strict) for trend, counts in daily_counts.items()}
-    last_week = {trend.last_week: panel.lag(trend.average, WEEK) for trend in daily_counts}
-    growth = {trend.growth: panel.growth(trend.average) for trend in daily_counts}
-    return days.withColumns(averages).withColumns(last_week | growth)
+def averages(panel: Panel, daily_counts: Mapping[Trend, str], strict: bool = False) -> Columns:
+    """Each trend's average from its column of daily counts. With ``strict``, only full weeks have one."""
+    return {trend.average: panel.moving_mean(counts, strict=strict) for trend, counts in daily_counts.items()}
+
+
+def weekly_growth(panel: Panel, trends: Collection[Trend]) -> Columns:
+    """From the averages: their values of a week earlier, and their growth since."""
+    last_week = {trend.last_week: panel.lag(trend.average, WEEK) for trend in trends}
+    return last_week | {trend.growth: panel.growth(trend.average) for trend in trends}
+
+
+def with_trends(days: DataFrame, panel: Panel, daily_counts: Mapping[Trend, str]) -> DataFrame:
+    """Add the averages and their weekly growth."""
+    return days.withColumns(averages(panel, daily_counts)).withColumns(weekly_growth(panel, daily_counts))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.operators.dedupe import last_per_key
+from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import stack
 from panelspark.sources import filesystem
 
@@ -44,7 +44,7 @@ class KeyedTable:
         if matching is not None:
             stored = stored.join(matching.distinct(), matching.columns, "left_semi")
         if len(live) > 1:
-            stored = last_per_key(stored, self.keys, "_version")
+            stored = first_per_key(stored, self.keys, F.desc("_version"))
         return stored.where(~F.col("_deleted")).select(*columns)
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.incremental import revised_rows
-from panelspark.plans.county.series import PLACE
+from panelspark.plans.county.series import PLACE, REPORTED
 from panelspark.plans.trends import CASES, with_trends
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import LINE_NO, stream_table
@@ -27,10 +26,13 @@ def stream_county_latest(
 ) -> DataFrame:
     """Keep one row per county with its current totals. A late report for an older day never replaces them."""
     store_dir = store_dir or new_folder(spark, "stream_county_latest")
-    reports = stream_table(spark, data_dir, "county_cases", files_per_batch).withColumn("age", -F.unix_date("date"))
-    latest = first_per_key(reports, PLACE.keys, "age", LINE_NO, n_reports=F.count("*"), first_date=F.min("date"))
+    reports = stream_table(spark, data_dir, "county_cases", files_per_batch)
+    newest_first = F.struct(-F.unix_date("date"), LINE_NO, "date", *REPORTED)
+    places = reports.groupBy(*PLACE.keys).agg(
+        F.min(newest_first).alias("latest"), F.count("*").alias("n_reports"), F.min("date").alias("first_date")
+    )
     table = KeyedTable(spark, f"{store_dir}/county_latest", _LATEST_SCHEMA, PLACE.keys)
-    upsert_aggregate(latest.drop("age"), table, store_dir)
+    upsert_aggregate(places.select("*", "latest.*"), table, store_dir)
     return table.read()
 
 
@@ -51,7 +53,7 @@ def stream_county_trends(
 
     def repair(reports: DataFrame, batch: int) -> None:
         stored = table.read(before=batch, matching=reports.select(*PLACE.keys))
-        table.commit(batch, revised_rows(stored, reports, PLACE, first_per_key, LINE_NO, _case_trends))
+        table.commit(batch, revised_rows(stored, reports, PLACE, F.asc(LINE_NO), _case_trends))
 
     feed = stream_table(spark, data_dir, "county_cases", files_per_batch)
     for_each_batch(feed.select(*PLACE.row_key, LINE_NO, "cases"), repair, store_dir)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import week_start
 from panelspark.functions.numbers import ratio, row_total, sum_or_zero
+from panelspark.operators.dedupe import top_per_key
 from panelspark.operators.joins import stack
-from panelspark.operators.ordering import top_per_group
 from panelspark.operators.panel import WEEK
 from panelspark.plans.federal import feeds
 from panelspark.plans.federal.feeds import HOSPITALIZED, NEGATIVE, POSITIVE, STATE
@@ -37,7 +37,7 @@ def _date_completeness(first_reports: DataFrame) -> DataFrame:
         (F.count("*") >= MIN_STATES).alias("is_complete"),
         *(sum_or_zero(count).alias(count) for count in _NEW_COUNTS),
     )
-    earliest = top_per_group(first_reports, ["date"], [LINE_NO], MIN_STATES, "arrival")
+    earliest = top_per_key(first_reports, ["date"], [LINE_NO], MIN_STATES, "arrival")
     completing = earliest.where(F.col("arrival") == MIN_STATES)
     return dates.join(completing.select("date", F.col(LINE_NO).alias("completed_by_line")), "date", "left")
 
