@@ -49,8 +49,8 @@ def split_cells(record: ColumnOrName) -> Column:
 def unquote(cell: ColumnOrName) -> Column:
     """The text that a cell stands for."""
     cell = as_column(cell)
-    inside = F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, f'(?s)^"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def ends_inside_quotes(record: ColumnOrName) -> Column:

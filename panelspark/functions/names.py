@@ -34,6 +34,11 @@ def clean_names(names: Iterable[str]) -> list[str]:
     return cleaned
 
 
+def camel_case(name: str) -> str:
+    """The field name that JSON feeds use for one of our columns: ``positiveIncrease`` for ``positive_increase``."""
+    return re.sub("_([a-z])", lambda match: match[1].upper(), name)
+
+
 def snake_case(name: ColumnOrName) -> Column:
     """One header cell in snake case."""
     stem = F.btrim(F.lower(F.regexp_replace(name, _WORD_BREAK, "_")), F.lit("_"))

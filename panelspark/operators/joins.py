@@ -1,7 +1,7 @@
 """Joins of a feed to its lookups and to other panels.
 
-No side is ever hinted for broadcast, since lookups grow with the number of places. Spark broadcasts
-one that it finds under its size threshold and shuffles the others.
+Lookups grow with the number of places, so none is forced into a broadcast. Spark broadcasts one that it
+finds under its size threshold. A larger one is shuffled, and then hot keys are split.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 SUFFIXES = ("_x", "_y")
 
+# At most this many keys are salted, each over at most this many tasks. Adaptive execution splits further.
+MAX_SALTS = 1000
+
 
 def _suffix_clashes(
     left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]
@@ -25,23 +28,49 @@ def _suffix_clashes(
     )
 
 
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's own estimate of a table's size is within the session's broadcast threshold."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt``: the facts of a key with more than a task's share are dealt out, and its lookup rows copied."""
+    n_salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    key_hash = F.xxhash64(*keys)
+    (hot_hashes,) = facts.select(key_hash.alias("key")).freqItems(["key"], support=1 / n_salts).first()
+    copies = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
+    return (
+        facts.withColumn("_salt", (F.monotonically_increasing_id() % copies).cast("int")),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))),
+    )
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    salt: bool = False,
     suffixes: tuple[str, str] = SUFFIXES,
 ) -> DataFrame:
     """Attach a lookup's columns to facts in which one key may hold a large share of the rows.
 
     ``how`` is ``left`` to keep unmatched facts or ``inner`` to drop them. With ``null_safe`` a missing key
     matches a missing key. Other columns that both sides have get the ``suffixes``.
+
+    Adaptive execution finds hot keys by their compressed size, and so overlooks masses of near-identical
+    rows. Set ``salt`` for a feed that still has its repeats. It costs a scan of the key if the lookup is too
+    large to broadcast, and needs facts that come straight from files, which a retried task reads alike.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is joined 'left' or 'inner', not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
     facts, lookup = _suffix_clashes(facts, lookup, keys, suffixes)
+    if salt and not _is_broadcast(lookup):
+        facts, lookup = _salt_hot_keys(facts, lookup, keys)
+        keys.append("_salt")
 
     # Adaptive execution splits a hot key only if both sides come straight from a shuffle. A lookup that
     # was just grouped by its key would reuse that partitioning and rule the split out, so its key is
@@ -52,7 +81,7 @@ def join_lookup(
         F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
         for key, other in restated.items()
     ]
-    return facts.join(lookup, matches, how).drop(*restated.values())
+    return facts.join(lookup, matches, how).drop(*restated.values(), "_salt")
 
 
 def align_panels(

@@ -54,14 +54,14 @@ def trailing_days(rows: DataFrame, days: int, date: str = "date") -> DataFrame:
     return rows.where(F.col(date) >= F.date_sub(overall_max(rows, date), days))
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], date: str = "date") -> DataFrame:
-    """Every row on its entity's latest date.
+def latest_rows(feed: DataFrame, keys: Sequence[str], date: str = "date") -> DataFrame:
+    """Every row of a feed, as read from its files, that lies on its entity's latest date.
 
     Ties are kept, and there may be any number of them. So the dates are aggregated and joined back: a
     rank over the entity would gather all its ties in one task.
     """
-    last_days = rows.groupBy(*keys).agg(F.max(date).alias(date))
-    return join_lookup(rows, last_days, [*keys, date], how="inner", null_safe=True)
+    last_days = feed.groupBy(*keys).agg(F.max(date).alias(date))
+    return join_lookup(feed, last_days, [*keys, date], how="inner", null_safe=True, salt=True)
 
 
 def complete_dates(reports: DataFrame, panel: Panel, at_least: int, count_as: str) -> DataFrame:

@@ -27,7 +27,8 @@ CUTOFF_DAYS = 4
 HOSPITALIZED = "currently_hospitalized"
 HOSPITAL_MEASURES = [HOSPITALIZED, *ADMISSIONS, ICU_PATIENTS]
 
-POSITIVE, NEGATIVE, INCONCLUSIVE = OUTCOMES = ("Positive", "Negative", "Inconclusive")
+POSITIVE, NEGATIVE = "Positive", "Negative"
+OUTCOMES = (POSITIVE, NEGATIVE, "Inconclusive")
 
 
 def _date_of(feed_name: str) -> Column:

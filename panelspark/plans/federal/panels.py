@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import ratio, row_total
 from panelspark.operators.dedupe import first_per_key
-from panelspark.operators.joins import join_lookup
 from panelspark.operators.quality import panel_key_share, report
 from panelspark.operators.recency import complete_dates, overall_max
 from panelspark.operators.reshape import pivot_wider
@@ -50,8 +50,10 @@ def smooth_cases(case_death: DataFrame, min_states: int = MIN_STATES) -> DataFra
     smoothed = days.withColumns(
         {"new_case_7d_avg": STATE.moving_mean("new_case"), "new_death_7d_avg": STATE.moving_mean("new_death")}
     )
+    # One row per calendar day, however many states there are.
     reported = complete_dates(reports, STATE, min_states, "n_states")
-    return join_lookup(smoothed, reported, "date", "inner").withColumn("case_death_date", overall_max(reported))
+    kept = smoothed.join(F.broadcast(reported), "date")
+    return kept.select(*smoothed.columns, "n_states", overall_max(reported).alias("case_death_date"))
 
 
 def testing_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def infer_column_types(
     data_dir: str,
     landing_dir: str | None = None,
     feed: str = "mobility",
-    text_columns: Collection[str] = ("sub_region_2",),
+    text_columns: Sequence[str] = ("sub_region_2",),
 ) -> DataFrame:
     """The type of each column of each file, judged by all of its values. ``text_columns`` are pinned to text.
 

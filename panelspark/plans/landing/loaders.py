@@ -5,22 +5,21 @@ Repeated records and files that were delivered twice are all loaded; later jobs
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelspark.functions.dates import date_from_digits
 from panelspark.functions.json_values import as_integer, as_text, member
+from panelspark.functions.names import camel_case
 from panelspark.functions.numbers import ratio
 from panelspark.plans.federal.feeds import HOSPITAL_MEASURES
 from panelspark.plans.landing.formats import CSV_FEEDS, JSON_FEED, read_landed
 from panelspark.sources.landed import CsvFormat, Heading, decode_csv_files, decode_json_files
 from panelspark.sources.sinks import set_rejects_aside
 from panelspark.sources.tables import counts_schema
-from panelspark.sources.types import cast_by_name
+from panelspark.sources.types import cast_by_name, column_names
 from panelspark.workspace import new_folder, stage
 
 _FILE = ["file_id", "file_name"]
@@ -58,7 +57,7 @@ def load_csv_files(
 
     A column is looked for under its own name unless ``headings`` gives another.
     """
-    names = StructType.fromDDL(schema).names
+    names = column_names(schema)
     columns = {name: Heading(name) for name in names} | dict(headings or {})
     records = decode_csv_files(files.select(*_FILE, "content"), csv_format, columns)
     staged = stage(cast_by_name(records, schema), "records")
@@ -117,10 +116,6 @@ def read_sheet_files(
     return load_csv_files(files, CSV_FEEDS["sheet"], schema, output_dir).drop("file_name")
 
 
-def _camel_case(name: str) -> str:
-    return re.sub("_([a-z])", lambda match: match[1].upper(), name)
-
-
 def read_tracking_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
@@ -130,7 +125,7 @@ def read_tracking_json(
         *_FILE,
         date_from_digits(as_integer(member("object", "date"))).alias("date"),
         *(as_text(member("object", name)).alias(name) for name in ("state", "fips")),
-        *(as_integer(member("object", _camel_case(name))).alias(name) for name in _TRACKING_COUNTS),
+        *(as_integer(member("object", camel_case(name))).alias(name) for name in _TRACKING_COUNTS),
         "reason",
     )
     staged = stage(reports, "records")

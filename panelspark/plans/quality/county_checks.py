@@ -13,6 +13,7 @@ from panelspark.plans.county.lookups import SOURCES, county_profiles
 from panelspark.plans.county.series import PLACE, first_reports
 from panelspark.plans.county.table import MIN_HISTORY
 from panelspark.sources.tables import LINE_NO, read_table
+from panelspark.workspace import stage
 
 _RUNNING_TOTALS = ["cases", "deaths"]
 
@@ -40,8 +41,9 @@ def short_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HIST
     """The places with too few days for a weekly average. A misspelt name shows up here as a place of its own."""
     feed = read_table(spark, data_dir, "county_cases")
     lengths = day_sets(feed, PLACE).groupBy(*PLACE.keys).agg(F.sum("n_days").alias("n_dates"))
-    # Only the reports of short places are shuffled. They are few, unless they are repeats.
-    reports = join_lookup(feed, lengths.where(F.col("n_dates") < min_history), PLACE.keys, "inner")
+    # Staging gives the short places a known size. They are usually few, and the feed is then not shuffled.
+    short = stage(lengths.where(F.col("n_dates") < min_history), "short_places")
+    reports = join_lookup(feed, short, PLACE.keys, "inner", salt=True)
     places = first_reports(reports).groupBy(*PLACE.keys, "n_dates")
     return places.agg(
         F.min("date").alias("first_date"),

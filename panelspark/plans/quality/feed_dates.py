@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import COMPACT, parse_date, weekday_name
 from panelspark.operators.dedupe import first_per_key
-from panelspark.operators.joins import join_lookup, stack
+from panelspark.operators.joins import stack
 from panelspark.plans.federal import feeds
 from panelspark.sources.tables import LINE_NO, read_table
 
@@ -55,7 +55,8 @@ def state_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feed", "state")
         .agg(F.max(reported_on).alias("last_date"), F.max_by("value", reported_on).alias("last_value"))
     )
+    # One row for each of the three feeds.
     leaders = states.groupBy("feed").agg(F.max("last_date").alias("feed_date"))
-    return join_lookup(states, leaders, "feed").select(
+    return states.join(F.broadcast(leaders), "feed").select(
         *states.columns, F.datediff("feed_date", "last_date").alias("days_behind")
     )

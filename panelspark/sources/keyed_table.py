@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import stack
 from panelspark.sources import filesystem
+from panelspark.sources.types import column_names
 
 _FOLDER_NAME = re.compile(r"(\d{12})-(full|changes)")
 
@@ -38,7 +39,7 @@ class KeyedTable:
 
         ``matching`` has some of the key columns, and limits the result to its values before any other work.
         """
-        columns = StructType.fromDDL(self.schema).names
+        columns = column_names(self.schema)
         live = self._live_folders(before)
         stored = self._scan(live)
         if matching is not None:

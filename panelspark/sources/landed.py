@@ -27,6 +27,9 @@ class CsvFormat:
     null_values: tuple[str, ...] = ("", "NA")
 
 
+PLAIN_CSV = CsvFormat()
+
+
 class Heading(NamedTuple):
     """A column's exact header text, and which use of it is meant if the header repeats it."""
 
@@ -100,19 +103,17 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
     reason = F.when(F.col("_index") == F.col("_cut_index"), "unclosed_quote").when(
         F.size("_cells") != F.col("_width"), "cell_count"
     )
-    values = [
-        cell_value(F.get("_cells", F.col("_positions")[i]), csv_format.null_values).alias(name)
-        for i, name in enumerate(columns)
-    ]
+    values = F.transform("_positions", lambda position: cell_value(F.get("_cells", position), csv_format.null_values))
     return (
         records.where(F.col("record").isNotNull())
         .withColumn("_cells", csv_text.split_cells("record"))
+        .withColumns({"_values": values, "reason": reason})
         .select(
             *file_columns,
             (F.col("_index") + 1).alias("record_no"),
-            *values,
-            reason.alias("reason"),
-            F.when(reason.isNotNull(), F.col("record")).alias("record"),
+            *(F.col("_values")[i].alias(name) for i, name in enumerate(columns)),
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
         )
     )
 

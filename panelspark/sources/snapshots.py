@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelspark.operators.joins import join_lookup
 from panelspark.sources.landed import CsvFormat, Heading, decode_csv_files, landing_folder
 from panelspark.sources.sinks import CSV_DIALECT
-from panelspark.sources.types import cast_by_name
+from panelspark.sources.types import cast_by_name, column_names
 
 SNAPSHOT_DATE = "snapshot_date"
 
@@ -29,7 +27,8 @@ def name_snapshots(downloads: DataFrame, download: str, date: str = "date") -> D
     """
     names = downloads.groupBy(download).agg(F.max(date).alias(SNAPSHOT_DATE)).dropna()
     survivors = names.groupBy(SNAPSHOT_DATE).agg(F.max(download).alias(download))
-    return join_lookup(downloads, survivors, download, how="inner")
+    # One survivor per calendar day, however large the downloads are.
+    return downloads.join(F.broadcast(survivors), download)
 
 
 def save_snapshots(snapshots: DataFrame, store: str) -> None:
@@ -46,7 +45,7 @@ def read_snapshots(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
     A damaged record is an error: the store is written by this module, and a silent gap would be published.
     """
-    names = StructType.fromDDL(schema).names
+    names = column_names(schema)
     files = landing_folder(spark, store).select(
         "file_id", F.substring_index("feed", "=", -1).try_cast("date").alias(SNAPSHOT_DATE), "content"
     )

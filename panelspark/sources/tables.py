@@ -80,6 +80,22 @@ SCHEMAS = {
     "landed_files": "file_id bigint, feed string, file_name string, content binary",
 }
 
+# The columns that are never null, besides ``line_no`` and the ids. Jobs assume nothing about any other.
+REQUIRED = {
+    "county_cases": ["date", "county", "state"],
+    "state_cases": ["date", "state"],
+    "tracking": ["date", "state"],
+    "mobility": ["country_region", "date"],
+    "lab_tests": ["state"],
+    "case_death": ["state"],
+    "hospital_history": ["state"],
+    "hospital_daily": ["downloaded_at", "state"],
+    "county_lookups": ["source"],
+    "state_lookups": ["state_name", "state_code"],
+    "map_sheets": ["map_id", "layer"],
+    "landed_files": ["feed", "file_name", "content"],
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""

@@ -11,9 +11,9 @@ from panelspark.functions.dates import YEAR_MONTH_DAY, parse_date
 from panelspark.functions.numbers import to_number, to_whole_number
 
 
-def exact_column(name: str) -> Column:
-    """The column with exactly this header, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def column_names(schema: str) -> list[str]:
+    """The names in a schema text, in order."""
+    return StructType.fromDDL(schema).names
 
 
 def convert(text: Column, target: DataType) -> Column:
@@ -31,7 +31,7 @@ def cast_by_name(texts: DataFrame, schema: str) -> DataFrame:
     """Convert the text columns that ``schema`` names, adding absent ones as null. Others stay as they are."""
     fields = StructType.fromDDL(schema).fields
     absent = {field.name: F.lit(None).cast("string") for field in fields if field.name not in texts.columns}
-    typed = {field.name: convert(exact_column(field.name), field.dataType) for field in fields}
+    typed = {field.name: convert(F.col(field.name), field.dataType) for field in fields}
     return texts.withColumns(absent).withColumns(typed)
 
 

@@ -6,6 +6,7 @@ takes the only copy of a result with it.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/panelspark/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/panelspark/{purpose}-{uuid.uuid4().hex}"
+    log.info("%s: using %s", purpose, folder)
+    return folder
 
 
 def stage(table: DataFrame, purpose: str) -> DataFrame:

@@ -71,8 +71,8 @@ def test_class_breaks_are_within_one_percent_of_their_rank(result, data_dir):
 def test_delay_weights_are_the_best_that_are_not_negative(result, data_dir):
     examples = {}
     for state, rows in strict_series(data_dir).items():
-        cases = [row["pos_7d_avg"] for row in rows]
-        candidates = [[cases[i - 14], cases[i - 21], cases[i - 28], rows[i]["death_7d_avg"]] for i in range(28, len(rows))]
+        cases, deaths = ([row[name] for row in rows] for name in ("pos_7d_avg", "death_7d_avg"))
+        candidates = [[cases[i - 14], cases[i - 21], cases[i - 28], deaths[i]] for i in range(28, len(rows))]
         if usable := [values for values in candidates if None not in values]:
             examples[state] = np.array(usable)
 

@@ -100,7 +100,8 @@ def features(data_dir: str, *layers: str) -> list[dict]:
         form, geometries = read_cell(row["geometry"])
         for index, geometry in enumerate(geometries):
             shape = {"shape": geometry, "geometry_type": member(geometry, "type", str), **extent(positions(geometry))}
-            found.append(row | shape | {"feature_index": index, "cell_form": form, "geometry_json": canonical(geometry)})
+            origin = {"feature_index": index, "cell_form": form}
+            found.append(row | shape | origin | {"geometry_json": canonical(geometry)})
     return found
 
 
