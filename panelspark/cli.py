@@ -34,7 +34,7 @@ def _add_command(commands: argparse._SubParsersAction, job: Callable) -> None:
             hint = None if required or not parameter.default else f"default: {parameter.default}"
             option = "--" + parameter.name.replace("_", "-")
             command.add_argument(option, required=required, default=argparse.SUPPRESS, help=hint, **kind)
-    command.add_argument("--save", metavar="FOLDER", help="write the whole result there as CSV, replacing the folder")
+    command.add_argument("--save", metavar="FOLDER", help="write the whole result as CSV to this new folder")
     command.add_argument("--master", help="Spark master, unless spark-submit supplies it")
 
 
@@ -57,6 +57,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(build_session(master), **options)
     if isinstance(result, DataFrame):
         if save:
-            write_csv(result, save)
+            write_csv(result, save, mode="errorifexists")
         else:
             result.show(truncate=40)

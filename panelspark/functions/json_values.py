@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions import ColumnOrName
@@ -10,6 +10,14 @@ from panelspark.functions import ColumnOrName
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of an object's repeated members count, as it does in a browser.
+
+    Spark otherwise takes such JSON for invalid, and has no option for it but this setting of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parse_exactly_one(text: ColumnOrName, value_type: str) -> Column:
     """Parse text that must hold one JSON value and nothing else.
 

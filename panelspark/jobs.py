@@ -15,7 +15,7 @@ from panelspark.plans.federal import table as federal_tables
 from panelspark.plans.forecast import delays, model
 from panelspark.plans.landing import inspection, loaders
 from panelspark.plans.maps import exports, plots, shapes
-from panelspark.plans.quality import county_checks, feed_dates, uniqueness
+from panelspark.plans.quality import county_checks, feed_dates, state_checks, uniqueness
 from panelspark.plans.state import custom_trend, totals, tracking
 from panelspark.plans.state import lookups as state_lookups
 from panelspark.plans.state import table as state_tables
@@ -88,6 +88,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         uniqueness.row_uniqueness,
         uniqueness.key_uniqueness,
         uniqueness.approx_key_uniqueness,
+        uniqueness.lookup_conflicts,
         feed_dates.parse_feed_dates,
         feed_dates.state_feed_freshness,
         county_checks.unmatched_places,
@@ -95,6 +96,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         county_checks.negative_revisions,
         county_checks.reporting_gaps,
         county_checks.county_state_reconciliation,
+        state_checks.daily_count_outliers,
+        state_checks.weekday_reporting_pattern,
+        state_checks.tracking_vs_federal,
     ],
     "landed files": [
         inspection.landed_file_audit,

@@ -8,19 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions import geojson
-from panelspark.functions.json_values import elements, is_object, member, parse_json_value
+from panelspark.functions.json_values import allow_repeated_members, elements, is_object, member, parse_json_value
 from panelspark.functions.numbers import midpoint
 
 EXTENT = ["min_lon", "max_lon", "min_lat", "max_lat"]
 
 
+def _parse_cells(rows: DataFrame, cell: str) -> DataFrame:
+    """Add each cell's JSON as the variant ``_value`` and as ``_compact`` text, both null if it isn't valid."""
+    allow_repeated_members(rows.sparkSession)
+    return rows.withColumn("_value", parse_json_value(cell)).withColumn("_compact", F.to_json("_value"))
+
+
+def _geometry_of(feature: Column) -> Column:
+    return member(feature, "geometry")
+
+
 def _classify_cells(rows: DataFrame, cell: str) -> DataFrame:
     """Parse each cell once into its ``cell_form`` and ``_geometries``, or the ``reason`` that it has none."""
     value, compact, kind = F.col("_value"), F.col("_compact"), F.col("_type")
-    parsed = (
-        rows.withColumn("_value", parse_json_value(cell))
-        .withColumns({"_compact": F.to_json(value), "_type": geojson.type_name(value)})
-        .withColumn("_inferred_type", geojson.infer_geometry_type(compact))
+    parsed = _parse_cells(rows, cell).withColumns(
+        {"_type": geojson.type_name(value), "_inferred_type": geojson.infer_geometry_type(compact)}
     )
     form = (
         F.when(kind == "FeatureCollection", "collection")
@@ -45,10 +53,6 @@ def _classify_cells(rows: DataFrame, cell: str) -> DataFrame:
     return parsed.withColumns({"cell_form": form, "_geometries": geometries}).withColumn("reason", reason)
 
 
-def _geometry_of(feature: Column) -> Column:
-    return member(feature, "geometry")
-
-
 def expand_cells(rows: DataFrame, cell: str = "geometry") -> DataFrame:
     """One row per feature of each row's ``cell``, and one row with a ``reason`` for a cell that gives none.
 
@@ -81,11 +85,7 @@ def read_multipolygons(rows: DataFrame, cell: str = "geometry") -> DataFrame:
     Adds the columns of ``expand_cells`` but for ``cell_form``, and ``n_polygons``.
     """
     value, compact = F.col("_value"), F.col("_compact")
-    parsed = (
-        rows.withColumn("_value", parse_json_value(cell))
-        .withColumn("_compact", F.to_json(value))
-        .withColumn("coordinates", F.when(geojson.is_multipolygon(compact), compact))
-    )
+    parsed = _parse_cells(rows, cell).withColumn("coordinates", F.when(geojson.is_multipolygon(compact), compact))
     usable = F.col("coordinates").isNotNull()
     return parsed.select(
         *rows.columns,

@@ -27,7 +27,7 @@ CODE_COLUMNS = {
 }
 
 # The columns in which each file describes a county.
-_DESCRIPTIONS = {
+DESCRIPTIONS = {
     POPULATION: ["sumlev", "stname", "ctyname", "popestimate2019"],
     METRO: ["cbsaname", "msaname"],
     DENSITY: ["population", "area_in_square_miles_total_area"],
@@ -52,15 +52,15 @@ def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
     for source in sources:
         line_in_source = F.when(F.col("source") == source, F.col(LINE_NO))
         columns.append((F.count(line_in_source) > 0).alias(f"in_{source}"))
-        columns += [F.min_by(name, line_in_source).alias(name) for name in _DESCRIPTIONS[source]]
+        columns += [F.min_by(name, line_in_source).alias(name) for name in DESCRIPTIONS[source]]
     profiles = with_required(coded_rows(lookups, *sources), "code", F.col("code")).groupBy("code").agg(*columns)
 
     if POPULATION in sources:
         profiles = profiles.withColumn("pop", to_whole_number("popestimate2019"))
     if DENSITY in sources:
-        profiles = profiles.withColumn("pop_density", ratio(*map(to_number, _DESCRIPTIONS[DENSITY])))
+        profiles = profiles.withColumn("pop_density", ratio(*map(to_number, DESCRIPTIONS[DENSITY])))
     if ELECTION in sources:
-        profiles = profiles.withColumn("result2016", label_winner(*_DESCRIPTIONS[ELECTION]))
+        profiles = profiles.withColumn("result2016", label_winner(*DESCRIPTIONS[ELECTION]))
     return profiles
 
 

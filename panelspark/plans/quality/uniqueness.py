@@ -1,14 +1,16 @@
-"""Repeated rows and keys in every feed. Values are compared as they landed, before any date is read."""
+"""Repeated rows and keys in the feeds and lookups. Values are compared as they landed, before any date is read."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.codes import zero_pad
 from panelspark.operators.joins import stack
 from panelspark.operators.quality import approx_key_profile, distinct_share, key_profile
+from panelspark.plans.county.lookups import DESCRIPTIONS, SOURCES, coded_rows
 from panelspark.sources.tables import LINE_NO, read_table
 
 # The columns by which each feed should have one row.
@@ -46,3 +48,21 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each feed's distinct keys, to catch a doubled delivery before the exact checks run."""
     return _measure_each(spark, data_dir, FEED_KEYS, lambda feed, name: approx_key_profile(feed, FEED_KEYS[name]))
+
+
+def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a lookup lists more than once with different values, and the line that the jobs use."""
+
+    def listings(rows: DataFrame, lookup: str, key: Column, columns: Iterable[str]) -> DataFrame:
+        content = F.to_json(F.struct(*columns)).alias("content")
+        return rows.select(F.lit(lookup).alias("lookup"), key.alias("key"), content, LINE_NO)
+
+    counties, states = (read_table(spark, data_dir, name) for name in LOOKUPS)
+    listed = stack(
+        *(listings(coded_rows(counties, source), source, zero_pad("code"), DESCRIPTIONS[source]) for source in SOURCES),
+        listings(states, "states", F.col("state_code"), states.drop(LINE_NO).columns),
+    )
+    keys = listed.groupBy("lookup", "key").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_versions"), F.min(LINE_NO).alias("line_used")
+    )
+    return keys.where(F.col("key").isNotNull() & (F.col("n_versions") > 1))

@@ -11,8 +11,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hand-typed JSON can repeat a member. The last one counts, as it does in a browser.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Panels that were shuffled by entity for their windows can be joined by entity and day as they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The streams never expire their state, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A daily run generates several hundred classes, and would compile many again after Spark's default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that lasts until the application ends, and return its path."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

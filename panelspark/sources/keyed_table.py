@@ -45,7 +45,7 @@ class KeyedTable:
         if matching is not None:
             stored = stored.join(matching.distinct(), matching.columns, "left_semi")
         if len(live) > 1:
-            stored = first_per_key(stored, self.keys, F.desc("_version"))
+            stored = self._newest(stored)
         return stored.where(~F.col("_deleted")).select(*columns)
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -59,14 +59,13 @@ class KeyedTable:
         changes = upserts.to(StructType.fromDDL(self.schema)).withColumn("_deleted", F.lit(False))
         if deletes is not None:
             changes = stack(changes, deletes.select(*self.keys, F.lit(True).alias("_deleted")))
+        rows = changes.withColumn("_version", F.lit(version).cast("long"))
 
-        earlier = len(self._live_folders(version))
-        is_full = earlier == 0 or earlier >= self.compact_after
-        if is_full:
-            untouched = self.read(before=version).join(changes, list(self.keys), "left_anti")
-            changes = stack(changes.where(~F.col("_deleted")), untouched.withColumn("_deleted", F.lit(False)))
-        target = f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}"
-        changes.withColumn("_version", F.lit(version).cast("long")).write.mode("overwrite").parquet(target)
+        earlier = self._live_folders(before=version)
+        is_full = not earlier or len(earlier) >= self.compact_after
+        if is_full and earlier:
+            rows = self._newest(stack(self._scan(earlier), rows)).where(~F.col("_deleted"))
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
 
     def written_by(self, version: int) -> DataFrame:
         """The keys that a version wrote: at least those that it changed."""
@@ -82,6 +81,9 @@ class KeyedTable:
         needed = self._live_folders(before=self.next_version() - 1)
         return [f"{self.folder}/{name}" for name in self._all_folders() if needed and name < needed[-1]]
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, F.desc("_version"))
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _deleted boolean"
         if not names:

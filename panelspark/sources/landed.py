@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions import csv_text
-from panelspark.functions.json_values import is_object, parse_json_array
+from panelspark.functions.json_values import allow_repeated_members, is_object, parse_json_array
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,7 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
 
 def split_json_files(files: DataFrame, text: Column) -> DataFrame:
     """Add each file's ``objects``: null unless ``text`` is one complete JSON array of objects."""
+    allow_repeated_members(files.sparkSession)
     parsed = files.withColumn("objects", parse_json_array(text))
     return parsed.withColumn("objects", F.when(F.forall("objects", is_object), F.col("objects")))
 

@@ -1,7 +1,8 @@
 """Published outputs: headed CSV, GeoJSON lines and rejects tables.
 
 Each output is a folder of part files that all tasks write at once. Writing replaces what an earlier run
-left there, so a rerun or a restart never appends.
+left there, so a rerun or a restart never appends. Jobs therefore write only to subfolders that they name
+themselves, never straight to a folder that the caller gave.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "﷐"
 
 
-def write_csv(table: DataFrame, folder: str) -> None:
+def write_csv(table: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Publish a table as headed UTF-8 CSV. Null is an empty cell, and empty text a pair of quotes."""
-    table.write.mode("overwrite").options(**CSV_DIALECT).csv(folder)
+    table.write.mode(mode).options(**CSV_DIALECT).csv(folder)
 
 
 def read_published_csv(spark: SparkSession, folder: str, schema: StructType, keep_empty: bool = True) -> DataFrame:

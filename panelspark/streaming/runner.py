@@ -38,13 +38,15 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, store_dir: str) ->
 
 
 def keep_first_reports(table: KeyedTable, reports: DataFrame, batch: int, order: Sequence[str]) -> None:
-    """Store the reports of a batch that are the first of their key so far, by ``order``.
+    """Store the dated reports of a batch that are the first of their key so far, by ``order``.
 
     While reports arrive in that order, each key is written once and never changes.
     """
     first = first_per_key(reports, table.keys, *order)
     rank = F.struct(*order)
-    stored = table.read(before=batch).select(*table.keys, rank.alias("_stored_rank"))
+    # A batch mostly covers recent days, and this bound lets the scan skip the files of all earlier ones.
+    recent = table.read(before=batch).where(F.col("date") >= reports.agg(F.min("date")).scalar())
+    stored = recent.select(*table.keys, rank.alias("_stored_rank"))
     beats_stored = F.col("_stored_rank").isNull() | (rank < F.col("_stored_rank"))
     table.commit(batch, first.join(stored, list(table.keys), "left").where(beats_stored))
 

@@ -35,23 +35,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _library_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/panelspark"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    folder = f"{shared_folder(spark).rstrip('/')}/panelspark/{purpose}-{uuid.uuid4().hex}"
-    log.info("%s: using %s", purpose, folder)
+    """A path in the shared folder that no other run uses, for an output or store that was given no location."""
+    folder = f"{_library_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("%s: writing to %s", purpose, folder)
     return folder
 
 
 def stage(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``table`` once into Parquet and return it as read from there.
+    """Compute ``table`` once into Parquet, for as long as the application runs, and return it as read from there.
 
-    For tables that several passes read: each pass then scans only its own columns. The folder is
-    this call's own and goes away when the application ends.
+    For tables that several passes read: each pass then scans only its own columns.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, f"stage-{purpose}")
+    folder = f"{filesystem.make_scratch_folder(spark, _library_folder(spark))}/{purpose}"
     table.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 

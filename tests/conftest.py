@@ -10,7 +10,7 @@ import pytest
 from panelspark.jobs import JOBS
 from panelspark.session import build_session
 from tests.support.awkward import write_awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import plan_of, write_tables
 
 DATA_SETS = ["sample", "awkward", "empty"]
 
@@ -27,6 +27,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -45,16 +46,17 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session")
-def running_jobs(request, spark, data_dirs):
-    """Start all jobs that the selected tests need, several at a time, since each alone keeps few cores busy."""
+def finished_jobs(request, spark, data_dirs):
+    """Run all jobs that the selected tests need, several at a time, since each alone keeps few cores busy."""
 
     def run(job: str, data_set: str):
-        return JOBS[job](spark, data_dirs[data_set]).toArrow()
+        table = JOBS[job](spark, data_dirs[data_set])
+        return table.toArrow(), plan_of(table)
 
-    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys((case["job"], case["data_set"]) for case in cases)}
-    pool.shutdown(cancel_futures=True)
+    wanted = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    cases = dict.fromkeys((params["job"], params["data_set"]) for params in wanted)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
 @pytest.fixture
@@ -63,6 +65,12 @@ def data_dir(data_dirs, data_set) -> str:
 
 
 @pytest.fixture
-def result(running_jobs, job, data_set):
+def result(finished_jobs, job, data_set):
     """A job's result on one data set, as an Arrow table."""
-    return running_jobs[job, data_set].result()
+    return finished_jobs[job, data_set].result()[0]
+
+
+@pytest.fixture
+def plan(finished_jobs, job, data_set, result) -> str:
+    """The physical plan that gave a job's result."""
+    return finished_jobs[job, data_set].result()[1]

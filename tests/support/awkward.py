@@ -66,6 +66,7 @@ GEOMETRY_CELLS = [
     '{"type": "Circle", "radius": [9, 9]}',
     '{"type": "", "coordinates": [1, 2]}',
     '{"type": "Point", "bbox": [-99, -99, 99, 99], "coordinates": [1, 2], "properties": {"coordinates": [8, 8]}}',
+    '{"type": "Polygon", "coordinates": [], "type": "Point", "coordinates": [3, 4]}',
     '{"type": "Feature"}',
     '{"type": "Feature", "geometry": null, "properties": {"type": "sketch", "grid": [50, 60]}}',
     '{"geometry": {"coordinates": [[1, 2], [3, 4]], "type": "LineString"}, "type": "Feature"}',
@@ -141,6 +142,7 @@ LANDED_FILES = [
     ("tracking", "t.json", b'[{},\n{"date": 20200230, "state": 7, "fips": "01", "positive": "12", "death": 1.5}]\n'),
     ("tracking", "t.json", b'[{"date": 20200801, "State": "x", "deathIncrease": -3, "note": {"state": "inner"}}]'),
     ("tracking", "t.json", b'[{"date": "20200801", "positive": true, "death": 9223372036854775808, "state": ""}]'),
+    ("tracking", "t.json", b'[{"death": 1, "death": 2}]'),
     ("unheard_of", "u.csv", b"a,b\n1,2\n3\n"),
 ]
 
@@ -158,7 +160,7 @@ class _Feeds:
         return self.pick(*flaws) if self.random.random() < 0.04 else usual
 
     def counts(self, names: Sequence[str]) -> dict:
-        return {name: self.rarely(self.pick(0, 0, 1, 2, 7, 30), None, -5) for name in names}
+        return {name: self.rarely(self.pick(0, 0, 1, 2, 7, 30), None, None, -5, 900) for name in names}
 
     def days(self, last: int = N_DAYS) -> Iterator[datetime.date]:
         """A series that may be short or end early, and skips and repeats days."""

@@ -61,6 +61,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(load_statement(statement)))
 
 
+def plan_of(table: DataFrame) -> str:
+    """A table's physical plan as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(found: DataFrame | pa.Table, expected: pa.Table | list[dict]) -> None:
     """Assert equal columns, types and rows in any order. Doubles may differ in their last digits."""
     found = found.toArrow() if isinstance(found, DataFrame) else found

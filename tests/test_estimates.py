@@ -10,6 +10,8 @@ import pytest
 
 from panelspark.operators.regression import fit_non_negative
 from panelspark.plans.forecast.model import death_forecast_model
+from panelspark.plans.quality.state_checks import daily_count_outliers
+from panelspark.plans.state.tracking import NEW_TESTS, TEST_COUNT_CORRECTIONS
 from tests.support.tables import assert_same_rows, read_rows, run_sql, write_tables
 
 
@@ -137,3 +139,10 @@ def test_the_forecast_uses_nothing_from_after_its_row(spark, data_dirs, tmp_path
         )
     assert sorted(real.collect()) == sorted(altered.collect()) != []
     assert "held-back rows" in caplog.text
+
+
+def test_the_hand_corrected_test_counts_stand_out_as_outliers(spark, data_dirs):
+    outliers = daily_count_outliers(spark, data_dirs["sample"]).where(f"measure = '{NEW_TESTS}'")
+    found = [row.asDict() for row in outliers.select("state_abb", "date").collect()]
+    assert all(correction.where in found for correction in TEST_COUNT_CORRECTIONS)
+    assert len(found) < len(read_rows(data_dirs["sample"], "tracking")) / 100

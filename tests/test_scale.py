@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.jobs import JOBS, JOBS_BY_SUBJECT
+from panelspark.jobs import JOBS
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import join_lookup
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, plan_of, run_sql
 
 N_ROWS = 60_000
 
@@ -24,10 +24,6 @@ def cluster_like(spark):
     return session
 
 
-def plan_of(table) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 def facts_with_hot_key(session, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     return session.range(N_ROWS, numPartitions=8).withColumn("k", key)
@@ -84,6 +80,6 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, data_dirs):
     assert "EqualTo(include,y)" in labels and "geometry" not in labels
 
 
-@pytest.mark.parametrize("job", JOBS_BY_SUBJECT["dashboard views"] + JOBS_BY_SUBJECT["data quality"])
-def test_plans_stay_in_the_jvm_and_pair_no_tables_blindly(spark, data_dirs, job):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(job(spark, data_dirs["awkward"])))
+@pytest.mark.job(*JOBS)
+def test_plans_stay_in_the_jvm_and_pair_no_tables_blindly(plan):
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)

@@ -9,7 +9,7 @@ import pytest
 from panelspark.jobs import JOBS_BY_SUBJECT
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import SCHEMAS, table_path
-from panelspark.streaming.counties import stream_county_trends
+from panelspark.streaming.counties import stream_county_latest, stream_county_trends
 from panelspark.streaming.hospitals import stream_first_report, stream_provisional_rows
 from tests.support.tables import as_table, assert_same_rows, day, read_rows, run_sql
 
@@ -53,6 +53,18 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, data_dirs, tmp_
     assert_same_rows(run(), expected)
 
 
+def test_a_long_running_stream_compacts_its_table(spark, data_dirs, tmp_path):
+    n_batches = KeyedTable.compact_after + 2
+    for batch in range(n_batches):
+        land(tmp_path / "in", "county_cases", read_rows(data_dirs["awkward"], "county_cases")[batch::n_batches])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    latest = stream_county_latest(session, str(tmp_path / "in"), str(tmp_path / "store"), files_per_batch=1)
+    assert_same_rows(latest, run_sql(data_dirs["awkward"], "stream_county_latest"))
+    assert len({Path(file).parent for file in latest.inputFiles()}) == 2
+
+
 def written(store: Path, table: str, version: int) -> list[dict]:
     (folder,) = (store / table).glob(f"{version:012d}-*")
     return pq.read_table(folder).sort_by("date").to_pylist()
