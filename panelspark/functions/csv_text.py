@@ -39,6 +39,12 @@ def split_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def record_at(text: ColumnOrName, index: Column) -> Column:
+    """The record at ``index``, counted from 0, without splitting the rest; null if there are not that many."""
+    pattern = F.concat(F.lit(rf"^(?:(?:\r?\n)*+({_RECORD})){{"), (index + 1).cast("string"), F.lit("}"))
+    return F.get(F.regexp_extract_all(text, pattern, 1), 0)
+
+
 def split_cells(record: ColumnOrName) -> Column:
     """The array of a record's cells as written, quotes included."""
     record = as_column(record)

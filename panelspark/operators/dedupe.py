@@ -1,8 +1,4 @@
-"""The first whole rows of each key.
-
-Spark turns a filter on ``row_number`` into a limit per group that every task applies before the shuffle.
-A key with millions of copies therefore costs one row per task, and no task ever receives them all.
-"""
+"""The first whole rows of each key, also where one key has millions of copies."""
 
 from __future__ import annotations
 
@@ -12,10 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions import ColumnOrName
+from panelspark.operators.panel import Panel
+from panelspark.operators.skew import is_balanced
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str) -> DataFrame:
-    """The first ``k`` rows of each key, numbered from 1 in the column ``name``."""
+    """The first ``k`` rows of each key, numbered from 1 in the column ``name``.
+
+    Spark turns this filter into a limit per key that every task applies before the shuffle. So a hot key
+    costs ``k`` rows per task, and no task ever receives all of its rows.
+    """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)
 
@@ -23,3 +25,24 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
     """The row of each key that comes first in ``order``, nulls and all. Values of different rows never mix."""
     return top_per_key(rows, keys, order, 1, "_position_in_key").drop("_position_in_key")
+
+
+def safe_to_shuffle(reports: DataFrame, panel: Panel, *order: ColumnOrName) -> DataFrame:
+    """Reports that can be shuffled by entity without overloading a task.
+
+    Only repeats can make an entity larger than the calendar. If a scan of the keys shows that they do, they
+    are dropped beforehand, at the price of a shuffle by entity and day.
+    """
+    return reports if is_balanced(reports, panel.keys) else first_per_key(reports, panel.row_key, *order)
+
+
+def first_of_each_day(safe_reports: DataFrame, panel: Panel, *order: ColumnOrName) -> DataFrame:
+    """The first row of each entity and day, from the shuffle and sort that the panel's windows need anyway."""
+    previous_day = F.lag(panel.order).over(Window.partitionBy(*panel.keys).orderBy(panel.order, *order))
+    marked = safe_reports.withColumn("_is_repeat", previous_day.eqNullSafe(F.col(panel.order)))
+    return marked.where(~F.col("_is_repeat")).drop("_is_repeat")
+
+
+def to_series(reports: DataFrame, panel: Panel, *order: ColumnOrName) -> DataFrame:
+    """From a feed's dated reports to one row per entity and day, laid out for the panel's windows."""
+    return first_of_each_day(safe_to_shuffle(reports, panel, *order), panel, *order)

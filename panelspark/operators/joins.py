@@ -12,10 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUFFIXES = ("_x", "_y")
+from panelspark.operators.skew import salt_hot_keys
 
-# At most this many keys are salted, each over at most this many tasks. Adaptive execution splits further.
-MAX_SALTS = 1000
+SUFFIXES = ("_x", "_y")
 
 
 def _suffix_clashes(
@@ -34,18 +33,6 @@ def _is_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt``: the facts of a key with more than a task's share are dealt out, and its lookup rows copied."""
-    n_salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = facts.select(key_hash.alias("key")).freqItems(["key"], support=1 / n_salts).first()
-    copies = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
-    return (
-        facts.withColumn("_salt", (F.monotonically_increasing_id() % copies).cast("int")),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))),
-    )
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -61,15 +48,15 @@ def join_lookup(
     matches a missing key. Other columns that both sides have get the ``suffixes``.
 
     Adaptive execution finds hot keys by their compressed size, and so overlooks masses of near-identical
-    rows. Set ``salt`` for a feed that still has its repeats. It costs a scan of the key if the lookup is too
-    large to broadcast, and needs facts that come straight from files, which a retried task reads alike.
+    rows. Set ``salt`` for a feed that comes straight from its files, repeats and all. That costs a scan of
+    the key, and only if the lookup is too large to broadcast.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is joined 'left' or 'inner', not {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
     facts, lookup = _suffix_clashes(facts, lookup, keys, suffixes)
     if salt and not _is_broadcast(lookup):
-        facts, lookup = _salt_hot_keys(facts, lookup, keys)
+        facts, lookup = salt_hot_keys(facts, lookup, keys, "_salt")
         keys.append("_salt")
 
     # Adaptive execution splits a hot key only if both sides come straight from a shuffle. A lookup that

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import ColumnOrName
 from panelspark.functions.numbers import midpoint
 from panelspark.operators.joins import join_lookup
+from panelspark.operators.skew import shuffle_partitions
 from panelspark.workspace import checkpoint
 
 # Spark numbers output files with five digits. Beyond that, name order would not be partition order.
@@ -24,8 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     ``order`` should end in a unique column, which lets a range end inside a run of equal values. The
     ranges are sampled, so they are checkpointed: a retried task must find the same ones.
     """
-    spark = rows.sparkSession
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_RANGES:
+    if shuffle_partitions(rows) > MAX_RANGES:
         in_order = rows.repartitionByRange(MAX_RANGES, *order).sortWithinPartitions(*order)
     else:
         in_order = rows.orderBy(*order)
@@ -35,6 +35,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     sizes = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in sizes), initial=1)
     shifts = {index: start - first_id for (index, first_id, _), start in zip(sizes, starts, strict=False)}
+    # One text literal, which Spark folds into an array. A literal per range would take a JVM call each.
     by_range = ",".join(str(shifts.get(index, 0)) for index in range(max(shifts, default=0) + 1))
     shift = F.get(F.split(F.lit(by_range), ",").cast("array<bigint>"), F.col("_range"))
     return ranges.withColumn(name, F.col(name) + shift).drop("_range")

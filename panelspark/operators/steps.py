@@ -36,11 +36,12 @@ def derive(**formulas: Column | str) -> Step:
     return run
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add or replace a column, and drop the rows on which it is null.
+def drop_missing(rows: DataFrame, name: str) -> DataFrame:
+    """Drop the rows on which a costly computed column is null.
 
-    Spark pushes a plain filter below the projection and so computes the value twice, which counts when it is
-    parsed from text. Exploding an array of one value or none drops the same rows and computes it once.
+    Spark pushes a plain filter below the projection and so computes the column again for each filter on it,
+    which counts when it is parsed from text. Exploding an array of one value or none drops the same rows,
+    and the column is computed once.
     """
-    computed = F.col(name)
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.when(computed.isNotNull(), F.array(computed))))
+    value = F.col(name)
+    return rows.withColumn(name, F.explode(F.when(value.isNotNull(), F.array(value))))

@@ -11,7 +11,7 @@ from panelspark.functions.codes import place_code, zero_pad
 from panelspark.functions.labels import label_winner
 from panelspark.functions.numbers import ratio, to_number, to_whole_number
 from panelspark.operators.ordering import tail
-from panelspark.operators.steps import with_required
+from panelspark.operators.steps import drop_missing
 from panelspark.sources.tables import LINE_NO, read_table
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
         line_in_source = F.when(F.col("source") == source, F.col(LINE_NO))
         columns.append((F.count(line_in_source) > 0).alias(f"in_{source}"))
         columns += [F.min_by(name, line_in_source).alias(name) for name in DESCRIPTIONS[source]]
-    profiles = with_required(coded_rows(lookups, *sources), "code", F.col("code")).groupBy("code").agg(*columns)
+    profiles = drop_missing(coded_rows(lookups, *sources), "code").groupBy("code").agg(*columns)
 
     if POPULATION in sources:
         profiles = profiles.withColumn("pop", to_whole_number("popestimate2019"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.codes import place_code
 from panelspark.functions.labels import indicator
-from panelspark.operators.dedupe import first_per_key
+from panelspark.operators.dedupe import to_series
 from panelspark.operators.ordering import number_rows
 from panelspark.operators.panel import Panel
 from panelspark.operators.recency import latest_rows, overall_max
@@ -19,11 +19,6 @@ PLACE = Panel(["state", "county"])
 REPORTED = ["fips", "cases", "deaths"]
 
 
-def first_reports(feed: DataFrame) -> DataFrame:
-    """The first report of each place and day, with the ``code`` that its ``fips`` spells."""
-    return first_per_key(feed.withColumn("code", place_code("fips")), PLACE.row_key, LINE_NO)
-
-
 def with_daily_counts(reports: DataFrame, panel: Panel = PLACE) -> DataFrame:
     """Add the previous running totals, and the new cases and deaths since."""
     return reports.withColumns(
@@ -37,8 +32,9 @@ def with_daily_counts(reports: DataFrame, panel: Panel = PLACE) -> DataFrame:
 
 
 def read_county_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per place and day with its code, running totals and daily counts."""
-    return with_daily_counts(first_reports(read_table(spark, data_dir, "county_cases")))
+    """One row per place and day with its running totals, its daily counts and the ``code`` that ``fips`` spells."""
+    days = to_series(read_table(spark, data_dir, "county_cases"), PLACE, LINE_NO)
+    return with_daily_counts(days).withColumn("code", place_code("fips"))
 
 
 def county_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:

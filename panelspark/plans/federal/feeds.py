@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.dates import ANY_LAYOUT, MONTH_DAY_YEAR, YEAR_MONTH_DAY, parse_date
 from panelspark.operators.panel import Panel
 from panelspark.operators.recency import overall_max
-from panelspark.operators.steps import with_required
+from panelspark.operators.steps import drop_missing
 from panelspark.sources.tables import ADMISSIONS, BEDS, ICU_PATIENTS
 
 STATE = Panel(["state"])
@@ -37,7 +37,7 @@ def _date_of(feed_name: str) -> Column:
 
 
 def _dated(feed: DataFrame, feed_name: str) -> DataFrame:
-    return with_required(feed, "date", _date_of(feed_name))
+    return drop_missing(feed.withColumn("date", _date_of(feed_name)), "date")
 
 
 def latest_date(feed: DataFrame, feed_name: str) -> Column:
@@ -69,4 +69,4 @@ def download_rows(hospital_daily: DataFrame) -> DataFrame:
 
 def dated_downloads(hospital_daily: DataFrame) -> DataFrame:
     """The provisional hospital rows that have a readable ``date``."""
-    return with_required(download_rows(hospital_daily), "date", F.col("date"))
+    return drop_missing(download_rows(hospital_daily), "date")

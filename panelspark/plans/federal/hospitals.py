@@ -13,6 +13,7 @@ from panelspark.functions.numbers import ratio, row_total, sum_or_zero
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, stack
 from panelspark.operators.recency import newer_than, trailing_days
+from panelspark.operators.steps import drop_missing
 from panelspark.plans.federal.feeds import (
     HOSPITAL_MEASURES,
     HOSPITALIZED,
@@ -55,9 +56,12 @@ def provisional_days(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, STATE.row_key, SNAPSHOT_DATE, LINE_NO)
 
 
-def provisional_rows(downloaded: DataFrame, history: DataFrame) -> DataFrame:
-    """The downloaded rows from after the last day of any state's history, tagged as provisional."""
-    return newer_than(downloaded, latest_date(history, "hospital_history")).withColumn("provisional", F.lit("Yes"))
+def provisional_rows(snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """The snapshot rows from after the last day of any state's history, tagged as provisional."""
+    settled_through = latest_date(history, "hospital_history")
+    # A snapshot is named after its latest row, so one that the history has overtaken can be skipped whole.
+    recent = drop_missing(newer_than(snapshots, settled_through, SNAPSHOT_DATE), "date")
+    return newer_than(recent, settled_through).withColumn("provisional", F.lit("Yes"))
 
 
 def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from panelspark.operators.day_sets import day_sets, list_days
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, join_lookup
 from panelspark.plans.county.lookups import SOURCES, county_profiles
-from panelspark.plans.county.series import PLACE, first_reports
+from panelspark.plans.county.series import PLACE, read_county_days
 from panelspark.plans.county.table import MIN_HISTORY
 from panelspark.sources.tables import LINE_NO, read_table
 from panelspark.workspace import stage
@@ -44,7 +44,7 @@ def short_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HIST
     # Staging gives the short places a known size. They are usually few, and the feed is then not shuffled.
     short = stage(lengths.where(F.col("n_dates") < min_history), "short_places")
     reports = join_lookup(feed, short, PLACE.keys, "inner", salt=True)
-    places = first_reports(reports).groupBy(*PLACE.keys, "n_dates")
+    places = first_per_key(reports, PLACE.row_key, LINE_NO).groupBy(*PLACE.keys, "n_dates")
     return places.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -54,7 +54,7 @@ def short_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HIST
 
 def negative_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a county's running total of cases or deaths fell, giving a negative daily count."""
-    days = first_reports(read_table(spark, data_dir, "county_cases")).withColumns(
+    days = read_county_days(spark, data_dir).withColumns(
         {f"prior_{column}": PLACE.lag(column) for column in ("date", *_RUNNING_TOTALS)}
     )
     any_fall = F.greatest(*(F.col(measure) < F.col(f"prior_{measure}") for measure in _RUNNING_TOTALS))
@@ -90,7 +90,7 @@ def county_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Each state's published totals against the sum of its counties, for every day that either reports."""
     state_day = ["state", "date"]
     counties = (
-        first_reports(read_table(spark, data_dir, "county_cases"))
+        read_county_days(spark, data_dir)
         .groupBy(*state_day)
         .agg(
             F.count("*").alias("n_counties"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import relative_change
-from panelspark.operators.dedupe import first_per_key
+from panelspark.operators.dedupe import to_series
 from panelspark.operators.panel import Panel
 from panelspark.operators.steps import Step, chain, derive
 from panelspark.sources.tables import LINE_NO, read_table
@@ -27,7 +27,7 @@ def period_trend(panel: Panel, running_total: str, rows: int) -> Step:
         "growth": relative_change(mean, prior_mean),
     }
     return chain(
-        lambda feed: first_per_key(feed, panel.row_key, LINE_NO),
+        lambda feed: to_series(feed, panel, LINE_NO),
         derive(**formulas),
         lambda trend: trend.select(*panel.row_key, *formulas),
     )

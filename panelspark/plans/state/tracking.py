@@ -16,10 +16,10 @@ from panelspark.functions.dates import date_from_digits
 from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import ratio, relative_change_or_zero
 from panelspark.functions.patches import Patch, patch_by_key
-from panelspark.operators.dedupe import first_per_key
+from panelspark.operators.dedupe import to_series
 from panelspark.operators.panel import WEEK, Panel
 from panelspark.operators.recency import date_anchors, overall_max
-from panelspark.operators.steps import with_required
+from panelspark.operators.steps import drop_missing
 from panelspark.plans.trends import CASES, DEATHS, TESTS, Columns, Trend, averages, weekly_growth
 from panelspark.sources.tables import LINE_NO, TRACKING_MEASURES, read_table
 
@@ -41,12 +41,13 @@ COVERAGE_DAYS = 30
 
 def dated_reports(feed: DataFrame) -> DataFrame:
     """The feed's rows that name a real day, repeats included, with the state's code as ``state_abb``."""
-    return with_required(feed.withColumnRenamed("state", "state_abb"), "date", date_from_digits("date"))
+    reports = feed.withColumnRenamed("state", "state_abb").withColumn("date", date_from_digits("date"))
+    return drop_missing(reports, "date")
 
 
 def read_state_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report of each state and day."""
-    days = first_per_key(dated_reports(read_table(spark, data_dir, "tracking")), STATE.row_key, LINE_NO)
+    days = to_series(dated_reports(read_table(spark, data_dir, "tracking")), STATE, LINE_NO)
     return days.select(*STATE.row_key, "fips", *TRACKING_MEASURES)
 
 

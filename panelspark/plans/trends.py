@@ -30,12 +30,12 @@ def averages(panel: Panel, daily_counts: Mapping[Trend, str], strict: bool = Fal
     return {trend.average: panel.moving_mean(counts, strict=strict) for trend, counts in daily_counts.items()}
 
 
-def weekly_growth(panel: Panel, trends: Collection[Trend]) -> Columns:
-    """From the averages: their values of a week earlier, and their growth since."""
-    last_week = {trend.last_week: panel.lag(trend.average, WEEK) for trend in trends}
-    return last_week | {trend.growth: panel.growth(trend.average) for trend in trends}
+def weekly_growth(panel: Panel, trends: Collection[Trend], lag: int = WEEK) -> Columns:
+    """From the averages: their values of a week, or ``lag`` rows, earlier, and their growth since."""
+    last_week = {trend.last_week: panel.lag(trend.average, lag) for trend in trends}
+    return last_week | {trend.growth: panel.growth(trend.average, lag) for trend in trends}
 
 
-def with_trends(days: DataFrame, panel: Panel, daily_counts: Mapping[Trend, str]) -> DataFrame:
+def with_trends(days: DataFrame, panel: Panel, daily_counts: Mapping[Trend, str], lag: int = WEEK) -> DataFrame:
     """Add the averages and their weekly growth."""
-    return days.withColumns(averages(panel, daily_counts)).withColumns(weekly_growth(panel, daily_counts))
+    return days.withColumns(averages(panel, daily_counts)).withColumns(weekly_growth(panel, daily_counts, lag))

@@ -65,7 +65,8 @@ class KeyedTable:
         is_full = not earlier or len(earlier) >= self.compact_after
         if is_full and earlier:
             rows = self._newest(stack(self._scan(earlier), rows)).where(~F.col("_deleted"))
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
 
     def written_by(self, version: int) -> DataFrame:
         """The keys that a version wrote: at least those that it changed."""

@@ -55,15 +55,17 @@ def split_csv_files(files: DataFrame, text: Column, lines_before_header: Column)
     ``header`` is null for a file without one. ``cut_off`` says that the file ends inside quotes. The
     arguments are columns, so files of several formats can be split in one pass.
     """
-    everything = F.col("_all_records")
-    split = files.withColumn("_all_records", csv_text.split_records(text)).drop("content")
+    everything = F.col("_records")
+    split = files.withColumn("content", text).withColumns(
+        {"header": csv_text.record_at("content", lines_before_header), "_records": csv_text.split_records("content")}
+    )
     return split.withColumns(
         {
-            "header": F.transform(csv_text.split_cells(F.get(everything, lines_before_header)), csv_text.unquote),
+            "header": F.transform(csv_text.split_cells("header"), csv_text.unquote),
             "records": F.slice(everything, lines_before_header + 2, F.size(everything)),
             "cut_off": F.coalesce(csv_text.ends_inside_quotes(F.try_element_at(everything, F.lit(-1))), F.lit(False)),
         }
-    ).drop("_all_records")
+    ).drop("content", "_records")
 
 
 def fits_header(record: Column) -> Column:
@@ -121,7 +123,7 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
 def split_json_files(files: DataFrame, text: Column) -> DataFrame:
     """Add each file's ``objects``: null unless ``text`` is one complete JSON array of objects."""
     allow_repeated_members(files.sparkSession)
-    parsed = files.withColumn("objects", parse_json_array(text))
+    parsed = files.withColumn("objects", text).withColumn("objects", parse_json_array("objects"))
     return parsed.withColumn("objects", F.when(F.forall("objects", is_object), F.col("objects")))
 
 

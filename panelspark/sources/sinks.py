@@ -50,7 +50,7 @@ def write_sorted_lines(
     of ``order`` that get subfolders; leave it empty where that would make millions of tiny files.
     """
     lines = rows.select(*order, line.alias("line")).orderBy(*order).select(*folder_per, "line")
-    lines.write.mode("overwrite").partitionBy(*folder_per).text(folder)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folder_per).text(folder)
 
 
 def set_rejects_aside(rows: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.sources.landed import CsvFormat, Heading, decode_csv_files, landing_folder
+from panelspark.sources.landed import CsvFormat, Heading, decode_csv_files
 from panelspark.sources.sinks import CSV_DIALECT
 from panelspark.sources.types import cast_by_name, column_names
 
@@ -46,10 +46,12 @@ def read_snapshots(spark: SparkSession, store: str, schema: str) -> DataFrame:
     A damaged record is an error: the store is written by this module, and a silent gap would be published.
     """
     names = column_names(schema)
-    files = landing_folder(spark, store).select(
-        "file_id", F.substring_index("feed", "=", -1).try_cast("date").alias(SNAPSHOT_DATE), "content"
-    )
+    # The date is a partition column, so a filter on it spares the older snapshots from being read at all.
+    # A store without any snapshot has no partitions to take it from.
+    files = spark.read.format("binaryFile").load(store)
+    if SNAPSHOT_DATE not in files.columns:
+        files = files.withColumn(SNAPSHOT_DATE, F.lit(None).cast("date"))
     records = decode_csv_files(files, _STORED_FORMAT, {name: Heading(name) for name in names})
-    damage = F.format_string("Record %d of snapshot %s is damaged: %s", "record_no", "file_id", "reason")
+    damage = F.format_string("Record %d of snapshot %s is damaged: %s", "record_no", "path", "reason")
     intact = records.where(F.assert_true(F.col("reason").isNull(), damage).isNull())
     return cast_by_name(intact, schema).select(SNAPSHOT_DATE, *names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.jobs import JOBS
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import join_lookup
-from tests.support.tables import assert_same_rows, plan_of, run_sql
+from tests.support.tables import assert_same_rows, day, plan_of, run_sql, write_tables
 
 N_ROWS = 60_000
 
@@ -68,10 +68,21 @@ def test_salted_joins_give_the_same_results(cluster_like, data_dirs, name):
     assert_same_rows(table, run_sql(data_dirs["awkward"], name))
 
 
-@pytest.mark.parametrize("name", ["county_daily_increments", "tracking_trends", "state_peaks", "custom_step_chain"])
-def test_repeats_are_dropped_before_the_first_shuffle_and_all_windows_share_the_second(spark, data_dirs, name):
-    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, data_dirs["awkward"])))
-    assert [step.split()[0] for step in reversed(steps)] == ["WindowGroupLimit", "Exchange", "Exchange"]
+@pytest.mark.parametrize(
+    ("n_copies", "expected"), [(0, ["Exchange"]), (1000, ["WindowGroupLimit", "Exchange", "Exchange"])]
+)
+@pytest.mark.parametrize("name", ["county_daily_increments", "tracking_trends"])
+def test_series_take_one_shuffle_unless_a_hot_key_must_be_thinned_first(spark, tmp_path, name, n_copies, expected):
+    reports = [(f"S{place}", number) for place in range(1000) for number in (1, 2)] + [("S7", 1)] * n_copies
+    data = write_tables(
+        tmp_path,
+        county_cases=[{"state": state, "county": "C", "date": day(n), "cases": n} for state, n in reports],
+        tracking=[{"state": state, "date": 20200800 + n, "positive_increase": n} for state, n in reports],
+    )
+    table = JOBS[name](spark, data)
+    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial", plan_of(table))
+    assert [step.split()[0] for step in reversed(steps)] == expected
+    assert_same_rows(table, run_sql(data, name))
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dirs):
