@@ -11,7 +11,7 @@ from panelspark.functions.csv_text import decode_text, split_cells
 from panelspark.functions.names import number_repeats, snake_case
 from panelspark.operators.joins import join_lookup
 from panelspark.plans.landing.formats import CSV_FEEDS, JSON_FEED, read_landed, split_by_feed
-from panelspark.sources.landed import cell_value, fits_header, split_json_files
+from panelspark.sources.landed import cell_value, fits_header, split_json_files, spread_large_files
 from panelspark.sources.types import common_type, value_type
 from panelspark.workspace import stage
 
@@ -22,9 +22,7 @@ def landed_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | Non
     The bytes are read once. Redeliveries are then found by digest, so no content is shuffled.
     """
     is_json = F.col("feed") == JSON_FEED
-    files = read_landed(spark, data_dir, landing_dir).withColumns(
-        {"n_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256)}
-    )
+    files = read_landed(spark, data_dir, landing_dir).withColumn("digest", F.sha2("content", 256))
     split = split_by_feed(split_json_files(files, F.when(is_json, decode_text("content"))))
     readable = F.col("objects").isNotNull() | (F.col("header").isNotNull() & ~F.col("cut_off"))
     accepted = F.coalesce(F.array_size("objects"), F.array_size(F.filter("records", fits_header)))
@@ -76,7 +74,7 @@ def infer_column_types(
     """
     files = split_by_feed(read_landed(spark, data_dir, landing_dir, feed))
     # The outer explode keeps the columns of a file that has a header and no record.
-    records = files.select("file_id", "header", F.explode_outer(F.filter("records", fits_header)).alias("record"))
+    records = spread_large_files(files.withColumn("record", F.explode_outer(F.filter("records", fits_header))))
     pairs = F.zip_with(
         "header",
         F.coalesce(split_cells("record"), F.array()),

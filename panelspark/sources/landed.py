@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from panelspark.functions import csv_text
 from panelspark.functions.json_values import allow_repeated_members, is_object, parse_json_array
 
+# A file of more bytes than this would hold up its task, so its records are handed on to others.
+LARGE_FILE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -49,14 +52,27 @@ def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("n_bytes", F.length("content").cast("long"))
+
+
+def spread_large_files(records: DataFrame) -> DataFrame:
+    """Deal the records of large files, known by ``n_bytes``, out over the cluster. The others stay where they are.
+
+    Only finding where a record ends takes a file's text from the start. Its cells can be read anywhere.
+    """
+    is_large = F.col("n_bytes") > LARGE_FILE_BYTES
+    return records.where(~is_large).unionByName(records.where(is_large).hint("rebalance"))
+
+
 def split_csv_files(files: DataFrame, text: Column, lines_before_header: Column) -> DataFrame:
-    """Replace ``content`` by the file's ``header`` cells, the ``records`` after them and ``cut_off``.
+    """Replace ``content`` by ``n_bytes``, the file's ``header`` cells, the ``records`` after them and ``cut_off``.
 
     ``header`` is null for a file without one. ``cut_off`` says that the file ends inside quotes. The
     arguments are columns, so files of several formats can be split in one pass.
     """
     everything = F.col("_records")
-    split = files.withColumn("content", text).withColumns(
+    split = _with_size(files).withColumn("content", text).withColumns(
         {"header": csv_text.record_at("content", lines_before_header), "_records": csv_text.split_records("content")}
     )
     return split.withColumns(
@@ -107,7 +123,7 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
     )
     values = F.transform("_positions", lambda position: cell_value(F.get("_cells", position), csv_format.null_values))
     return (
-        records.where(F.col("record").isNotNull())
+        spread_large_files(records.where(F.col("record").isNotNull()))
         .withColumn("_cells", csv_text.split_cells("record"))
         .withColumns({"_values": values, "reason": reason})
         .select(
@@ -121,9 +137,9 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
 
 
 def split_json_files(files: DataFrame, text: Column) -> DataFrame:
-    """Add each file's ``objects``: null unless ``text`` is one complete JSON array of objects."""
+    """Add each file's ``n_bytes`` and ``objects``: null unless ``text`` is one complete JSON array of objects."""
     allow_repeated_members(files.sparkSession)
-    parsed = files.withColumn("objects", text).withColumn("objects", parse_json_array("objects"))
+    parsed = _with_size(files).withColumn("objects", text).withColumn("objects", parse_json_array("objects"))
     return parsed.withColumn("objects", F.when(F.forall("objects", is_object), F.col("objects")))
 
 
@@ -133,9 +149,7 @@ def decode_json_files(files: DataFrame) -> DataFrame:
     A file that is cut off gives none of its objects, not even the leading ones.
     """
     file_columns = [name for name in files.columns if name != "content"]
-    reason = F.when(F.length("content") == 0, "empty").when(F.col("objects").isNull(), "unreadable")
+    reason = F.when(F.col("n_bytes") == 0, "empty").when(F.col("objects").isNull(), "unreadable")
     split = split_json_files(files, csv_text.decode_text("content")).withColumn("reason", reason)
-    objects = split.select(*file_columns, "reason", F.posexplode_outer("objects").alias("record_no", "object"))
-    return objects.where(F.col("record_no").isNotNull() | F.col("reason").isNotNull()).withColumn(
-        "record_no", F.col("record_no") + 1
-    )
+    objects = split.withColumn("object", F.explode_outer("objects")).dropna("all", subset=["object", "reason"])
+    return spread_large_files(objects).select(*file_columns, "object", "reason")

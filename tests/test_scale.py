@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.jobs import JOBS
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import join_lookup
+from panelspark.sources import landed
 from tests.support.tables import assert_same_rows, day, plan_of, run_sql, write_tables
 
 N_ROWS = 60_000
@@ -85,6 +86,23 @@ def test_series_take_one_shuffle_unless_a_hot_key_must_be_thinned_first(spark, t
     assert_same_rows(table, run_sql(data, name))
 
 
+@pytest.mark.parametrize("name", ["read_sheet_files", "read_tracking_json", "infer_column_types"])
+def test_spreading_the_records_of_large_files_changes_no_result(spark, data_dirs, monkeypatch, name):
+    in_place = JOBS[name](spark, data_dirs["awkward"]).toArrow()
+    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 60)
+    assert_same_rows(JOBS[name](spark, data_dirs["awkward"]), in_place)
+
+
+def test_one_large_file_is_decoded_by_many_tasks(cluster_like, monkeypatch):
+    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 1000)
+    content = "\n".join(["n", *map(str, range(N_ROWS))]).encode()
+    files = cluster_like.createDataFrame([(content,)], "content binary")
+    records = landed.decode_csv_files(files, landed.PLAIN_CSV, {"n": landed.Heading("n")})
+
+    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()]
+    assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 8
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dirs):
     assert "ventilator" not in plan_of(JOBS["state_scorecard"](spark, data_dirs["awkward"]))
     labels = plan_of(JOBS["plot_labels"](spark, data_dirs["awkward"]))
