@@ -60,7 +60,9 @@ def expand_cells(rows: DataFrame, cell: str = "geometry") -> DataFrame:
     own properties are dropped in favour of the row's columns. Added are ``feature_index``, ``cell_form``,
     ``geometry_type``, ``geometry_json``, ``coordinates`` (for ``with_extent``) and ``reason``.
     """
-    features = _classify_cells(rows, cell).select(
+    # Only rejects keep their cell. Each feature of a large collection would otherwise carry a copy of it all.
+    classified = _classify_cells(rows, cell).withColumn(cell, F.when(F.isnotnull("reason"), F.col(cell)))
+    features = classified.select(
         *rows.columns,
         "cell_form",
         "reason",

@@ -19,7 +19,8 @@ from panelspark.workspace import stage
 def landed_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """One row per file: whether it is empty or unreadable, how many records fit, and which file it repeats.
 
-    The bytes are read once. Redeliveries are then found by digest, so no content is shuffled.
+    The bytes are read once. Redeliveries are then found by digest, so no content is shuffled. Spark lists no
+    files of zero bytes, so those show up only when the table is audited and not a ``landing_dir``.
     """
     is_json = F.col("feed") == JSON_FEED
     files = read_landed(spark, data_dir, landing_dir).withColumn("digest", F.sha2("content", 256))

@@ -72,7 +72,8 @@ def split_csv_files(files: DataFrame, text: Column, lines_before_header: Column)
     arguments are columns, so files of several formats can be split in one pass.
     """
     everything = F.col("_records")
-    split = _with_size(files).withColumn("content", text).withColumns(
+    texts = _with_size(files).withColumn("content", text)
+    split = texts.withColumns(
         {"header": csv_text.record_at("content", lines_before_header), "_records": csv_text.split_records("content")}
     )
     return split.withColumns(
