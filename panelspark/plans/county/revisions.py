@@ -29,8 +29,8 @@ def apply_load(store: KeyedTable, load: DataFrame) -> None:
     A late or revised report also changes the daily counts of the row after it. Only rows that change are
     written, so applying a load again, after a stop or by mistake, writes none.
     """
-    stored = store.read(matching=load.select(*PLACE.keys))
-    store.commit(store.next_version(), revised_rows(stored, load, PLACE, F.desc(LINE_NO), with_daily_counts))
+    changes = revised_rows(store.read(), load, PLACE, F.desc(LINE_NO), with_daily_counts, lookback=1)
+    store.commit(store.next_version(), changes)
 
 
 def split_into_loads(feed: DataFrame, n_loads: int) -> list[DataFrame]:

@@ -34,19 +34,11 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 16
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a version.
-
-        ``matching`` has some of the key columns, and limits the result to its values before any other work.
-        """
-        columns = column_names(self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a version. Filters on key columns reach the files."""
         live = self._live_folders(before)
-        stored = self._scan(live)
-        if matching is not None:
-            stored = stored.join(matching.distinct(), matching.columns, "left_semi")
-        if len(live) > 1:
-            stored = self._newest(stored)
-        return stored.where(~F.col("_deleted")).select(*columns)
+        stored = self._newest(self._scan(live)) if len(live) > 1 else self._scan(live)
+        return stored.where(~F.col("_deleted")).select(*column_names(self.schema))
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``, all or nothing.

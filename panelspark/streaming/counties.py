@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.incremental import revised_rows
+from panelspark.operators.panel import WEEK
 from panelspark.plans.county.series import PLACE, REPORTED
 from panelspark.plans.trends import CASES, with_trends
 from panelspark.sources.keyed_table import KeyedTable
@@ -20,6 +21,9 @@ _TREND_SCHEMA = """
     state string, county string, date date, line_no bigint, cases bigint,
     new_cases bigint, pos_7d_avg double, lstwk_pos_7d_avg double, pos_incr_week double"""
 
+# Last week's average reaches 13 rows back, and the earliest of its daily counts one more.
+_TREND_LOOKBACK = 2 * WEEK
+
 
 def stream_county_latest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
@@ -52,8 +56,8 @@ def stream_county_trends(
     table = KeyedTable(spark, f"{store_dir}/county_trends", _TREND_SCHEMA, PLACE.row_key)
 
     def repair(reports: DataFrame, batch: int) -> None:
-        stored = table.read(before=batch, matching=reports.select(*PLACE.keys))
-        table.commit(batch, revised_rows(stored, reports, PLACE, F.asc(LINE_NO), _case_trends))
+        stored = table.read(before=batch)
+        table.commit(batch, revised_rows(stored, reports, PLACE, F.asc(LINE_NO), _case_trends, _TREND_LOOKBACK))
 
     feed = stream_table(spark, data_dir, "county_cases", files_per_batch)
     for_each_batch(feed.select(*PLACE.row_key, LINE_NO, "cases"), repair, store_dir)

@@ -62,6 +62,7 @@ def summarise_first_reports(
 
     def apply(rows: DataFrame, batch: int) -> None:
         keep_first_reports(firsts, rows, batch, order)
-        summary.commit(batch, summarise(firsts.read(matching=firsts.written_by(batch).select(*summary.keys))))
+        touched = firsts.written_by(batch).select(*summary.keys).distinct()
+        summary.commit(batch, summarise(firsts.read().join(touched, list(summary.keys), "left_semi")))
 
     for_each_batch(reports, apply, store_dir)

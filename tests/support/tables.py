@@ -55,9 +55,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of one of the library's ``.sql`` files on an input folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(load_statement(statement)))
 
 

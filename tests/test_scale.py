@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
 from panelspark.operators.dedupe import first_per_key
+from panelspark.operators.incremental import ROUTINE_DAYS, rows_in_reach
 from panelspark.operators.joins import join_lookup
+from panelspark.operators.panel import Panel
 from panelspark.sources import landed
 from tests.support.tables import assert_same_rows, day, plan_of, run_sql, write_tables
 
@@ -103,6 +105,16 @@ def test_one_large_file_is_decoded_by_many_tasks(cluster_like, monkeypatch):
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 8
 
 
+def test_a_routine_load_needs_whole_series_only_for_its_exceptions(spark):
+    on_time = [f"P{number}" for number in range(50)]
+    history = [(place, day(n)) for place in [*on_time, "late", "silent"] for n in range(100)] + [("gappy", day(3))]
+    load = [(place, day(100)) for place in [*on_time, "gappy"]] + [("late", day(2))]
+    stored, reports = (spark.createDataFrame(rows, "place string, date date") for rows in (history, load))
+
+    needed = Counter(row.place for row in rows_in_reach(stored, reports, Panel(["place"]), lookback=1).collect())
+    assert needed == dict.fromkeys(on_time, 1 + ROUTINE_DAYS) | {"late": 100, "gappy": 1}
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dirs):
     assert "ventilator" not in plan_of(JOBS["state_scorecard"](spark, data_dirs["awkward"]))
     labels = plan_of(JOBS["plot_labels"](spark, data_dirs["awkward"]))

@@ -83,6 +83,20 @@ def test_a_late_report_rewrites_only_the_rows_that_it_changes(spark, tmp_path):
     assert [(row["county"], row["date"]) for row in repaired] == [("A", day(number)) for number in range(20, 35)]
 
 
+def test_daily_batches_are_exact_across_gaps_new_places_and_very_late_reports(spark, tmp_path):
+    def reports(county: str, numbers) -> list[dict]:
+        return [{"state": "S", "county": county, "date": day(number), "cases": number**2} for number in numbers]
+
+    # Before day 100, the place "gap n" has only n rows in the last two months.
+    history = [row for n in range(17) for row in reports(f"gap {n}", [*range(40), *range(100 - n, 100)])]
+    on_time = [row for n in range(17) for row in reports(f"gap {n}", [100, 101, 102])]
+    history += reports("late", set(range(100)) - {5})
+    for rows in (history, on_time + reports("late", [5, 100]) + reports("new", [100])):
+        land(tmp_path / "in", "county_cases", rows)
+        trends = stream_county_trends(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    assert_same_rows(trends, run_sql(str(tmp_path / "in"), "stream_county_trends"))
+
+
 def test_a_first_report_is_written_once_however_old_its_day(spark, tmp_path):
     for hour, cutoffs in enumerate([["2021-01-01"], ["2021-01-01", "2019-01-01"]]):
         download = {"downloaded_at": datetime.datetime(2021, 1, 5, hour), "state": "MN"}
