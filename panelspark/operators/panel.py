@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ class Panel:
         """The columns that identify one row."""
         return [*self.keys, self.order]
 
-    @cached_property
+    @property
     def window(self) -> WindowSpec:
         """One entity's rows, oldest first."""
         return Window.partitionBy(*self.keys).orderBy(self.order)
@@ -75,8 +74,8 @@ class Panel:
 
         The first rows of a series add up what exists so far; ``strict`` makes them null instead.
         """
-        before_start = None if strict else 0
-        earlier = (F.lag(measure, offset, before_start).over(self.window) for offset in range(1, rows))
+        measure, window, before_start = as_column(measure), self.window, None if strict else 0
+        earlier = (F.lag(measure, offset, before_start).over(window) for offset in range(1, rows))
         return row_total(measure, *earlier)
 
     def moving_mean(self, measure: ColumnOrName, rows: int = WEEK, strict: bool = False) -> Column:

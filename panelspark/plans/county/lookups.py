@@ -72,13 +72,8 @@ def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     for source, n_rows, n_codes in sorted(sizes.collect()):
         log.info("%s lookup: %d rows, %d after dropping repeats and rows without a code", source, n_rows, n_codes)
 
-    return (
-        county_profiles(lookups, *sources)
-        .where("in_population")
-        .select(
-            zero_pad("code").alias("fips"), "sumlev", "stname", "ctyname", "pop", "cbsaname", "msaname", "pop_density"
-        )
-    )
+    counties = county_profiles(lookups, *sources).where("in_population").withColumn("fips", zero_pad("code"))
+    return counties.select("fips", "sumlev", "stname", "ctyname", "pop", "cbsaname", "msaname", "pop_density")
 
 
 def county_vote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

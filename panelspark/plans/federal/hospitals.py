@@ -52,7 +52,7 @@ def settled_days(history: DataFrame) -> DataFrame:
 
 
 def provisional_days(snapshots: DataFrame) -> DataFrame:
-    """Each state and day as the earliest snapshot that has it reports it."""
+    """For each state and day, the report from the earliest snapshot that has one."""
     return first_per_key(snapshots, STATE.row_key, SNAPSHOT_DATE, LINE_NO)
 
 

@@ -39,7 +39,7 @@ def landed_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | Non
     )
     staged = stage(profiles, "file_profiles")
     originals = staged.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
-    return join_lookup(staged, originals, ["feed", "digest"]).select(
+    return join_lookup(staged, originals, ["feed", "digest"], salt=True).select(
         "file_id",
         "feed",
         "status",
