@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from panelspark.functions import ColumnOrName
 from panelspark.functions.numbers import midpoint
@@ -18,27 +20,36 @@ from panelspark.workspace import checkpoint
 MAX_RANGES = 100_000
 
 
+def number_runs(rows: DataFrame, run: Mapping[str, Column], name: str) -> DataFrame:
+    """Number from 1, without a shuffle, rows that already lie in ordered runs, such as the splits of a file.
+
+    The columns of ``run`` tell the runs apart and sort them. Each task numbers its own rows, and each run is then
+    shifted by the rows before it. The numbers are checkpointed, since a retried task must not come to others.
+    """
+    numbered = checkpoint(rows.withColumns({**run, name: F.monotonically_increasing_id()}))
+    runs = numbered.groupBy(*run).agg(F.min(name).alias("_first_id"), F.count("*").alias("_size"))
+
+    # One row per run, so about as many as there were tasks, whatever the number of rows.
+    found = sorted(runs.collect())
+    starts = accumulate((row["_size"] for row in found), initial=1)
+    placed = json.dumps([row.asDict() | {"_start": start} for row, start in zip(found, starts, strict=False)])
+    schema = ArrayType(StructType([*runs.schema, StructField("_start", LongType())]))
+    offsets = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(placed), schema)))
+
+    position = F.col(name) - F.col("_first_id") + F.col("_start")
+    return numbered.join(F.broadcast(offsets), list(run)).withColumn(name, position).drop(*offsets.columns)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort a table and number its rows from 1. The result keeps that order, partition after partition.
+    """Sort a table into ranges and number its rows from 1. The result keeps that order, partition after partition.
 
-    The table is cut into sorted ranges, each numbered on its own and then shifted by the rows before it.
-    ``order`` should end in a unique column, which lets a range end inside a run of equal values. The
-    ranges are sampled, so they are checkpointed: a retried task must find the same ones.
+    ``order`` should end in a unique column, which lets a range end inside a run of equal values.
     """
     if shuffle_partitions(rows) > MAX_RANGES:
         in_order = rows.repartitionByRange(MAX_RANGES, *order).sortWithinPartitions(*order)
     else:
         in_order = rows.orderBy(*order)
-    ranges = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-
-    # One row per range, so at most MAX_RANGES whatever the size of the table.
-    sizes = sorted(ranges.groupBy("_range").agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in sizes), initial=1)
-    shifts = {index: start - first_id for (index, first_id, _), start in zip(sizes, starts, strict=False)}
-    # One text literal, which Spark folds into an array. A literal per range would take a JVM call each.
-    by_range = ",".join(str(shifts.get(index, 0)) for index in range(max(shifts, default=0) + 1))
-    shift = F.get(F.split(F.lit(by_range), ",").cast("array<bigint>"), F.col("_range"))
-    return ranges.withColumn(name, F.col(name) + shift).drop("_range")
+    return number_runs(in_order, {"_range": F.spark_partition_id()}, name)
 
 
 def rank_average(rows: DataFrame, score: str, tie_order: Sequence[str], name: str) -> DataFrame:
