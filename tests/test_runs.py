@@ -96,14 +96,19 @@ def test_from_downloads_to_the_dashboard_tables_on_the_command_line(spark, tmp_p
     assert (plot["map_id"], plot["layer"], plot["geometry"], plot["katha"]) == (7, "plots", "[1,\n2]", "NA")
 
 
-def test_a_further_delivery_is_appended_on_request_and_replaces_nothing(spark, tmp_path):
+def test_a_further_delivery_is_appended_on_request_and_replaces_nothing(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/case_death.csv").write_text("state,new_case\nMN,5\nNC,6\n")
     data, downloads = str(tmp_path / "tables"), str(tmp_path / "in")
 
     assert ingest_downloads(spark, data, downloads) == ["case_death"]
-    with pytest.raises(Exception, match="already exists"):
+    assert "has no submission_date" in caplog.text
+
+    (tmp_path / "in/lab_tests.csv").write_text("state\nMN\n")
+    with pytest.raises(FileExistsError, match="already has case_death"):
         ingest_downloads(spark, data, downloads)
+    assert not (tmp_path / "tables/lab_tests.parquet").exists()
+
     ingest_downloads(spark, data, downloads, append=True)
     lines = sorted((row["line_no"], row["state"]) for row in read_rows(data, "case_death"))
     assert lines == [(1, "MN"), (2, "NC"), (3, "MN"), (4, "NC")]
