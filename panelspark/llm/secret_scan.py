@@ -73,7 +73,7 @@ def _of_kind(field: str) -> Column:
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """``doc, kind, start, end, end_byte, value_bytes`` of all matches, in the texts that can have a finding at all."""
+    """``doc, kind, start, end, end_byte, value_bytes`` of all matched values, in the texts that can have a finding."""
     telling = [kind for kind in KINDS if kind.is_strong or kind.role == SECRET]
     texts = texts.where(reduce(or_, (F.col("text").rlike(kind.pattern) for kind in telling)))
     by_kind = F.array(*(F.regexp_extract_all("text", F.lit(kind.pattern), 0) for kind in KINDS))
@@ -88,7 +88,7 @@ def _matches(texts: DataFrame) -> DataFrame:
         "doc",
         "kind",
         "number",
-        F.length(match).alias("length"),
+        F.length(value).alias("length"),
         (F.length(gap) + F.length(match)).alias("advance"),
         (F.octet_length(gap) + F.octet_length(match)).alias("byte_advance"),
         F.octet_length(value).cast("long").alias("value_bytes"),
@@ -129,8 +129,8 @@ def _linked_spans(parts: DataFrame, max_gap: int) -> DataFrame:
         "role",
         "start",
         "end",
-        (F.col("end_byte") - F.col("value_bytes")).alias("value_start_byte"),
-        F.col("end_byte").alias("value_end_byte"),
+        (F.col("end_byte") - F.col("value_bytes")).alias("start_byte"),
+        "end_byte",
         F.coalesce("linked_to", F.array()).alias("linked_to"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))
@@ -146,9 +146,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add to every row the array ``output`` of the findings in its whole text. A column of that name is replaced.
 
-    A finding has the ``kind`` and ``role`` of one of ``KINDS``, the ``start`` and exclusive ``end`` of its match in
-    code points, the UTF-8 range of its value alone, and ``linked_to``, the roles of its counterparts. Counterparts lie
-    in the same scope, at most ``max_gap`` characters away. Findings may overlap; they go by start and then by kind.
+    A finding is a value, without the name that leads up to it. It has the ``kind`` and ``role`` of one of ``KINDS``, a
+    ``start`` and exclusive ``end`` in code points and in UTF-8 bytes, and ``linked_to``, the roles of its counterparts.
+    Those lie in the same scope, at most ``max_gap`` characters away. Findings may overlap; they go by start, then kind.
 
     Null and empty texts have none. Repeated rows, and rows with a null or shared id, each get their own text's
     findings. An empty table stays empty.
@@ -168,8 +168,8 @@ def _replace_values(text: Column, spans: Column, placeholder: str) -> Column:
     # Cutting bytes takes constant time per piece, where cutting characters would scan from the beginning.
     ranges = F.struct(
         text.cast("binary").alias("bytes"),
-        F.array_prepend(F.sort_array(spans["value_end_byte"]), F.lit(0).cast("long")).alias("starts"),
-        F.array_append(F.sort_array(spans["value_start_byte"]), F.octet_length(text).cast("long")).alias("stops"),
+        F.array_prepend(F.sort_array(spans["end_byte"]), F.lit(0).cast("long")).alias("starts"),
+        F.array_append(F.sort_array(spans["start_byte"]), F.octet_length(text).cast("long")).alias("stops"),
     )
 
     def clear_pieces(own: Column) -> Column:

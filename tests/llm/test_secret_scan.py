@@ -15,12 +15,12 @@ ACCESS_ID = "AKIA" + "MADEUP00" * 2
 ACCESS_KEY = "MadeUp/Key" * 4
 HEX = "0123456789abcdef" * 2
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
-    spans = [("assign", *match.span()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -42,20 +42,26 @@ def test_the_sample_matches_and_runs_no_python(spark, sample_dir, sample_docs):
 
 def test_strong_findings_are_exact_in_odd_texts(spark):
     draw = random.Random(6)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abcde", "f", HEX[:23], ACCESS_ID[:19], "7"]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n"]
+    bits += ["😀", "abcde", "f", HEX[:23], ACCESS_ID[:19], "7"]
     texts = ["".join(draw.choices(bits, k=30)) for _ in range(300)]
     texts += [*AWKWARD_TEXTS, "token: token: abcdefg", f"é {HEX} " * 5000, "f" * 200_000]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), (None, texts[2])]
     found = find_secrets(with_clashes(documents(spark, rows))).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert [(span.kind, span.start, span.end) for span in row.spans if span.kind in BASE_KINDS] == base_spans(row.text)
+        strong = [(span.kind, span.start, span.end) for span in row.spans if span.kind in BASE_KINDS]
+        assert strong == base_spans(row.text)
 
 
 def test_weak_parts_need_a_counterpart_nearby_in_their_scope(spark):
     expected = {
         f"{ACCESS_ID} {ACCESS_KEY}": [("access", ["secret"]), ("key", ["identifier"])],
-        "user=bob pwd=abc host=db.example": [("user", ["secret"]), ("pass", ["endpoint", "identifier"]), ("host", ["secret"])],
+        "user=bob pwd=abc host=db.example": [
+            ("user", ["secret"]),
+            ("pass", ["endpoint", "identifier"]),
+            ("host", ["secret"]),
+        ],
         "db://bob:abc@db.example": [("address", ["secret"]), ("url_pass", ["endpoint"])],
         "token=abc" + " " * 20 + "192.0.2.1": [("phrase", ["endpoint"]), ("address", ["secret"])],
         "token=abc" + " " * 21 + "192.0.2.1": [],
