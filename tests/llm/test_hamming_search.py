@@ -40,7 +40,8 @@ def test_ties_and_a_hot_code_are_exact_across_waves(spark, n_bytes, layout):
     codes = {vec_id: hot if vec_id % 3 == 0 else draw.randbytes(n_bytes) for vec_id in range(-300, 1800)}
     queries = {vec_id: code for vec_id, code in codes.items() if vec_id % 35 == 0} | {10**15: b"\xff"}
     rows = with_clashes(table(spark, SCHEMA, codes.items()))
-    assert tuples(hamming_top_k(rows, table(spark, SCHEMA, queries.items()), 7, **layout)) == full_scan(codes, queries, 7)
+    found = hamming_top_k(rows, table(spark, SCHEMA, queries.items()), 7, **layout)
+    assert tuples(found) == full_scan(codes, queries, 7)
 
 
 def test_odd_rows_and_fewer_rows_than_asked_for(spark):

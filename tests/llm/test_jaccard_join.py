@@ -58,7 +58,8 @@ def made_up_corpus() -> dict[int, str | None]:
         lists += [own, edited(own, 1), own + words(length // 2)]
     lists += [tie, tie[:10], tie[:8], *[template[:20]] * 15, ["very", "long", *words(60_000)]]
     texts = [" ".join(own) for own in lists]
-    texts += [None, None, "", "", " \t\n", "Ab  cd", "aB\x0bCD\n", "ab cd ab", "É", "é", "a b", "a b", "x " * 9, "x " * 5]
+    texts += [None, None, "", "", " \t\n", "Ab  cd", "aB\x0bCD\n", "ab cd ab"]
+    texts += ["É", "é", "a b", "a b", "x " * 9, "x " * 5]
     return dict(zip(draw.sample(range(-500, 10**12, 7), len(texts)), texts, strict=True))
 
 

@@ -61,7 +61,8 @@ def test_violators_are_pooled_by_weight():
 
 def test_statistics_of_a_small_text(spark):
     ((values,),) = documents(spark, [(1, "Go go!\n42\nGo go!")]).select(text_statistics(F.col("text"))).collect()
-    expected = dict.fromkeys(STATISTICS, 0) | dict.fromkeys(("exclamation_share", "digit_share", "capital_share"), 2 / 16)
+    expected = dict.fromkeys(STATISTICS, 0)
+    expected |= dict.fromkeys(("exclamation_share", "digit_share", "capital_share"), 2 / 16)
     expected |= {"space_share": 4 / 16, "log_words": np.log(6), "log_word_length": np.log(3.4), "short_word_share": 1}
     expected |= {"letterless_word_share": 0.2, "distinct_word_share": 0.6, "top_word_share": 0.4}
     expected |= {"log_words_per_line": np.log(8 / 3), "repeated_line_share": 1 / 3, "repeated_line_byte_share": 6 / 14}
