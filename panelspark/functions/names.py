@@ -21,16 +21,15 @@ _UNNAMED = "x"
 def clean_names(names: Iterable[str]) -> list[str]:
     """Snake-case names and number the repeats: ``Geographic area`` twice ends in ``geographic_area_2``.
 
-    A number that another column already has is passed over, so the result can always name a table.
+    That is done again until all names differ, so ``a, a, a_2`` become ``a, a_2, a_2_2``.
     """
-    cleaned: list[str] = []
-    uses: Counter[str] = Counter()
-    for name in names:
-        candidate = stem = re.sub(_WORD_BREAK, "_", name).lower().strip("_") or _UNNAMED
-        while candidate in cleaned:
-            uses[stem] += 1
-            candidate = f"{stem}_{uses[stem] + 1}"
-        cleaned.append(candidate)
+    cleaned = [re.sub(_WORD_BREAK, "_", name).lower().strip("_") or _UNNAMED for name in names]
+    while len(set(cleaned)) < len(cleaned):
+        uses: Counter[str] = Counter()
+        for index, name in enumerate(cleaned):
+            uses[name] += 1
+            if uses[name] > 1:
+                cleaned[index] = f"{name}_{uses[name]}"
     return cleaned
 
 
@@ -46,10 +45,15 @@ def snake_case(name: ColumnOrName) -> Column:
 
 
 def number_repeats(names: ColumnOrName) -> Column:
-    """An array of names in which the second and later uses of a name end in ``_2``, ``_3`` and so on."""
+    """An array of names in which later uses of a name end in ``_2``, ``_3`` and so on, until all of them differ."""
 
-    def numbered(name: Column, index: Column) -> Column:
-        use = F.size(F.filter(F.slice(names, 1, index + 1), lambda earlier: earlier == name))
-        return F.concat_ws("_", name, F.when(use > 1, use))
+    def number_once(current: Column, _: Column) -> Column:
+        def numbered(name: Column, index: Column) -> Column:
+            use = F.size(F.filter(F.slice(current, 1, index + 1), lambda earlier: earlier == name))
+            return F.concat_ws("_", name, F.when(use > 1, use))
 
-    return F.transform(names, numbered)
+        all_differ = F.size(F.array_distinct(current)) == F.size(current)
+        return F.when(all_differ, current).otherwise(F.transform(current, numbered))
+
+    # Each pass settles at least one more name from the left.
+    return F.aggregate(names, names, number_once)

@@ -26,6 +26,13 @@ def day_sets(reports: DataFrame, panel: Panel) -> DataFrame:
     return blocks.withColumn("n_days", F.bit_count("_days"))
 
 
+def merge_day_sets(sets: DataFrame, panel: Panel) -> DataFrame:
+    """Combine ``day_sets`` into those of the wider entities of ``panel``."""
+    blocks = sets.groupBy(*panel.keys, "_first_day")
+    merged = blocks.agg(F.bit_or("_days").alias("_days"), F.sum("n_rows").alias("n_rows"))
+    return merged.withColumn("n_days", F.bit_count("_days"))
+
+
 def list_days(sets: DataFrame, panel: Panel) -> DataFrame:
     """Unfold ``day_sets`` into one row per entity and day."""
     offsets = sets.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))

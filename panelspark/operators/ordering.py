@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from panelspark.functions import ColumnOrName
 from panelspark.functions.numbers import midpoint
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.skew import shuffle_partitions
-from panelspark.workspace import checkpoint
+from panelspark.sources.tables import literal_table
+from panelspark.workspace import checkpoint, stage
 
 # Spark numbers output files with five digits. Beyond that, name order would not be partition order.
 MAX_RANGES = 100_000
 
 
-def number_runs(rows: DataFrame, run: Mapping[str, Column], name: str) -> DataFrame:
-    """Number from 1, without a shuffle, rows that already lie in ordered runs, such as the splits of a file.
-
-    The columns of ``run`` tell the runs apart and sort them. Each task numbers its own rows, and each run is then
-    shifted by the rows before it. The numbers are checkpointed, since a retried task must not come to others.
-    """
-    numbered = checkpoint(rows.withColumns({**run, name: F.monotonically_increasing_id()}))
-    runs = numbered.groupBy(*run).agg(F.min(name).alias("_first_id"), F.count("*").alias("_size"))
-
-    # One row per run, so about as many as there were tasks, whatever the number of rows.
-    found = sorted(runs.collect())
-    starts = accumulate((row["_size"] for row in found), initial=1)
-    placed = json.dumps([row.asDict() | {"_start": start} for row, start in zip(found, starts, strict=False)])
-    schema = ArrayType(StructType([*runs.schema, StructField("_start", LongType())]))
-    offsets = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(placed), schema)))
-
-    position = F.col(name) - F.col("_first_id") + F.col("_start")
-    return numbered.join(F.broadcast(offsets), list(run)).withColumn(name, position).drop(*offsets.columns)
-
-
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort a table into ranges and number its rows from 1. The result keeps that order, partition after partition.
 
-    ``order`` should end in a unique column, which lets a range end inside a run of equal values.
+    ``order`` should end in a unique column, which lets a range end inside a run of equal values. Each task numbers its
+    own rows, and each range is then shifted by the rows before it. The numbers are checkpointed, since a retried task
+    must not come to others.
     """
     if shuffle_partitions(rows) > MAX_RANGES:
         in_order = rows.repartitionByRange(MAX_RANGES, *order).sortWithinPartitions(*order)
     else:
         in_order = rows.orderBy(*order)
-    return number_runs(in_order, {"_range": F.spark_partition_id()}, name)
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = checkpoint(in_order.withColumns(places))
+
+    # One row per range, so at most MAX_RANGES, whatever the number of rows.
+    ranges = sorted(numbered.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in ranges), initial=1)
+    shifts = [{"_range": one, "_shift": start - first} for (one, first, _), start in zip(ranges, starts, strict=False)]
+    shifted = numbered.join(F.broadcast(literal_table(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
+def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add the sum of ``weight`` over the earlier rows of the same ``keys``. A large group is summed range by range."""
+    ranged = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias(weight))
+
+    def earlier(group: Sequence[str], by: Sequence[str]) -> Column:
+        frame = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(frame) - F.col(weight)
+
+    shifts = totals.select(*keys, "_range", earlier(keys, ["_range"]).alias("_shift"))
+    total = F.col("_shift") + earlier([*keys, "_range"], order)
+    return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, total.alias(name))
 
 
 def rank_average(rows: DataFrame, score: str, tie_order: Sequence[str], name: str) -> DataFrame:
@@ -59,7 +62,7 @@ def rank_average(rows: DataFrame, score: str, tie_order: Sequence[str], name: st
     """
     placed = number_rows(rows, [F.col(score).desc_nulls_last(), *tie_order], "_position")
     shared = placed.groupBy(score).agg(midpoint(F.min("_position"), F.max("_position")).alias(name))
-    ranked = join_lookup(placed, shared, score)
+    ranked = join_lookup(placed, shared, score, salt=True)
     return ranked.withColumn(name, F.coalesce(name, F.col("_position").cast("double"))).drop("_position")
 
 

@@ -41,9 +41,26 @@ def distinct_share(table: DataFrame) -> DataFrame:
     return _share(table.groupBy(*table.columns).agg(F.count("*").alias("n_rows")), F.count("*"))
 
 
+def day_set_share(sets: DataFrame) -> DataFrame:
+    """The ``distinct_share`` of entity and day among the reports behind ``day_sets``."""
+    return _share(sets, sum_or_zero("n_days"))
+
+
 def panel_key_share(reports: DataFrame, panel: Panel) -> DataFrame:
     """The ``distinct_share`` of entity and day among dated reports, at a fraction of its shuffle."""
-    return _share(day_sets(reports, panel), sum_or_zero("n_days"))
+    return day_set_share(day_sets(reports, panel))
+
+
+def join_share(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The ``distinct_share`` that the inner join of two tables would have, from counts and without making the pairs."""
+
+    def counts(table: DataFrame, side: str) -> DataFrame:
+        per_key = table.groupBy(*table.columns).count().groupBy(key)
+        return per_key.agg(F.sum("count").alias(f"{side}_rows"), F.count("*").alias(f"{side}_distinct"))
+
+    both = counts(left, "left").join(counts(right, "right"), key)
+    pairs = both.selectExpr("left_rows * right_rows AS n_rows", "left_distinct * right_distinct AS n_distinct")
+    return _share(pairs, sum_or_zero("n_distinct"))
 
 
 def key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,16 +97,20 @@ def report(share: DataFrame, label: str) -> Row:
     return found
 
 
-def require_unique(share: DataFrame, label: str) -> None:
+def require_unique(share: DataFrame, label: str) -> Row:
     """Report a share, and raise if it shows any repeat."""
     found = report(share, label)
     if found.n_rows != found.n_distinct:
         raise DataQualityError(f"{label}: only {found.n_distinct} of {found.n_rows} are distinct")
+    return found
 
 
-def require_same_count(before: DataFrame, after: DataFrame, label: str) -> None:
-    """Raise if a step that should keep every row has added or lost some."""
-    expected, found = before.count(), after.count()
+def require_same_count(before: DataFrame, after: DataFrame, label: str, weight: str | None = None) -> None:
+    """Raise if a step that should keep every row has added or lost some.
+
+    Where each row of ``after`` stands for many, ``weight`` names the column with their number.
+    """
+    expected, (found,) = before.count(), after.agg(sum_or_zero(weight or F.lit(1))).first()
     log.info("%s: %d rows in, %d rows out", label, expected, found)
     if found != expected:
         raise DataQualityError(f"{label}: {expected} rows became {found}")

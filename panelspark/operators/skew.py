@@ -19,10 +19,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by ``keys`` would load all tasks about alike. Rows are counted by the task they would go to."""
+def is_balanced(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> bool:
+    """Whether a shuffle by ``keys`` would load all tasks about alike. Rows are counted by the task they would go to.
+
+    Where each row of ``rows`` stands for many, ``weight`` names the column with their number.
+    """
     n_tasks = shuffle_partitions(rows)
-    loads = [load for _, load in rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks))).count().collect()]
+    by_task = rows.groupBy(F.pmod(F.hash(*keys), F.lit(n_tasks)))
+    loads = [load for _, load in by_task.agg(F.sum(weight) if weight else F.count("*")).collect()]
     return max(loads, default=0) * n_tasks <= TOLERATED_LOAD * sum(loads)
 
 

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+HIDDEN_NAME = r"(^|/)[_.]|\._COPYING_(/|$)"
+
+
+class File(NamedTuple):
+    """A listed file. ``name`` is its path below the folder that was listed."""
+
+    name: str
+    path: str
+    n_bytes: int
+    modified_ms: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers may pass the file over for its name, or for that of a folder on the way."""
+        return re.search(HIDDEN_NAME, self.name) is not None
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +44,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, as listings spell it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
+def list_files(spark: SparkSession, folder: str) -> list[File]:
+    """Every file under ``folder`` at any depth, empty and hidden ones too, by name; none if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    root, files = full_path(spark, folder), []
+    unlisted = [location] if system.exists(location) else []
+    while unlisted:
+        for entry in system.listStatus(unlisted.pop()):
+            if entry.isDirectory():
+                unlisted.append(entry.getPath())
+            else:
+                path = entry.getPath().toString()
+                files.append(File(path[len(root) + 1 :], path, entry.getLen(), entry.getModificationTime()))
+    return sorted(files)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A listed file's path as Spark spells it in ``_metadata.file_path``."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces and stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def copy_file(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file, also between file systems."""
+    source, destination = _resolve(spark, path), _resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, *destination, False, source[0].getConf())
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in ``parent`` that lasts until the application ends, and return its path."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -7,7 +7,12 @@ unique position in its feed, decides between repeats.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 LINE_NO = "line_no"
 
@@ -107,6 +112,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_with_extras(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema, followed by any further columns that its downloads brought."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    stored = spark.read.parquet(table_path(data_dir, name), mergeSchema=True).schema
+    extras = [field for field in stored if field.name not in schema.names and not field.name.startswith("_")]
+    return spark.read.schema(StructType([*schema, *extras])).parquet(table_path(data_dir, name))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan, which unlike ``createDataFrame`` needs no Python on the executors."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files: those that are there, and those that land later."""
     reader = spark.readStream.schema(SCHEMAS[name])

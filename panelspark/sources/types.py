@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StructType
 
@@ -10,6 +12,9 @@ from panelspark.functions import ColumnOrName, as_column
 from panelspark.functions.dates import YEAR_MONTH_DAY, parse_date
 from panelspark.functions.numbers import to_number, to_whole_number
 
+# Files that name more columns than this between them don't make a table.
+MAX_COLUMNS = 10_000
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a schema text, in order."""
@@ -55,3 +60,22 @@ def common_type(cell_type: ColumnOrName) -> Column:
         .when(F.bool_and(cell_type == "date"), "date")
         .otherwise("string")
     )
+
+
+def collect_columns(columns: DataFrame) -> list[Row]:
+    """The sorted rows of a table that has one for each column of some files."""
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files name more than {MAX_COLUMNS} columns. Do all of them have a header?")
+    return sorted(found)
+
+
+def infer_types(cells: DataFrame, pinned: Mapping[str, str]) -> dict[str, str]:
+    """The ``common_type`` of each column, from all its cells as rows of ``name, value``, unless it is ``pinned``."""
+    types = cells.withColumn("value", value_type("value")).groupBy("name").agg(common_type("value"))
+    return {name: pinned.get(name, kind) for name, kind in collect_columns(types)}
+
+
+def inferred_schema(types: Mapping[str, str]) -> str:
+    """The schema text for the result of ``infer_types``. A column without values is text."""
+    return ", ".join(f"`{name}` {'string' if kind == 'empty' else kind}" for name, kind in types.items())

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -46,14 +46,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def stage(table: DataFrame, purpose: str) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    return filesystem.make_scratch_folder(spark, _library_folder(spark))
+
+
+def stage(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once into Parquet, for as long as the application runs, and return it as read from there.
 
-    For tables that several passes read: each pass then scans only its own columns.
+    For tables that several passes read: each pass then scans only its own columns, and its own partitions.
     """
     spark = table.sparkSession
-    folder = f"{filesystem.make_scratch_folder(spark, _library_folder(spark))}/{purpose}"
-    table.write.parquet(folder)
+    folder = f"{scratch_folder(spark)}/{purpose}"
+    table.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(table.schema).parquet(folder)
 
 

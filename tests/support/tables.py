@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -52,6 +53,15 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def published(folder: Path) -> list[dict]:
+    """The records of an output, read file by file in name order with Python's own CSV reader."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of one of the library's ``.sql`` files on an input folder."""
     with duckdb.connect() as connection:
