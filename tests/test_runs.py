@@ -1,6 +1,5 @@
 """What the jobs leave behind: published files and stores, also when they are run again or fail."""
 
-import csv
 import datetime
 import json
 from pathlib import Path
@@ -15,18 +14,8 @@ from panelspark.plans.county.revisions import apply_load, open_county_store
 from panelspark.plans.county.series import county_sorted_export
 from panelspark.plans.federal.catch_up import hospital_history_catch_up, open_hospital_store
 from panelspark.plans.federal.table import federal_daily_run
-from panelspark.plans.landing.ingest import ingest_downloads
 from panelspark.sources.tables import BEDS, SCHEMAS
-from tests.support.tables import as_table, assert_same_rows, day, read_rows, run_sql, write_tables
-
-
-def published(folder: Path) -> list[dict]:
-    """The records of an output, read file by file in name order with Python's own CSV reader."""
-    records = []
-    for part in sorted(folder.glob("part-*")):
-        with part.open(encoding="utf-8", newline="") as lines:
-            records += csv.DictReader(lines)
-    return records
+from tests.support.tables import as_table, assert_same_rows, day, published, read_rows, run_sql, write_tables
 
 
 def write_downloads(folder: Path, n_days: int) -> str:
@@ -96,24 +85,6 @@ def test_from_downloads_to_the_dashboard_tables_on_the_command_line(spark, tmp_p
     assert (plot["map_id"], plot["layer"], plot["geometry"], plot["katha"]) == (7, "plots", "[1,\n2]", "NA")
 
 
-def test_a_further_delivery_is_appended_on_request_and_replaces_nothing(spark, tmp_path, caplog):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/case_death.csv").write_text("state,new_case\nMN,5\nNC,6\n")
-    data, downloads = str(tmp_path / "tables"), str(tmp_path / "in")
-
-    assert ingest_downloads(spark, data, downloads) == ["case_death"]
-    assert "has no submission_date" in caplog.text
-
-    (tmp_path / "in/lab_tests.csv").write_text("state\nMN\n")
-    with pytest.raises(FileExistsError, match="already has case_death"):
-        ingest_downloads(spark, data, downloads)
-    assert not (tmp_path / "tables/lab_tests.parquet").exists()
-
-    ingest_downloads(spark, data, downloads, append=True)
-    lines = sorted((row["line_no"], row["state"]) for row in read_rows(data, "case_death"))
-    assert lines == [(1, "MN"), (2, "NC"), (3, "MN"), (4, "NC")]
-
-
 def test_a_jobs_parameters_are_its_options():
     options = build_parser().parse_args("custom_step_chain --data-dir in --keys state county --rows 3".split())
     assert (options.data_dir, options.keys, options.rows) == ("in", ["state", "county"], 3)

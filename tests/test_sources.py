@@ -56,12 +56,19 @@ def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path, csv_fo
 
 def test_cells_may_hold_json_and_line_breaks(spark, tmp_path):
     path = write_files(tmp_path, a='geometry,name\n"{""type"":\n""Point""}",a\\\n')
-    assert scans.scan_csv_text(spark, path, multi_line=True).collect() == [('{"type":\n"Point"}', "a\\")]
+    assert scans.scan_csv_text(spark, path).collect() == [('{"type":\n"Point"}', "a\\")]
 
 
 def test_json_arrays_are_read_by_their_camel_case_fields(spark, tmp_path):
     path = write_files(tmp_path, a=json.dumps([{"fips": "01", "deathIncrease": 3, "other": {}}, {}], indent=2))
-    assert scans.scan_json_text(spark, path, ["fips", "death_increase"]).collect() == [("01", "3"), (None, None)]
+    records = scans.scan_json_records(spark, path).select(scans.NUMBER, "fips", "death_increase")
+    assert records.collect() == [(1, "01", "3"), (2, None, None)]
+
+
+def test_a_plain_scan_refuses_a_ragged_record(spark, tmp_path):
+    # A made-up file with a stray comma.
+    with pytest.raises(Exception, match="damaged .cell_count.: 3,002,7"):
+        scans.scan_csv(spark, write_files(tmp_path, a="cases,deaths\n3,002,7\n"), "cases bigint").collect()
 
 
 def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
@@ -69,7 +76,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     spans = {"a": range(1, 40), "b": range(40, 900), "c": range(900, 1000)}
     path = write_files(tmp_path, **{name: "\n".join(["n", *map(str, span)]) for name, span in spans.items()})
-    numbered = scans.number_lines(scans.scan_csv(session, path, "n bigint"), "line_no")
+    numbered = scans.scan_csv_records(session, path).select(F.col("n").cast("long"), scans.NUMBER)
     assert sorted(numbered.collect()) == [(n, n) for n in range(1, 1000)]
 
 
