@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.csv_text import decode_text, split_cells
+from panelspark.functions.csv_text import split_cells
 from panelspark.functions.names import number_repeats, snake_case
 from panelspark.operators.joins import join_lookup
-from panelspark.plans.landing.formats import CSV_FEEDS, JSON_FEED, read_landed, split_by_feed
-from panelspark.sources.landed import cell_value, fits_header, split_json_files, spread_large_files
+from panelspark.plans.landing.formats import CSV_FEEDS, profile_files, read_landed, split_by_feed
+from panelspark.sources.landed import cell_value, fits_header
 from panelspark.sources.types import common_type, value_type
 from panelspark.workspace import stage
 
@@ -19,24 +19,12 @@ from panelspark.workspace import stage
 def landed_file_audit(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """One row per file: whether it is empty or unreadable, how many records fit, and which file it repeats.
 
-    The bytes are read once. Redeliveries are then found by digest, so no content is shuffled. Spark lists no
-    files of zero bytes, so those show up only when the table is audited and not a ``landing_dir``.
+    The bytes are read once. Redeliveries are then found by digest, so no content is shuffled.
     """
-    is_json = F.col("feed") == JSON_FEED
-    files = read_landed(spark, data_dir, landing_dir).withColumn("digest", F.sha2("content", 256))
-    split = split_by_feed(split_json_files(files, F.when(is_json, decode_text("content"))))
-    readable = F.col("objects").isNotNull() | (F.col("header").isNotNull() & ~F.col("cut_off"))
     accepted = F.coalesce(F.array_size("objects"), F.array_size(F.filter("records", fits_header)))
-    present = F.coalesce(F.array_size("objects"), F.array_size("records"))
-    profiles = split.select(
-        "file_id",
-        "feed",
-        "digest",
-        F.when(F.col("n_bytes") == 0, "empty").when(readable, "ok").otherwise("unreadable").alias("status"),
-        "n_bytes",
-        F.when(readable, accepted).otherwise(0).cast("long").alias("n_accepted"),
-        F.when(readable, present).otherwise(0).alias("n_records"),
-    )
+    n_accepted = F.when(F.col("status") == "ok", accepted).otherwise(0).cast("long").alias("n_accepted")
+    files = profile_files(read_landed(spark, data_dir, landing_dir))
+    profiles = files.select("file_id", "feed", "digest", "status", "n_bytes", "n_records", n_accepted)
     staged = stage(profiles, "file_profiles")
     originals = staged.groupBy("feed", "digest").agg(F.min("file_id").alias("original"))
     return join_lookup(staged, originals, ["feed", "digest"], salt=True).select(
@@ -75,7 +63,7 @@ def infer_column_types(
     """
     files = split_by_feed(read_landed(spark, data_dir, landing_dir, feed))
     # The outer explode keeps the columns of a file that has a header and no record.
-    records = spread_large_files(files.withColumn("record", F.explode_outer(F.filter("records", fits_header))))
+    records = files.withColumn("record", F.explode_outer(F.filter("records", fits_header)))
     pairs = F.zip_with(
         "header",
         F.coalesce(split_cells("record"), F.array()),

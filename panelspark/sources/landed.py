@@ -7,7 +7,7 @@ expressions. One file has to fit in a row, so use ``scans`` for single files of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import csv_text
 from panelspark.functions.json_values import allow_repeated_members, is_object, parse_json_array
-
-# A file of more bytes than this would hold up its task, so its records are handed on to others.
-LARGE_FILE_BYTES = 32 * 2**20
+from panelspark.functions.names import number_repeats, snake_case
+from panelspark.sources import filesystem
+from panelspark.sources.tables import literal_table
+from panelspark.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -40,29 +41,41 @@ class Heading(NamedTuple):
     use: int = 1
 
 
-def landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under ``<folder>/<feed>/`` as a table of whole files, their paths serving as ids."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    steps = F.split("path", "/")
-    return files.select(
-        F.col("path").alias("file_id"),
-        F.element_at(steps, -2).alias("feed"),
-        F.element_at(steps, -1).alias("file_name"),
-        "content",
-    )
+def _whole_files(spark: SparkSession, folders: Sequence[str], root: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([filesystem.literal_path(folder) for folder in folders]).where("length > 0")
+    return files.select(F.substr("path", F.lit(len(filesystem.full_path(spark, root)) + 2)).alias("name"), "content")
 
 
-def _with_size(files: DataFrame) -> DataFrame:
-    return files.withColumn("n_bytes", F.length("content").cast("long"))
+def landing_folder(spark: SparkSession, folder: str, *feeds: str) -> DataFrame:
+    """Every file under ``<folder>/<feed>/``, at any depth, with its path below ``folder`` as id. By default all feeds.
 
+    Spark's own listing passes over empty files and names that start with ``_`` or a dot. Those are found by a listing
+    of the file system, and the few that have content are read from copies in the shared folder.
+    """
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    prefixes = [f"{feed}/" for feed in feeds if filesystem.exists(spark, f"{folder}/{feed}")] if feeds else [""]
+    copies, passed_over = scratch_folder(spark), []
+    for prefix in prefixes:
+        for file in filesystem.list_files(spark, f"{folder}/{prefix}"):
+            if file.is_hidden or not file.n_bytes:
+                passed_over.append({"file_id": prefix + file.name, "name": str(len(passed_over))})
+            if file.is_hidden and file.n_bytes:
+                filesystem.copy_file(spark, file.path, f"{copies}/{passed_over[-1]['name']}")
+
+    files = _whole_files(spark, [f"{folder}/{prefix}" for prefix in prefixes], folder).toDF("file_id", "content")
+    if passed_over:
+        others = literal_table(spark, passed_over, "file_id string, name string")
+        others = others.join(_whole_files(spark, [copies], copies), "name", "left")
+        listed = files.where(~F.col("file_id").rlike(filesystem.HIDDEN_NAME))
+        files = listed.union(others.select("file_id", F.coalesce("content", F.lit(b""))))
+    feed, name = F.regexp_extract("file_id", "^([^/]*)/", 1), F.substring_index("file_id", "/", -1)
+    return files.select("file_id", feed.alias("feed"), name.alias("file_name"), "content")
 
-def spread_large_files(records: DataFrame) -> DataFrame:
-    """Deal the records of large files, known by ``n_bytes``, out over the cluster. The others stay where they are.
 
-    Only finding where a record ends takes a file's text from the start. Its cells can be read anywhere.
-    """
-    is_large = F.col("n_bytes") > LARGE_FILE_BYTES
-    return records.where(~is_large).unionByName(records.where(is_large).hint("rebalance"))
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("n_bytes", F.length("content").cast("long"))
 
 
 def split_csv_files(files: DataFrame, text: Column, lines_before_header: Column) -> DataFrame:
@@ -124,7 +137,7 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
     )
     values = F.transform("_positions", lambda position: cell_value(F.get("_cells", position), csv_format.null_values))
     return (
-        spread_large_files(records.where(F.col("record").isNotNull()))
+        records.where(F.col("record").isNotNull())
         .withColumn("_cells", csv_text.split_cells("record"))
         .withColumns({"_values": values, "reason": reason})
         .select(
@@ -137,6 +150,27 @@ def decode_csv_files(files: DataFrame, csv_format: CsvFormat, columns: Mapping[s
     )
 
 
+def name_cells(split: DataFrame, null_values: tuple[str, ...] = PLAIN_CSV.null_values) -> DataFrame:
+    """From ``split_csv_files`` to a row per ``record``, with its ``record_no`` and its ``cells`` by clean header name.
+
+    ``extra_cells`` is the record's width less the header's, and ``is_cut_off`` says that it ends inside quotes. Such a
+    misfit has the names but no values, and so has the one row, with ``record_no`` 0, of a file without records.
+    """
+    named = split.withColumn("header", F.transform("header", snake_case)).withColumn("header", number_repeats("header"))
+    file_columns = [name for name in split.columns if name not in ("header", "records", "cut_off")]
+    records = named.select(*file_columns, "header", F.posexplode_outer("records").alias("_index", "record"))
+    measured = records.withColumn("_cells", csv_text.split_cells("record")).withColumns(
+        {
+            "record_no": F.coalesce(F.col("_index").cast("long") + 1, F.lit(0)),
+            "extra_cells": F.array_size("_cells") - F.array_size("header"),
+            "is_cut_off": csv_text.ends_inside_quotes("record"),
+        }
+    )
+    fitting = F.when((F.col("extra_cells") == 0) & ~F.col("is_cut_off"), F.col("_cells")).otherwise(F.array())
+    values = F.zip_with("header", fitting, lambda _, cell: cell_value(cell, null_values))
+    return measured.withColumn("cells", F.map_from_arrays("header", values)).drop("header", "_index", "_cells")
+
+
 def split_json_files(files: DataFrame, text: Column) -> DataFrame:
     """Add each file's ``n_bytes`` and ``objects``: null unless ``text`` is one complete JSON array of objects."""
     allow_repeated_members(files.sparkSession)
@@ -153,4 +187,4 @@ def decode_json_files(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("n_bytes") == 0, "empty").when(F.col("objects").isNull(), "unreadable")
     split = split_json_files(files, csv_text.decode_text("content")).withColumn("reason", reason)
     objects = split.withColumn("object", F.explode_outer("objects")).dropna("all", subset=["object", "reason"])
-    return spread_large_files(objects).select(*file_columns, "object", "reason")
+    return objects.select(*file_columns, "object", "reason")
