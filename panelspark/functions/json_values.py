@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions import ColumnOrName
+from panelspark.functions import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+
+# No shorter text can reach a limit of the parser.
+_SAFE_LENGTH = 1000
+_OVER_LIMIT = "JSON_VALUE_TOO_LARGE: valid JSON exceeds the limits of a variant, 128 MB or 1,000 levels: %s..."
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -18,18 +28,35 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse_exactly_one(text: ColumnOrName, value_type: str) -> Column:
-    """Parse text that must hold one JSON value and nothing else.
+def _is_one_value(text: ColumnOrName) -> Column:
+    """Whether text is one valid value. It is skipped over and not built, so this knows no limits."""
+    seal = F.xxhash64(text).cast("string")
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":' + before), text, F.lit(after + ',"seal":"'), seal, F.lit('"}'))
+        parsed = F.from_json(wrapped, "seal string", _STRICT | {"maxNestingDepth": _UNLIMITED})
+        return parsed == F.struct(seal.alias("seal"))
+
+    return fits("", "") & fits("[", "]")
+
+
+def _parse_exactly_one(text: ColumnOrName, value_type: str, start: str = "") -> Column:
+    """Parse text that must hold one JSON value, which matches ``start``, and nothing else.
 
     Spark stops reading after the first value, so ``[1] and more`` would pass. The text is therefore put
     in an array before a seal, which is only found in second place if all of the text was one value. The
     seal is the text's own hash, so that no text can bring it along.
+
+    A valid value that is too large or too deep for Spark is an error, so that it never passes for a broken one.
     """
+    text = as_column(text)
     seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     sealed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{value_type}>", _STRICT)
+    is_valid = (F.octet_length(text) > _SAFE_LENGTH) & text.rlike(start) & _is_one_value(text)
 
     def unseal(values: Column) -> Column:
-        return F.when(F.to_json(F.get(values, 1)) == seal, F.get(values, 0))
+        refusal = F.raise_error(F.format_string(_OVER_LIMIT, F.left(text, F.lit(80))))
+        return F.when(F.to_json(F.get(values, 1)) == seal, F.get(values, 0)).when(is_valid, refusal)
 
     return F.transform(F.array(sealed), unseal)[0]
 
@@ -44,7 +71,7 @@ def parse_json_array(text: ColumnOrName) -> Column:
 
     Elements are built one by one, so the size limit of a variant applies to each and not to the whole.
     """
-    return _parse_exactly_one(text, "array<variant>")
+    return _parse_exactly_one(text, "array<variant>", start=r"^\s*+\[")
 
 
 def member(value: ColumnOrName, name: str) -> Column:
