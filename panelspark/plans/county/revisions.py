@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.incremental import revised_rows
+from panelspark.operators.incremental import revised_rows, split_into_loads
 from panelspark.plans.county.series import PLACE, with_daily_counts
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import LINE_NO, read_table
@@ -20,7 +18,7 @@ _SCHEMA = """
 
 def open_county_store(spark: SparkSession, store_dir: str) -> KeyedTable:
     """The stored table of each county and day's newest report and daily counts."""
-    return KeyedTable(spark, f"{store_dir}/county_reports", _SCHEMA, PLACE.row_key)
+    return KeyedTable(spark, f"{store_dir}/county_reports", _SCHEMA, PLACE.row_key, dated_by=PLACE.order)
 
 
 def apply_load(store: KeyedTable, load: DataFrame) -> None:
@@ -29,17 +27,8 @@ def apply_load(store: KeyedTable, load: DataFrame) -> None:
     A late or revised report also changes the daily counts of the row after it. Only rows that change are
     written, so applying a load again, after a stop or by mistake, writes none.
     """
-    changes = revised_rows(store.read(), load, PLACE, F.desc(LINE_NO), with_daily_counts, lookback=1)
-    store.commit(store.next_version(), changes)
-
-
-def split_into_loads(feed: DataFrame, n_loads: int) -> list[DataFrame]:
-    """Cut a feed into consecutive spans of ``line_no`` that together hold all of its rows."""
-    first, last = feed.agg(F.min(LINE_NO), F.max(LINE_NO)).first()
-    if first is None:
-        return [feed]
-    starts = [first + (last - first + 1) * load // n_loads for load in range(n_loads + 1)]
-    return [feed.where(F.col(LINE_NO).between(start, following - 1)) for start, following in pairwise(starts)]
+    version = store.next_version()
+    store.commit(version, revised_rows(store, version, load, PLACE, F.desc(LINE_NO), with_daily_counts, lookback=1))
 
 
 def county_revision_upsert(
@@ -47,6 +36,6 @@ def county_revision_upsert(
 ) -> DataFrame:
     """Merge the county feed into the stored table in ``n_loads`` steps, each safe once done, and return the table."""
     store = open_county_store(spark, store_dir or new_folder(spark, "county_revision_upsert"))
-    for load in split_into_loads(read_table(spark, data_dir, "county_cases"), n_loads):
+    for load in split_into_loads(read_table(spark, data_dir, "county_cases"), LINE_NO, n_loads):
         apply_load(store, load)
     return store.read()

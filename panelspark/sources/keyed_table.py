@@ -8,11 +8,12 @@ together with all current rows, which keeps the number of folders to read small.
 
 from __future__ import annotations
 
+import datetime
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,18 +27,39 @@ _FOLDER_NAME = re.compile(r"(\d{12})-(full|changes)")
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, changed by one writer at a time. Keys hold no nulls."""
+    """A stored table with one row per key, changed by one writer at a time. Keys hold no nulls.
+
+    With ``dated_by``, a date among the keys, each folder has a subfolder per month.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
     compact_after: int = 16
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a version. Filters on key columns reach the files."""
+    dated_by: str | None = None
+
+    def read(
+        self,
+        before: int | None = None,
+        since: datetime.date | None = None,
+        until: datetime.date | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows, or those from ``before`` a version.
+
+        They can be limited to the days from ``since`` and before ``until``, and to the values of some keys that are
+        ``among`` the rows of a table. That is done on the files, before versions are shuffled to find the newest.
+        """
         live = self._live_folders(before)
-        stored = self._newest(self._scan(live)) if len(live) > 1 else self._scan(live)
+        rows = self._scan(live)
+        if since is not None:
+            rows = rows.where((F.col(self.dated_by) >= since) & _in_months(F.col("_month") >= since.replace(day=1)))
+        if until is not None:
+            rows = rows.where((F.col(self.dated_by) < until) & _in_months(F.col("_month") < until))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        stored = self._newest(rows) if len(live) > 1 else rows
         return stored.where(~F.col("_deleted")).select(*column_names(self.schema))
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -57,7 +79,11 @@ class KeyedTable:
         is_full = not earlier or len(earlier) >= self.compact_after
         if is_full and earlier:
             rows = self._newest(stack(self._scan(earlier), rows)).where(~F.col("_deleted"))
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write
+        if self.dated_by:
+            writer = rows.withColumn("_month", F.trunc(self.dated_by, "month")).write.partitionBy("_month")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
 
     def written_by(self, version: int) -> DataFrame:
@@ -78,11 +104,15 @@ class KeyedTable:
         return first_per_key(rows, self.keys, F.desc("_version"))
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint, _deleted boolean"
+        schema = f"{self.schema}, _version bigint, _deleted boolean" + (", _month date" if self.dated_by else "")
         if not names:
             # The limit tells the optimizer that there are no rows, so joins to them cost nothing.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
+        folders = [f"{self.folder}/{name}" for name in names]
+        if self.dated_by:
+            # Spark looks for partitions below one root at a time.
+            return stack(*map(self.spark.read.schema(schema).parquet, folders))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _all_folders(self) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, self.folder) if _FOLDER_NAME.fullmatch(name)]
@@ -99,5 +129,10 @@ class KeyedTable:
         return live
 
 
+def _in_months(condition: Column) -> Column:
+    """A condition on ``_month`` that also lets through folders that were written without months."""
+    return condition | F.isnull("_month")
+
+
 def _version_of(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

@@ -53,11 +53,10 @@ def stream_county_trends(
     stored table is the only state: it keeps each row's running total and line number for that repair.
     """
     store_dir = store_dir or new_folder(spark, "stream_county_trends")
-    table = KeyedTable(spark, f"{store_dir}/county_trends", _TREND_SCHEMA, PLACE.row_key)
+    table = KeyedTable(spark, f"{store_dir}/county_trends", _TREND_SCHEMA, PLACE.row_key, dated_by=PLACE.order)
 
     def repair(reports: DataFrame, batch: int) -> None:
-        stored = table.read(before=batch)
-        table.commit(batch, revised_rows(stored, reports, PLACE, F.asc(LINE_NO), _case_trends, _TREND_LOOKBACK))
+        table.commit(batch, revised_rows(table, batch, reports, PLACE, F.asc(LINE_NO), _case_trends, _TREND_LOOKBACK))
 
     feed = stream_table(spark, data_dir, "county_cases", files_per_batch)
     for_each_batch(feed.select(*PLACE.row_key, LINE_NO, "cases"), repair, store_dir)

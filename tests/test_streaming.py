@@ -67,7 +67,7 @@ def test_a_long_running_stream_compacts_its_table(spark, data_dirs, tmp_path):
 
 def written(store: Path, table: str, version: int) -> list[dict]:
     (folder,) = (store / table).glob(f"{version:012d}-*")
-    return pq.read_table(folder).sort_by("date").to_pylist()
+    return pq.read_table(list(folder.rglob("part-*"))).sort_by("date").to_pylist()
 
 
 def test_a_late_report_rewrites_only_the_rows_that_it_changes(spark, tmp_path):
