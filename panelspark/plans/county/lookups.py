@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from panelspark.functions.codes import place_code, zero_pad
 from panelspark.functions.labels import label_winner
 from panelspark.functions.numbers import ratio, to_number, to_whole_number
+from panelspark.operators.joins import join_lookup
 from panelspark.operators.ordering import tail
+from panelspark.operators.quality import distinct_share
 from panelspark.operators.steps import drop_missing
 from panelspark.sources.tables import LINE_NO, read_table
 
@@ -64,6 +66,21 @@ def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
     return profiles
 
 
+def join_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the profile of each row's ``code``.
+
+    Rows without a code would all meet in one task. They are spread by place under negative codes, which match nothing.
+    """
+    stand_in = -1 - F.abs(F.hash("state", "county").cast("long"))
+    spread = rows.withColumn("_code", F.coalesce("code", stand_in))
+    return join_lookup(spread, profiles.withColumnRenamed("code", "_code"), "_code").drop("_code")
+
+
+def lookup_share(lookups: DataFrame, source: str) -> DataFrame:
+    """The ``distinct_share`` of one file's rows, by their code and what they say about it."""
+    return distinct_share(coded_rows(lookups, source).select("code", *DESCRIPTIONS[source]))
+
+
 def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup of names, population, metro area and density for every code of the population file."""
     lookups = read_table(spark, data_dir, "county_lookups")

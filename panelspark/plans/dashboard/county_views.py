@@ -16,7 +16,7 @@ from panelspark.operators.joins import join_lookup
 from panelspark.operators.panel import Panel
 from panelspark.operators.recency import overall_max
 from panelspark.plans.county.enrich import NEW_YORK_CITY, NEW_YORK_CITY_METRO
-from panelspark.plans.county.lookups import ELECTION, METRO, POPULATION, county_profiles
+from panelspark.plans.county.lookups import ELECTION, METRO, POPULATION, county_profiles, join_profiles
 from panelspark.plans.county.series import PLACE, read_county_days
 from panelspark.plans.state.lookups import states_by_name
 from panelspark.plans.trends import CASES, with_trends
@@ -31,7 +31,7 @@ QUANTILE_ACCURACY = 1000
 
 def _with_profiles(days: DataFrame, data_dir: str, *sources: str) -> DataFrame:
     lookups = read_table(days.sparkSession, data_dir, "county_lookups")
-    return join_lookup(days, county_profiles(lookups, *sources), "code")
+    return join_profiles(days, county_profiles(lookups, *sources))
 
 
 def _populated(days: DataFrame, data_dir: str, *other_sources: str) -> DataFrame:

@@ -9,7 +9,7 @@ from panelspark.functions.codes import place_code
 from panelspark.operators.day_sets import day_sets, list_days
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, join_lookup
-from panelspark.plans.county.lookups import SOURCES, county_profiles
+from panelspark.plans.county.lookups import SOURCES, county_profiles, join_profiles
 from panelspark.plans.county.series import PLACE, read_county_days
 from panelspark.plans.county.table import MIN_HISTORY
 from panelspark.sources.tables import LINE_NO, read_table
@@ -26,7 +26,7 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profiles = county_profiles(read_table(spark, data_dir, "county_lookups"), *SOURCES)
     misses = F.array_compact(F.array(*(F.when(~F.col(f"in_{source}").eqNullSafe(True), source) for source in SOURCES)))
-    return join_lookup(places, profiles, "code").select(
+    return join_profiles(places, profiles).select(
         *PLACE.keys,
         "code",
         F.explode(misses).alias("source"),
