@@ -13,6 +13,8 @@ from panelspark.functions.json_values import as_text, elements, member
 # What bare coordinates are taken for, by how many arrays deep their first number lies.
 TYPES_BY_DEPTH = ["Point", "LineString", "Polygon", "MultiPolygon"]
 
+COLLECTION_END = "]}"
+
 # These patterns match compact JSON as ``to_json`` writes it, never text as it was typed.
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _POSITION = rf"\[({_NUMBER}),({_NUMBER})(?:,{_NUMBER})*+\]"
@@ -98,6 +100,11 @@ def feature_text(
     )
 
 
-def collection_text(features: ColumnOrName, tags: Sequence[ColumnOrName] = ()) -> Column:
+def collection_start(tags: Sequence[ColumnOrName] = ()) -> Column:
+    """A GeoJSON FeatureCollection up to its first feature. ``tags`` become members beside its type."""
+    return F.concat(_object_start("FeatureCollection", tags), F.lit(',"features":['))
+
+
+def collection_text(features: ColumnOrName) -> Column:
     """A GeoJSON FeatureCollection around the comma-separated text of its features."""
-    return F.concat(_object_start("FeatureCollection", tags), F.lit(',"features":['), features, F.lit("]}"))
+    return F.concat(collection_start(), features, F.lit(COLLECTION_END))

@@ -4,66 +4,100 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.geojson import collection_text, feature_text
+from panelspark.functions.geojson import COLLECTION_END, collection_start, collection_text, feature_text
 from panelspark.operators.features import expand_cells
+from panelspark.operators.joins import join_lookup
 from panelspark.plans.maps.sheets import SHAPE_PROPERTIES, SHEET_ORDER, read_included
-from panelspark.sources.sinks import read_published_csv, write_csv, write_sorted_lines
+from panelspark.sources.sinks import read_published_csv, write_csv, write_lines
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_folder, stage
 
 LAYER = ["map_id", "layer"]
 
-# A page covers this many consecutive row ids, which bounds its size however large the map is.
-ROWS_PER_PAGE = 1000
+# Pages are cut within spans of this many row ids, so that a large map is paged by many tasks.
+SPAN_ROWS = 256
 
+# What a FeatureCollection takes besides its features.
+_ENVELOPE_BYTES = len('{"type":"FeatureCollection","features":[]}')
 
-def _gather(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Join runs of features, each with ``n_features``, ``feature_order`` and ``features``, into longer runs."""
-    runs = F.sort_array(F.collect_list(F.struct(*order, "feature_order", "features")))
-    gathered = pieces.groupBy(*keys).agg(F.sum("n_features").alias("n_features"), runs.alias("runs"))
-    joined = {text: F.array_join(F.col("runs")[text], ",") for text in ("feature_order", "features")}
-    return gathered.withColumns(joined).drop("runs")
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = expand_cells(read_included(spark, data_dir)).where(F.col("feature_index").isNotNull())
+    texts = features.select(*LAYER, *SHEET_ORDER, feature_text("geometry_json", SHAPE_PROPERTIES).alias("feature"))
+    return texts.withColumn("n_bytes", F.octet_length("feature").cast("long") + len(","))
 
-def _pages(included: DataFrame, rows_per_page: int) -> DataFrame:
-    features = expand_cells(included).where(F.col("feature_index").isNotNull())
-    singles = features.withColumns(
-        {
-            "page_start": F.col("row_id") - F.pmod("row_id", F.lit(rows_per_page)),
-            "n_features": F.lit(1),
-            "feature_order": F.concat_ws(":", *SHEET_ORDER),
-            "features": feature_text("geometry_json", SHAPE_PROPERTIES),
-        }
-    )
-    return _gather(singles, [*LAYER, "page_start"], SHEET_ORDER)
+
+def _gather(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``n_features``, their ``feature_order`` and their texts as ``features``, in sheet order."""
+    run = F.sort_array(F.collect_list(F.struct(*SHEET_ORDER, "feature")))
+    order = F.transform("run", lambda one: F.concat_ws(":", *(one[name] for name in SHEET_ORDER)))
+    gathered = features.groupBy(*keys).agg(F.count("*").alias("n_features"), run.alias("run"))
+    texts = {"feature_order": F.array_join(order, ","), "features": F.array_join("run.feature", ",")}
+    return gathered.withColumns(texts)
 
 
-def feature_collection_pages(spark: SparkSession, data_dir: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Each map layer as FeatureCollections of bounded size, which a viewer loads in order of ``page_start``.
+def feature_collection_pages(
+    spark: SparkSession, data_dir: str, max_features: int = 1000, max_bytes: int = 4 << 20
+) -> DataFrame:
+    """Each map layer as FeatureCollections of at most ``max_features`` and ``max_bytes``, for layers of any size.
 
-    This is the form for layers of any size, since no task ever holds more than a page of one.
+    Only a feature that is larger by itself makes a larger page. Pages end inside a cell where they must, and a viewer
+    loads them in the order of ``first_row_id`` and ``first_feature_index``.
     """
-    pages = _pages(read_included(spark, data_dir), rows_per_page)
-    return pages.withColumn("geojson", collection_text("features")).drop("features")
+    room = max_bytes - _ENVELOPE_BYTES
+    if min(max_features, room) < 1:
+        raise ValueError("A page must have room for a feature.")
+
+    # Features are laid end to end, none shorter than its share of a page. Those between two marks a page apart
+    # go together, and one that lies across a mark goes alone.
+    length = F.greatest("n_bytes", F.lit(-(-room // max_features)))
+    end = F.sum(length).over(Window.partitionBy(*LAYER, "span").orderBy(*SHEET_ORDER))
+    features = _features(spark, data_dir).withColumn("span", F.floor(F.col("row_id") / SPAN_ROWS))
+    laid_out = features.withColumn("page", F.floor((end - length) / room) + F.floor((end - 1) / room))
+    return _gather(laid_out, [*LAYER, "span", "page"]).select(
+        *LAYER,
+        *(F.col("run")[0][name].alias(f"first_{name}") for name in SHEET_ORDER),
+        "n_features",
+        "feature_order",
+        collection_text("features").alias("geojson"),
+    )
+
+
+def _collection_lines(features: DataFrame, max_line_bytes: int) -> DataFrame:
+    """The published ``line`` of each layer, or of each feature of a large layer, in ranges that are each in order."""
+    position = F.struct(*SHEET_ORDER)
+    layers = features.groupBy(*LAYER).agg(F.sum("n_bytes"), F.min(position), F.max(position))
+    large = layers.toDF(*LAYER, "layer_bytes", "first", "last").where(F.col("layer_bytes") > max_line_bytes)
+    marked = join_lookup(features, stage(large, "large_layers"), LAYER, salt=True)
+    line = [*LAYER, "own_line"]
+    in_ranges = marked.withColumn("own_line", F.when(F.isnotnull("first"), position)).repartitionByRange(*line)
+
+    start = F.when(F.expr("own_line <=> first"), collection_start(LAYER)).otherwise("")
+    end = F.when(F.expr("own_line <=> last"), COLLECTION_END).otherwise(",")
+    lines = _gather(in_ranges, [*line, "first", "last"]).select(*line, F.concat(start, "features", end).alias("line"))
+    return lines.sortWithinPartitions(*line)
 
 
 def feature_collections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder_per_map: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder_per_map: bool = False,
+    max_line_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Publish each map layer as one FeatureCollection in sheet order, one per line of ``<output_dir>/collections``.
 
-    Features are parsed, written out and sorted page by page all over the cluster, and only the finished
-    pages of a layer meet. A collection is still one value, limited to 2 GB; see ``feature_collection_pages``.
+    A layer of more than ``max_line_bytes`` is never gathered for that. Its collection has a line per feature, and runs
+    on through part files in name order. Only the returned ``geojson`` is one value, which Spark limits to 2 GB.
     """
     output_dir = output_dir or new_folder(spark, "feature_collections")
-    pages = _pages(read_included(spark, data_dir), ROWS_PER_PAGE)
-    layers = stage(_gather(pages, LAYER, ["page_start"]), "collections")
-    folders = LAYER if folder_per_map else []
-    write_sorted_lines(layers, collection_text("features", tags=LAYER), LAYER, f"{output_dir}/collections", folders)
-    return layers.withColumn("geojson", collection_text("features")).drop("features")
+    features = stage(_features(spark, data_dir), "features")
+    lines = _collection_lines(features, max_line_bytes)
+    write_lines(lines, f"{output_dir}/collections", LAYER if folder_per_map else [])
+    return _gather(features, LAYER).withColumn("geojson", collection_text("features")).drop("run", "features")
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,12 @@ def read_published_csv(spark: SparkSession, folder: str, schema: StructType, kee
     return reader.csv(folder, nullValue=_UNUSED_NULL_MARKER if keep_empty else "")
 
 
+def write_lines(rows: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> None:
+    """Publish each row's ``line`` in the order in which the rows lie, in a subfolder for each of ``folder_per``."""
+    writer = rows.select(*folder_per, "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folder_per).text(folder)
+
+
 def write_sorted_lines(
     rows: DataFrame, line: Column, order: Sequence[str], folder: str, folder_per: Sequence[str] = ()
 ) -> None:
@@ -49,8 +55,7 @@ def write_sorted_lines(
     Rows are spread by range, so a huge group is written by many tasks. ``folder_per`` names leading columns
     of ``order`` that get subfolders; leave it empty where that would make millions of tiny files.
     """
-    lines = rows.select(*order, line.alias("line")).orderBy(*order).select(*folder_per, "line")
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folder_per).text(folder)
+    write_lines(rows.select(*order, line.alias("line")).orderBy(*order), folder, folder_per)
 
 
 def set_rejects_aside(rows: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:

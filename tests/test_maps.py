@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from panelspark.plans.maps.exports import feature_collections
+from panelspark.plans.maps.exports import feature_collection_pages, feature_collections
 from panelspark.plans.maps.plots import plot_labels, plot_layer, plot_multipolygon_layer
-from panelspark.plans.maps.shapes import shape_point_map
+from panelspark.plans.maps.shapes import explode_features, geometry_rejects, shape_point_map
 from tests.support.plain_values import number, strict_json
 from tests.support.tables import assert_same_rows, read_rows, write_tables
 
@@ -213,21 +213,66 @@ def test_shapes_and_points(result, data_dir):
     assert_same_rows(with_canonical(result, "geometry_json"), expected)
 
 
+def joined_pages(pages: pa.Table) -> pa.Table:
+    """The layers that a viewer gets by loading their pages in order."""
+    layers = defaultdict(list)
+    for page in pages.sort_by([("first_row_id", "ascending"), ("first_feature_index", "ascending")]).to_pylist():
+        layers[page["map_id"], page["layer"]].append(page | json.loads(page["geojson"]))
+    rows = [
+        own[0]
+        | {"n_features": sum(page["n_features"] for page in own)}
+        | {"feature_order": ",".join(page["feature_order"] for page in own)}
+        | {"geojson": json.dumps({"type": own[0]["type"], "features": [f for page in own for f in page["features"]]})}
+        for own in layers.values()
+    ]
+    return pa.Table.from_pylist(rows, pages.drop_columns(["first_row_id", "first_feature_index"]).schema)
+
+
 @pytest.mark.job("feature_collections", "feature_collection_pages")
 def test_collections_keep_sheet_order(result, job, data_dir):
-    keys = ["map_id", "layer", "page_start"] if job == "feature_collection_pages" else ["map_id", "layer"]
     groups = defaultdict(list)
     for row in features(data_dir):
-        row["page_start"] = row["row_id"] // 1000 * 1000
-        groups[tuple(row[key] for key in keys)].append(row)
+        groups[row["map_id"], row["layer"]].append(row)
 
     expected = []
     for rows in groups.values():
         collection = {"type": "FeatureCollection", "features": [as_feature(row, "name", "description") for row in rows]}
         order = ",".join(f"{row['row_id']}:{row['feature_index']}" for row in rows)
         summary = {"n_features": len(rows), "feature_order": order, "geojson": canonical(collection)}
-        expected.append(take(rows[0], *keys) | summary)
-    assert_same_rows(with_canonical(result, "geojson"), expected)
+        expected.append(take(rows[0], "map_id", "layer") | summary)
+    layers = joined_pages(result) if job == "feature_collection_pages" else result
+    assert_same_rows(with_canonical(layers, "geojson"), expected)
+
+
+def one_layer(folder: Path, *cells: str) -> str:
+    rows = [{"map_id": 1, "layer": "shapes", "include": "y", "geometry": cell} for cell in cells]
+    return write_tables(folder, map_sheets=rows)
+
+
+def test_a_huge_cell_is_cut_into_bounded_pages_and_published_without_being_gathered(spark, tmp_path):
+    lengths = [2000 if n == 700 else n % 90 if n > 500 else 1 for n in range(1500)]
+    lines = [{"geometry": {"type": "LineString", "coordinates": [[n, 1]] * length}} for n, length in enumerate(lengths)]
+    data = one_layer(tmp_path / "in", "[1, 2]", json.dumps({"type": "FeatureCollection", "features": lines}))
+    pages = feature_collection_pages(spark, data, max_features=40, max_bytes=8000).toArrow()
+    sizes = [(page["n_features"], len(page["geojson"].encode())) for page in pages.to_pylist()]
+    assert max(sizes)[0] <= 40 and [n for n, n_bytes in sizes if n_bytes > 8000] == [1] and len(sizes) < 200
+
+    layer = feature_collections(spark, data, str(tmp_path / "out"), max_line_bytes=8000).toArrow()
+    assert_same_rows(with_canonical(joined_pages(pages), "geojson"), with_canonical(layer, "geojson"))
+    text = "".join(part.read_text() for part in sorted((tmp_path / "out/collections").glob("part-*")))
+    assert text.count("\n") == 1501
+    assert json.loads(text)["features"] == json.loads(layer["geojson"][0].as_py())["features"]
+
+
+def test_valid_json_is_read_or_refused_by_name_and_never_called_bad(spark, tmp_path):
+    large = json.dumps({"type": "Feature", "geometry": None, "properties": {"image": "x" * 21_000_000}})
+    # The cells that are cut short or run on are made up for the test.
+    data = one_layer(tmp_path / "large", large, "[" * 2000, "[1]," * 500 + "[1]")
+    assert [row.row_id for row in explode_features(spark, data, str(tmp_path / "out")).collect()] == [1]
+    rejects = pq.read_table(tmp_path / "out/rejects").to_pylist()
+    assert [(row["row_id"], row["reason"]) for row in rejects] == [(2, "bad_json"), (3, "bad_json")]
+    with pytest.raises(Exception, match="JSON_VALUE_TOO_LARGE"):
+        geometry_rejects(spark, one_layer(tmp_path / "deep", "[" * 1200 + "]" * 1200)).collect()
 
 
 @pytest.fixture
