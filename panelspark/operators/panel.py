@@ -75,8 +75,12 @@ class Panel:
         The first rows of a series add up what exists so far; ``strict`` makes them null instead.
         """
         measure, window, before_start = as_column(measure), self.window, None if strict else 0
-        earlier = (F.lag(measure, offset, before_start).over(window) for offset in range(1, rows))
-        return row_total(measure, *earlier)
+        if rows <= WEEK:
+            # A few offsets are cheaper than a sliding frame, which Spark buffers and adds up anew for every row.
+            return row_total(measure, *(F.lag(measure, offset, before_start).over(window) for offset in range(1, rows)))
+        frame = window.rowsBetween(1 - rows, Window.currentRow)
+        is_complete = F.count(measure).over(frame) == (rows if strict else F.count("*").over(frame))
+        return F.when(is_complete, F.sum(measure).over(frame))
 
     def moving_mean(self, measure: ColumnOrName, rows: int = WEEK, strict: bool = False) -> Column:
         """The mean over the frame of ``moving_sum``.

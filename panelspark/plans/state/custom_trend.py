@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.dates import parse_date
 from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import relative_change
 from panelspark.operators.dedupe import to_series
 from panelspark.operators.panel import Panel
-from panelspark.operators.steps import Step, chain, derive
+from panelspark.operators.steps import Step, chain, derive, drop_missing
+from panelspark.plans.federal.feeds import DATE_SPELLINGS
 from panelspark.sources.tables import LINE_NO, read_table
 
 
-def period_trend(panel: Panel, running_total: str, rows: int) -> Step:
+def period_trend(panel: Panel, running_total: str, rows: int, tie_break: Sequence[str] = (LINE_NO,)) -> Step:
     """A step from a feed's running total to its daily counts, their sum and mean over ``rows``, and its growth."""
     daily, total = f"new_{running_total}", f"{running_total}_{rows}"
     mean, prior_mean = f"avg_{rows}", f"prior_avg_{rows}"
@@ -27,7 +29,7 @@ def period_trend(panel: Panel, running_total: str, rows: int) -> Step:
         "growth": relative_change(mean, prior_mean),
     }
     return chain(
-        lambda feed: to_series(feed, panel, LINE_NO),
+        lambda feed: to_series(feed, panel, *map(F.asc_nulls_last, tie_break)),
         derive(**formulas),
         lambda trend: trend.select(*panel.row_key, *formulas),
     )
@@ -47,7 +49,20 @@ def custom_step_chain(
     measure: str = "deaths",
     rows: int = 14,
     own_steps: Sequence[Step] = (flag_rising,),
+    tie_break: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The trend of a chosen running total, followed by the caller's steps; by default fortnightly state deaths."""
-    steps = chain(period_trend(Panel(keys, order), measure, rows), *own_steps)
-    return steps(read_table(spark, data_dir, table))
+    """The trend of a chosen running total, followed by the caller's steps; by default fortnightly state deaths.
+
+    An ``order`` in text must be the feed's date column, which is read as dates; rows without a readable one drop out.
+    Of several rows for a day, the first by ``tie_break`` counts: by default ``line_no`` or, without one, the measure.
+    """
+    if rows < 1:
+        raise ValueError("A trend spans at least one row.")
+    feed = read_table(spark, data_dir, table)
+    if dict(feed.dtypes).get(order) == "string":
+        date_column, layouts = DATE_SPELLINGS.get(table, (None, ()))
+        if order != date_column:
+            raise ValueError(f"{table}.{order} is text, which doesn't sort in time order.")
+        feed = drop_missing(feed.withColumn(order, parse_date(order, *layouts)), order)
+    tie_break = tie_break or [LINE_NO if LINE_NO in feed.columns else measure]
+    return chain(period_trend(Panel(keys, order), measure, rows, tie_break), *own_steps)(feed)

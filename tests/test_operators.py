@@ -14,7 +14,7 @@ from panelspark.operators.panel import Panel
 from panelspark.operators.reshape import pivot_wider
 from panelspark.operators.steps import chain, derive
 from panelspark.plans.state.custom_trend import custom_step_chain
-from tests.support.tables import day, write_tables
+from tests.support.tables import day, plan_of, write_tables
 
 PANEL = Panel(["place"])
 
@@ -153,3 +153,31 @@ def test_a_trend_takes_the_callers_keys_measure_window_and_steps(spark, tmp_path
     )
     assert trend.columns[3:] == ["new_cases", "cases_2", "avg_2", "prior_avg_2", "growth", "percent"]
     assert rows_of(trend)[-1] == ("S", "C", day(3), 4, 6, 3.0, 1.0, 2.0, 200.0)
+
+
+def test_a_trend_reads_text_dates_and_refuses_other_text(spark, tmp_path):
+    feed = [("12/30/2020", 5), ("01/01/2021", 10), ("1-1-2021", 99), ("soon", 99)]
+    data = write_tables(tmp_path, case_death=[{"state": "S", "submission_date": d, "tot_death": n} for d, n in feed])
+    trend = custom_step_chain(spark, data, "case_death", order="submission_date", measure="tot_death")
+    assert [(str(row[1]), row[2]) for row in rows_of(trend)] == [("2020-12-30", 5), ("2021-01-01", 5)]
+    with pytest.raises(ValueError, match="is text"):
+        custom_step_chain(spark, data, "case_death", keys=["line_no"], order="state", measure="tot_death")
+
+
+def test_a_trend_needs_no_line_numbers(spark, tmp_path):
+    feed = [(0, 4, 1), (0, 3, 2), (1, 9, 0)]
+    rows = [{"country_region": "X", "date": day(n), "retail_change": a, "transit_change": b} for n, a, b in feed]
+    options = {"table": "mobility", "keys": ["country_region"], "measure": "retail_change"}
+    for tie_break, expected in [(None, [3, 6]), (["transit_change"], [4, 5])]:
+        trend = custom_step_chain(spark, write_tables(tmp_path, mobility=rows), tie_break=tie_break, **options)
+        assert [row[2] for row in rows_of(trend)] == expected
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_long_moving_sum_has_a_plan_of_constant_size(spark, strict):
+    values = [None if n == 15 else n * n for n in range(30)]
+    days = spark.createDataFrame([("P", n, value) for n, value in enumerate(values)], "place string, date int, x long")
+    frames = [values[max(n - 9, 0) : n + 1] for n in range(30)]
+    expected = [None if None in frame or (strict and len(frame) < 10) else sum(frame) for frame in frames]
+    assert rows_of(days.select("date", PANEL.moving_sum("x", 10, strict))) == list(enumerate(expected))
+    assert plan_of(days.select(PANEL.moving_sum("x", 365, strict).alias("sum"))).count("windowspecdefinition") <= 3
