@@ -12,6 +12,7 @@ from panelspark.operators.recency import complete_dates, overall_max
 from panelspark.operators.reshape import pivot_wider
 from panelspark.plans.federal.feeds import OUTCOMES, STATE, dated_cases, dated_tests, latest_date
 from panelspark.sources.tables import LINE_NO, read_table
+from panelspark.workspace import stage
 
 # A date counts as reported once this many states have a row for it.
 MIN_STATES = 5
@@ -43,9 +44,8 @@ def spread_tests(lab_tests: DataFrame) -> DataFrame:
     )
 
 
-def smooth_cases(case_death: DataFrame, min_states: int = MIN_STATES) -> DataFrame:
+def smooth_cases(reports: DataFrame, min_states: int = MIN_STATES) -> DataFrame:
     """One row per state and sufficiently reported day. The averages come first, so dropped days still feed them."""
-    reports = dated_cases(case_death)
     days = first_per_key(reports, STATE.row_key, LINE_NO).select(*STATE.row_key, *_CASE_COUNTS)
     smoothed = days.withColumns(
         {"new_case_7d_avg": STATE.moving_mean("new_case"), "new_death_7d_avg": STATE.moving_mean("new_death")}
@@ -63,6 +63,6 @@ def testing_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_death_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed federal cases and deaths per state, without the dates on which too few states reported."""
-    feed = read_table(spark, data_dir, "case_death")
-    report(panel_key_share(dated_cases(feed), STATE), "federal case feed keys")
-    return smooth_cases(feed)
+    reports = stage(dated_cases(read_table(spark, data_dir, "case_death")), "dated_cases")
+    report(panel_key_share(reports, STATE), "federal case feed keys")
+    return smooth_cases(reports)

@@ -4,27 +4,28 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import ratio_or_zero
 from panelspark.functions.patches import fill_zero_until
 from panelspark.operators.joins import align_panels, join_lookup, stack
-from panelspark.operators.quality import panel_key_share, report, require_unique
+from panelspark.operators.quality import distinct_share, panel_key_share, report, require_unique
 from panelspark.operators.recency import last_reported, overall_max
 from panelspark.plans.federal import hospitals
 from panelspark.plans.federal.feeds import HOSPITALIZED, STATE, dated_cases
 from panelspark.plans.federal.panels import smooth_cases, spread_tests, with_test_averages
+from panelspark.plans.reports import save_report
 from panelspark.plans.state.lookups import states_by_code
 from panelspark.sources.sinks import write_csv
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import literal_table, read_table, read_with_extras
 from panelspark.workspace import new_folder, run_together, stage
 
 log = logging.getLogger(__name__)
 
 _LATEST_KNOWN = {"last_hosp": HOSPITALIZED, "last_case_7d": "new_case_7d_avg", "last_death_7d": "new_death_7d_avg"}
-_ADDED_COLUMNS = ["hosp_date", "state_name", "region", "population", "max_date_ind", *_LATEST_KNOWN, "hex_x", "hex_y"]
+_ADDED_COLUMNS = ["hosp_date", "state_name", "region", "population", "max_date_ind", *_LATEST_KNOWN]
 
 
 def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame) -> DataFrame:
@@ -47,14 +48,22 @@ def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame) -> DataFrame:
         }
     )
     states = states_by_code(state_lookups).withColumnRenamed("state_code", "state")
-    return join_lookup(smoothed, states, "state").select(*merged.columns, *_ADDED_COLUMNS)
+    hex_map = [name for name in states.columns if name.startswith("hex_")]
+    return join_lookup(smoothed, states, "state").select(*merged.columns, *_ADDED_COLUMNS, *hex_map)
 
 
-def _publish(spark: SparkSession, data_dir: str, snapshots: DataFrame, output_dir: str) -> DataFrame:
-    """Merge, check and write the table, with provisional hospital rows from ``snapshots``."""
+def _publish(
+    spark: SparkSession, data_dir: str, snapshots: DataFrame, output_dir: str
+) -> tuple[DataFrame, list[tuple[str, Row]]]:
+    """Merge, check and write the table, with provisional hospital rows from ``snapshots``. Also returns its figures."""
     case_death = read_table(spark, data_dir, "case_death")
+    cases, spelt_keys = run_together(
+        spark,
+        lambda: stage(dated_cases(case_death), "dated_cases"),
+        lambda: report(distinct_share(case_death.select("state", "submission_date")), "federal case keys as spelt"),
+    )
     panels = align_panels(
-        smooth_cases(case_death),
+        smooth_cases(cases),
         spread_tests(read_table(spark, data_dir, "lab_tests")),
         hospitals.extend_history(read_table(spark, data_dir, "hospital_history"), snapshots),
         on=STATE.row_key,
@@ -62,12 +71,12 @@ def _publish(spark: SparkSession, data_dir: str, snapshots: DataFrame, output_di
     merged, _ = run_together(
         spark,
         lambda: stage(panels, "federal_panels"),
-        lambda: report(panel_key_share(dated_cases(case_death), STATE), "federal case feed keys"),
+        lambda: report(panel_key_share(cases, STATE), "federal case feed keys"),
     )
-    table = fill_and_smooth(merged, read_table(spark, data_dir, "state_lookups"))
+    table = stage(fill_and_smooth(merged, read_with_extras(spark, data_dir, "state_lookups")), "federal_table")
     require_unique(panel_key_share(table, STATE), "federal table keys")
     write_csv(table, f"{output_dir}/federal")
-    return table
+    return table, [("case_death_keys", spelt_keys)]
 
 
 def federal_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,8 +84,11 @@ def federal_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Provisional hospital rows come from the downloads in ``data_dir`` alone; ``federal_daily_run`` keeps a store.
     """
+    output_dir = output_dir or new_folder(spark, "federal_table")
     snapshots = hospitals.surviving_downloads(read_table(spark, data_dir, "hospital_daily"))
-    return _publish(spark, data_dir, snapshots, output_dir or new_folder(spark, "federal_table"))
+    table, figures = _publish(spark, data_dir, snapshots, output_dir)
+    save_report(spark, output_dir, "federal", figures)
+    return table
 
 
 def federal_daily_run(
@@ -85,17 +97,24 @@ def federal_daily_run(
     """Save the hospital downloads, publish the federal table from all snapshots, and say how fresh each feed is.
 
     ``store_dir`` carries the snapshots from run to run, so ``data_dir`` need hold only the newest download.
-    Running again, also after a stop, gives the same store, table and report.
+    Running again, also after a stop, gives the same store, table and report. The report is saved, with the recent
+    national hospital totals, in ``<output_dir>/reports/federal``.
     """
     store_dir = store_dir or new_folder(spark, "federal_store")
     snapshots = hospitals.save_and_replay(read_table(spark, data_dir, "hospital_daily"), store_dir)
     history = read_table(spark, data_dir, "hospital_history")
     provisional = stage(hospitals.provisional_rows(snapshots, history), "provisional_rows")
 
-    table = _publish(spark, data_dir, provisional, output_dir or new_folder(spark, "federal_daily_run"))
-    for day in sorted(hospitals.national_totals(provisional).collect()):
-        log.info("%s: %d patients in hospital, from %d rows of %d states", *day)
-    return stack(
+    output_dir = output_dir or new_folder(spark, "federal_daily_run")
+    table, figures = _publish(spark, data_dir, provisional, output_dir)
+    freshness = stack(
         last_reported(table, {"cases": "new_case", "testing": "new_tests"}),
         last_reported(provisional, {"hospital": HOSPITALIZED}),
     )
+    # One row for each of a few days, and one for each feed.
+    days, feeds = run_together(spark, hospitals.national_totals(provisional).collect, freshness.collect)
+    for day in sorted(days):
+        log.info("%s: %d patients in hospital, from %d rows of %d states", *day)
+        figures.append(("hospital_total", Row(date=day.date, currently_hospitalized=day[HOSPITALIZED])))
+    save_report(spark, output_dir, "federal", figures + [(f"last_{feed}", Row(date=date)) for feed, date in feeds])
+    return literal_table(spark, (feed.asDict() for feed in feeds), "feed string, last_date date")

@@ -7,11 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.jobs import JOBS
+from panelspark.operators.day_sets import day_sets
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.incremental import ROUTINE_DAYS, rows_in_reach
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.panel import Panel
+from panelspark.plans.county.enrich import SPELLING, attach_places, describe_places
+from panelspark.plans.county.lookups import METRO, SOURCES, county_profiles, join_profiles
+from panelspark.plans.county.series import read_county_days
+from panelspark.plans.county.table import county_trends, with_region_and_vote
 from panelspark.sources import landed
+from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.tables import read_table
+from panelspark.workspace import stage
 from tests.support.tables import assert_same_rows, day, plan_of, run_sql, write_tables
 
 N_ROWS = 60_000
@@ -88,31 +96,84 @@ def test_series_take_one_shuffle_unless_a_hot_key_must_be_thinned_first(spark, t
     assert_same_rows(table, run_sql(data, name))
 
 
-@pytest.mark.parametrize("name", ["read_sheet_files", "read_tracking_json", "infer_column_types"])
-def test_spreading_the_records_of_large_files_changes_no_result(spark, data_dirs, monkeypatch, name):
-    in_place = JOBS[name](spark, data_dirs["awkward"]).toArrow()
-    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 60)
-    assert_same_rows(JOBS[name](spark, data_dirs["awkward"]), in_place)
+def test_landed_bytes_are_scanned_once_and_only_those_of_the_wanted_feed(spark, tmp_path):
+    for feed in ("cases", "sheet"):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "a.csv").write_text("n\n1\n")
+    files = landed.landing_folder(spark, str(tmp_path), "cases")
+    records = landed.decode_csv_files(files, landed.PLAIN_CSV, {"n": landed.Heading("n")})
+    assert plan_of(records).count("FileScan") == plan_of(landed.decode_json_files(files)).count("FileScan") == 1
+    assert [path.split("/")[-2] for path in records.inputFiles()] == ["cases"]
 
 
-def test_one_large_file_is_decoded_by_many_tasks(cluster_like, monkeypatch):
-    monkeypatch.setattr(landed, "LARGE_FILE_BYTES", 1000)
-    content = "\n".join(["n", *map(str, range(N_ROWS))]).encode()
-    files = cluster_like.createDataFrame([(content,)], "content binary")
-    records = landed.decode_csv_files(files, landed.PLAIN_CSV, {"n": landed.Heading("n")})
+def shuffled_rows(table) -> list[int]:
+    """Run a table's plan, without adaptive execution, and return the rows that each of its shuffles moved."""
 
-    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()]
-    assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 8
+    def moved(node) -> list[int]:
+        below = [n for child in range(node.children().size()) for n in moved(node.children().apply(child))]
+        is_shuffle = node.nodeName() == "Exchange"
+        return [node.metrics().apply("shuffleRecordsWritten").value(), *below] if is_shuffle else below
 
+    table.collect()
+    return moved(table._jdf.queryExecution().executedPlan())
 
-def test_a_routine_load_needs_whole_series_only_for_its_exceptions(spark):
+
+def test_a_routine_load_picks_its_rows_from_a_store_before_any_shuffle(cluster_like, tmp_path):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    panel = Panel(["place"])
+    store = KeyedTable(cluster_like, str(tmp_path), "place string, date date", panel.row_key, dated_by="date")
     on_time = [f"P{number}" for number in range(50)]
-    history = [(place, day(n)) for place in [*on_time, "late", "silent"] for n in range(100)] + [("gappy", day(3))]
+    for version, days in enumerate([range(0, 60), range(60, 99), range(99, 100)]):
+        history = [(place, day(n)) for place in [*on_time, "late", "silent"] for n in days] + [("gappy", day(3))]
+        store.commit(version, cluster_like.createDataFrame(history, store.schema))
     load = [(place, day(100)) for place in [*on_time, "gappy"]] + [("late", day(2))]
-    stored, reports = (spark.createDataFrame(rows, "place string, date date") for rows in (history, load))
 
-    needed = Counter(row.place for row in rows_in_reach(stored, reports, Panel(["place"]), lookback=1).collect())
-    assert needed == dict.fromkeys(on_time, 1 + ROUTINE_DAYS) | {"late": 100, "gappy": 1}
+    needed = rows_in_reach(store, 3, cluster_like.createDataFrame(load, store.schema), panel, lookback=1)
+    expected = dict.fromkeys(on_time, 1 + ROUTINE_DAYS) | {"late": 100, "gappy": 1}
+    assert sum(shuffled_rows(needed)) < 100
+    assert Counter(row.place for row in needed.collect()) == expected
+
+    recent = store.read(since=day(85))
+    assert shuffled_rows(recent) == [52 * 15]
+    assert len(re.findall(r"PartitionFilters: \[\S*_month", plan_of(recent))) == 3
+
+
+def test_county_reports_take_two_even_shuffles_with_a_large_state_and_many_without_a_code(cluster_like, tmp_path):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    spellings = [
+        {"state": f"S{n}" if n % 3 else "Large", "county": f"C{n}", "fips": None if n % 3 == 1 else str(n)}
+        for n in range(1500)
+    ]
+    data = write_tables(tmp_path, county_cases=[place | {"date": day(n)} for place in spellings for n in range(20)])
+    names = ("county_cases", "county_lookups", "state_lookups")
+    feed, lookups, states = (read_table(cluster_like, data, name) for name in names)
+    places = with_region_and_vote(describe_places(day_sets(feed, SPELLING), lookups, *SOURCES), states)
+    staged = stage(places, "places")
+    trends = county_trends(feed, staged, min_history=8, growth_lag=7)
+
+    assert shuffled_rows(trends).count(30_000) == 2
+    assert not re.search(r"hashpartitioning\((stname|code)#\w+, \d+\)", plan_of(trends))
+    by_code = join_profiles(read_county_days(cluster_like, data), county_profiles(lookups, METRO))
+    for table in (places, attach_places(feed, staged), trends, by_code):
+        loads = Counter(row.task for row in table.withColumn("task", F.spark_partition_id()).collect())
+        assert max(loads.values()) < loads.total() / 8
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "costly_step"),
+    [
+        ("state_table", "state_cases", "stname"),
+        ("federal_table", "case_death", "submission_date"),
+        ("county_enrich", "county_lookups", "min_by"),
+        ("county_table", "county_lookups", "min_by"),
+    ],
+)
+def test_costly_work_on_an_input_is_done_once(spark, data_dirs, monkeypatch, name, table, costly_step):
+    written, write = [], type(spark.range(0)).write
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: written.append(rows) or write.fget(rows)))
+    written.append(JOBS[name](spark, data_dirs["awkward"]))
+    readers = [rows for rows in written if any(table in path for path in rows.inputFiles())]
+    assert sum(costly_step in plan_of(rows) for rows in readers) == 1
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dirs):
