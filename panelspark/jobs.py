@@ -13,7 +13,7 @@ from panelspark.plans.dashboard import county_views, mobility, refresh, state_vi
 from panelspark.plans.federal import catch_up, hospitals, panels
 from panelspark.plans.federal import table as federal_tables
 from panelspark.plans.forecast import delays, model
-from panelspark.plans.landing import inspection, loaders
+from panelspark.plans.landing import inspection, ledger, loaders, mobility_files
 from panelspark.plans.maps import exports, plots, shapes
 from panelspark.plans.quality import county_checks, feed_dates, state_checks, uniqueness
 from panelspark.plans.state import custom_trend, totals, tracking
@@ -26,7 +26,7 @@ from panelspark.streaming import hospitals as hospital_streams
 Job = Callable[..., DataFrame]
 
 JOBS_BY_SUBJECT: dict[str, list[Job]] = {
-    "daily runs": [refresh.daily_refresh, federal_tables.federal_daily_run],
+    "daily runs": [refresh.daily_refresh, federal_tables.federal_daily_run, refresh.run_report],
     "counties": [
         county_tables.county_table,
         county_tables.county_table_strict,
@@ -110,6 +110,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         loaders.read_snapshot_files,
         loaders.read_sheet_files,
         loaders.read_tracking_json,
+        mobility_files.read_mobility_files,
+        mobility_files.publish_mobility_files,
+        ledger.ingest_landing_folder,
     ],
     "maps": [
         plots.plot_layer,

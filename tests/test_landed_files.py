@@ -10,11 +10,14 @@ import pytest
 
 from panelspark.plans.federal.feeds import HOSPITAL_MEASURES
 from panelspark.plans.landing.inspection import landed_file_audit
+from panelspark.plans.landing.ledger import LandingStore, feed_table, ingest_landing_folder
 from panelspark.plans.landing.loaders import read_case_files, read_tracking_json
+from panelspark.plans.landing.mobility_files import publish_mobility_files
 from tests.support.plain_values import number, strict_json, whole_number, year_month_day
-from tests.support.tables import assert_same_rows, read_rows, write_tables
+from tests.support.tables import assert_same_rows, published, read_rows, run_sql, write_tables
 
 CSV_FEEDS = ["cases", "snapshot", "sheet", "mobility", "population", "density"]
+READERS = {"empty": lambda _: None, "bigint": whole_number, "double": number, "date": year_month_day, "string": str}
 
 csv.field_size_limit(10_000_000)
 
@@ -30,6 +33,7 @@ class CsvFile:
         self.cut_off = last != ["end"]
         self.header, *rest = records[1 if file["feed"] == "density" else 0 :] or [[]]
         self.accepted = [cells for cells in rest if len(cells) == len(self.header)]
+        self.widths = [len(cells) for cells in rest]
         self.n_rejected = len(rest) - len(self.accepted)
         self.nulls = ("",) if file["feed"] == "sheet" else ("", "NA")
 
@@ -165,36 +169,165 @@ def test_audit(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def clean(header: list[str]) -> list[str]:
+    words = (re.findall("[A-Za-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", raw)) for raw in header)
+    names = ["_".join(own).lower() or "x" for own in words]
+    while len(set(names)) < len(names):
+        names = [f"{name}_{names[: n + 1].count(name)}" if name in names[:n] else name for n, name in enumerate(names)]
+    return names
+
+
 @pytest.mark.job("clean_header_names")
 def test_header_names(result, data_dir):
     pairs = Counter()
     for file in files_of(data_dir, *CSV_FEEDS):
-        uses = Counter()
-        for raw in CsvFile(file).header:
-            words = re.findall("[A-Za-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", raw))
-            stem = "_".join(words).lower() or "x"
-            uses[stem] += 1
-            pairs[file["feed"], raw, stem if uses[stem] == 1 else f"{stem}_{uses[stem]}"] += 1
+        header = CsvFile(file).header
+        pairs.update((file["feed"], *pair) for pair in zip(header, clean(header), strict=True))
     columns = ("feed", "raw_name", "clean_name", "n_files")
     assert_same_rows(result, [dict(zip(columns, (*pair, n), strict=True)) for pair, n in pairs.items()])
 
 
+def type_of(name: str, values: list[str]) -> str:
+    fitting = next(kind for kind, read in READERS.items() if all(read(value) is not None for value in values))
+    return "string" if name == "sub_region_2" else fitting
+
+
 @pytest.mark.job("infer_column_types")
 def test_column_types(result, data_dir):
-    readers = {"empty": lambda _: None, "bigint": whole_number, "double": number, "date": year_month_day, "string": str}
     expected = []
     for file in files_of(data_dir, "mobility"):
         parsed = CsvFile(file)
         for index, name in enumerate(parsed.header):
             values = [cells[index] for cells in parsed.accepted if cells[index] not in parsed.nulls]
-            fitting = next(kind for kind, read in readers.items() if all(read(value) is not None for value in values))
             expected.append(
                 {"file_id": file["file_id"], "column_index": index, "column_name": name, "n_values": len(values)}
-                | {"inferred_type": "string" if name == "sub_region_2" else fitting}
+                | {"inferred_type": type_of(name, values)}
             )
     assert_same_rows(result, expected)
 
 
+def mobility_records(data_dir: str) -> tuple[list[tuple[dict, dict]], dict[str, str]]:
+    """Each accepted record's key and typed values, and the type of each column."""
+    records, names = [], set()
+    for file in files_of(data_dir, "mobility"):
+        parsed = CsvFile(file)
+        names.update(header := clean(parsed.header))
+        numbers = [n for n, width in enumerate(parsed.widths, start=1) if width == len(header)]
+        for record_no, cells in zip(numbers, parsed.accepted, strict=True):
+            values = {name: cell for name, cell in zip(header, cells, strict=True) if cell not in parsed.nulls}
+            records.append(({"file_id": file["file_id"], "record_no": record_no}, values))
+    types = {name: type_of(name, [values[name] for _, values in records if name in values]) for name in names}
+    return [(key, {name: READERS[types[name]](own[name]) for name in own}) for key, own in records], types
+
+
+@pytest.mark.job("read_mobility_files")
+def test_mobility_files_are_typed_together(result, data_dir):
+    records, types = mobility_records(data_dir)
+    expected = [
+        key
+        | {"column_name": name, "inferred_type": kind}
+        | {f"{other}_value": values.get(name) if other == kind else None for other in list(READERS)[1:]}
+        for key, values in records
+        for name, kind in types.items()
+    ]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.job("publish_mobility_files")
+def test_published_mobility_files(result, data_dir):
+    records, types = mobility_records(data_dir)
+    states = run_sql(data_dir, "state_attributes").sort_by([("state_abb", "descending")]).to_pylist()
+    codes, expected = {row["state"]: row["state_abb"] for row in states}, []
+    for key, values in records:
+        state = values.get("sub_region_1", "All States")
+        place = {"state": state, "county": values.get("sub_region_2", "All Counties"), "state_abb": codes.get(state)}
+        for name in types.keys() - {"sub_region_1", "sub_region_2"}:
+            cell = {"column_name": name, "number_value": None, "text_value": None}
+            if name in values:
+                is_number = types[name] in ("bigint", "double")
+                cell |= {"number_value": float(values[name])} if is_number else {"text_value": str(values[name])}
+            if values.get("country_region") == "United States":
+                expected.append(key | place | cell)
+    assert_same_rows(result, expected)
+
+
+def test_an_unknown_column_is_published_whatever_its_name(spark, tmp_path):
+    files = [b"country_region,Parks %,state,file_id\nUnited States,1.5,open,07\n", b"country_region\nUnited States\n"]
+    data = write_tables(tmp_path / "in", landed_files=[{"feed": "mobility", "content": content} for content in files])
+    cells = publish_mobility_files(spark, data, str(tmp_path / "out")).where("file_id = 1").collect()
+    values = {cell.column_name: cell.number_value or cell.text_value for cell in cells}
+    assert values == {"country_region": "United States", "parks": 1.5, "state": "open", "file_id": 7}
+    rows = published(tmp_path / "out/mobility")
+    assert [(row["parks"], row["state"]) for row in rows] == [("1.5", "All States"), ("", "All States")]
+
+
+@pytest.mark.job("ingest_landing_folder")
+def test_the_ledger_accounts_for_every_file_and_record(result, data_dir):
+    expected, delivered, n_lines = [], set(), Counter()
+    for file in sorted(read_rows(data_dir, "landed_files"), key=lambda file: file["file_id"]):
+        feed, parsed, objects = file["feed"], None, objects_of(file) if file["feed"] == "tracking" else None
+        extras = None if objects is None else [0] * len(objects)
+        if feed != "tracking" and (parsed := CsvFile(file)).header and not parsed.cut_off:
+            extras = [width - len(parsed.header) for width in parsed.widths]
+        reasons = {"empty": not file["content"], "unreadable": extras is None}
+        reasons |= {"duplicate": (feed, file["content"]) in delivered, "no_records": not extras}
+        delivered.add((feed, file["content"]))
+
+        rows = [(0, reason, None) for reason, applies in reasons.items() if applies][:1]
+        for record_no, extra in enumerate([] if rows else extras, start=1):
+            n_lines[feed] += 1
+            outcome = "too_few_cells" if extra < 0 else "too_many_cells" if extra else "loaded"
+            rows.append((record_no, outcome, n_lines[feed]))
+        names = ("file_id", "feed", "record_no", "outcome", "line_no")
+        expected += [dict(zip(names, (file["file_id"], feed, *row), strict=True)) for row in rows]
+    assert_same_rows(result.drop_columns("raw_text"), expected)
+    assert all((row["raw_text"] is not None) == row["outcome"].startswith("too") for row in result.to_pylist())
+
+
+def land(folder, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def test_a_stopped_or_repeated_load_neither_loses_nor_doubles_a_record(spark, tmp_path):
+    def load(files: dict[str, bytes]) -> list[tuple]:
+        ledger = ingest_landing_folder(spark, "unused", land(tmp_path / "in", files), str(tmp_path / "store"))
+        return [(row.file_id, row.outcome, row.line_no, row.raw_text) for row in sorted(ledger.collect())]
+
+    # Made-up downloads. The first has a record that is too long, and comes again later.
+    first = b'County\r\nAsh\r\n"two\nlines",2\r\n'
+    load({"cases/b.csv": first})
+    ledger = load({"cases/a.csv": first, "cases/c.csv": b"note,County\nx,Elm", "tracking/t": b'[{"newCases": 1}]'})
+    assert ledger == [
+        ("cases/a.csv", "duplicate", None, None),
+        ("cases/b.csv", "loaded", 1, None),
+        ("cases/b.csv", "too_many_cells", 2, '"two\nlines",2'),
+        ("cases/c.csv", "loaded", 3, None),
+        ("tracking/t", "loaded", 1, None),
+    ]
+    (tmp_path / "store/files/load=1/_SUCCESS").unlink()
+    assert load({}) == load({}) == ledger
+
+    store = LandingStore(spark, str(tmp_path / "store"))
+    cases = store.read(feed_table("cases")).select("line_no", "county", "note")
+    assert sorted(cases.collect()) == [(1, "Ash", None), (3, "Elm", "x")]
+    assert store.read(feed_table("tracking")).first().new_cases == "1"
+    assert store.read("rejects").select("file_name", "line_no").collect() == [("b.csv", 2)]
+
+
+def test_nested_empty_and_hidden_files_of_a_folder_count_like_those_of_the_table(spark, tmp_path):
+    names = ["cases/2020/b.csv", "cases/_late.csv", "cases/_old/.c [1].csv", "cases/plain é.csv"]
+    files = {name: f"county\n{name}\n".encode() for name in names} | {"cases/zero.csv": b"", "sheet/_zero": b""}
+    rows = [{"feed": name.split("/")[0], "content": content} for name, content in files.items()]
+    data, landing = write_tables(tmp_path / "table", landed_files=rows), land(tmp_path / "in [x]", files)
+    compared = {read_case_files: ["county"], landed_file_audit: ["feed", "status", "n_bytes", "n_accepted"]}
+    for job, columns in compared.items():
+        from_folder = job(spark, "unused", landing_dir=landing).select(*columns)
+        assert_same_rows(from_folder, job(spark, data).select(*columns).toArrow())
+
+
 def test_rejected_records_are_kept_with_their_file(spark, tmp_path):
     # A made-up file with a short record, a long one and one that is cut off.
     content = b'county,cases\nAsh,1\nElm\nOak,2,3\nYew,"4'
