@@ -1,14 +1,16 @@
 """Tokenizing each distinct stretch of text only once per task.
 
-The supported tokenizers never let a token run from a word on into the white space after it. Texts can therefore be
-cut there into spans, most of which have been seen before. Token ids are little-endian unsigned 32-bit integers, and a
-column of them is binary: the layout in which trainers map them into memory.
+The supported tokenizers never let a token run from a word on into the white space or punctuation after it. Texts can
+therefore be cut there into spans, most of which have been seen before. Token ids are little-endian unsigned 32-bit
+integers, and a column of them is binary: the layout in which trainers map them into memory.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -22,8 +24,11 @@ ID_TYPE = np.dtype("<u4")
 # A task forgets its spans when it has met this many.
 MAX_KNOWN_SPANS = 600_000
 
+# Punctuation before which a word is cut off. Special tokens are spelt with other marks.
+_CLOSING_MARKS = ".,;:!?\")*&%$#"
+
 # The first bytes of the white space beyond ASCII, in UTF-8.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 # The word pattern of tokenizers that drop white space. No match of it holds any.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -42,7 +47,7 @@ def _cuts_at_white_space(definition: dict) -> bool:
         return False
     options = ("single_word", "lstrip", "rstrip", "normalized")
     return all(step in harmless for step in steps) and all(
-        token["content"].split() == [token["content"]] and not any(token[option] for option in options)
+        not re.search(rf"[\s{_CLOSING_MARKS}]", token["content"]) and not any(token[option] for option in options)
         for token in definition["added_tokens"]
     )
 
@@ -56,16 +61,21 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     return definition
 
 
+def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))[data]
+
+
 def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space follows a word, and at the last space before one. Returns spans and offsets."""
+    """Cut texts after a word and at the last space before one. Returns the spans, and each text's offset among them."""
     data, text_offsets = from_binaries(texts)
-    blanks = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
-    before, after = data[blanks - 1], data[blanks + 1]
-    ends_word = (before > ord(" ")) & (before < 0x7F)
-    starts_word = (data[blanks] == ord(" ")) & (after > ord(" ")) & ~np.isin(after, _WIDE_SPACE_LEADS)
+    places = np.flatnonzero(_is_among(data[1:-1], f" \n{_CLOSING_MARKS}".encode())) + 1
+    before, here, after = data[places - 1], data[places], data[places + 1]
+    is_printable = (before > ord(" ")) & (before < 0x7F)
+    ends_word = np.where(here <= ord(" "), is_printable, _is_among(before, string.ascii_letters.encode()))
+    starts_word = (here == ord(" ")) & (after > ord(" ")) & ~_is_among(after, _WIDE_SPACE_LEADS)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[ends_word | starts_word]] = True
+    is_cut[places[ends_word | starts_word]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return to_binaries(data, cuts), np.searchsorted(cuts, text_offsets)

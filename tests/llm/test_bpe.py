@@ -21,6 +21,7 @@ from tests.llm.support import AWKWARD_TEXTS, documents, table, tuples, with_clas
 
 FILES = [WORD_TOKENIZER, PACKING_TOKENIZER]
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "The", "é", "́", "1", ".", "<|endoftext|>", "an" * 30]
+FRAGMENTS += ["word", ",", "!", "%", '"']
 
 
 @cache
@@ -36,7 +37,10 @@ def by_library(file: str, text: str | None) -> tuple[bytes, str]:
 
 def test_the_sample_matches_the_library(spark, sample_dir, sample_docs):
     expected = [(row["doc_id"], *by_library(WORD_TOKENIZER, row["text"])) for row in sample_docs]
-    digests = [(n, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for n, ids, text in expected]
+    digests = [
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        for doc_id, ids, text in expected
+    ]
     assert tuples(bpe_round_trip(spark, sample_dir)) == sorted(digests)
 
 
