@@ -8,7 +8,7 @@ import pytest
 from panelspark.llm.embedding_dedup import embedding_near_duplicates
 from panelspark.llm.queries import near_duplicate_embeddings
 from tests.llm.support import classes_of, table, tuples, with_clashes
-from tests.support.tables import assert_same_rows, read_rows
+from tests.support.tables import assert_same_rows, read_rows, run_sql
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -26,7 +26,9 @@ def all_pairs(ids: list[int], vectors: np.ndarray, threshold: float = 0.95) -> l
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     rows = read_rows(sample_dir, "embeddings")
     expected = all_pairs([row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows]))
-    assert_same_rows(near_duplicate_embeddings(spark, sample_dir), expected)
+    found = near_duplicate_embeddings(spark, sample_dir).toArrow()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(sample_dir, "near_duplicate_embeddings"))
 
 
 @pytest.mark.parametrize(("width", "threshold", "block_bytes"), [(32, 0.95, 16 << 20), (3, 0.999, 3000)])

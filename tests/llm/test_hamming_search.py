@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.hamming_search import hamming_top_k, sign_code
 from panelspark.llm.queries import nearest_codes
 from tests.llm.support import table, tuples, with_clashes
-from tests.support.tables import read_rows
+from tests.support.tables import assert_same_rows, read_rows, run_sql
 
 SCHEMA = "vec_id long, code binary"
 
@@ -30,7 +30,9 @@ def test_recall_on_the_sample_is_complete(spark, sample_dir):
     rows = read_rows(sample_dir, "embeddings")
     codes = {row["vec_id"]: np.packbits(np.array(row["embedding"]) > 0).tobytes() for row in rows}
     queries = {vec_id: code for vec_id, code in codes.items() if vec_id % 100 == 0}
-    assert tuples(nearest_codes(spark, sample_dir)) == full_scan(codes, queries, 10)
+    found = nearest_codes(spark, sample_dir)
+    assert tuples(found) == full_scan(codes, queries, 10)
+    assert_same_rows(found, run_sql(sample_dir, "nearest_codes"))
 
 
 @pytest.mark.parametrize(("n_bytes", "layout"), [(2, {"shard_rows": 30, "block_queries": 40}), (13, {})])

@@ -13,7 +13,7 @@ import pytest
 from panelspark.llm.jaccard_join import adaptive_prefix, drop_near_duplicates, jaccard_join
 from panelspark.llm.queries import near_duplicate_documents
 from tests.llm.support import classes_of, documents, tuples, with_clashes
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, run_sql
 
 
 def shingles(text: str | None, n_words: int) -> set[tuple]:
@@ -65,7 +65,9 @@ def made_up_corpus() -> dict[int, str | None]:
 
 def test_the_sample_matches_all_pairs(spark, sample_dir, sample_docs):
     expected = all_pairs({row["doc_id"]: row["text"] for row in sample_docs})
-    assert_same_rows(near_duplicate_documents(spark, sample_dir), expected)
+    found = near_duplicate_documents(spark, sample_dir).toArrow()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(sample_dir, "near_duplicate_documents"))
 
 
 @pytest.mark.parametrize(
