@@ -2,20 +2,25 @@
 
 Each stage works on all that the one before it kept, and all but the last return the columns that they were given.
 Texts that are null, empty or without a letter go in the first stage. An empty table gives an empty result.
+
+Run as a script, it writes the finished sequences: ``corpus_pipeline.py <data folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.frames import spare_name, stage_and_release
 from panelspark.llm.jaccard_join import drop_near_duplicates
 from panelspark.llm.language_id import fit_language_model, keep_languages
-from panelspark.llm.packing import cut_pieces, pack_pieces
+from panelspark.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from panelspark.llm.quality import fit_quality_model, keep_quality
 from panelspark.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table
 from panelspark.llm.secret_scan import redact_secrets
+from panelspark.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = stage_and_release(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
