@@ -43,7 +43,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, sa
     assert tokens == dict(zip(redacted, token_bytes(list(redacted.values())), strict=True))
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(f"{sample_dir}/labels.parquet", tmp_path)
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences.parquet")])
+    assert read_rows(str(tmp_path), "sequences") == []
