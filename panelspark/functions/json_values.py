@@ -74,6 +74,11 @@ def parse_json_array(text: ColumnOrName) -> Column:
     return _parse_exactly_one(text, "array<variant>", start=r"^\s*+\[")
 
 
+def member_texts(object_text: ColumnOrName) -> Column:
+    """The text of a JSON object as a map from each member's name to its text."""
+    return F.from_json(object_text, "map<string,string>", _STRICT)
+
+
 def member(value: ColumnOrName, name: str) -> Column:
     """An object's member as a variant; null if it is absent or ``value`` is no object."""
     return F.try_variant_get(value, f"$['{name}']", "variant")

@@ -14,6 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.json_values import member_texts
 from panelspark.functions.names import clean_names
 from panelspark.operators.incremental import split_into_loads
 from panelspark.operators.joins import join_lookup, stack
@@ -77,12 +78,10 @@ def _decode(files: DataFrame) -> DataFrame:
     records = F.when(F.col("status") == "ok", F.coalesce(objects, "records"))
     named = name_cells(profile_files(files).withColumn("records", records).drop("objects"), null_values=())
 
-    is_object = F.isnull("cells")
-    members = F.try_variant_get(F.try_parse_json("record"), "$", "map<string,string>")
     misfit = F.when(F.col("extra_cells") < 0, "too_few_cells").when(F.col("extra_cells") > 0, "too_many_cells")
     return named.select(
         *("file_id", "file_name", "feed", "digest", "status", "n_records", "record_no"),
-        F.when(is_object, members).otherwise(F.col("cells")).alias("cells"),
+        F.coalesce("cells", member_texts("record")).alias("cells"),
         F.coalesce(misfit, F.lit(LOADED)).alias("outcome"),
         F.when(misfit.isNotNull(), F.col("record")).alias("raw_text"),
         F.xxhash64("feed").alias("feed_hash"),

@@ -159,7 +159,7 @@ def name_cells(split: DataFrame, null_values: tuple[str, ...] = PLAIN_CSV.null_v
     named = split.withColumn("header", F.transform("header", snake_case)).withColumn("header", number_repeats("header"))
     file_columns = [name for name in split.columns if name not in ("header", "records", "cut_off")]
     records = named.select(*file_columns, "header", F.posexplode_outer("records").alias("_index", "record"))
-    measured = records.withColumn("_cells", csv_text.split_cells("record")).withColumns(
+    measured = records.withColumn("_cells", F.when(F.isnotnull("header"), csv_text.split_cells("record"))).withColumns(
         {
             "record_no": F.coalesce(F.col("_index").cast("long") + 1, F.lit(0)),
             "extra_cells": F.array_size("_cells") - F.array_size("header"),

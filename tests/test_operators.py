@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.operators import quality, recency
+from panelspark.operators import ordering, quality, recency
 from panelspark.operators.day_sets import day_sets, list_days
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels, join_lookup, stack
-from panelspark.operators.ordering import number_rows, rank_average, tail
+from panelspark.operators.ordering import number_rows, rank_average, tail, total_before
 from panelspark.operators.panel import Panel
 from panelspark.operators.reshape import pivot_wider
 from panelspark.operators.steps import chain, derive
@@ -181,3 +181,18 @@ def test_a_long_moving_sum_has_a_plan_of_constant_size(spark, strict):
     expected = [None if None in frame or (strict and len(frame) < 10) else sum(frame) for frame in frames]
     assert rows_of(days.select("date", PANEL.moving_sum("x", 10, strict))) == list(enumerate(expected))
     assert plan_of(days.select(PANEL.moving_sum("x", 365, strict).alias("sum"))).count("windowspecdefinition") <= 3
+
+
+def test_rows_are_numbered_in_no_more_ranges_than_file_names_can_order(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_RANGES", 3)
+    numbered = number_rows(spark.range(100), [F.desc("id")], "n").withColumn("task", F.spark_partition_id())
+    assert [row[:2] for row in numbered.collect()] == [(100 - n, n) for n in range(1, 101)]
+    assert {row.task for row in numbered.collect()} == {0, 1, 2}
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(200).withColumn("group", F.col("id") >= 150)
+    expected = [(n, n >= 150, sum(range(150 if n >= 150 else 0, n))) for n in range(200)]
+    assert rows_of(total_before(rows, ["group"], ["id"], "id", "total")) == expected
