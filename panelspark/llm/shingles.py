@@ -47,11 +47,23 @@ MAX_HOT_SHINGLES = 1 << 22
 # Towards being hot, a chunk of text reports only the shingles that this many of its documents have.
 _REPORTED_FROM = 3
 
+_POSTINGS_SCHEMA = "bucket int, values array<long>, ids array<long>"
+
 _NUMBER_BITS = 48
 _HOT_FLAG = 1 << (_NUMBER_BITS - 1)
 _LEVELS_PER_DOUBLING = 512
 
 
+def _sorted_distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flat lists, each sorted in place and without its repeats."""
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
+
+
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit shingle hashes of each text, flat, and their offsets."""
     vocabulary, words, word_offsets = split_words(pc.ascii_lower(texts))
@@ -63,14 +75,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     padded[ranges(starts[:-1], lengths)] = hash_texts(vocabulary)[words]
     counts = np.where(lengths > 0, np.maximum(lengths - n_words + 1, 1), 0)
     hashes = hash_windows(padded, n_words)[ranges(starts[:-1], counts)].view(np.int64)
-
-    offsets = offsets_of(counts)
-    for start, stop in pairwise(offsets.tolist()):
-        hashes[start:stop].sort()
-    is_new = np.ones(len(hashes), bool)
-    is_new[1:] = hashes[1:] != hashes[:-1]
-    is_new[offsets[:-1][counts > 0]] = True
-    return hashes[is_new], offsets_of(is_new)[offsets]
+    return _sorted_distinct(hashes, offsets_of(counts))
 
 
 def frequency_of(tokens: np.ndarray) -> np.ndarray:
@@ -114,10 +119,19 @@ def _hot_tokens(profiles: DataFrame, least: int) -> pd.Series:
     return pd.Series(_tokens(hot["n"].to_numpy(), _HOT_FLAG | np.arange(len(hot))), hot["shingle"].to_numpy())
 
 
-def _shared_tokens(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets: int) -> DataFrame:
-    """``id, tokens``: each document's shared tokens, in one row for every bucket that holds some."""
+def _deal(values: np.ndarray, ids: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Postings as one row per bucket of their ``keys``, so that the shuffle moves arrays and not single numbers."""
+    buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    runs = run_offsets(buckets[order])
+    columns = [buckets[order[runs[:-1]]].astype(np.int32), to_lists(values[order], runs), to_lists(ids[order], runs)]
+    return pa.record_batch(columns, names=["bucket", "values", "ids"])
+
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_postings(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets: int) -> DataFrame:
+    """The occurrences of shared shingles as tokens: counted in buckets by shingle, then dealt into buckets by id."""
+
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, chunk in text_chunks(batch["text"], 2 * CHUNK_BYTES):
                 shingles, offsets = shingle_sets(chunk, n_words)
@@ -127,19 +141,10 @@ def _shared_tokens(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets: in
                 keys = shingles.astype(np.uint64)
                 is_hot = hot.index.get_indexer(shingles) >= 0
                 keys[is_hot] = pd.util.hash_array(ids[is_hot])
-                buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-                order = np.argsort(buckets, kind="stable")
-                runs = run_offsets(buckets[order])
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets[order[runs[:-1]]].astype(np.int64),
-                        "shingles": to_lists(shingles[order], runs),
-                        "ids": to_lists(ids[order], runs),
-                    }
-                )
+                yield _deal(shingles, ids, keys, n_buckets)
 
     def count(postings: pa.Table) -> pa.Table:
-        shingles, _ = from_lists(postings["shingles"])
+        shingles, _ = from_lists(postings["values"])
         in_order = np.sort(shingles)
         repeated, n_repeats = np.unique(in_order[1:][in_order[1:] == in_order[:-1]], return_counts=True)
         numbers = np.arange(len(repeated)) * n_buckets + postings["bucket"][0].as_py()
@@ -150,11 +155,31 @@ def _shared_tokens(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets: in
         places = known.get_indexer(shingles)
         is_shared = places >= 0
         ids = pc.list_flatten(postings["ids"]).filter(is_shared).to_numpy()
-        runs = run_offsets(ids)
-        return pa.table({"id": ids[runs[:-1]], "tokens": to_lists(tokens[places[is_shared]], runs)})
+        return pa.table(_deal(tokens[places[is_shared]], ids, pd.util.hash_array(ids), n_buckets))
+
+    postings = texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA).repartitionById(n_buckets, "bucket")
+    return postings.groupBy("bucket").applyInArrow(count, _POSTINGS_SCHEMA)
+
 
-    postings = texts.mapInArrow(deal, "bucket long, shingles array<long>, ids array<long>")
-    return postings.groupBy("bucket").applyInArrow(count, "id long, tokens array<long>")
+def _gather_sets(postings: DataFrame, representatives: DataFrame, n_buckets: int, min_shared: Fraction) -> DataFrame:
+    """Sort the postings of each representative into its ``tokens``, if they make up ``min_shared`` of its set."""
+
+    @F.arrow_udf("int")
+    def bucket_of_id(ids: pa.Array) -> pa.Array:
+        return pa.array(pd.util.hash_array(ids.to_numpy()) % np.uint64(n_buckets), pa.int32())
+
+    def gather(sets: pa.Table, own: pa.Table) -> pa.Table:
+        (tokens, _), (ids, _) = from_lists(own["values"]), from_lists(own["ids"])
+        owners = pd.Index(sets["id"].to_numpy()).get_indexer(ids)
+        tokens, owners = tokens[owners >= 0], owners[owners >= 0]
+        offsets = offsets_of(np.bincount(owners, minlength=len(sets)))
+        tokens, offsets = _sorted_distinct(tokens[np.argsort(owners, kind="stable")], offsets)
+        sets = sets.select(["id", "size", "n_copies"]).append_column("tokens", to_lists(tokens, offsets))
+        return sets.filter(np.diff(offsets) * min_shared.denominator >= sets["size"].to_numpy() * min_shared.numerator)
+
+    sets = representatives.select("id", "size", "n_copies", bucket_of_id("id").alias("bucket")).groupBy("bucket")
+    schema = "id long, size long, n_copies long, tokens array<long>"
+    return sets.cogroup(postings.groupBy("bucket")).applyInArrow(gather, schema)
 
 
 def ordered_sets(texts: DataFrame, n_words: int, min_shared: Fraction, hot_from: int) -> tuple[CopyClasses, DataFrame]:
@@ -169,9 +194,5 @@ def ordered_sets(texts: DataFrame, n_words: int, min_shared: Fraction, hot_from:
     n_postings = profiles.agg(F.sum("size")).first()[0] or 0
     hot = _hot_tokens(profiles, max(hot_from, ceil(n_postings / MAX_HOT_SHINGLES)))
     n_buckets = max(ceil(n_postings / BUCKET_POSTINGS), shuffle_partitions(texts))
-
-    shared = _shared_tokens(texts, n_words, hot, n_buckets).join(classes.representatives, "id")
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens"))))
-    sets = shared.groupBy("id", "size", "n_copies").agg(tokens.alias("tokens"))
-    n_shared = F.size("tokens").cast("long")
-    return classes, sets.where(n_shared * min_shared.denominator >= F.col("size") * min_shared.numerator)
+    postings = _shared_postings(texts, n_words, hot, n_buckets)
+    return classes, _gather_sets(postings, classes.representatives, n_buckets, min_shared)
