@@ -43,6 +43,10 @@ _WORD = 0
 _PENALTY = 1.0
 
 
+def _valid_text(docs: DataFrame, text_column: str) -> Column:
+    return F.make_valid_utf8(column_of(docs, text_column).cast("string"))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"(?:^\pM|[^\pL\pM])\PL*", " "))
 
@@ -160,7 +164,7 @@ def fit_language_model(
     ``max_order``. Features that are tied at the cut are all left out. An empty table gives a model without languages.
     """
     orders = [_WORD, *range(max_order, 0, -1)]
-    labelled = docs.select(column_of(docs, label_column).cast("string"), column_of(docs, text_column).cast("string"))
+    labelled = docs.select(column_of(docs, label_column).cast("string"), _valid_text(docs, text_column))
     counts = stage_and_release(_count_features(labelled.toDF("language", "text").dropna(), orders), "language-counts")
     languages = sorted(row.language for row in counts.select("language").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -189,7 +193,7 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Colu
     def predict_language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(chunk) for _, chunk in text_chunks(texts, budget)])
 
-    return predict_language(column_of(docs, text_column).cast("string"))
+    return predict_language(_valid_text(docs, text_column))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
