@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.llm.arrays import offsets_of, owners_of, ranges, text_chunks, to_binaries, to_lists
+from panelspark.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, text_chunks, to_binaries, to_lists
 from panelspark.llm.frames import column_of, ids_and_texts, number_shuffled
 from panelspark.llm.token_spans import SpanEncoder, read_tokenizer
 from panelspark.workspace import stage
 
-# The tokenizer keeps a few hundred bytes per token, so it gets this many spans at a time.
-_SPANS_PER_CALL = 2048
+# The tokenizer keeps a few hundred bytes per token, so it gets about this many characters at a time.
+_CHARACTERS_PER_CALL = 1 << 14
 
 
 def _span_encoder(definition: str) -> SpanEncoder:
@@ -38,8 +38,8 @@ def _span_encoder(definition: str) -> SpanEncoder:
         return to_lists(np.array(encoding.ids, np.uint32), offsets)
 
     def encode_spans(spans: list[str]) -> pa.ListArray:
-        starts = range(0, max(len(spans), 1), _SPANS_PER_CALL)
-        return pa.concat_arrays([encode_some(spans[start : start + _SPANS_PER_CALL]) for start in starts])
+        calls = list(bounded_slices(np.fromiter(map(len, spans), np.int64), _CHARACTERS_PER_CALL))
+        return pa.concat_arrays([encode_some(spans[some]) for some in calls or [slice(0)]])
 
     return SpanEncoder(encode_spans)
 

@@ -21,8 +21,8 @@ from panelspark.llm.arrays import from_binaries, from_lists, to_binaries
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets its spans when it has met this many.
-MAX_KNOWN_SPANS = 600_000
+# A task forgets its spans when they and their ids take this much memory.
+MAX_KNOWN_BYTES = 32 << 20
 
 # Punctuation before which a word is cut off. Special tokens are spelt with other marks.
 _CLOSING_MARKS = ".,;:!?\")*&%$#"
@@ -94,7 +94,7 @@ class SpanEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, flat, and their offsets."""
-        if len(self.spans) > MAX_KNOWN_SPANS:
+        if self.spans.nbytes + self.ids.nbytes > MAX_KNOWN_BYTES:
             self.forget()
         spans, span_offsets = cut_spans(texts)
         n_known = len(self.spans)

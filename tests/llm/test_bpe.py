@@ -64,7 +64,7 @@ def test_any_text_is_encoded_like_the_library(file, texts):
 
 
 def test_known_spans_are_reused_and_bounded(monkeypatch):
-    monkeypatch.setattr(token_spans, "MAX_KNOWN_SPANS", 3)
+    monkeypatch.setattr(token_spans, "MAX_KNOWN_BYTES", 50)
     encoder = SpanEncoder(codecs(WORD_TOKENIZER)[1].encode_spans)
     for text, n_known in [("one two", 2), ("one more two three", 4), ("three", 1)]:
         assert encoder.encode(pa.array([text]))[0].tobytes() == by_library(WORD_TOKENIZER, text)[0]
