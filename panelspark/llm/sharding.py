@@ -18,7 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.frames import bucket_of, column_of, number_shuffled, spare_name
@@ -137,9 +137,15 @@ def write_shards(
     """Write documents as Parquet to a new ``folder``: ``shard=<n>`` holds files that are in slot order by name.
 
     Equal texts share a shard, with null as empty, and a document weighs its UTF-8 bytes plus one for a separator.
+    Places are found from digests. The texts are shuffled only to meet their places and to be sorted.
     """
     text = F.coalesce(column_of(docs, text_column).cast("string"), F.lit(""))
-    size, digest = spare_name(docs, "size"), spare_name(docs, "digest")
-    weighed = docs.withColumns({size: F.octet_length(text) + 1, digest: F.sha2(text, 256)})
-    sharded = assign_shards(weighed, n_shards, size, digest, id_column).drop(size, digest)
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    identity = F.struct(column_of(docs, id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    weighed = docs.select(identity.alias("doc"), (F.octet_length(text) + 1).alias("size")).select("*", "doc.*")
+    places = assign_shards(weighed, n_shards, "size", "digest", "id").groupBy("doc", "shard").agg(F.min("slot"))
+
+    # Repeated rows have consecutive slots.
+    key = spare_name(docs, "doc")
+    placed = docs.withColumn(key, identity).drop("shard", "slot").join(places.toDF(key, "shard", "slot"), key)
+    slot = F.col("slot") + F.row_number().over(Window.partitionBy(key).orderBy("slot")) - 1
+    placed.withColumn("slot", slot).drop(key).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)

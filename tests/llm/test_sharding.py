@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -64,8 +64,9 @@ def test_odd_rows_all_get_a_slot(spark):
 
 
 def test_written_shards_hold_every_text_in_slot_order(spark, tmp_path):
-    write_shards(with_clashes(documents(spark, enumerate(AWKWARD_TEXTS))), str(tmp_path / "shards"), 3)
+    rows = [*enumerate(AWKWARD_TEXTS), (None, "twice"), (None, "twice")]
+    write_shards(with_clashes(documents(spark, rows)), str(tmp_path / "shards"), 3)
     shards = [pq.read_table(folder).to_pylist() for folder in (tmp_path / "shards").glob("shard=*")]
     assert len(shards) == 3
     assert all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)
-    assert {row["doc_id"]: row["text"] for shard in shards for row in shard} == dict(enumerate(AWKWARD_TEXTS))
+    assert Counter((row["doc_id"], row["text"]) for shard in shards for row in shard) == Counter(rows)
