@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.numbers import sum_or_zero
 from panelspark.llm.arrays import from_lists, to_lists, to_matrix
 from panelspark.llm.frames import column_of, stage_and_release, sum_over_partitions
 from panelspark.llm.links import TALLY_SCHEMA, CopyClasses, LinkTally
@@ -199,7 +200,10 @@ def embedding_near_duplicates(
     vectors = rows.where(is_usable(vector)).join(classes.representatives.drop("fingerprint"), "id")
     vectors = stage_and_release(vectors.dropDuplicates(["id"]), "distinct-vectors")
 
-    n_vectors, width = vectors.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
+    # A vector that is alone with its length has no link, and must not widen all the others.
+    shared_length = F.coalesce(F.max(F.when(F.col("count") > 1, F.col("size"))), F.lit(1))
+    n_vectors, width = vectors.groupBy("size").count().agg(sum_or_zero("count"), shared_length).first()
+    vectors = vectors.where(F.col("size") <= width)
     axes = _principal_axes(vectors, n_vectors, width)
     reach = sqrt(2 - 2 * _loosened(threshold, width))
     block_rows = max(min(block_bytes // (8 * width), ceil(n_vectors / MIN_BLOCKS)), 1)

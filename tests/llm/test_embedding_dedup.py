@@ -48,10 +48,10 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2, start=10), (None, [1.0, 0.0]), (9, [1.0, 0.0]), (9, [0.0, 1.0])]
     rows += [(1, [1e-300, 0.0]), (1, [1e-300, 0.0]), (2, [1e300, 0.0]), (3, [1.0, 0.0, 0.0])]
-    rows += [(4, [-3.0, -4.0]), (5, [0.0, -1.0])]
+    rows += [(4, [-3.0, -4.0]), (5, [0.0, -1.0]), (22, [0.0, 0.0, 1.0]), (23, [1.0] * 200_000)]
     found = tuples(embedding_near_duplicates(table(spark, SCHEMA, rows), 0.8))
     assert found[:5] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False)]
-    assert found[5:] == [(vec_id, 0, vec_id, True) for vec_id in range(9, 22)]
+    assert found[5:] == [(vec_id, 0, vec_id, True) for vec_id in range(9, 24)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
