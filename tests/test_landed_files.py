@@ -326,6 +326,7 @@ def test_nested_empty_and_hidden_files_of_a_folder_count_like_those_of_the_table
     for job, columns in compared.items():
         from_folder = job(spark, "unused", landing_dir=landing).select(*columns)
         assert_same_rows(from_folder, job(spark, data).select(*columns).toArrow())
+    assert read_tracking_json(spark, "unused", landing_dir=landing).collect() == []
 
 
 def test_rejected_records_are_kept_with_their_file(spark, tmp_path):
