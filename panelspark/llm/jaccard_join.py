@@ -25,12 +25,13 @@ from panelspark.llm.frames import bucket_of, column_of, ids_and_texts, spare_nam
 from panelspark.llm.links import TALLY_SCHEMA, LinkTally
 from panelspark.llm.shingles import frequency_of, ordered_sets
 from panelspark.operators.joins import join_lookup
+from panelspark.operators.skew import shuffle_partitions
 
 # Verifying one token of a candidate costs about this share of reading one entry of an inverted list.
 VERIFY_COST = 0.125
 
-# A block holds about this many documents at most, however short they are.
-BLOCK_DOCUMENTS = 1024
+# However short its documents are, a block holds no more than a task's fair share of them, within these limits.
+MIN_BLOCK_DOCUMENTS, MAX_BLOCK_DOCUMENTS = 64, 1024
 
 # List entries, or words of bit sets, that a task expands at a time.
 _STEP = 1 << 20
@@ -79,7 +80,8 @@ def _shortest_prefix(share: Fraction) -> Column:
 
 def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
     """Add each set's ``block`` and ``weight``. The sets of one home are salted over as many blocks as they fill."""
-    sets = sets.withColumn("weight", F.greatest(F.size("tokens"), F.lit(block_tokens // BLOCK_DOCUMENTS)))
+    per_block = min(max(sets.count() // shuffle_partitions(sets), MIN_BLOCK_DOCUMENTS), MAX_BLOCK_DOCUMENTS)
+    sets = sets.withColumn("weight", F.greatest(F.size("tokens"), F.lit(block_tokens // per_block)))
     homes = sets.groupBy("home").agg(F.ceil(F.sum("weight") / block_tokens).alias("n_blocks"))
     crowded = stage_and_release(homes.where("n_blocks > 1"), "crowded-homes")
     salt = bucket_of(F.coalesce("n_blocks", F.lit(1)), "id")
