@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from panelspark.operators.skew import shuffle_partitions
 from panelspark.workspace import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # A task sums about this many rows, and neither a task nor the application adds up more partial sums than this.
 ROWS_PER_SUM = 250_000
@@ -46,15 +49,19 @@ def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
 
 
 def stage_and_release(table: DataFrame, purpose: str) -> DataFrame:
-    """Stage a table and have Spark free the shuffle files behind it at once, not at some later garbage collection."""
+    """Stage a table in small Arrow batches, and have Spark free the shuffle files behind it at once.
+
+    Otherwise they stay until some later garbage collection. The session's own settings are put back afterwards.
+    """
     settings = table.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
-        return stage(table, purpose)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: own for name, lean in _LEAN_SETTINGS.items() if (own := settings.get(name)) != lean}
     try:
+        for name in before:
+            settings.set(name, _LEAN_SETTINGS[name])
         return stage(table, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
+        for name, own in before.items():
+            settings.set(name, own)
 
 
 def number_shuffled(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:

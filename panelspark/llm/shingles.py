@@ -34,9 +34,9 @@ from panelspark.llm.arrays import (
     text_chunks,
     to_lists,
 )
+from panelspark.llm.frames import stage_and_release
 from panelspark.llm.links import CopyClasses
 from panelspark.operators.skew import shuffle_partitions
-from panelspark.workspace import stage
 
 # Shingles are counted in hash buckets of about this many occurrences.
 BUCKET_POSTINGS = 1 << 21
@@ -157,7 +157,9 @@ def _shared_postings(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets:
         ids = pc.list_flatten(postings["ids"]).filter(is_shared).to_numpy()
         return pa.table(_deal(tokens[places[is_shared]], ids, pd.util.hash_array(ids), n_buckets))
 
-    postings = texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA).repartitionById(n_buckets, "bucket")
+    # Buckets go to the tasks in turn. Hashing so few keys would leave some tasks idle and give others several.
+    n_tasks = min(n_buckets, 2 * shuffle_partitions(texts))
+    postings = texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA).repartitionById(n_tasks, "bucket")
     return postings.groupBy("bucket").applyInArrow(count, _POSTINGS_SCHEMA)
 
 
@@ -189,7 +191,7 @@ def ordered_sets(texts: DataFrame, n_words: int, min_shared: Fraction, hot_from:
     that much. Shingles of ``hot_from`` or more documents are salted, which changes only the order of tokens.
     """
     texts = texts.where(F.col("id").isNotNull())
-    profiles = stage(_profiles(texts, n_words), "shingle-profiles")
+    profiles = stage_and_release(_profiles(texts, n_words), "shingle-profiles")
     classes = CopyClasses.of(profiles.drop("common"))
     n_postings = profiles.agg(F.sum("size")).first()[0] or 0
     hot = _hot_tokens(profiles, max(hot_from, ceil(n_postings / MAX_HOT_SHINGLES)))
