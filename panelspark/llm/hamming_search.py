@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import bounded_slices, from_binaries, offsets_of, ranges, to_matrix
 from panelspark.llm.frames import bucket_of, column_of, stage_and_release
+from panelspark.operators.skew import shuffle_partitions
 from panelspark.workspace import stage
 
 # The first wave has this many shards, and each later one multiplies the shards searched by as much.
@@ -146,10 +147,15 @@ def hamming_top_k(
     def search(first_shard: int, stop_shard: int, bounded: DataFrame) -> DataFrame:
         wave = rows.withColumn("shard", bucket_of(n_shards, "id"))
         wave = wave.where(F.col("shard").between(first_shard, stop_shard - 1))
-        shards = wave.withColumn("block", each_of(0, n_blocks)).groupBy("shard", "block")
+        shards = wave.withColumn("block", each_of(0, n_blocks))
         blocks = bounded.withColumn("block", bucket_of(n_blocks, "query_id"))
-        blocks = blocks.withColumn("shard", each_of(first_shard, stop_shard)).groupBy("shard", "block")
-        cells = shards.cogroup(blocks)
+        blocks = blocks.withColumn("shard", each_of(first_shard, stop_shard))
+
+        # A cell is few bytes and much work, so the number of tasks is fixed and not left to adaptive merging.
+        n_tasks = min((stop_shard - first_shard) * n_blocks, shuffle_partitions(rows))
+        task = ((F.col("shard") * n_blocks + F.col("block")) % n_tasks).cast("int")
+        shards, blocks = (side.withColumn("task", task).repartitionById(n_tasks, "task") for side in (shards, blocks))
+        cells = shards.groupBy("task", "shard", "block").cogroup(blocks.groupBy("task", "shard", "block"))
         return cells.applyInArrow(lambda shard, asked: _search_shard(shard, asked, k, n_bytes), _FOUND_SCHEMA)
 
     def nearest(found: DataFrame) -> DataFrame:
