@@ -112,20 +112,29 @@ def _meetings(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFr
     return away.unionByName(at_home)
 
 
-def _prefix_matches(
-    owners: np.ndarray, tokens: np.ndarray, n_hosts: int, first_guest: int, n_sets: int
-) -> np.ndarray:
-    """For each set and host, the prefix tokens that they share, counted along the hosts' inverted lists."""
-    indexed, probing = owners < n_hosts, owners >= first_guest
+def _prefix_matches(owners: np.ndarray, tokens: np.ndarray, n_hosts: int, n_sets: int) -> np.ndarray:
+    """For each guest and host, the prefix tokens that they share, counted along the hosts' inverted lists.
+
+    The hosts are the first sets. Where there are no others, they are also the guests.
+    """
+    first_guest, indexed = n_hosts % n_sets, owners < n_hosts
     lists = owners[indexed][np.argsort(tokens[indexed], kind="stable")]
     list_lengths = np.bincount(tokens[indexed], minlength=tokens.max(initial=0) + 1)
-    guests, starts, lengths = owners[probing], offsets_of(list_lengths)[tokens[probing]], list_lengths[tokens[probing]]
 
-    matches = np.zeros(n_sets * n_hosts, np.int32)
+    # Lists that hold a good part of the hosts are added up faster as the columns of a matrix.
+    is_long = list_lengths > n_hosts // 16 + 8
+    in_long_list = is_long[tokens]
+    columns = np.zeros((n_sets, is_long.sum()), np.float32)
+    columns[owners[in_long_list], offsets_of(is_long)[tokens[in_long_list]]] = 1
+    matches = np.zeros((n_sets, n_hosts), np.int32)
+    matches[first_guest:] = columns[first_guest:] @ columns[:n_hosts].T
+
+    probing = (owners >= first_guest) & ~in_long_list
+    guests, starts, lengths = owners[probing], offsets_of(list_lengths)[tokens[probing]], list_lengths[tokens[probing]]
     for step in bounded_slices(lengths, _STEP):
         pairs = np.repeat(guests[step] * n_hosts, lengths[step]) + lists[ranges(starts[step], lengths[step])]
-        np.add.at(matches, pairs, np.int32(1))
-    return matches.reshape(n_sets, n_hosts)
+        np.add.at(matches.reshape(-1), pairs, np.int32(1))
+    return matches
 
 
 def _link_meeting(meeting: pa.Table, threshold: Fraction) -> pa.Table:
@@ -144,7 +153,7 @@ def _link_meeting(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     kept = is_repeated[tokens]
     owners, tokens, in_prefix = owners[kept], offsets_of(is_repeated)[tokens[kept]], in_prefix[kept]
 
-    matches = _prefix_matches(owners[in_prefix], tokens[in_prefix], n_hosts, n_hosts % n_sets, n_sets)
+    matches = _prefix_matches(owners[in_prefix], tokens[in_prefix], n_hosts, n_sets)
     bits = np.zeros((n_sets, is_repeated.sum() // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (owners, tokens // 64), np.uint64(1) << (tokens % 64).astype(np.uint64))
 
