@@ -42,6 +42,9 @@ _WORD = 0
 # A feature that a language lacks gets the lowest log frequency of the model, less this.
 _PENALTY = 1.0
 
+# A letter expands into an entry per language, so words are backed off this many bytes at a time.
+_BACKOFF_BYTES = 64 << 10
+
 
 def _valid_text(docs: DataFrame, text_column: str) -> Column:
     return F.make_valid_utf8(column_of(docs, text_column).cast("string"))
@@ -108,7 +111,8 @@ class LanguageModel:
         vocabulary, words, offsets = _words(texts)
         n_words = np.diff(offsets)
         if self.languages and len(words):
-            worded, gains = n_words > 0, self.word_gains(vocabulary)
+            worded = n_words > 0
+            gains = np.vstack([self.word_gains(some) for _, some in text_chunks(vocabulary, _BACKOFF_BYTES)])
             starts, n_words = offsets[:-1][worded], n_words[worded]
             evidence = np.column_stack([np.add.reduceat(column[words], starts) for column in gains.T])
             n_known = np.add.reduceat(gains.any(axis=1)[words], starts, dtype=np.int64)

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelspark.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, text_chunks, to_binaries, to_lists
-from panelspark.llm.frames import column_of, ids_and_texts, number_shuffled
+from panelspark.llm.frames import column_of, ids_and_texts, number_shuffled, stage_and_release
 from panelspark.llm.token_spans import SpanEncoder, read_tokenizer
-from panelspark.workspace import stage
 
 # The tokenizer keeps a few hundred bytes per token, so it gets about this many characters at a time.
 _CHARACTERS_PER_CALL = 1 << 14
@@ -148,7 +147,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id") ->
     """
     carried = F.struct(*(column_of(pieces, name) for name in pieces.drop("sequence_id", "offset").columns))
     pieces = pieces.select(column_of(pieces, id_column).alias("id"), "piece", "length", carried.alias("row"))
-    pieces = stage(pieces, "pieces")
+    pieces = stage_and_release(pieces, "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     for length, count in pieces.groupBy(valid_length).count().collect():
