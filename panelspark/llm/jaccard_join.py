@@ -11,7 +11,6 @@ different near copies still takes ``g * g / 2`` comparisons, because its links a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -49,25 +48,6 @@ def adaptive_prefix(frequencies: np.ndarray, min_overlap: int) -> int:
     return shortest + int(np.argmin(entries + candidates * len(frequencies) * VERIFY_COST))
 
 
-def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each set's ``prefix`` length and its ``home``, a key that near copies tend to have in common."""
-
-    def home_of(tokens: np.ndarray) -> int:
-        # A MinHash of the middle third, which holds neither a copy's own edits nor boilerplate.
-        third = len(tokens) // 3
-        return pd.util.hash_array(tokens[third : len(tokens) - third]).view(np.int64).min()
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, offsets = from_lists(batch["tokens"])
-            rows = list(zip(np.split(tokens, offsets[1:-1]), batch["size"].to_pylist(), strict=True))
-            prefixes = [adaptive_prefix(frequency_of(own), _ceil_times(size, threshold)) for own, size in rows]
-            batch = batch.append_column("prefix", pa.array(prefixes, pa.int64()))
-            yield batch.append_column("home", pa.array([home_of(own) for own, _ in rows], pa.int64()))
-
-    return sets.mapInArrow(choose, "id long, size long, n_copies long, tokens array<long>, prefix long, home long")
-
-
 def _ceil_times(sizes: int | np.ndarray, share: Fraction) -> int | np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
@@ -78,6 +58,13 @@ def _shortest_prefix(share: Fraction) -> Column:
     return F.slice("tokens", 1, F.greatest(F.size("tokens") - overlap + 1, F.lit(0)).cast("int"))
 
 
+def _home() -> Column:
+    """A key that near copies tend to share: a MinHash of the middle third, where neither edits nor boilerplate lie."""
+    third = (F.size("tokens") / 3).cast("int")
+    middle = F.slice("tokens", third + 1, F.size("tokens") - 2 * third)
+    return F.array_min(F.transform(middle, lambda token: F.xxhash64(token)))
+
+
 def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
     """Add each set's ``block`` and ``weight``. The sets of one home are salted over as many blocks as they fill."""
     per_block = min(max(sets.count() // shuffle_partitions(sets), MIN_BLOCK_DOCUMENTS), MAX_BLOCK_DOCUMENTS)
@@ -141,8 +128,9 @@ def _link_meeting(meeting: pa.Table, threshold: Fraction) -> pa.Table:
     """Tally the links between a host block and its visitors or, where it has none, within the block."""
     meeting = meeting.sort_by("is_guest")
     n_sets, n_hosts = len(meeting), meeting["is_guest"].to_pylist().count(False)
-    sizes, prefixes = meeting["size"].to_numpy(), meeting["prefix"].to_numpy()
-    tokens, offsets = from_lists(meeting["tokens"])
+    sizes, (tokens, offsets) = meeting["size"].to_numpy(), from_lists(meeting["tokens"])
+    frequencies = np.split(frequency_of(tokens), offsets[1:-1])
+    prefixes = np.fromiter(map(adaptive_prefix, frequencies, _ceil_times(sizes, threshold)), np.int64)
     owners, prefix_stops = owners_of(offsets), offsets[:-1] + prefixes
     last_in_prefix, n_after_prefix = tokens[prefix_stops - 1], offsets[1:] - prefix_stops
     in_prefix = np.arange(len(tokens)) < prefix_stops[owners]
@@ -198,11 +186,11 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     share = Fraction(threshold).limit_denominator(1_000_000)
     classes, sets = ordered_sets(ids_and_texts(docs, id_column, text_column), n_words, share, hot_from)
-    sets = _blocks(stage_and_release(_with_prefixes(sets, share), "shingle-sets"), block_tokens)
+    sets = _blocks(stage_and_release(sets.withColumn("home", _home()), "shingle-sets"), block_tokens)
     meetings = stage_and_release(_meetings(sets, share, block_tokens), "meetings")
 
     attending = sets.join(meetings, "block").withColumn("is_guest", F.col("block") != F.col("host"))
-    attending = attending.select("host", "party", "is_guest", "id", "size", "n_copies", "tokens", "prefix")
+    attending = attending.select("host", "party", "is_guest", "id", "size", "n_copies", "tokens")
     tallies = attending.groupBy("host", "party").applyInArrow(lambda rows: _link_meeting(rows, share), TALLY_SCHEMA)
     linked = classes.resolve(stage_and_release(tallies, "link-tallies"))
     return linked.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
