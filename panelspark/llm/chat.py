@@ -11,20 +11,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelspark.llm.frames import stage_and_release
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.ordering import number_rows
-from panelspark.workspace import stage
 
 # The order of turns that have the same number. Other roles come first.
 ROLE_ORDER = ("system", "user", "assistant")
 UNKNOWN_ROLE = "unknown"
 
+_TURN = ["turn", "role", "text"]
 _ORDER = ["unnumbered", "turn", "role_rank", "digest"]
 _PART = ["conv_id", "part"]
 _HALVES = ["low", "high"]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -41,58 +43,74 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
+def _sort_keys(turn: Column, role: Column, text: Column) -> list[Column]:
+    """The columns of ``_ORDER``. They are derived where they are needed, so that they never travel with the texts."""
+    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, _DIGEST_BYTES)
+    keys = [turn.isNull(), turn, F.array_position(F.lit(list(ROLE_ORDER)), role), digest]
+    return [key.alias(name) for key, name in zip(keys, _ORDER, strict=True)]
+
+
 def _in_parts(log: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with their sort keys and ``part``. Only conversations that need several parts are sorted for that."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The turns with their ``part`` and ``in_last_part``. Only conversations of several parts are sorted for that."""
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.array_position(F.lit(list(ROLE_ORDER)), role).alias("role_rank"),
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     long_ones = turns.groupBy("conv_id").count().where(F.col("count") > part_turns)
-    long_ones = stage(long_ones.select("conv_id"), "long-conversations")
-    whole = turns.join(long_ones, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    long_ones = stage_and_release(long_ones.select("conv_id"), "long-conversations")
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "in_last_part": F.lit(True)})
     if long_ones.isEmpty():
         return whole
 
-    placed = number_rows(turns.join(long_ones, "conv_id", "left_semi").distinct(), ["conv_id", *_ORDER], "place")
-    placed = join_lookup(placed, placed.groupBy("conv_id").agg(F.min("place").alias("first_place")), "conv_id")
-    cut = placed.withColumn("part", F.expr(f"(place - first_place) div {part_turns}"))
-    return whole.unionByName(cut.select(whole.columns))
+    long_turns = turns.join(long_ones, "conv_id", "left_semi").distinct()
+    placed = number_rows(long_turns, ["conv_id", *_sort_keys(*map(F.col, _TURN))], "place")
+    extents = placed.groupBy("conv_id").agg(F.min("place").alias("first_place"), F.count("*").alias("n_turns"))
+    cut = join_lookup(placed, extents, "conv_id").withColumn("part", F.expr(f"(place - first_place) div {part_turns}"))
+    cut = cut.withColumn("in_last_part", F.expr(f"part = (n_turns - 1) div {part_turns}"))
+    return whole.join(long_ones, "conv_id", "left_anti").unionByName(cut.select(whole.columns))
+
+
+def _rolled(window: WindowSpec) -> list[Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [F.bit_xor(half).over(so_far).alias(half) for half in _HALVES]
+
+
+def _prefixes(turns: DataFrame, part_turns: int) -> DataFrame:
+    """One row per prefix of each conversation: its ``n_turns``, its hash, and whether it ``is_whole``."""
+    keyed = turns.select(*_PART, "in_last_part", *_sort_keys(*map(F.col, _TURN))).repartition(*_PART).distinct()
+    in_part = Window.partitionBy(*_PART).orderBy(*_ORDER)
+    numbered = keyed.withColumn("n_turns", F.col("part") * part_turns + F.row_number().over(in_part))
+    hashed = numbered.withColumns({"low": F.xxhash64("digest", "n_turns"), "high": F.xxhash64("n_turns", "digest")})
+    is_whole = F.col("in_last_part") & F.lead("digest").over(in_part).isNull()
+    rolled = hashed.select(*_PART, "n_turns", is_whole.alias("is_whole"), *_rolled(in_part))
+    rolled = stage_and_release(rolled, "turn-hashes")
+
+    # A full part hands on to the next one the hash of all turns up to its end.
+    full_parts = rolled.where(F.col("n_turns") % part_turns == 0)
+    carried = full_parts.select("conv_id", F.col("part") + 1, *_rolled(Window.partitionBy("conv_id").orderBy("part")))
+    carried = stage_and_release(carried.toDF(*_PART, *(f"{half}_carried" for half in _HALVES)), "carried-hashes")
+    halves = [f"{half} ^ coalesce({half}_carried, 0) AS {half}" for half in _HALVES]
+    return rolled.join(carried, _PART, "left").selectExpr("conv_id", "is_whole", "n_turns", *halves)
 
 
 def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """``conv_id, part, n_turns, n_copies`` of the conversations that no longer one begins with."""
-    in_part = Window.partitionBy(*_PART).orderBy(*_ORDER)
-    position = F.col("part") * part_turns + F.row_number().over(in_part) - 1
-    hashed = turns.select(*_PART, *_ORDER).repartition(*_PART).distinct().withColumn("n_before", position)
-    halves = {"low": F.xxhash64("digest", "n_before"), "high": F.xxhash64("n_before", "digest")}
-    hashed = hashed.withColumns(halves).select(*_PART, "n_before", *_HALVES)
-
-    def rolled(window: Window, name: str) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {f"{half}_{name}": F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)) for half in _HALVES}
-
-    hashed = stage(hashed.withColumns(rolled(Window.partitionBy(*_PART).orderBy("n_before"), "in_part")), "turn-hashes")
-    totals = [F.bit_xor(half).alias(half) for half in _HALVES]
-    parts = hashed.groupBy(*_PART).agg(*totals)
-    carried = parts.withColumns(rolled(Window.partitionBy("conv_id").orderBy("part"), "carried")).where("part > 0")
-
-    # What precedes a turn is a proper prefix of its conversation.
-    rolling = [F.expr(f"{half}_in_part ^ coalesce({half}_carried, 0)").alias(half) for half in _HALVES]
-    continued = hashed.where("n_before > 0").drop(*_HALVES).join(carried.drop(*_HALVES), _PART, "left")
-    prefixes = continued.select(F.col("n_before").alias("n_turns"), *rolling).distinct()
-
-    conversations = hashed.groupBy("conv_id").agg(F.count("*").alias("n_turns"), *totals)
-    copies = conversations.groupBy(prefixes.columns)
+    prefixes, content = _prefixes(turns, part_turns), ["n_turns", *_HALVES]
+    continued = prefixes.where("NOT is_whole").select(content).distinct()
+    copies = prefixes.where("is_whole").groupBy(content)
     distinct = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     each_part = F.explode(F.sequence(F.lit(0), F.expr(f"(n_turns - 1) div {part_turns}"))).alias("part")
-    return distinct.join(prefixes, prefixes.columns, "left_anti").select("conv_id", each_part, "n_turns", "n_copies")
+    maximal = distinct.join(continued, content, "left_anti").select("conv_id", each_part, "n_turns", "n_copies")
+    return stage_and_release(maximal, "maximal-conversations")
+
+
+def _in_order(turns: Column) -> Column:
+    def with_keys(turn: Column) -> Column:
+        return F.struct(*_sort_keys(*(turn[name] for name in _TURN)), turn.alias("content"))
+
+    return F.sort_array(F.transform(turns, with_keys))["content"]
 
 
 def _render(turns: Column, template: ChatTemplate) -> list[Column]:
@@ -128,5 +146,5 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHATML, part_turns: in
         raise ValueError("A part must hold at least one turn.")
     turns = _in_parts(log, part_turns)
     kept = turns.join(_maximal_parts(turns, part_turns), _PART).groupBy(*_PART, "n_turns", "n_copies")
-    gathered = kept.agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text"))).alias("turns"))
+    gathered = kept.agg(_in_order(F.collect_set(F.struct(*_TURN))).alias("turns"))
     return gathered.select(*_PART, "n_turns", "n_copies", *_render(F.col("turns"), template))
