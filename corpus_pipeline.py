@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on all that the one before it kept, and all but the last return the columns that they were given.
-Texts that are null, empty or without a letter go in the first stage. An empty table gives an empty result.
+Every stage takes texts whole, however long, lets further columns have any name, and leaves an empty table empty.
 
 Run as a script, it writes the finished sequences: ``corpus_pipeline.py <data folder> <new output folder>``.
 """
@@ -24,22 +24,37 @@ from panelspark.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that name one, and drop the texts that aren't clearly in any of them."""
-    return keep_languages(docs, fit_language_model(docs))
+    """Learn the languages from the rows that name one, and drop the texts that aren't clearly in any of them.
+
+    Texts that are null, empty or without a letter go. A row without ``lang`` is judged like any other, a score at the
+    threshold stays, and repeated rows stay or go together. If no row names a language, all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that the ``labels`` table marks, and drop those that are more likely bad than good."""
+    """Learn from the documents that the ``labels`` table marks, and drop those that are more likely bad than good.
+
+    A null text is judged as an empty one, a tie stays, and repeated rows stay or go together. If none of the documents
+    has a label, all stay.
+    """
     return keep_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies; a tie at the threshold links.
+
+    Null and empty texts are in no group and stay, as do rows without an id. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and correct ``n_chars`` by what that adds or removes. All rows stay."""
+    """Replace credentials by a placeholder, and correct ``n_chars`` by what that adds or removes.
+
+    All rows stay, repeated ones too. Null and empty texts are unchanged, and a null ``n_chars`` stays null.
+    """
     before = spare_name(docs, "length_before")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
     growth = F.coalesce(F.length("text") - F.col(before), F.lit(0))
@@ -47,7 +62,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ``ids``, their checksum and its place in a sequence.
+
+    Every row is packed, repeated ones and those without an id too. A null or empty text is the end token alone, and a
+    text that is longer than a sequence is cut into pieces. Pieces of equal length are placed by a hash of their ids.
+    """
     pieces = cut_pieces(docs, SEQUENCE_TOKENS, PACKING_TOKENIZER)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 import corpus_pipeline
 from panelspark.workspace import stage
-from tests.llm.support import table, with_clashes
+from tests.llm.support import table, tuples, with_clashes
 from tests.llm.test_jaccard_join import all_pairs
 from tests.llm.test_packing import checked_sequences, token_bytes
 from tests.llm.test_secret_scan import base_spans
@@ -15,6 +17,18 @@ from tests.support.tables import read_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
+# No label marks these ids. The password is made up for the test.
+ODD_ROWS = [
+    (None, "no id here", "en", "src", 10),
+    (-6, "many more words " * 20_000, "en", "src", 320_000),
+    (-5, "here the password=made-up-1", "en", None, None),
+    (-4, "said twice", "en", "src", 10),
+    (-4, "said twice", "en", "src", 10),
+    (-3, "Said twice", None, "src", 10),
+    (-2, "", "en", "src", 0),
+    (-1, None, None, None, None),
+]
+
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, sample_docs):
     rows = [tuple(row.values()) for row in sample_docs]
@@ -43,6 +57,41 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir, sa
     assert tokens == dict(zip(redacted, token_bytes(list(redacted.values())), strict=True))
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [None, -6, -5, -4, -4, -3]),
+        ("quality_classifier", [None, -6, -5, -4, -4, -3, -2, -1]),
+        ("jaccard_join", [None, -6, -5, -4, -2, -1]),
+        ("secret_scan", [None, -6, -5, -4, -4, -3, -2, -1]),
+    ],
+)
+def test_each_stage_alone_has_a_result_for_odd_rows(spark, sample_dir, name, kept_ids):
+    docs = with_clashes(table(spark, SCHEMA, ODD_ROWS))
+    expected = {row[0]: row for row in tuples(docs)}
+    if name == "secret_scan":
+        expected[-5] = (-5, "here the password=[REDACTED]", *expected[-5][2:])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept) == [expected[doc_id] for doc_id in kept_ids]
+
+
+def test_packing_alone_places_every_odd_row(spark, sample_dir):
+    expected, found = Counter(), Counter()
+    for row, ids in zip(ODD_ROWS, token_bytes([row[1] for row in ODD_ROWS]), strict=True):
+        expected[row[0]] += len(ids)
+    pieces = corpus_pipeline.pack(spark, with_clashes(table(spark, SCHEMA, ODD_ROWS)), sample_dir).collect()
+    for piece in pieces:
+        found[piece.doc_id] += len(piece.ids)
+    checked_sequences(pieces, 2048)
+    assert found == expected
+
+
+def test_a_corpus_that_names_no_language_keeps_its_texts(spark, sample_dir):
+    rows = [(number, text, None, "src", 0) for number, text in enumerate(["some words", "漢字", "12 34", "", None])]
+    assert tuples(corpus_pipeline.filter_languages(spark, table(spark, SCHEMA, rows), sample_dir)) == rows[:2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(f"{sample_dir}/labels.parquet", tmp_path)
