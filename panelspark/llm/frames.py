@@ -18,7 +18,7 @@ _LEAN_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-# A task sums about this many rows, and neither a task nor the application adds up more partial sums than this.
+# A task sums about this many rows, or about this many partial sums. Only the last sum reaches the application.
 ROWS_PER_SUM = 250_000
 FAN_IN = 8
 
@@ -94,7 +94,7 @@ def sum_over_partitions(
 
     n_tasks = max(ceil(n_rows / ROWS_PER_SUM), FAN_IN)
     sums = rows.coalesce(n_tasks).mapInArrow(adder(term), "total binary")
-    while n_tasks > FAN_IN:
+    while n_tasks > 1:
         n_tasks = ceil(n_tasks / FAN_IN)
         sums = sums.repartition(n_tasks).mapInArrow(adder(partial_sums), "total binary")
     return partial_sums(sums.toArrow())

@@ -45,6 +45,14 @@ def test_partial_sums_of_many_tasks_are_added_in_a_tree(spark):
     assert total.tolist() == [1000, 499_500]
 
 
+def test_a_sum_keeps_its_shape_with_empty_cells_and_without_rows(spark):
+    def corners(batch):
+        return np.array([[0, len(batch)], [-len(batch), 0]])
+
+    assert sum_over_partitions(spark.range(0, 3, 1, 4), 3, corners, (2, 2)).tolist() == [[0, 3], [-3, 0]]
+    assert sum_over_partitions(spark.range(0), 0, corners, (2, 2)).tolist() == [[0, 0], [0, 0]]
+
+
 def test_staging_leaves_the_settings_of_the_session_alone(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     assert stage_and_release(spark.range(5).repartition(2), "numbers").count() == 5
