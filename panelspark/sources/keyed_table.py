@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from panelspark.sources import filesystem
 from panelspark.sources.types import column_names
 
 _FOLDER_NAME = re.compile(r"(\d{12})-(full|changes)")
+_MONTH_NAME = re.compile(r"_month=(\d{4}-\d\d-01)")
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ class KeyedTable:
 
         They can be limited to the days from ``since`` and before ``until``, and to the values of some keys that are
         ``among`` the rows of a table. That is done on the files, before versions are shuffled to find the newest.
+        Where history is read from its start, the months that only one version has written aren't shuffled at all.
         """
         live = self._live_folders(before)
         rows = self._scan(live)
@@ -59,8 +62,9 @@ class KeyedTable:
             rows = rows.where((F.col(self.dated_by) < until) & _in_months(F.col("_month") < until))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        stored = self._newest(rows) if len(live) > 1 else rows
-        return stored.where(~F.col("_deleted")).select(*column_names(self.schema))
+        if len(live) > 1:
+            rows = self._newest(rows, self._settled_months(live) if since is None else ())
+        return rows.where(~F.col("_deleted")).select(*column_names(self.schema))
 
     def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace the rows of ``upserts`` and remove the keys of ``deletes``, all or nothing.
@@ -100,8 +104,21 @@ class KeyedTable:
         needed = self._live_folders(before=self.next_version() - 1)
         return [f"{self.folder}/{name}" for name in self._all_folders() if needed and name < needed[-1]]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, F.desc("_version"))
+    def _newest(self, rows: DataFrame, settled_months: Sequence[str] = ()) -> DataFrame:
+        if not settled_months:
+            return first_per_key(rows, self.keys, F.desc("_version"))
+        is_settled = F.col("_month").cast("string").isin(*settled_months)
+        return stack(rows.where(is_settled), self._newest(rows.where(~is_settled)))
+
+    def _settled_months(self, names: Sequence[str]) -> list[str]:
+        """The months that lie in just one of these folders. A folder without months could hold any of them."""
+        if not self.dated_by:
+            return []
+        listings = (filesystem.list_names(self.spark, f"{self.folder}/{name}") for name in names)
+        entries = Counter(entry for listing in listings for entry in listing)
+        if any(entry.endswith(".parquet") for entry in entries):
+            return []
+        return [month[1] for entry, n in entries.items() if n == 1 and (month := _MONTH_NAME.fullmatch(entry))]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _deleted boolean" + (", _month date" if self.dated_by else "")

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +140,27 @@ def test_a_routine_load_picks_its_rows_from_a_store_before_any_shuffle(cluster_l
     assert len(re.findall(r"PartitionFilters: \[\S*_month", plan_of(recent))) == 3
 
 
+def test_reading_a_store_shuffles_only_the_months_that_several_versions_wrote(cluster_like, tmp_path):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    store = KeyedTable(cluster_like, str(tmp_path), "date date, cases int", ["date"], dated_by="date")
+    history = {date(2020, 1, 1) + timedelta(n): 0 for n in range(366)}
+    revised, withdrawn = {date(2020, 12, 31): 1, date(2021, 1, 1): 1}, date(2020, 2, 3)
+    store.commit(0, cluster_like.createDataFrame(list(history.items()), store.schema))
+    deletes = cluster_like.createDataFrame([(withdrawn,)], "date date")
+    store.commit(1, cluster_like.createDataFrame(list(revised.items()), store.schema), deletes)
+
+    assert shuffled_rows(store.read()) == [29 + 31 + 2]
+    assert sorted(store.read().collect()) == sorted(row for row in (history | revised).items() if row[0] != withdrawn)
+
+
+def test_no_month_is_settled_beside_a_folder_without_months(spark, tmp_path):
+    plain = KeyedTable(spark, str(tmp_path), "date date, cases int", ["date"])
+    plain.commit(0, spark.createDataFrame([(day(0), 0), (day(50), 0)], plain.schema))
+    dated = replace(plain, dated_by="date")
+    dated.commit(1, spark.createDataFrame([(day(0), 1)], dated.schema))
+    assert sorted(dated.read().collect()) == [(day(0), 1), (day(50), 0)]
+
+
 def test_county_reports_take_two_even_shuffles_with_a_large_state_and_many_without_a_code(cluster_like, tmp_path):
     cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
     spellings = [
