@@ -5,11 +5,13 @@ matter only as parts of one credential. An interval join links each secret with
 in the same scope, and a weak candidate is reported only if it has such a counterpart. A scope ends at an empty line or
 at a ``[section]`` heading.
 
-Only positions are shuffled while scanning. Everything here is built from Spark's own functions.
+Most texts hold no credential, and a few cheap patterns rule them out. Only positions are shuffled while scanning.
+Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -25,7 +27,10 @@ SECRET, IDENTIFIER, ENDPOINT, BOUNDARY = "secret", "identifier", "endpoint", "bo
 
 @dataclass(frozen=True)
 class Kind:
-    """Matches of ``lead + value``, leftmost and not overlapping. Those whose value lacks ``must_have`` are dropped."""
+    """Matches of ``lead + value``, leftmost and not overlapping. Those whose value lacks ``must_have`` are dropped.
+
+    ``sign`` is a cheaper pattern that every text with a match has. Kinds that share one are ruled out in one pass.
+    """
 
     name: str
     role: str
@@ -33,6 +38,7 @@ class Kind:
     lead: str
     value: str
     must_have: str = ""
+    sign: str = ""
 
     @property
     def pattern(self) -> str:
@@ -45,20 +51,25 @@ def _setting(names: str) -> str:
 
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PASS_NAMES = "pwd|passphrase|(?<![a-z])pass"
 _PLAIN = "A-Za-z0-9+/_.=-"
 _BASE64 = "[A-Za-z0-9+/]"
 _ANY_VALUE = r"""[^\s"',;]+"""
 _URL = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
 _IP_ADDRESS = r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?\b"
 
+# An equals sign or colon after a secret's name, a quote or a space; twenty characters between "+" and "z".
+_ASSIGNS = rf"""[:=](?<=(?i:{_SECRET_NAMES}|{_PASS_NAMES}|["'\x20]).)"""
+_RUN = "[+-z]{20}"
+
 KINDS = (
-    Kind("assign", SECRET, True, _setting(_SECRET_NAMES), f"[{_PLAIN}]+", ".{6}"),
-    Kind("access", IDENTIFIER, True, "", "AKIA[A-Z0-9]{16,}"),
-    Kind("hex", SECRET, True, "", "[0-9a-f]{24,}"),
-    Kind("phrase", SECRET, False, _setting(_SECRET_NAMES), _ANY_VALUE, f"^.{{1,5}}$|[^{_PLAIN}]"),
-    Kind("pass", SECRET, False, _setting(r"pwd|passphrase|(?<![a-z])pass"), _ANY_VALUE),
+    Kind("assign", SECRET, True, _setting(_SECRET_NAMES), f"[{_PLAIN}]+", ".{6}", _ASSIGNS),
+    Kind("access", IDENTIFIER, True, "", "AKIA[A-Z0-9]{16,}", sign=_RUN),
+    Kind("hex", SECRET, True, "", "[0-9a-f]{24,}", sign=_RUN),
+    Kind("phrase", SECRET, False, _setting(_SECRET_NAMES), _ANY_VALUE, f"^.{{1,5}}$|[^{_PLAIN}]", _ASSIGNS),
+    Kind("pass", SECRET, False, _setting(_PASS_NAMES), _ANY_VALUE, sign=_ASSIGNS),
     Kind("url_pass", SECRET, False, r"://[^\s:/@]{1,64}:", r"[^\s/@]{1,128}(?=@)"),
-    Kind("key", SECRET, False, "", f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", "^(?=.*[a-z]).+[A-Z+/]"),
+    Kind("key", SECRET, False, "", f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", "^(?=.*[a-z]).+[A-Z+/]", _RUN),
     Kind("user", IDENTIFIER, False, _setting("user(?:_?name|_?id)?|uid|login|account|client_?id"), _ANY_VALUE),
     Kind("host", ENDPOINT, False, _setting("host(?:name)?|server|endpoint"), _ANY_VALUE),
     Kind("address", ENDPOINT, False, "", f"{_URL}|{_IP_ADDRESS}"),
@@ -72,10 +83,19 @@ def _of_kind(field: str) -> Column:
     return F.lit([getattr(kind, field) for kind in KINDS])[F.col("kind")]
 
 
+def _is_suspect(text: Column) -> Column:
+    """Whether a text has a strong candidate or one for a secret. Without either, nothing in it is reported."""
+    matches_by_sign = defaultdict(list)
+    for kind in KINDS:
+        if kind.is_strong or kind.role == SECRET:
+            matches_by_sign[kind.sign].append(text.rlike(kind.pattern))
+    signed = (text.rlike(sign) & reduce(or_, matches) for sign, matches in matches_by_sign.items())
+    return F.coalesce(reduce(or_, signed), F.lit(False))
+
+
 def _matches(texts: DataFrame) -> DataFrame:
     """``doc, kind, start, end, end_byte, value_bytes`` of all matched values, in the texts that can have a finding."""
-    telling = [kind for kind in KINDS if kind.is_strong or kind.role == SECRET]
-    texts = texts.where(reduce(or_, (F.col("text").rlike(kind.pattern) for kind in telling)))
+    texts = texts.where(_is_suspect(F.col("text")))
     by_kind = F.array(*(F.regexp_extract_all("text", F.lit(kind.pattern), 0) for kind in KINDS))
     found = texts.select("doc", "text", F.posexplode(by_kind).alias("kind", "matches")).where(F.size("matches") > 0)
 

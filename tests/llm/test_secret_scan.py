@@ -6,8 +6,10 @@ import random
 import re
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from panelspark.llm.queries import secret_findings
-from panelspark.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets
+from panelspark.llm.secret_scan import BASE_KINDS, KINDS, find_secrets, redact_secrets
 from tests.llm.support import AWKWARD_TEXTS, documents, tuples, with_clashes
 from tests.support.tables import plan_of
 
@@ -74,6 +76,16 @@ def test_weak_parts_need_a_counterpart_nearby_in_their_scope(spark):
     assert {row.text: [(span.kind, span.linked_to) for span in row.spans] for row in found} == expected
 
 
+def test_every_text_with_a_match_shows_the_sign_of_its_kind(spark):
+    draw = random.Random(7)
+    bits = ["PassWord", "passwd", "secret", "TOKEN", "apikey", "api_key", "pwd", "passphrase", "Pass", "=", ":"]
+    bits += ['"', "'", " ", "\n", "😀", "x", HEX[:24], ACCESS_ID, ACCESS_KEY, "://bob:abc@"]
+    docs = documents(spark, enumerate("".join(draw.choices(bits, k=5)) for _ in range(20_000)))
+    signed = [kind for kind in KINDS if kind.sign]
+    shown = [F.bool_and(F.when(docs.text.rlike(kind.pattern), docs.text.rlike(kind.sign))) for kind in signed]
+    assert list(docs.agg(*shown).first()) == [True] * len(signed)
+
+
 def test_redaction_replaces_values_and_nothing_else(spark):
     expected = {
         f'é😀 token = "{HEX}" and {ACCESS_ID}': 'é😀 token = "#" and #',
