@@ -211,10 +211,11 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace the value of everything that ``find_secrets`` reports; overlapping values get one placeholder.
 
-    All rows stay. Texts without a finding, null ones included, and all other columns are unchanged.
+    All rows stay. Texts without a finding, null ones included, and all other columns are unchanged. Only the texts
+    with a candidate are joined to the findings, so the rest is never shuffled. That takes three scans of ``docs``.
     """
-    spans = spare_name(docs, "spans")
-    scanned = find_secrets(docs, max_gap, id_column, text_column, spans)
+    spans, is_suspect = spare_name(docs, "spans"), _is_suspect(_text(docs, text_column))
+    scanned = find_secrets(docs.where(is_suspect), max_gap, id_column, text_column, spans)
     redacted = _replace_values(_text(scanned, text_column), F.col(spans), placeholder)
     text = F.when(F.size(spans) > 0, redacted).otherwise(column_of(scanned, text_column))
-    return scanned.withColumn(text_column, text).drop(spans)
+    return scanned.withColumn(text_column, text).drop(spans).union(docs.where(~is_suspect))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.queries import secret_findings
 from panelspark.llm.secret_scan import BASE_KINDS, KINDS, find_secrets, redact_secrets
+from panelspark.workspace import stage
 from tests.llm.support import AWKWARD_TEXTS, documents, tuples, with_clashes
 from tests.support.tables import plan_of
+from tests.test_scale import shuffled_rows
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 ACCESS_KEY = "MadeUp/Key" * 4
@@ -101,5 +103,15 @@ def test_redaction_replaces_values_and_nothing_else(spark):
     assert tuples(redacted) == [(n, expected[text], *rest) for n, text, *rest in tuples(docs)]
 
 
+def test_redaction_shuffles_only_the_texts_with_a_candidate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(n, f"note {n}: {HEX if n < 7 else 'nothing'}") for n in range(500)]
+    redacted = redact_secrets(stage(documents(session, rows), "documents"), "#")
+    assert shuffled_rows(redacted) == [7, 7]
+    assert tuples(redacted) == [(n, text.replace(HEX, "#")) for n, text in rows]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
