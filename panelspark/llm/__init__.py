@@ -5,6 +5,9 @@
 ``quality``           Calibrated quality scores from kernel ridge regression on document statistics.
 ``jaccard_join``      Near copies by word shingles, exactly, through adaptive multi-match prefixes.
 ``embedding_dedup``   Near copies by cosine, exactly, through tiles compared along principal axes.
+``substring_dedup``   Texts without the passages that occur twice, exactly, through super-k-mer buckets.
+``spelling``          Words one edit apart, from Gram matrices of letter counts, traced to their common forms.
+``vector_codes``      Product quantisation, with nearest entries found by intersecting bit masks.
 ``hamming_search``    Exact nearest binary codes by incremental multi-index hashing.
 ``secret_scan``       Credentials, with weak parts reported only beside their counterparts; redaction.
 ``chat``              Logged conversations without their earlier snapshots, rendered with loss spans.
@@ -13,7 +16,7 @@
 ``sharding``          Shards of equal bytes by Karmarkar-Karp differencing.
 ====================  ===========================================================================================
 
-``queries`` applies each of them to the tables of a folder, and ``corpus_pipeline.py`` chains five of them.
+``queries`` applies them to the tables of a folder, and ``corpus_pipeline.py`` chains five of them.
 """
 
 import sys

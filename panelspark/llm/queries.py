@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.bpe import bpe_encode
 from panelspark.llm.chat import format_chats
 from panelspark.llm.embedding_dedup import embedding_near_duplicates
+from panelspark.llm.frames import stage_and_release
 from panelspark.llm.hamming_search import hamming_top_k, sign_code
 from panelspark.llm.jaccard_join import jaccard_join
 from panelspark.llm.language_id import fit_language_model, identify_languages
@@ -15,7 +18,10 @@ from panelspark.llm.packing import cut_pieces, pack_pieces
 from panelspark.llm.quality import fit_quality_model, score_quality
 from panelspark.llm.secret_scan import BASE_KINDS, find_secrets
 from panelspark.llm.sharding import assign_shards
+from panelspark.llm.substring_dedup import remove_repeated_passages
 from panelspark.llm.token_spans import ID_TYPE
+from panelspark.llm.vector_codes import encode_vectors, fit_codebooks
+from panelspark.operators.joins import join_lookup
 from panelspark.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -116,3 +122,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's component and number of links, at a cosine of 0.95."""
     return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 16-byte code and error, the error of all with its label, and a digest of the codebooks."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    books = fit_codebooks(embeddings)
+    coded = stage_and_release(encode_vectors(embeddings, books).select("vec_id", "label", "code", "error"), "codes")
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    return join_lookup(coded, by_label, "label", null_safe=True, salt=True).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in a repeated run of 35, and a digest of the other words."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D]\s*+|\x20\s++", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
