@@ -1,70 +1,70 @@
 """The load job: landed files go into one stored table per feed exactly once, and a ledger accounts for every record.
 
-A load writes a folder ``load=<n>`` into each table of the store. The list of its files is written last and commits
-it. A load that stopped before that is done again under the same number, which replaces all that it left behind.
+A load writes a new folder into each table of the store, and then commits them all with one entry in the manifest.
+What a stopped load left behind is never read.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.csv_text import LATIN_1
 from panelspark.functions.json_values import member_texts
 from panelspark.functions.names import clean_names
 from panelspark.operators.incremental import split_into_loads
 from panelspark.operators.joins import join_lookup, stack
 from panelspark.operators.ordering import total_before
 from panelspark.operators.quality import DataQualityError
-from panelspark.plans.landing.formats import profile_files, read_landed
+from panelspark.plans.landing.formats import profile_files
 from panelspark.sources import filesystem
-from panelspark.sources.landed import name_cells
-from panelspark.sources.tables import LINE_NO
+from panelspark.sources.commits import attempt_name
+from panelspark.sources.landed import landed_deliveries, name_cells
+from panelspark.sources.manifest import LOADED, UNCHANGED, Delivery, Manifest
+from panelspark.sources.tables import LINE_NO, literal_table, read_table
 from panelspark.sources.types import collect_columns
 from panelspark.workspace import new_folder, run_together, stage
 
-LOADED = "loaded"
+# What becomes of a loaded record that a later delivery shows to have been only the start of one.
+RETRACTED = "retracted"
 
 _RECORD = ["file_id", "record_no", LINE_NO]
 _LEDGER = ["file_id", "record_no", "feed", "outcome", LINE_NO, "raw_text"]
 
 
-@dataclass(frozen=True)
 class LandingStore:
     """The tables ``files``, ``ledger`` and ``rejects``, and one of text columns in ``tables`` for each feed."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.manifest = spark, folder, Manifest(spark, folder)
 
-    def n_loads(self) -> int:
-        """The number of committed loads, which is also that of the next one."""
-        begun = len(filesystem.list_names(self.spark, f"{self.folder}/files"))
-        return begun - (begun > 0 and not filesystem.exists(self.spark, f"{self.part('files', begun - 1)}/_SUCCESS"))
-
-    def part(self, table: str, load: int) -> str:
-        """Where a load's rows of a table lie."""
-        return f"{self.folder}/{table}/load={load}"
+    def parts(self, table: str) -> list[str]:
+        """The committed folders of a table."""
+        return [f"{self.folder}/{table}/{load['folder']}" for load in self.manifest.loads if table in load["written"]]
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table, with every column that any load brought."""
-        parts = [self.part(table, load) for load in range(self.n_loads())]
-        return self.spark.read.parquet(*filter(partial(filesystem.exists, self.spark), parts), mergeSchema=True)
-
-    def write(self, table: str, load: int, rows: DataFrame) -> DataFrame:
-        """Replace a load's rows of a table, and return them as stored."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.part(table, load))
-        return self.spark.read.schema(rows.schema).parquet(self.part(table, load))
-
-    def feeds_of(self, load: int) -> list[str]:
-        """The feeds into whose tables a load has written, committed or not."""
-        names = filesystem.list_names(self.spark, f"{self.folder}/tables")
-        feeds = [unquote(name.removeprefix("feed=")) for name in names]
-        return [feed for feed in feeds if filesystem.exists(self.spark, self.part(feed_table(feed), load))]
+        rows = self.spark.read.parquet(*map(filesystem.literal_path, self.parts(table)), mergeSchema=True)
+        fragments = [f"{one.continues}:{one.retracts}" for one in self.manifest.deliveries if one.retracts]
+        if not fragments or table in ("files", "rejects"):
+            return rows
+        is_fragment = F.concat_ws(":", "file_id", LINE_NO).isin(fragments)
+        if table != "ledger":
+            return rows.where(~is_fragment)
+        outcome = F.col("outcome")
+        return rows.withColumn("outcome", F.when(is_fragment & (outcome == LOADED), RETRACTED).otherwise(outcome))
+
+    def write(self, table: str, attempt: str, rows: DataFrame) -> DataFrame:
+        """Write a load's rows of a table, and return them as stored. They don't count yet."""
+        folder = f"{self.folder}/{table}/{attempt}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(filesystem.literal_path(folder))
 
 
 def feed_table(feed: str) -> str:
@@ -80,7 +80,7 @@ def _decode(files: DataFrame) -> DataFrame:
 
     misfit = F.when(F.col("extra_cells") < 0, "too_few_cells").when(F.col("extra_cells") > 0, "too_many_cells")
     return named.select(
-        *("file_id", "file_name", "feed", "digest", "status", "n_records", "record_no"),
+        *("file_id", "file_name", "feed", "digest", "status", "n_records", "n_known", "record_no"),
         F.coalesce("cells", member_texts("record")).alias("cells"),
         F.coalesce(misfit, F.lit(LOADED)).alias("outcome"),
         F.when(misfit.isNotNull(), F.col("record")).alias("raw_text"),
@@ -90,7 +90,7 @@ def _decode(files: DataFrame) -> DataFrame:
 
 def _decide(records: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """One row per file: why it is ``set_aside``, if it is, and how many records of its feed were taken before it."""
-    files = records.where("record_no <= 1").select("file_id", "file_name", "feed", "digest", "status", "n_records")
+    files, n_new = records.where("record_no <= 1"), F.col("n_records") - F.col("n_known")
     deliveries = files.select("feed", "digest", F.lit(True).alias("is_new"), "file_id")
     if earlier is not None:
         deliveries = deliveries.union(earlier.select("feed", "digest", F.lit(False), "file_id"))
@@ -98,11 +98,11 @@ def _decide(records: DataFrame, earlier: DataFrame | None) -> DataFrame:
     set_aside = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("original.file_id") != F.col("file_id"), "duplicate")
-        .when(F.col("n_records") == 0, "no_records")
+        .when(n_new <= 0, "no_records")
     )
     decided = join_lookup(files, originals, ["feed", "digest"], salt=True).select(
-        *("file_id", "file_name", "feed", "digest", set_aside.alias("set_aside")),
-        F.when(set_aside.isNull(), F.col("n_records")).otherwise(0).alias("n_taken"),
+        *("file_id", "file_name", "feed", "digest", "n_known", set_aside.alias("set_aside")),
+        F.when(set_aside.isNull(), n_new).otherwise(0).alias("n_taken"),
     )
     placed = total_before(decided, ["feed"], ["file_id"], "n_taken", "n_before")
     if earlier is None:
@@ -124,17 +124,9 @@ def _require_all_stored(files: DataFrame, stored: list[DataFrame]) -> None:
         raise DataQualityError(f"Loaded and rejected records of file {uneven.file_id} are off by {-uneven.lost}.")
 
 
-def apply_file_load(store: LandingStore, landed: DataFrame) -> None:
-    """Take those of the ``landed`` files into the store whose ids it doesn't have yet. Their bytes are read once."""
-    load = store.n_loads()
-    earlier = store.read("files") if load else None
-    if earlier is not None:
-        new = stage(landed.select("file_id").join(earlier, "file_id", "left_anti"), "new_files")
-        first_new = new.agg(F.min("file_id")).first()[0]
-        if first_new is None:
-            return
-        landed = landed.where(F.col("file_id") >= first_new).join(new, "file_id", "left_semi")
-
+def _apply_load(store: LandingStore, landed: DataFrame, deliveries: Sequence[Delivery] = ()) -> None:
+    """Take files into the store, each without its ``n_known`` first records. Their bytes are read once."""
+    earlier, attempt = store.read("files") if store.parts("files") else None, attempt_name()
     records = stage(_decode(landed), "landed_records", partition_by=["feed_hash"])
     is_loaded = F.col("outcome") == LOADED
     files, columns = run_together(
@@ -142,36 +134,88 @@ def apply_file_load(store: LandingStore, landed: DataFrame) -> None:
         lambda: stage(_decide(records, earlier), "landed_files"),
         lambda: collect_columns(records.where(is_loaded).select("feed", F.explode(F.map_keys("cells"))).distinct()),
     )
-    keys_of = defaultdict(list, {feed: [] for feed in store.feeds_of(load)})
+    keys_of = defaultdict(list)
     for feed, key in columns:
         keys_of[feed].append(key)
 
     taken = join_lookup(records, files.where("n_taken > 0").select("file_id", "n_before"), "file_id", "inner")
-    taken = taken.withColumn(LINE_NO, F.col("n_before") + F.col("record_no"))
+    taken = taken.where("record_no > n_known").withColumn(LINE_NO, F.expr("n_before + record_no - n_known"))
     set_aside = files.where("n_taken = 0").selectExpr("file_id", "0L AS record_no", "feed", "set_aside AS outcome")
     tables = {
         "ledger": stack(taken.select(*_LEDGER), set_aside),
         "rejects": taken.where(~is_loaded).select(*_LEDGER, "file_name"),
         **{feed_table(feed): _feed_rows(taken.where(is_loaded), feed, keys) for feed, keys in keys_of.items()},
     }
-    _, *stored = run_together(store.spark, *(partial(store.write, name, load, rows) for name, rows in tables.items()))
+    writes = (partial(store.write, name, attempt, rows) for name, rows in {"files": files, **tables}.items())
+    _, _, *stored = run_together(store.spark, *writes)
     _require_all_stored(files, stored)
-    store.write("files", load, files)
+
+    by_number = {delivery.number: delivery for delivery in deliveries}
+    for file in files.where("n_taken > 0").collect() if deliveries else ():
+        delivery = by_number[file.file_id]
+        delivery.n_accounted, delivery.last_line_no = file.n_known + file.n_taken, file.n_before + file.n_taken
+    store.manifest.commit(deliveries, folder=attempt, written=["files", *tables])
+
+
+def load_archived_files(store: LandingStore, landed: DataFrame) -> None:
+    """Take those rows of an archive of files whose ids the store doesn't have yet."""
+    if store.parts("files"):
+        new = stage(landed.select("file_id").join(store.read("files"), "file_id", "left_anti"), "new_files")
+        first_new = new.agg(F.min("file_id")).first()[0]
+        if first_new is None:
+            return
+        landed = landed.where(F.col("file_id") >= first_new).join(new, "file_id", "left_semi")
+    _apply_load(store, landed.withColumn("n_known", F.lit(0).cast("long")))
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """The lines of whole files, for the manifest. Latin-1 carries any bytes through the pattern unchanged."""
+    texts = F.regexp_extract_all(F.decode("content", LATIN_1), F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    lines = files.select("name", F.posexplode(texts))
+    return lines.select("name", (F.col("pos") + 1).cast("long").alias("line"), F.encode("col", LATIN_1).alias("bytes"))
+
+
+def load_landing_folder(store: LandingStore, landing_dir: str) -> None:
+    """Take what is new in a folder, whether under a new name or an old one. Untouched files aren't opened."""
+    if not filesystem.exists(store.spark, landing_dir):
+        raise FileNotFoundError(landing_dir)
+    if store.manifest.loads and not store.manifest.deliveries and not store.read("files").isEmpty():
+        raise ValueError(f"{store.folder} has the ids of an archive, so it can't number the files of a landing folder.")
+    received = store.manifest.receive(filesystem.list_files(store.spark, landing_dir))
+    if not received and store.manifest.loads:
+        return
+    files = landed_deliveries(store.spark, {file: delivery.number for file, delivery in received.items()})
+    deliveries = list(received.values())
+    store.manifest.examine(deliveries, _lines(files))
+
+    new = [asdict(delivery) for delivery in deliveries if delivery.outcome != UNCHANGED]
+    if deliveries and not new:
+        store.manifest.commit(deliveries, folder=None, written=[])
+    else:
+        known = literal_table(store.spark, new, "number bigint, n_known bigint").toDF("file_id", "n_known")
+        _apply_load(store, files.drop("name").join(known, "file_id"), deliveries)
 
 
 def ingest_landing_folder(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, store_dir: str | None = None, n_loads: int = 3
 ) -> DataFrame:
-    """Load every landed file that the store doesn't know yet, and return the ledger of all loads so far.
+    """Load every delivery that the store doesn't know yet, and return the ledger of all loads so far.
 
     A file that is ``empty`` or ``unreadable``, is the ``duplicate`` of an earlier one or has ``no_records`` is set
     aside with one ledger row. Every other record is ``loaded``, or rejected with its text for ``too_few_cells`` or
     ``too_many_cells``, and has the next ``line_no`` of its feed. Running again, also after a stop, doubles nothing.
 
-    The archive table is taken in ``n_loads`` spans of ``file_id``; what is new in a ``landing_dir`` is one load.
+    The archive table is taken in ``n_loads`` spans of ``file_id``. What is new in a ``landing_dir`` is one load, and
+    there ``file_id`` numbers the deliveries: new bytes under an old name are another one, the same bytes with a new
+    time are not. A file that has only grown gives just its further records, and a record that was loaded while it was
+    still cut off is ``retracted``. ``list_deliveries`` has the path behind each number.
     """
     store = LandingStore(spark, store_dir or new_folder(spark, "landing_store"))
-    files = read_landed(spark, data_dir, landing_dir)
-    for load in [files] if landing_dir else split_into_loads(files, "file_id", n_loads):
-        apply_file_load(store, load)
+    if store.manifest.deliveries and not landing_dir:
+        raise ValueError(f"{store.folder} numbers the files of a landing folder, so it can't take an archive's.")
+    if landing_dir:
+        load_landing_folder(store, landing_dir)
+    else:
+        for load in split_into_loads(read_table(spark, data_dir, "landed_files"), "file_id", n_loads):
+            load_archived_files(store, load)
     return store.read("ledger")

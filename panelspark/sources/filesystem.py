@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,20 @@ def list_files(spark: SparkSession, folder: str) -> list[File]:
     return sorted(files)
 
 
+def describe_file(spark: SparkSession, path: str) -> File:
+    """A single file, under its own name."""
+    system, location = _resolve(spark, path)
+    if not system.isFile(location):
+        raise FileNotFoundError(path)
+    entry = system.getFileStatus(location)
+    return File(location.getName(), entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+
+
+def has_changed(spark: SparkSession, file: File) -> bool:
+    """Whether a file has another size or time than when it was listed."""
+    return describe_file(spark, file.path)._replace(name=file.name) != file
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """A listed file's path as Spark spells it in ``_metadata.file_path``."""
     return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
@@ -81,6 +96,29 @@ def copy_file(spark: SparkSession, path: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, *destination, False, source[0].getConf())
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another path on the same file system. It is an error if there is something at ``target``."""
+    system, location = _resolve(spark, path)
+    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(target) if system.exists(destination) else OSError(f"Can't move {path} to {target}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that doesn't exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in ``parent`` that lasts until the application ends, and return its path."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -18,8 +18,11 @@ from panelspark.functions import csv_text
 from panelspark.functions.json_values import allow_repeated_members, is_object, parse_json_array
 from panelspark.functions.names import number_repeats, snake_case
 from panelspark.sources import filesystem
+from panelspark.sources.filesystem import File
 from panelspark.sources.tables import literal_table
-from panelspark.workspace import scratch_folder
+from panelspark.workspace import scratch_folder, stage_observed
+
+MAX_RECORD_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,9 @@ class CsvFormat:
     encoding: str = csv_text.UTF_8
     lines_before_header: int = 0
     null_values: tuple[str, ...] = ("", "NA")
+    # In a file that is split over tasks, a quote that would make a record of more bytes than this is a stray one.
+    # With 0, no cell may span lines.
+    max_record_bytes: int = MAX_RECORD_BYTES
 
 
 PLAIN_CSV = CsvFormat()
@@ -70,8 +76,33 @@ def landing_folder(spark: SparkSession, folder: str, *feeds: str) -> DataFrame:
         others = others.join(_whole_files(spark, [copies], copies), "name", "left")
         listed = files.where(~F.col("file_id").rlike(filesystem.HIDDEN_NAME))
         files = listed.union(others.select("file_id", F.coalesce("content", F.lit(b""))))
-    feed, name = F.regexp_extract("file_id", "^([^/]*)/", 1), F.substring_index("file_id", "/", -1)
-    return files.select("file_id", feed.alias("feed"), name.alias("file_name"), "content")
+    return files.select("file_id", *_feed_and_name("file_id"), "content")
+
+
+def _feed_and_name(path: str) -> list[Column]:
+    return [F.regexp_extract(path, "^([^/]*)/", 1).alias("feed"), F.substring_index(path, "/", -1).alias("file_name")]
+
+
+def landed_deliveries(spark: SparkSession, numbers: Mapping[File, int]) -> DataFrame:
+    """Only these files of a landing folder, with their numbers as ``file_id`` and their paths below it as ``name``.
+
+    They are staged, so all later steps see the same bytes even if the publisher overwrites a file meanwhile.
+    """
+    copies, rows = filesystem.full_path(spark, scratch_folder(spark)), []
+    for file, number in numbers.items():
+        path = f"{copies}/{number}" if file.is_hidden else file.path
+        if file.is_hidden and file.n_bytes:
+            filesystem.copy_file(spark, file.path, path)
+        rows.append({"file_id": number, "name": file.name, "path": path if file.n_bytes else None})
+    listed = literal_table(spark, rows, "file_id bigint, name string, path string")
+    paths = [filesystem.literal_path(row["path"]) for row in rows if row["path"]]
+    filled = spark.read.format("binaryFile").load(paths or copies).join(listed, "path")
+    empty = listed.where(F.isnull("path")).select("file_id", "name", F.lit(b""))
+    files = filled.select("file_id", "name", "content").union(empty)
+    staged, found = stage_observed(files.select("*", *_feed_and_name("name")), "deliveries")
+    if found.n_rows != len(rows):
+        raise OSError(f"Only {found.n_rows} of {len(rows)} listed files could be read. Are they being replaced?")
+    return staged
 
 
 def _with_size(files: DataFrame) -> DataFrame:

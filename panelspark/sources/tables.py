@@ -12,7 +12,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from panelspark.sources.table_loads import POSITION, hidden_spans
 
 LINE_NO = "line_no"
 
@@ -107,9 +109,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _read_committed(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    path, hidden = table_path(data_dir, name), hidden_spans(spark, data_dir, name)
+    if not hidden:
+        return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(StructType([*schema, StructField(POSITION, LongType())])).parquet(path)
+    is_hidden = F.exists(F.lit(hidden), lambda span: F.col(POSITION).between(span[0], span[1]))
+    return rows.where(~is_hidden.eqNullSafe(True)).drop(POSITION)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _read_committed(spark, data_dir, name, StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_with_extras(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,7 +128,7 @@ def read_with_extras(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     schema = StructType.fromDDL(SCHEMAS[name])
     stored = spark.read.parquet(table_path(data_dir, name), mergeSchema=True).schema
     extras = [field for field in stored if field.name not in schema.names and not field.name.startswith("_")]
-    return spark.read.schema(StructType([*schema, *extras])).parquet(table_path(data_dir, name))
+    return _read_committed(spark, data_dir, name, StructType([*schema, *extras]))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

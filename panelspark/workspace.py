@@ -14,7 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.sources import filesystem
 
@@ -62,6 +63,25 @@ def stage(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def write_observed(table: DataFrame, write: Callable[[DataFrame], None], **metrics: Column) -> Row:
+    """Write a table, and return its ``n_rows`` and other aggregates, which the writing tasks take as the rows pass.
+
+    They cost no job of their own. Spark counts each task of a write once, also if it had to be run again.
+    """
+    observation = Observation()
+    aggregates = {"n_rows": F.count("*"), **metrics}
+    write(table.observe(observation, *(metric.alias(name) for name, metric in aggregates.items())))
+    return Row(**observation.get)
+
+
+def stage_observed(table: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, Row]:
+    """Like ``stage``, with the figures of ``write_observed``."""
+    spark = table.sparkSession
+    folder = f"{scratch_folder(spark)}/{purpose}"
+    found = write_observed(table, lambda rows: rows.write.parquet(folder), **metrics)
+    return spark.read.schema(table.schema).parquet(folder), found
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder, keeping its partitions and their row order."""
     spark = table.sparkSession
@@ -75,6 +95,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -13,6 +13,7 @@ from panelspark.plans.landing.inspection import landed_file_audit
 from panelspark.plans.landing.ledger import LandingStore, feed_table, ingest_landing_folder
 from panelspark.plans.landing.loaders import read_case_files, read_tracking_json
 from panelspark.plans.landing.mobility_files import publish_mobility_files
+from panelspark.sources.manifest import list_deliveries
 from tests.support.plain_values import number, strict_json, whole_number, year_month_day
 from tests.support.tables import assert_same_rows, published, read_rows, run_sql, write_tables
 
@@ -294,7 +295,8 @@ def land(folder, files: dict[str, bytes]) -> str:
 def test_a_stopped_or_repeated_load_neither_loses_nor_doubles_a_record(spark, tmp_path):
     def load(files: dict[str, bytes]) -> list[tuple]:
         ledger = ingest_landing_folder(spark, "unused", land(tmp_path / "in", files), str(tmp_path / "store"))
-        return [(row.file_id, row.outcome, row.line_no, row.raw_text) for row in sorted(ledger.collect())]
+        names = dict(list_deliveries(spark, str(tmp_path / "store")).select("number", "name").collect())
+        return sorted((names[row.file_id], row.outcome, row.line_no, row.raw_text) for row in ledger.collect())
 
     # Made-up downloads. The first has a record that is too long, and comes again later.
     first = b'County\r\nAsh\r\n"two\nlines",2\r\n'
@@ -307,7 +309,7 @@ def test_a_stopped_or_repeated_load_neither_loses_nor_doubles_a_record(spark, tm
         ("cases/c.csv", "loaded", 3, None),
         ("tracking/t", "loaded", 1, None),
     ]
-    (tmp_path / "store/files/load=1/_SUCCESS").unlink()
+    (tmp_path / "store/_manifest/000000000002.json").unlink()
     assert load({}) == load({}) == ledger
 
     store = LandingStore(spark, str(tmp_path / "store"))
