@@ -10,13 +10,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from panelspark.jobs import JOBS
+from panelspark.plans.county.reload import reload_county_download
+from panelspark.plans.dashboard.refresh import release_downloads
+from panelspark.plans.landing.download import load_download
 from panelspark.plans.landing.ingest import ingest_downloads
+from panelspark.plans.state.corrections import audit_corrections, corrected_trends
 from panelspark.session import build_session
+from panelspark.sources.manifest import list_deliveries
+from panelspark.sources.releases import list_releases, roll_back
 from panelspark.sources.sinks import write_csv
 
+# The commands that need more, or something else, than the input tables.
+_FILE_COMMANDS = [
+    *(release_downloads, ingest_downloads, reload_county_download, load_download, list_deliveries),
+    *(corrected_trends, audit_corrections, list_releases, roll_back),
+]
+
 # How an option is read, by the annotation of the job's parameter. Other parameters are for Python callers.
 _OPTION_KINDS = {
     "str": {},
+    "str | DataFrame": {},
     "int": {"type": int},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
@@ -42,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="panelspark", description="Run a panelspark job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (ingest_downloads, *JOBS.values()):
+    for job in (*_FILE_COMMANDS, *JOBS.values()):
         _add_command(commands, job)
     return parser
 

@@ -18,6 +18,8 @@ from panelspark.workspace import checkpoint, stage
 # Spark numbers output files with five digits. Beyond that, name order would not be partition order.
 MAX_RANGES = 100_000
 
+_SPAN_BITS = 16
+
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort a table into ranges and number its rows from 1. The result keeps that order, partition after partition.
@@ -55,6 +57,18 @@ def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wei
     return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, total.alias(name))
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str) -> DataFrame:
+    """Add the ``value``, never null itself, of the row of the same ``keys`` that has the next lower ``position``.
+
+    A large group is taken in spans of positions, and each span is handed the last value of the one before.
+    """
+    spanned = rows.withColumn("_span", F.shiftright(position, _SPAN_BITS))
+    ends = spanned.groupBy(*keys, "_span").agg(F.max_by(value, position).alias(name))
+    handed_on = ends.withColumn(name, F.lag(name).over(Window.partitionBy(*keys).orderBy("_span")))
+    previous = F.lag(value).over(Window.partitionBy(*keys, "_span").orderBy(position))
+    return spanned.join(handed_on, [*keys, "_span"]).select(*rows.columns, F.coalesce(previous, name).alias(name))
+
+
 def rank_average(rows: DataFrame, score: str, tie_order: Sequence[str], name: str) -> DataFrame:
     """Rank by descending ``score`` from 1. Equal scores share the mean of their positions.
 

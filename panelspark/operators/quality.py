@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from panelspark.functions.numbers import ratio, sum_or_zero
@@ -51,18 +51,6 @@ def panel_key_share(reports: DataFrame, panel: Panel) -> DataFrame:
     return day_set_share(day_sets(reports, panel))
 
 
-def join_share(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The ``distinct_share`` that the inner join of two tables would have, from counts and without making the pairs."""
-
-    def counts(table: DataFrame, side: str) -> DataFrame:
-        per_key = table.groupBy(*table.columns).count().groupBy(key)
-        return per_key.agg(F.sum("count").alias(f"{side}_rows"), F.count("*").alias(f"{side}_distinct"))
-
-    both = counts(left, "left").join(counts(right, "right"), key)
-    pairs = both.selectExpr("left_rows * right_rows AS n_rows", "left_distinct * right_distinct AS n_distinct")
-    return _share(pairs, sum_or_zero("n_distinct"))
-
-
 def key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many keys there are, how many repeat, and how many of those repeat with other values.
 
@@ -90,27 +78,57 @@ def approx_key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("approx_share", ratio("approx_keys", "n_rows"))
 
 
+def report_counts(label: str, n_rows: int, n_distinct: int) -> Row:
+    """Log the two counts of a ``distinct_share`` that are known already, and return them as its row."""
+    found = Row(n_rows=n_rows, n_distinct=n_distinct, distinct_share=n_distinct / n_rows if n_rows else None)
+    log.info("%s: %d in all, %d distinct, share %s", label, *found)
+    return found
+
+
 def report(share: DataFrame, label: str) -> Row:
     """Compute and log a ``distinct_share`` or a ``panel_key_share``."""
     found = share.first()
-    log.info("%s: %d in all, %d distinct, share %s", label, found.n_rows, found.n_distinct, found.distinct_share)
-    return found
+    return report_counts(label, found.n_rows, found.n_distinct)
 
 
-def require_unique(share: DataFrame, label: str) -> Row:
-    """Report a share, and raise if it shows any repeat."""
-    found = report(share, label)
+def _without_repeats(found: Row, label: str) -> Row:
     if found.n_rows != found.n_distinct:
         raise DataQualityError(f"{label}: only {found.n_distinct} of {found.n_rows} are distinct")
     return found
 
 
-def require_same_count(before: DataFrame, after: DataFrame, label: str, weight: str | None = None) -> None:
-    """Raise if a step that should keep every row has added or lost some.
+def require_unique(share: DataFrame, label: str) -> Row:
+    """Report a share, and raise if it shows any repeat."""
+    return _without_repeats(report(share, label), label)
 
-    Where each row of ``after`` stands for many, ``weight`` names the column with their number.
-    """
-    expected, (found,) = before.count(), after.agg(sum_or_zero(weight or F.lit(1))).first()
+
+class KeyWatch:
+    """The ``panel_key_share`` of a finished panel, taken while it is written and from the order that it has anyway."""
+
+    def __init__(self, panel: Panel):
+        self.panel, self._observation = panel, Observation()
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written next."""
+        is_repeat = self.panel.lag(self.panel.order).eqNullSafe(F.col(self.panel.order))
+        counts = F.count("*").alias("n_rows"), F.count_if(~F.col("_is_repeat")).alias("n_distinct")
+        return rows.withColumn("_is_repeat", is_repeat).observe(self._observation, *counts).drop("_is_repeat")
+
+    def require_unique(self, label: str) -> Row:
+        """After the write: report the share, and raise if it shows any repeat."""
+        return _without_repeats(report_counts(label, **self._observation.get), label)
+
+
+def require_equal_counts(label: str, expected: int, found: int) -> None:
+    """Raise if a step that should keep every row has added or lost some."""
     log.info("%s: %d rows in, %d rows out", label, expected, found)
     if found != expected:
         raise DataQualityError(f"{label}: {expected} rows became {found}")
+
+
+def require_same_count(before: DataFrame, after: DataFrame, label: str, weight: str | None = None) -> None:
+    """Count two tables for ``require_equal_counts``.
+
+    Where each row of ``after`` stands for many, ``weight`` names the column with their number.
+    """
+    require_equal_counts(label, before.count(), after.agg(sum_or_zero(weight or F.lit(1))).first()[0])

@@ -70,7 +70,12 @@ def complete_dates(reports: DataFrame, panel: Panel, at_least: int, count_as: st
     return dates.where(F.col(count_as) >= at_least)
 
 
+def last_dates(measures: Mapping[str, str], date: str = "date") -> dict[str, Column]:
+    """Aggregates: for each ``{feed: column}`` of ``measures``, the last date with a value; null if it never has one."""
+    return {feed: F.max(F.when(F.isnotnull(column), F.col(date))) for feed, column in measures.items()}
+
+
 def last_reported(rows: DataFrame, measures: Mapping[str, str], date: str = "date") -> DataFrame:
-    """For each ``{feed: column}`` of ``measures``, the ``last_date`` with a value; null if it never has one."""
-    last_dates = [F.max(F.when(F.isnotnull(column), F.col(date))).alias(feed) for feed, column in measures.items()]
-    return rows.agg(*last_dates).unpivot([], list(measures), "feed", "last_date")
+    """The ``last_dates`` as one row per ``feed``."""
+    aggregates = (last.alias(feed) for feed, last in last_dates(measures, date).items())
+    return rows.agg(*aggregates).unpivot([], list(measures), "feed", "last_date")

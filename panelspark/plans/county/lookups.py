@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.codes import place_code, zero_pad
 from panelspark.functions.labels import label_winner
-from panelspark.functions.numbers import ratio, to_number, to_whole_number
+from panelspark.functions.numbers import ratio, sum_or_zero, to_number, to_whole_number
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.ordering import tail
-from panelspark.operators.quality import distinct_share
+from panelspark.operators.quality import report_counts
 from panelspark.operators.steps import drop_missing
 from panelspark.sources.tables import LINE_NO, read_table
+from panelspark.workspace import stage_observed
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +46,13 @@ def coded_rows(lookups: DataFrame, *sources: str) -> DataFrame:
     return rows.withColumn("code", spelling).withColumn("code", place_code("code"))
 
 
-def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
-    """One row per ``code`` that any of the files lists, with what each file's first row for it says.
-
-    ``in_<source>`` tells whether that file lists the code. The files are conformed by one aggregation, so
-    a feed needs a single join to get them all, and repeated lookup rows cannot multiply its rows.
-    """
+def _conform(coded: DataFrame, sources: Sequence[str], *further: Column) -> DataFrame:
     columns = []
     for source in sources:
         line_in_source = F.when(F.col("source") == source, F.col(LINE_NO))
         columns.append((F.count(line_in_source) > 0).alias(f"in_{source}"))
         columns += [F.min_by(name, line_in_source).alias(name) for name in DESCRIPTIONS[source]]
-    profiles = drop_missing(coded_rows(lookups, *sources), "code").groupBy("code").agg(*columns)
+    profiles = coded.groupBy("code").agg(*columns, *further)
 
     if POPULATION in sources:
         profiles = profiles.withColumn("pop", to_whole_number("popestimate2019"))
@@ -66,6 +63,36 @@ def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
     return profiles
 
 
+def county_profiles(lookups: DataFrame, *sources: str) -> DataFrame:
+    """One row per ``code`` that any of the files lists, with what each file's first row for it says.
+
+    ``in_<source>`` tells whether that file lists the code. The files are conformed by one aggregation, so
+    a feed needs a single join to get them all, and repeated lookup rows cannot multiply its rows.
+    """
+    return _conform(drop_missing(coded_rows(lookups, *sources), "code"), sources)
+
+
+def counted_profiles(lookups: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
+    """All ``county_profiles``, staged, and from that same write each file's share of distinct rows.
+
+    Rows are the same if they have the same code and say the same about it.
+    """
+    own = {source: F.col("source") == source for source in SOURCES}
+    said = [F.when(own[source], F.col(name)).alias(name) for source in SOURCES for name in DESCRIPTIONS[source]]
+    alike = coded_rows(lookups, *SOURCES).groupBy("source", "code", *said)
+    entries = alike.agg(F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("n_rows"))
+    counts = {f"{source}_rows": F.sum(F.when(is_own, F.col("n_rows"))) for source, is_own in own.items()}
+    counts |= {f"{source}_distinct": F.count_if(is_own) for source, is_own in own.items()}
+
+    conformed = _conform(entries, SOURCES, *(count.alias(name) for name, count in counts.items()))
+    profiles, found = stage_observed(conformed, "county_profiles", **{name: sum_or_zero(name) for name in counts})
+    shares = {
+        source: report_counts(f"{source} lookup rows", found[f"{source}_rows"], found[f"{source}_distinct"])
+        for source in SOURCES
+    }
+    return drop_missing(profiles, "code").drop(*counts), shares
+
+
 def join_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the profile of each row's ``code``.
 
@@ -76,11 +103,6 @@ def join_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return join_lookup(spread, profiles.withColumnRenamed("code", "_code"), "_code").drop("_code")
 
 
-def lookup_share(lookups: DataFrame, source: str) -> DataFrame:
-    """The ``distinct_share`` of one file's rows, by their code and what they say about it."""
-    return distinct_share(coded_rows(lookups, source).select("code", *DESCRIPTIONS[source]))
-
-
 def county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup of names, population, metro area and density for every code of the population file."""
     lookups = read_table(spark, data_dir, "county_lookups")

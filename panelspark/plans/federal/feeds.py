@@ -31,19 +31,19 @@ POSITIVE, NEGATIVE = "Positive", "Negative"
 OUTCOMES = (POSITIVE, NEGATIVE, "Inconclusive")
 
 
-def _date_of(feed_name: str) -> Column:
+def date_of(feed_name: str) -> Column:
     column, layouts = DATE_SPELLINGS[feed_name]
     return parse_date(column, *layouts)
 
 
 def _dated(feed: DataFrame, feed_name: str) -> DataFrame:
-    return drop_missing(feed.withColumn("date", _date_of(feed_name)), "date")
+    return drop_missing(feed.withColumn("date", date_of(feed_name)), "date")
 
 
 def latest_date(feed: DataFrame, feed_name: str) -> Column:
     """The last readable date that a feed names, null if there is none. Each spelling is read only once."""
     column, _ = DATE_SPELLINGS[feed_name]
-    return overall_max(feed.select(column).distinct(), _date_of(feed_name))
+    return overall_max(feed.select(column).distinct(), date_of(feed_name))
 
 
 def dated_cases(case_death: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def dated_history(hospital_history: DataFrame) -> DataFrame:
 
 def download_rows(hospital_daily: DataFrame) -> DataFrame:
     """All provisional hospital rows with the ``date`` that they describe, null if it can't be read."""
-    described_day = F.date_add(_date_of("hospital_daily"), CUTOFF_DAYS)
+    described_day = F.date_add(date_of("hospital_daily"), CUTOFF_DAYS)
     return hospital_daily.withColumn("date", described_day).withColumnRenamed(BEDS, HOSPITALIZED)
 
 

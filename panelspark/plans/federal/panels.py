@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.numbers import ratio, row_total
-from panelspark.operators.dedupe import first_per_key
-from panelspark.operators.quality import panel_key_share, report
+from panelspark.functions.numbers import ratio, row_total, sum_or_zero
+from panelspark.operators.quality import report_counts
 from panelspark.operators.recency import complete_dates, overall_max
 from panelspark.operators.reshape import pivot_wider
-from panelspark.plans.federal.feeds import OUTCOMES, STATE, dated_cases, dated_tests, latest_date
+from panelspark.plans.federal.feeds import OUTCOMES, STATE, date_of, dated_tests, latest_date
 from panelspark.sources.tables import LINE_NO, read_table
-from panelspark.workspace import stage
+from panelspark.workspace import stage_observed
 
 # A date counts as reported once this many states have a row for it.
 MIN_STATES = 5
@@ -44,14 +43,31 @@ def spread_tests(lab_tests: DataFrame) -> DataFrame:
     )
 
 
-def smooth_cases(reports: DataFrame, min_states: int = MIN_STATES) -> DataFrame:
+def first_case_reports(case_death: DataFrame) -> tuple[DataFrame, Row]:
+    """The first report of each state and readable day, staged, and the share of distinct keys as they are spelt."""
+    first = [F.min(LINE_NO).alias(LINE_NO), *(F.min_by(count, LINE_NO).alias(count) for count in _CASE_COUNTS)]
+    spelt = case_death.groupBy("state", "submission_date").agg(*first, F.count("*").alias("n_rows"))
+    dated = spelt.groupBy("state", date_of("case_death").alias("date"))
+    days, found = stage_observed(
+        dated.agg(*first, F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_spellings")),
+        "case_reports",
+        n_reports=sum_or_zero("n_rows"),
+        n_spellings=sum_or_zero("n_spellings"),
+        n_dated=sum_or_zero(F.when(F.isnotnull("date"), F.col("n_rows"))),
+        n_days=F.count("date"),
+    )
+    report_counts("federal case feed keys", found.n_dated, found.n_days)
+    spelt_keys = report_counts("federal case keys as spelt", found.n_reports, found.n_spellings)
+    return days.where(F.isnotnull("date")).select(*STATE.row_key, *_CASE_COUNTS), spelt_keys
+
+
+def smooth_cases(days: DataFrame, min_states: int = MIN_STATES) -> DataFrame:
     """One row per state and sufficiently reported day. The averages come first, so dropped days still feed them."""
-    days = first_per_key(reports, STATE.row_key, LINE_NO).select(*STATE.row_key, *_CASE_COUNTS)
     smoothed = days.withColumns(
         {"new_case_7d_avg": STATE.moving_mean("new_case"), "new_death_7d_avg": STATE.moving_mean("new_death")}
     )
     # One row per calendar day, however many states there are.
-    reported = complete_dates(reports, STATE, min_states, "n_states")
+    reported = complete_dates(days, STATE, min_states, "n_states")
     kept = smoothed.join(F.broadcast(reported), "date")
     return kept.select(*smoothed.columns, "n_states", overall_max(reported).alias("case_death_date"))
 
@@ -63,6 +79,5 @@ def testing_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_death_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed federal cases and deaths per state, without the dates on which too few states reported."""
-    reports = stage(dated_cases(read_table(spark, data_dir, "case_death")), "dated_cases")
-    report(panel_key_share(reports, STATE), "federal case feed keys")
-    return smooth_cases(reports)
+    days, _ = first_case_reports(read_table(spark, data_dir, "case_death"))
+    return smooth_cases(days)

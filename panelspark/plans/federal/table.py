@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +12,42 @@ from pyspark.sql import functions as F
 from panelspark.functions.labels import indicator
 from panelspark.functions.numbers import ratio_or_zero
 from panelspark.functions.patches import fill_zero_until
-from panelspark.operators.joins import align_panels, join_lookup, stack
-from panelspark.operators.quality import distinct_share, panel_key_share, report, require_unique
-from panelspark.operators.recency import last_reported, overall_max
+from panelspark.operators.joins import align_panels, join_lookup
+from panelspark.operators.quality import KeyWatch
+from panelspark.operators.recency import last_dates
 from panelspark.plans.federal import hospitals
-from panelspark.plans.federal.feeds import HOSPITALIZED, STATE, dated_cases
-from panelspark.plans.federal.panels import smooth_cases, spread_tests, with_test_averages
+from panelspark.plans.federal.feeds import HOSPITALIZED, STATE
+from panelspark.plans.federal.panels import (
+    case_death_panel,
+    first_case_reports,
+    smooth_cases,
+    testing_panel,
+    with_test_averages,
+)
 from panelspark.plans.reports import save_report
 from panelspark.plans.state.lookups import states_by_code
-from panelspark.sources.sinks import write_csv
+from panelspark.sources.panel_store import PanelStore
+from panelspark.sources.releases import Release
 from panelspark.sources.tables import literal_table, read_table, read_with_extras
-from panelspark.workspace import new_folder, run_together, stage
+from panelspark.workspace import new_folder, stage_observed
 
 log = logging.getLogger(__name__)
 
+# The jobs that build the three panels. The first decides which rows the table has.
+PANELS = {"cases": case_death_panel, "testing": testing_panel, "hospital": hospitals.hospital_panel}
+
 _LATEST_KNOWN = {"last_hosp": HOSPITALIZED, "last_case_7d": "new_case_7d_avg", "last_death_7d": "new_death_7d_avg"}
 _ADDED_COLUMNS = ["hosp_date", "state_name", "region", "population", "max_date_ind", *_LATEST_KNOWN]
 
 
-def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame) -> DataFrame:
+def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame, test_date: datetime.date | None) -> DataFrame:
     """Make the merged panels ready for charts.
 
-    A day without test results counts as one without tests for as long as the testing feed reaches, and the
+    A day without test results counts as one without tests through ``test_date``, the end of that feed, and the
     test averages are taken again over those zeros. The ``last_*`` columns are never empty for a state that
     has reported at all.
     """
-    filled = merged.withColumn("test_date", overall_max(merged, "test_date")).withColumns(
+    filled = merged.withColumn("test_date", F.lit(test_date).cast("date")).withColumns(
         {measure: fill_zero_until(measure, "test_date") for measure in ("new_tests", "new_tests_positive")}
     )
     smoothed = with_test_averages(filled).withColumns(
@@ -52,69 +64,99 @@ def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame) -> DataFrame:
     return join_lookup(smoothed, states, "state").select(*merged.columns, *_ADDED_COLUMNS, *hex_map)
 
 
-def _publish(
-    spark: SparkSession, data_dir: str, snapshots: DataFrame, output_dir: str
-) -> tuple[DataFrame, list[tuple[str, Row]]]:
-    """Merge, check and write the table, with provisional hospital rows from ``snapshots``. Also returns its figures."""
-    case_death = read_table(spark, data_dir, "case_death")
-    cases, spelt_keys = run_together(
-        spark,
-        lambda: stage(dated_cases(case_death), "dated_cases"),
-        lambda: report(distinct_share(case_death.select("state", "submission_date")), "federal case keys as spelt"),
-    )
-    panels = align_panels(
-        smooth_cases(cases),
-        spread_tests(read_table(spark, data_dir, "lab_tests")),
-        hospitals.extend_history(read_table(spark, data_dir, "hospital_history"), snapshots),
-        on=STATE.row_key,
-    )
-    merged, _ = run_together(
-        spark,
-        lambda: stage(panels, "federal_panels"),
-        lambda: report(panel_key_share(cases, STATE), "federal case feed keys"),
-    )
-    table = stage(fill_and_smooth(merged, read_with_extras(spark, data_dir, "state_lookups")), "federal_table")
-    require_unique(panel_key_share(table, STATE), "federal table keys")
-    write_csv(table, f"{output_dir}/federal")
-    return table, [("case_death_keys", spelt_keys)]
+def _release_table(
+    release: Release, data_dir: str, merged: DataFrame, test_date: datetime.date | None
+) -> tuple[DataFrame, Row]:
+    """Finish, check and write the table. Also returns the last date of its ``cases`` and its ``testing``."""
+    table = fill_and_smooth(merged, read_with_extras(release.spark, data_dir, "state_lookups"), test_date)
+    keys = KeyWatch(STATE)
+    found = release.write("federal", keys.on(table), **last_dates({"cases": "new_case", "testing": "new_tests"}))
+    keys.require_unique("federal table keys")
+    return table, found
+
+
+def _merge_feeds(
+    spark: SparkSession, data_dir: str, snapshots: DataFrame
+) -> tuple[DataFrame, datetime.date | None, Row]:
+    """The three panels side by side and staged, the testing feed's last date, and the case feed's share of keys."""
+    cases, spelt_keys = first_case_reports(read_table(spark, data_dir, "case_death"))
+    beds = hospitals.extend_history(read_table(spark, data_dir, "hospital_history"), snapshots)
+    panels = align_panels(smooth_cases(cases), testing_panel(spark, data_dir), beds, on=STATE.row_key)
+    merged, found = stage_observed(panels, "federal_panels", test_date=F.max("test_date"))
+    return merged, found.test_date, spelt_keys
 
 
 def federal_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the case, testing and hospital feeds per state and day, and publish them in ``<output_dir>/federal``.
+    """Merge the case, testing and hospital feeds per state and day, and release them in ``output_dir`` as ``federal``.
 
     Provisional hospital rows come from the downloads in ``data_dir`` alone; ``federal_daily_run`` keeps a store.
     """
-    output_dir = output_dir or new_folder(spark, "federal_table")
     snapshots = hospitals.surviving_downloads(read_table(spark, data_dir, "hospital_daily"))
-    table, figures = _publish(spark, data_dir, snapshots, output_dir)
-    save_report(spark, output_dir, "federal", figures)
+    merged, test_date, spelt_keys = _merge_feeds(spark, data_dir, snapshots)
+    with Release(spark, output_dir or new_folder(spark, "federal_table")) as release:
+        table, _ = _release_table(release, data_dir, merged, test_date)
+        save_report(release, "federal", [("case_death_keys", spelt_keys)])
     return table
 
 
-def federal_daily_run(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
+def federal_table_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    refresh: Sequence[str] = tuple(PANELS),
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Save the hospital downloads, publish the federal table from all snapshots, and say how fresh each feed is.
+    """Release the federal table from stored panels, rebuilding only those whose feeds have changed.
 
-    ``store_dir`` carries the snapshots from run to run, so ``data_dir`` need hold only the newest download.
-    Running again, also after a stop, gives the same store, table and report. The report is saved, with the recent
-    national hospital totals, in ``<output_dir>/reports/federal``.
+    The feeds are published at different hours. ``refresh`` names those to read again, of ``cases``, ``testing`` and
+    ``hospital``; one that the store lacks is built in any case. The panels lie in ``n_buckets`` buckets by state, so
+    merging and smoothing them shuffles nothing.
     """
+    if unknown := set(refresh) - set(PANELS):
+        raise ValueError(f"There is no panel {', '.join(sorted(unknown))}.")
+    store = PanelStore(spark, f"{store_dir or new_folder(spark, 'federal_store')}/panels", STATE, n_buckets)
+    stale = [name for name in PANELS if name in refresh or name not in store]
+    store.replace({name: PANELS[name](spark, data_dir) for name in stale})
+
+    cases, tests, beds = map(store.read, PANELS)
+    (test_date,) = tests.join(cases, STATE.row_key, "left_semi").agg(F.max("test_date")).first()
+    with Release(spark, output_dir or new_folder(spark, "federal_table")) as release:
+        table, found = _release_table(release, data_dir, align_panels(cases, tests, beds, on=STATE.row_key), test_date)
+        save_report(release, "federal", [(f"last_{feed}", Row(date=found[feed])) for feed in ("cases", "testing")])
+    return table
+
+
+def publish_federal_run(release: Release, data_dir: str, store_dir: str | None) -> dict[str, datetime.date | None]:
+    """Save the hospital downloads, and add ``federal`` and its report to a release. Returns each feed's last date."""
+    spark = release.spark
     store_dir = store_dir or new_folder(spark, "federal_store")
     snapshots = hospitals.save_and_replay(read_table(spark, data_dir, "hospital_daily"), store_dir)
-    history = read_table(spark, data_dir, "hospital_history")
-    provisional = stage(hospitals.provisional_rows(snapshots, history), "provisional_rows")
-
-    output_dir = output_dir or new_folder(spark, "federal_daily_run")
-    table, figures = _publish(spark, data_dir, provisional, output_dir)
-    freshness = stack(
-        last_reported(table, {"cases": "new_case", "testing": "new_tests"}),
-        last_reported(provisional, {"hospital": HOSPITALIZED}),
-    )
-    # One row for each of a few days, and one for each feed.
-    days, feeds = run_together(spark, hospitals.national_totals(provisional).collect, freshness.collect)
-    for day in sorted(days):
+    provisional = hospitals.provisional_rows(snapshots, read_table(spark, data_dir, "hospital_history"))
+    provisional, beds = stage_observed(provisional, "provisional_rows", **last_dates({"hospital": HOSPITALIZED}))
+
+    merged, test_date, spelt_keys = _merge_feeds(spark, data_dir, provisional)
+    _, found = _release_table(release, data_dir, merged, test_date)
+    figures = [("case_death_keys", spelt_keys)]
+    # One row for each of a few days.
+    for day in sorted(hospitals.national_totals(provisional).collect()):
         log.info("%s: %d patients in hospital, from %d rows of %d states", *day)
         figures.append(("hospital_total", Row(date=day.date, currently_hospitalized=day[HOSPITALIZED])))
-    save_report(spark, output_dir, "federal", figures + [(f"last_{feed}", Row(date=date)) for feed, date in feeds])
-    return literal_table(spark, (feed.asDict() for feed in feeds), "feed string, last_date date")
+    feeds = {"cases": found.cases, "testing": found.testing, "hospital": beds.hospital}
+    save_report(release, "federal", figures + [(f"last_{feed}", Row(date=date)) for feed, date in feeds.items()])
+    return feeds
+
+
+def federal_daily_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Save the hospital downloads, release the federal table from all snapshots, and say how fresh each feed is.
+
+    ``store_dir`` carries the snapshots from run to run, so ``data_dir`` need hold only the newest download.
+    Running again, also after a stop, gives the same store, table and report. The report is released, with the recent
+    national hospital totals, as ``reports/federal``.
+    """
+    with Release(spark, output_dir or new_folder(spark, "federal_daily_run")) as release:
+        feeds = publish_federal_run(release, data_dir, store_dir)
+    rows = ({"feed": feed, "last_date": date} for feed, date in feeds.items())
+    return literal_table(spark, rows, "feed string, last_date date")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.dates import date_from_digits
@@ -22,6 +22,8 @@ from panelspark.sources.tables import counts_schema
 from panelspark.sources.types import cast_by_name, column_names
 from panelspark.workspace import new_folder, stage
 
+SNAPSHOT_SCHEMA = f"state string, date date, reporting_cutoff_start string, {counts_schema(*HOSPITAL_MEASURES)}"
+
 _FILE = ["file_id", "file_name"]
 _SNAPSHOT_NAME = r"^hosp_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 _POPULATION_COLUMNS = ["sumlev", "region", "division", "state", "county", "stname", "ctyname", "popestimate2019"]
@@ -42,6 +44,11 @@ _TRACKING_COUNTS = [
 ]
 
 
+def snapshot_date(file_name: str) -> Column:
+    """The date in a name of exactly the form ``hosp_yyyy-MM-dd.csv``; null for any other."""
+    return F.regexp_extract(file_name, _SNAPSHOT_NAME, 1).try_cast("date")
+
+
 def _rejects_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_dir or new_folder(spark, 'load')}/rejects"
 
@@ -101,10 +108,8 @@ def read_snapshot_files(
 ) -> DataFrame:
     """Hospital snapshots named ``hosp_<date>.csv``, stacked by column name although their headers drift."""
     files = read_landed(spark, data_dir, landing_dir, "snapshot")
-    schema = f"state string, date date, reporting_cutoff_start string, {counts_schema(*HOSPITAL_MEASURES)}"
-    reports = load_csv_files(files, CSV_FEEDS["snapshot"], schema, output_dir)
-    snapshot_date = F.regexp_extract("file_name", _SNAPSHOT_NAME, 1).try_cast("date")
-    return reports.select("file_id", snapshot_date.alias("snapshot_date"), *reports.drop(*_FILE).columns)
+    reports = load_csv_files(files, CSV_FEEDS["snapshot"], SNAPSHOT_SCHEMA, output_dir)
+    return reports.select("file_id", snapshot_date("file_name").alias("snapshot_date"), *reports.drop(*_FILE).columns)
 
 
 def read_sheet_files(

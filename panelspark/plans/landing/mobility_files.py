@@ -13,7 +13,8 @@ from panelspark.plans.dashboard.mobility import COUNTRY, PLACE_COLUMNS, publish_
 from panelspark.plans.landing.formats import read_landed, split_by_feed
 from panelspark.plans.state.lookups import state_attributes
 from panelspark.sources.landed import name_cells
-from panelspark.sources.sinks import read_published_csv, set_rejects_aside
+from panelspark.sources.releases import Release
+from panelspark.sources.sinks import set_rejects_aside
 from panelspark.sources.types import cast_by_name, infer_types, inferred_schema
 from panelspark.workspace import new_folder, stage
 
@@ -82,7 +83,7 @@ def read_mobility_files(
 def publish_mobility_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Publish the country's records of the mobility files in ``<output_dir>/mobility``, with every column they have.
+    """Release the country's records of the mobility files as ``mobility``, with every column they have.
 
     The result lists the published files cell by cell, as read back, beside each record's state, county and code.
     """
@@ -90,7 +91,8 @@ def publish_mobility_files(
     table, columns = _store(spark, data_dir, landing_dir, output_dir)
     levels = {name: (F.col(name) if name in table.columns else F.lit(None)).cast("string") for name in _LEVELS}
     report = table.withColumns(levels).where(F.col("country_region") == COUNTRY)
-    schema = publish_mobility(report, state_attributes(spark, data_dir), output_dir).schema
+    with Release(spark, output_dir) as release:
+        publish_mobility(report, state_attributes(spark, data_dir), release)
 
     cells = [
         [F.lit(column.name), column.value_as("double", _VALUE_TYPES[:2]), column.value_as("string", _VALUE_TYPES[2:])]
@@ -98,5 +100,5 @@ def publish_mobility_files(
         if column.name not in _LEVELS[1:]
     ]
     listed = _row_per_cell(cells, "column_name string, number_value double, text_value string")
-    published = read_published_csv(spark, f"{output_dir}/mobility", schema).select(*_RECORD, *PLACE_COLUMNS, listed)
+    published = release.published.read("mobility").select(*_RECORD, *PLACE_COLUMNS, listed)
     return published.select(*_RECORD, "column_name", *PLACE_COLUMNS, "number_value", "text_value")

@@ -9,10 +9,12 @@ from panelspark.functions.dates import week_start, weekday_name
 from panelspark.functions.numbers import midpoint, ratio, relative_change
 from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.joins import align_panels
+from panelspark.operators.ordering import number_rows
 from panelspark.operators.panel import WEEK
 from panelspark.plans.federal.feeds import dated_cases
 from panelspark.plans.state.tracking import DAILY_COUNTS, STATE, read_state_days
 from panelspark.sources.tables import LINE_NO, read_table
+from panelspark.workspace import stage
 
 # The rows on either side that make a week around a day.
 _HALF_WEEK = WEEK // 2
@@ -45,6 +47,23 @@ def daily_count_outliers(spark: SparkSession, data_dir: str, factor: int = 5, fl
     return compared.where((F.array_size("around") >= _HALF_WEEK) & far_off).drop("around")
 
 
+def outlier_corrections(spark: SparkSession, data_dir: str, factor: int = 5, floor: int = 20) -> DataFrame:
+    """Draft a table of corrections that sets each of the ``daily_count_outliers`` to its typical count, rounded down.
+
+    Save it, strike out the days that were real, and pass the file to ``state_table`` or ``daily_refresh``.
+    """
+    outliers = stage(daily_count_outliers(spark, data_dir, factor, floor), "outliers")
+    return number_rows(outliers, [*STATE.row_key, "measure"], LINE_NO).select(
+        LINE_NO,
+        F.col("measure").alias("column_name"),
+        F.col("state_abb").alias("code"),
+        F.lit(None).cast("string").alias("name_fragment"),
+        "date",
+        F.floor("typical").cast("string").alias("value"),
+        "reported",
+    )
+
+
 def weekday_reporting_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each state reports on each weekday, as a multiple of the average of the week around that day.
 

@@ -94,6 +94,11 @@ class KeyedTable:
         """The keys that a version wrote: at least those that it changed."""
         return self._scan(self._live_folders(before=version + 1)[:1]).select(*self.keys)
 
+    def changed_by(self, version: int) -> DataFrame:
+        """The keys that a version inserted or replaced, without those that it only carried over."""
+        rows = self._scan(self._live_folders(before=version + 1)[:1])
+        return rows.where((F.col("_version") == version) & ~F.col("_deleted")).select(*self.keys)
+
     def next_version(self) -> int:
         """The version after the newest complete one; 0 for a table that doesn't exist yet."""
         live = self._live_folders()

@@ -2,7 +2,8 @@
 
 Each output is a folder of part files that all tasks write at once. Writing replaces what an earlier run
 left there, so a rerun or a restart never appends. Jobs therefore write only to subfolders that they name
-themselves, never straight to a folder that the caller gave.
+themselves, never straight to a folder that the caller gave. Tables that have readers while they are being
+replaced go through ``releases``.
 """
 
 from __future__ import annotations

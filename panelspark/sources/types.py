@@ -32,11 +32,15 @@ def convert(text: Column, target: DataType) -> Column:
     return text.try_cast(target)
 
 
-def cast_by_name(texts: DataFrame, schema: str) -> DataFrame:
-    """Convert the text columns that ``schema`` names, adding absent ones as null. Others stay as they are."""
+def cast_by_name(texts: DataFrame, schema: str, exported: bool = False) -> DataFrame:
+    """Convert the text columns that ``schema`` names, adding absent ones as null. Others stay as they are.
+
+    Values that were ``exported`` by a cast to text are simply cast back, which also restores ``NaN``.
+    """
     fields = StructType.fromDDL(schema).fields
     absent = {field.name: F.lit(None).cast("string") for field in fields if field.name not in texts.columns}
-    typed = {field.name: convert(F.col(field.name), field.dataType) for field in fields}
+    read = (lambda text, target: text.try_cast(target)) if exported else convert
+    typed = {field.name: read(F.col(field.name), field.dataType) for field in fields}
     return texts.withColumns(absent).withColumns(typed)
 
 

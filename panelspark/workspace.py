@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -90,6 +90,16 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that is like ``spark`` but for some settings. The caller's own session is left as it is."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 

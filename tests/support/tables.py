@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime
+import json
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.sources.tables import SCHEMAS, table_path
+from panelspark.sources.releases import Release
+from panelspark.sources.tables import SCHEMAS, literal_table, table_path
 from panelspark.sql_statements import load_statement
 
 _ARROW_TYPES = {
@@ -62,6 +64,18 @@ def published(folder: Path) -> list[dict]:
     return records
 
 
+def released(output_dir: Path, name: str) -> list[dict]:
+    """The records of a table in the current release, found the way that a reader without Spark would find them."""
+    pointer = json.loads(max((output_dir / "pointers").glob("[0-9]*.json")).read_text())
+    return published(output_dir / pointer[name]["folder"])
+
+
+def release_earlier(spark: SparkSession, output_dir: Path, name: str, column: str, value: str) -> None:
+    """Publish a table of one cell, to stand for the output of an earlier run."""
+    with Release(spark, str(output_dir)) as release:
+        release.write(name, literal_table(spark, [{column: value}], f"{column} string"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of one of the library's ``.sql`` files on an input folder."""
     with duckdb.connect() as connection:

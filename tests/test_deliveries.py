@@ -1,7 +1,6 @@
 """Loads from real folders whose files are overwritten, cut off and sent again. All files are made up for the test."""
 
 import itertools
-import os
 from pathlib import Path
 
 import pytest
@@ -16,17 +15,10 @@ from panelspark.sources.commits import CommitLog, ConcurrentCommitError
 from panelspark.sources.lines import FileLines
 from panelspark.sources.manifest import Manifest, list_deliveries
 from panelspark.sources.tables import read_table
+from tests.support.downloads import deliver, stop
 from tests.support.tables import day, read_rows
 
 HEADER = "date,county,state,fips,cases,deaths\n"
-_SECONDS = itertools.count(1_600_000_000)
-
-
-def deliver(path: Path, text: str | bytes) -> None:
-    """Write a file at a time of its own."""
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode() if isinstance(text, str) else text)
-    os.utime(path, (0, next(_SECONDS)))
 
 
 def reports(*deaths: int) -> str:
@@ -37,10 +29,6 @@ def outcomes(spark, store) -> list[str]:
     return [row.outcome for row in sorted(list_deliveries(spark, str(store)).collect())]
 
 
-def stop(*_, **__):
-    raise InterruptedError
-
-
 class TableLoader:
     """``ingest_downloads`` on one source."""
 

@@ -1,6 +1,7 @@
 """The figures that jobs report and the checks that stop them, on hand-worked tables."""
 
 import datetime
+import inspect
 import logging
 
 import pytest
@@ -12,8 +13,9 @@ from panelspark.plans.county import enrich
 from panelspark.plans.county.lookups import join_profiles
 from panelspark.plans.county.table import county_table
 from panelspark.plans.dashboard.refresh import run_report
+from panelspark.plans.federal import table as federal
 from panelspark.sources.tables import BEDS
-from tests.support.tables import day, published, write_tables
+from tests.support.tables import day, release_earlier, released, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +53,11 @@ def test_jobs_log_their_figures(spark, data, caplog, name, figures):
 
 
 def test_publishing_runs_replace_the_report_beside_their_tables(spark, data, tmp_path):
-    (tmp_path / "reports/federal").mkdir(parents=True)
-    (tmp_path / "reports/federal/part-of-an-earlier-run.csv").write_text("item\nGone\n")
+    release_earlier(spark, tmp_path, "reports/federal", "item", "Gone")
     run_report(spark, data, output_dir=str(tmp_path))
 
     def saved(output: str) -> list[str]:
-        return [" ".join(filter(None, row.values())) for row in published(tmp_path / "reports" / output)]
+        return [" ".join(filter(None, row.values())) for row in released(tmp_path, f"reports/{output}")]
 
     assert saved("counties") == ["metro_lookup 2 1 0.5", "vote_lookup 0 0", "county_keys 4 3 0.75", "county_table 0 0"]
     assert saved("states") == ["state_feed 4 3 0.75", "state_population 8 3 0.375", "state_table 3 3 1.0"]
@@ -65,6 +66,34 @@ def test_publishing_runs_replace_the_report_beside_their_tables(spark, data, tmp
     assert saved("federal") == ["case_death_keys 4 4 1.0", *totals, *last_dates]
 
 
+@pytest.mark.parametrize("name", ["county_table", "state_table", "federal_table"])
+def test_saved_figures_cost_no_job_of_their_own(spark, data, monkeypatch, name):
+    """Besides their writes, the jobs only look for hot keys and number the ranks."""
+    frame, callers = type(spark.range(0)), set()
+
+    def noting(action):
+        def noted(*arguments):
+            callers.add(next(call.function for call in inspect.stack() if "/panelspark/" in call.filename))
+            return action(*arguments)
+
+        return noted
+
+    for action in ("collect", "count"):
+        monkeypatch.setattr(frame, action, noting(getattr(frame, action)))
+    JOBS[name](spark, data)
+    assert callers <= {"is_balanced", "salt_hot_keys", "number_rows"}
+
+
+def test_a_repeated_key_is_seen_in_the_write_and_keeps_the_table_from_its_readers(
+    spark, data_dirs, tmp_path, monkeypatch
+):
+    release_earlier(spark, tmp_path, "federal", "state", "Kept")
+    monkeypatch.setattr(federal, "states_by_code", lambda lookups: stack(lookups, lookups))
+    with pytest.raises(DataQualityError, match="federal table keys"):
+        federal.federal_table(spark, data_dirs["awkward"], str(tmp_path))
+    assert released(tmp_path, "federal") == [{"state": "Kept"}]
+
+
 def test_growth_can_be_taken_against_the_day_before(spark, data):
     table = county_table(spark, data, min_history=3, growth_lag=1)
     assert sorted(table.select("pos_7d_avg", "pos_incr_week").collect()) == [(2.0, None), (3.0, 0.5), (6.0, 1.0)]

@@ -1,8 +1,6 @@
 """What the jobs leave behind: published files and stores, also when they are run again or fail."""
 
 import datetime
-import json
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,46 +13,23 @@ from panelspark.plans.county.series import county_sorted_export
 from panelspark.plans.federal.catch_up import hospital_history_catch_up, open_hospital_store
 from panelspark.plans.federal.table import federal_daily_run
 from panelspark.sources.tables import BEDS, SCHEMAS
-from tests.support.tables import as_table, assert_same_rows, day, published, read_rows, run_sql, write_tables
-
-
-def write_downloads(folder: Path, n_days: int) -> str:
-    """Made-up downloads in the publishers' layouts: one county with 10 new cases a day, and a city without a code."""
-    days = [(day(n), 10 * (n + 1)) for n in range(n_days)]
-    tracking = [
-        {"date": int(f"{date:%Y%m%d}"), "state": state, "fips": fips, "positiveIncrease": 10}
-        for date, _ in [*days, (day(n_days), 0)]
-        for state, fips in (("ME", "23"), ("GU", "66"))
-    ]
-    files = {
-        "county_cases.csv": "date,county,state,fips,cases,deaths\nsoon,Ash,Maine,23001,1,0\n"
-        + "".join(f"{date},Ash,Maine,23001,{total},0\n" for date, total in days)
-        + "".join(f"{date},New York City,New York,,{total},\n" for date, total in days),
-        "state_cases.csv": "date,state,fips,cases\n" + "".join(f"{date},Maine,23,{total}\n" for date, total in days),
-        "tracking.json": json.dumps(tracking),
-        "mobility.csv": "country_region,sub_region_1,sub_region_2,date,workplaces_percent_change_from_baseline\n"
-        "United States,,,2020-07-20,-30\nUnited States,Maine,,2020-07-20,-20\nCanada,,,2020-07-20,-10\n",
-        "population.csv": "STATE,COUNTY,STNAME,CTYNAME,POPESTIMATE2019\n"
-        "23,000,Maine,Maine,5000\n23,001,Maine,Frêne County,2000\n",
-        "metro.csv": "fipscounty,cbsaname,msaname\n23001,Coast,COAST\n23001,Coast,COAST\n",
-        "density.csv": "a,b,c\nTarget Geo Id2,Population,Area in square miles - Total area\n23001,2000,80\n",
-        "election.csv": ",votes_dem,votes_gop,combined_fips\n0,5.0,5.0,23001\n",
-        "regions.csv": "State,State Code,Region,Division\nMaine,ME,Northeast,New England\n",
-        "governors.csv": "state,party\nMaine,republican\n",
-        "tiles.csv": "Row,Column,state\n0,11,Maine\n",
-        "hospital_daily.csv": f"state,reporting_cutoff_start,{BEDS}\nME,2020/07/20,3\n",
-        "plots/7.csv": 'include,geometry,Katha\ny,"[1,\n2]",NA\n',
-    }
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text, encoding="latin-1")
-    return str(folder)
+from tests.support.downloads import write_downloads
+from tests.support.tables import (
+    as_table,
+    assert_same_rows,
+    day,
+    published,
+    read_rows,
+    release_earlier,
+    released,
+    run_sql,
+    write_tables,
+)
 
 
 def test_from_downloads_to_the_dashboard_tables_on_the_command_line(spark, tmp_path, caplog):
     data, output = str(tmp_path / "tables"), tmp_path / "out"
-    (output / "counties").mkdir(parents=True)
-    (output / "counties/part-of-an-earlier-run.csv").write_text("stname\nGone\n")
+    release_earlier(spark, output, "counties", "stname", "Gone")
     main(["ingest_downloads", "--data-dir", data, "--download-dir", write_downloads(tmp_path / "in", n_days=9)])
     main(["daily_refresh", "--data-dir", data, "--output-dir", str(output), "--save", str(tmp_path / "summary")])
 
@@ -63,7 +38,7 @@ def test_from_downloads_to_the_dashboard_tables_on_the_command_line(spark, tmp_p
     assert "county table keys: 18 in all, 18 distinct" in caplog.text
 
     def latest(name: str, *columns: str) -> set[tuple]:
-        return {tuple(map(row.get, columns)) for row in published(output / name) if row.get("max_date_ind") != "No"}
+        return {tuple(map(row.get, columns)) for row in released(output, name) if row.get("max_date_ind") != "No"}
 
     assert latest("counties", "ctyname", "caseper1k", "pos_7d_avg", "pop_density", "msaname", "result2016") == {
         ("Frêne County", "45.0", "10.0", "25.0", "COAST", "Red"),
@@ -92,13 +67,11 @@ def test_a_jobs_parameters_are_its_options():
 
 
 def test_a_failed_check_leaves_the_published_table_alone(spark, data_dirs, tmp_path, monkeypatch):
-    earlier = tmp_path / "counties/part-0.csv"
-    earlier.parent.mkdir()
-    earlier.write_text("stname\nKept\n")
+    release_earlier(spark, tmp_path, "counties", "stname", "Kept")
     monkeypatch.setattr(county_tables, "states_by_name", lambda lookups_with_repeats: lookups_with_repeats)
     with pytest.raises(DataQualityError, match="region lookup"):
         county_tables.county_table(spark, data_dirs["awkward"], str(tmp_path))
-    assert published(earlier.parent) == [{"stname": "Kept"}]
+    assert released(tmp_path, "counties") == [{"stname": "Kept"}]
 
 
 def test_the_sorted_exports_files_hold_the_rows_in_order(spark, data_dirs, tmp_path):
@@ -122,7 +95,7 @@ def test_federal_runs_over_parts_of_the_downloads_add_up_to_one_run_over_all(spa
     assert_same_rows(freshness, run_sql(data_dirs["awkward"], "federal_daily_run"))
     columns = ["state", "date", "currently_hospitalized", "provisional", "hosp_change", "last_hosp"]
     expected = run_sql(data_dirs["awkward"], "federal_table").select(columns).to_pylist()
-    assert sorted([row[name] for name in columns] for row in published(tmp_path / "out/federal")) == sorted(
+    assert sorted([row[name] for name in columns] for row in released(tmp_path / "out", "federal")) == sorted(
         ["" if value is None else str(value) for value in row.values()] for row in expected
     )
 

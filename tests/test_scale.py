@@ -17,7 +17,7 @@ from panelspark.operators.panel import Panel
 from panelspark.plans.county.enrich import SPELLING, attach_places, describe_places
 from panelspark.plans.county.lookups import METRO, SOURCES, county_profiles, join_profiles
 from panelspark.plans.county.series import read_county_days
-from panelspark.plans.county.table import county_trends, with_region_and_vote
+from panelspark.plans.county.table import COUNTY, county_series, county_trends, with_region_and_vote
 from panelspark.sources import landed
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import read_table
@@ -170,9 +170,9 @@ def test_county_reports_take_two_even_shuffles_with_a_large_state_and_many_witho
     data = write_tables(tmp_path, county_cases=[place | {"date": day(n)} for place in spellings for n in range(20)])
     names = ("county_cases", "county_lookups", "state_lookups")
     feed, lookups, states = (read_table(cluster_like, data, name) for name in names)
-    places = with_region_and_vote(describe_places(day_sets(feed, SPELLING), lookups, *SOURCES), states)
+    places = with_region_and_vote(describe_places(day_sets(feed, SPELLING), county_profiles(lookups, *SOURCES)), states)
     staged = stage(places, "places")
-    trends = county_trends(feed, staged, min_history=8, growth_lag=7)
+    trends = county_trends(county_series(feed, staged, COUNTY), min_history=8, growth_lag=7)
 
     assert shuffled_rows(trends).count(30_000) == 2
     assert not re.search(r"hashpartitioning\((stname|code)#\w+, \d+\)", plan_of(trends))
