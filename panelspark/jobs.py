@@ -22,6 +22,7 @@ from panelspark.plans.state import table as state_tables
 from panelspark.streaming import counties as county_streams
 from panelspark.streaming import federal as federal_streams
 from panelspark.streaming import hospitals as hospital_streams
+from panelspark.streaming import snapshot_files
 
 Job = Callable[..., DataFrame]
 
@@ -59,6 +60,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
     ],
     "federal feeds": [
         federal_tables.federal_table,
+        federal_tables.federal_table_from_store,
         panels.testing_panel,
         panels.case_death_panel,
         hospitals.hospital_snapshot_store,
@@ -97,6 +99,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         county_checks.reporting_gaps,
         county_checks.county_state_reconciliation,
         state_checks.daily_count_outliers,
+        state_checks.outlier_corrections,
         state_checks.weekday_reporting_pattern,
         state_checks.tracking_vs_federal,
     ],
@@ -113,6 +116,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         mobility_files.read_mobility_files,
         mobility_files.publish_mobility_files,
         ledger.ingest_landing_folder,
+        snapshot_files.stream_snapshot_files,
     ],
     "maps": [
         plots.plot_layer,

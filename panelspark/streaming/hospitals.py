@@ -10,7 +10,7 @@ from panelspark.operators.recency import newer_than
 from panelspark.plans.federal.feeds import HOSPITAL_MEASURES, HOSPITALIZED, STATE, dated_downloads, dated_history
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.tables import ICU_PATIENTS, LINE_NO, counts_schema, read_table, stream_table
-from panelspark.streaming.runner import catch_up, for_each_batch, keep_first_reports, summarise_first_reports
+from panelspark.streaming.runner import catch_up, first_reports, summarise_first_reports, upsert_aggregate
 from panelspark.workspace import new_folder
 
 _DOWNLOAD_ORDER = ["downloaded_at", LINE_NO]
@@ -50,7 +50,7 @@ def stream_first_report(
     store_dir = store_dir or new_folder(spark, "stream_first_report")
     table = _first_reports(spark, store_dir)
     downloads = dated_downloads(stream_table(spark, data_dir, "hospital_daily", files_per_batch))
-    for_each_batch(downloads, lambda rows, batch: keep_first_reports(table, rows, batch, _DOWNLOAD_ORDER), store_dir)
+    upsert_aggregate(first_reports(downloads, table, _DOWNLOAD_ORDER), table, store_dir)
     return table.read()
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelspark.operators.dedupe import first_per_key
 from panelspark.operators.steps import Step
 from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.types import column_names
 
 
 def catch_up(writer: DataStreamWriter, store_dir: str) -> None:
@@ -37,32 +37,33 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, store_dir: str) ->
     catch_up(writer, store_dir)
 
 
-def keep_first_reports(table: KeyedTable, reports: DataFrame, batch: int, order: Sequence[str]) -> None:
-    """Store the dated reports of a batch that are the first of their key so far, by ``order``.
+def first_reports(reports: DataFrame, table: KeyedTable, order: Sequence[str]) -> DataFrame:
+    """A stream's reports that are the first of their key in ``table`` so far, by ``order``, for use in update mode.
 
-    While reports arrive in that order, each key is written once and never changes.
+    Each key's first report is kept in the state store, and never expires. So a batch costs one lookup per key, however
+    late its reports are, and nothing stored is read. A report carries the time of its batch, which Spark repeats
+    when it repeats the batch, and a key is passed on only by the batch that brought its first report.
     """
-    first = first_per_key(reports, table.keys, *order)
-    rank = F.struct(*order)
-    # A batch mostly covers recent days, and this bound lets the scan skip the files of all earlier ones.
-    recent = table.read(before=batch).where(F.col("date") >= reports.agg(F.min("date")).scalar())
-    stored = recent.select(*table.keys, rank.alias("_stored_rank"))
-    beats_stored = F.col("_stored_rank").isNull() | (rank < F.col("_stored_rank"))
-    table.commit(batch, first.join(stored, list(table.keys), "left").where(beats_stored))
+    values = [name for name in column_names(table.schema) if name not in (*table.keys, *order)]
+    by_key = reports.withColumn("_batch_time", F.current_timestamp()).groupBy(*table.keys)
+    firsts = by_key.agg(F.min(F.struct(*order, "_batch_time", *values)).alias("_first")).select(*table.keys, "_first.*")
+    return firsts.where(F.col("_batch_time") == F.current_timestamp()).drop("_batch_time")
 
 
 def summarise_first_reports(
     reports: DataFrame, order: Sequence[str], firsts: KeyedTable, summarise: Step, summary: KeyedTable, store_dir: str
 ) -> None:
-    """Catch up, keeping each key's first report in ``firsts`` and a summary of those per group in ``summary``.
+    """Catch up, keeping each key's first report in ``firsts`` and a summary of those per day in ``summary``.
 
-    An earlier report that comes late has to take a later one out of its group's figures, which a running sum
-    cannot do. So the groups that a batch touches are summarised again from their first reports.
+    An earlier report that comes late has to take a later one out of its day's figures, which a running sum
+    cannot do. So the days that a batch changes, and only those, are summarised again from their first reports.
     """
+    (date,) = summary.keys
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        keep_first_reports(firsts, rows, batch, order)
-        touched = firsts.written_by(batch).select(*summary.keys).distinct()
-        summary.commit(batch, summarise(firsts.read().join(touched, list(summary.keys), "left_semi")))
+    def apply(changed: DataFrame, batch: int) -> None:
+        firsts.commit(batch, changed)
+        # One row per calendar day, however many reports there are.
+        days = [day for (day,) in firsts.changed_by(batch).select(date).distinct().collect()]
+        summary.commit(batch, summarise(firsts.read().where(F.col(date).isin(days))))
 
-    for_each_batch(reports, apply, store_dir)
+    catch_up(first_reports(reports, firsts, order).writeStream.outputMode("update").foreachBatch(apply), store_dir)

@@ -7,15 +7,20 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelspark.plans.federal.feeds import HOSPITAL_MEASURES
 from panelspark.plans.landing.inspection import landed_file_audit
 from panelspark.plans.landing.ledger import LandingStore, feed_table, ingest_landing_folder
 from panelspark.plans.landing.loaders import read_case_files, read_tracking_json
 from panelspark.plans.landing.mobility_files import publish_mobility_files
+from panelspark.sources.commits import CommitLog
+from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.manifest import list_deliveries
+from panelspark.streaming.snapshot_files import SnapshotStore, stream_snapshot_files
+from tests.support.downloads import deliver, stop
 from tests.support.plain_values import number, strict_json, whole_number, year_month_day
-from tests.support.tables import assert_same_rows, published, read_rows, run_sql, write_tables
+from tests.support.tables import assert_same_rows, read_rows, released, run_sql, write_tables
 
 CSV_FEEDS = ["cases", "snapshot", "sheet", "mobility", "population", "density"]
 READERS = {"empty": lambda _: None, "bigint": whole_number, "double": number, "date": year_month_day, "string": str}
@@ -258,7 +263,7 @@ def test_an_unknown_column_is_published_whatever_its_name(spark, tmp_path):
     cells = publish_mobility_files(spark, data, str(tmp_path / "out")).where("file_id = 1").collect()
     values = {cell.column_name: cell.number_value or cell.text_value for cell in cells}
     assert values == {"country_region": "United States", "parks": 1.5, "state": "open", "file_id": 7}
-    rows = published(tmp_path / "out/mobility")
+    rows = released(tmp_path / "out", "mobility")
     assert [(row["parks"], row["state"]) for row in rows] == [("1.5", "All States"), ("", "All States")]
 
 
@@ -362,3 +367,66 @@ def test_a_landing_folder_is_read_like_the_table(spark, tmp_path):
 
     first, again, broken = sorted(landed_file_audit(spark, "unused", landing_dir=landing).collect())
     assert (first.duplicate_of, again.duplicate_of, broken.status) == (None, first.file_id, "unreadable")
+
+
+def streamed_snapshots(files: list[dict], history: list[dict]) -> list[dict]:
+    newest, delivered, rows, seen = {}, [], [], set()
+    for file in sorted(files, key=lambda file: file["file_id"]):
+        if newest.get(file["file_name"], {}).get("content") != file["content"]:
+            newest[file["file_name"]] = file
+            delivered.append(file)
+    settled_days = set(filter(None, (year_month_day(row["date"]) for row in history)))
+    for file in sorted(delivered, key=lambda file: file["file_name"]):
+        parsed, named = CsvFile(file), re.fullmatch(r"hosp_(\d{4}-\d\d-\d\d)\.csv", file["file_name"], re.ASCII)
+        numbers = [n for n, width in enumerate(parsed.widths, start=1) if width == len(parsed.header)]
+        for record_no, cells in zip(numbers, parsed.accepted, strict=True):
+            state, date = parsed.cell(cells, "state"), year_month_day(parsed.cell(cells, "date"))
+            applies = {"replaced": newest[file["file_name"]] is not file, "undated": date is None}
+            applies |= {"repeat": (state, date) in seen, "settled": date and any(day >= date for day in settled_days)}
+            seen |= set() if applies["replaced"] else {(state, date)}
+            rows.append(
+                {"file_id": file["file_id"], "record_no": record_no, "state": state, "date": date}
+                | {"status": next(filter(applies.get, applies), "provisional")}
+                | {"snapshot_date": named and year_month_day(named[1])}
+                | {"reporting_cutoff_start": parsed.cell(cells, "reporting_cutoff_start")}
+                | {name: whole_number(parsed.cell(cells, name)) for name in HOSPITAL_MEASURES}
+            )
+    return rows
+
+
+@pytest.mark.job("stream_snapshot_files")
+def test_streamed_snapshot_files(result, data_dir):
+    expected = streamed_snapshots(files_of(data_dir, "snapshot"), read_rows(data_dir, "hospital_history"))
+    assert_same_rows(result, expected)
+
+
+def test_a_stream_over_a_folder_sees_overwritten_snapshots_and_resumes_after_stops(spark, tmp_path, monkeypatch):
+    def stop_after(*arguments, commit=KeyedTable.commit):
+        stop(commit(*arguments))
+
+    # Made-up snapshots whose headers drift. The first is emptied, and then delivered again as it was.
+    first = b"state,date,currently_hospitalized\nMN,2021-01-01,1\nMN,2021-01-02,2\n,2021-01-02,3\nshort\n"
+    second = b'date,note,state\n2021/1/2,"a\nb",MN\n2021-01-02,,NA\nsoon,,MN\n2021-01-03,,"cut'
+    runs = [
+        ({"hosp_2021-01-02.csv": first, "hosp_2021-01-03.csv": second}, None),
+        ({"hosp_2021-01-02.csv": b"", "hosp_2021-01-03.csv": second}, (CommitLog, "append", stop)),
+        ({"_late.csv": b"state,date\nMN,2021-01-01", "hosp_2021-01-02.csv": first}, (KeyedTable, "commit", stop_after)),
+    ]
+    history, files = [{"state": "NC", "date": "2021-01-01"}], []
+    data = write_tables(tmp_path / "tables", hospital_history=history)
+
+    def run():
+        return stream_snapshot_files(spark, data, str(tmp_path / "store"), landing_dir=str(tmp_path / "in"))
+
+    for landed, stopped in runs:
+        for name, content in landed.items():
+            deliver(tmp_path / "in/snapshot" / name, content)
+            files.append({"file_id": len(files) + 1, "feed": "snapshot", "file_name": name, "content": content})
+        if stopped:
+            with monkeypatch.context() as stopping, pytest.raises((InterruptedError, StreamingQueryException)):
+                stopping.setattr(*stopped)
+                run()
+        assert_same_rows(run(), streamed_snapshots(files, history))
+
+    rejects = SnapshotStore(spark, str(tmp_path / "store")).rejects.read().select("file_id", "record_no", "reason")
+    assert sorted(rejects.collect()) == [(1, 4, "cell_count"), (2, 4, "unclosed_quote"), (6, 4, "cell_count")]

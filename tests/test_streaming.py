@@ -105,3 +105,20 @@ def test_a_first_report_is_written_once_however_old_its_day(spark, tmp_path):
 
     batches = [written(tmp_path / "store", "first_reports", version) for version in (0, 1)]
     assert [[str(row["date"]) for row in rows] for rows in batches] == [["2021-01-05"], ["2019-01-05"]]
+
+
+def test_a_very_late_report_is_judged_by_the_state_store_and_reads_no_stored_day(spark, tmp_path, monkeypatch):
+    def run(hour: int, line_no: int, *cutoffs: str):
+        download = {"downloaded_at": datetime.datetime(2021, 1, 5, hour), "state": "MN", "line_no": line_no}
+        land(tmp_path / "in", "hospital_daily", [download | {"reporting_cutoff_start": cutoff} for cutoff in cutoffs])
+        return stream_first_report(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+
+    run(5, 1, "2019-01-01", "2019-01-02", "2021-01-01")
+    reads = []
+    monkeypatch.setattr(KeyedTable, "read", lambda table, read=KeyedTable.read: reads.append(table) or read(table))
+    run(6, 2, "2019-01-01")
+    firsts = run(4, 3, "2019-01-02").orderBy("date")
+
+    assert len(reads) == 2, "only the results were read"
+    assert [len(written(tmp_path / "store", "first_reports", version)) for version in range(3)] == [3, 0, 1]
+    assert [row.line_no for row in firsts.collect()] == [1, 3, 1]
