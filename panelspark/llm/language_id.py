@@ -4,20 +4,21 @@ A word that some language is known to use is scored by its log frequency in each
 by the mean over its longest n-grams of which some are known (Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based
 backoff method for language identification", 2016). Words are runs of letters with their marks, in lower case.
 
-Frequencies are counted over all training texts. The model keeps a bounded number of each language's most frequent
-features, so that every task can hold it.
+Every task holds the model, so it is fitted on a bounded sample of the labelled texts. It keeps every word and every
+n-gram of that sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import (
@@ -31,10 +32,16 @@ from panelspark.llm.arrays import (
     split_words,
     text_chunks,
 )
-from panelspark.llm.frames import column_of, stage_and_release
+from panelspark.llm.frames import column_of
+from panelspark.sources.tables import literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+SAMPLE_BYTES = 32 << 20
+
+# Texts are drawn in lots whose sizes double every this many, so that some lots fit the sample at any corpus size.
+_LOTS_PER_DOUBLING = 8
+_MAX_LOTS = 64 * _LOTS_PER_DOUBLING
 
 # The order of a feature is the length of its n-gram, or this for a whole word.
 _WORD = 0
@@ -71,11 +78,12 @@ class _Frequencies:
 
     def __init__(self, entries: pa.Table, languages: list[str]):
         entries = entries.sort_by([("key", "ascending"), ("language", "ascending")])
-        keys, logs = entries["key"].to_numpy(), np.log(entries["share"].to_numpy())
+        keys, counts = entries["key"].to_numpy(), entries["n"].to_numpy()
         self.n_languages = len(languages)
         self.offsets = run_offsets(keys)
         self.keys = pd.Index(keys[self.offsets[:-1]])
         self.languages = pd.Index(languages).get_indexer(entries["language"].to_numpy()).astype(np.int16)
+        logs = np.log(counts / np.bincount(self.languages, counts)[self.languages])
         self.gains = (logs - logs.min(initial=0) + _PENALTY).astype(np.float32)
 
     def mean_gains(self, keys: np.ndarray, owners: np.ndarray, n_words: int) -> np.ndarray:
@@ -155,37 +163,50 @@ def _count_features(labelled: DataFrame, orders: list[int]) -> DataFrame:
     return features.groupBy("language", "order", "key").agg(F.sum("n").alias("n"))
 
 
+def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """Whole rows of each language up to an even share of the bytes, drawn by a hash of their text."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1).cast("double")
+    drawn = labelled.withColumn("lot", F.floor(F.log2(draw + 1) * _LOTS_PER_DOUBLING))
+    sizes = drawn.groupBy("language", "lot").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    lots = sorted(sizes.take(MAX_LANGUAGES * _MAX_LOTS + 1))
+    by_language = [list(own) for _, own in groupby(lots, key=lambda lot: lot.language)]
+    if len(by_language) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+
+    # The small languages come first, and leave what they don't need to the large ones.
+    by_language.sort(key=lambda own: sum(lot.n_bytes for lot in own))
+    chosen, unspent = [], sample_bytes
+    for number, own in enumerate(by_language):
+        share, taken, n_bytes = unspent // (len(by_language) - number), [], 0
+        for lot in own:
+            if n_bytes + lot.n_bytes <= share:
+                taken.append(lot)
+                n_bytes += lot.n_bytes
+        chosen += taken or [min(own, key=lambda lot: lot.n_bytes)]
+        unspent -= n_bytes
+    wanted = literal_table(labelled.sparkSession, (lot.asDict() for lot in chosen), "language string, lot long")
+    return drawn.join(F.broadcast(wanted), ["language", "lot"], "left_semi").drop("lot")
+
+
 def fit_language_model(
     docs: DataFrame,
     text_column: str = "text",
     label_column: str = "lang",
     max_order: int = 4,
-    max_features: int = 1_000_000,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> LanguageModel:
-    """Learn word and n-gram frequencies from all rows with a text and a label. Repeated rows count each time.
+    """Learn the frequency of every word, and of its n-grams up to ``max_order``, from rows with a text and a label.
 
-    The model has at most ``max_features`` entries, shared evenly among the languages and the orders up to
-    ``max_order``. Features that are tied at the cut are all left out. An empty table gives a model without languages.
+    All such rows are used if their texts have at most ``sample_bytes`` in all. Otherwise whole rows are drawn up to
+    that bound, evenly among the languages and alike however the table is partitioned; only a language whose smallest
+    lot of texts exceeds its share goes beyond it. Repeated rows are drawn together, and count each time. An empty
+    table gives a model without languages.
     """
     orders = [_WORD, *range(max_order, 0, -1)]
     labelled = docs.select(column_of(docs, label_column).cast("string"), _valid_text(docs, text_column))
-    counts = stage_and_release(_count_features(labelled.toDF("language", "text").dropna(), orders), "language-counts")
-    languages = sorted(row.language for row in counts.select("language").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values.")
-
-    # The cut is found on the histogram of counts, so that no language's features have to be sorted in one task.
-    # It is one row per language and order, which is safe to broadcast.
-    table = ["language", "order"]
-    n_as_frequent = F.sum("count").over(Window.partitionBy(*table).orderBy(F.desc("n")))
-    histogram = counts.groupBy(*table, "n").count().withColumn("n_as_frequent", n_as_frequent)
-    fits = F.col("n_as_frequent") <= max_features // max(len(languages) * len(orders), 1)
-    cuts = histogram.groupBy(*table).agg(
-        F.min(F.when(fits, F.col("n"))).alias("least"), F.sum(F.col("n") * F.col("count")).alias("total")
-    )
-    kept = counts.join(F.broadcast(cuts), table).where("n >= least")
-    entries = kept.select(*table, "key", (F.col("n") / F.col("total")).alias("share")).toArrow()
-    of_order = {order: entries.filter(pc.equal(entries["order"], order)) for order in orders}
+    counts = _count_features(_sample(labelled.toDF("language", "text").dropna(), sample_bytes), orders).toArrow()
+    languages = sorted(counts["language"].unique().to_pylist())
+    of_order = {order: counts.filter(pc.equal(counts["order"], order)) for order in orders}
     return LanguageModel(languages, {order: _Frequencies(own, languages) for order, own in of_order.items()})
 
 
@@ -218,7 +239,10 @@ def keep_languages(
     min_score: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (default: any learned) with at least ``min_score``."""
+    """The rows, unchanged, that are in one of ``languages`` (default: any learned) with at least ``min_score``.
+
+    Texts that are null or have no letter go. Repeated rows stay or go together, and an empty table stays empty.
+    """
     prediction = _prediction(docs, model, text_column)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return docs.where(prediction["lang_pred"].isin(sorted(wanted)) & (prediction["score"] >= min_score))
