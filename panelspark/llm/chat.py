@@ -4,7 +4,8 @@ Services often log the whole history again with every new turn. A rolling hash n
 and an anti-join keeps the conversations whose own hash is nobody's proper prefix. Only those are rendered.
 
 The rolling hash is the running XOR of two 64-bit hashes of each turn and its position. That can be taken in parts,
-so a conversation of any length is never held by one task. Everything here is built from Spark's own functions.
+and the result has a row per turn, so a conversation of any length is never held by one task. Everything here is built
+from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -106,45 +107,52 @@ def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return stage_and_release(maximal, "maximal-conversations")
 
 
-def _in_order(turns: Column) -> Column:
-    def with_keys(turn: Column) -> Column:
-        return F.struct(*_sort_keys(*(turn[name] for name in _TURN)), turn.alias("content"))
-
-    return F.sort_array(F.transform(turns, with_keys))["content"]
-
-
-def _render(turns: Column, template: ChatTemplate) -> list[Column]:
-    def heading(turn: Column) -> Column:
-        return F.concat(F.lit(template.opening), turn["role"], F.lit(template.after_role))
+def _rendered(template: ChatTemplate) -> Column:
+    ending = F.lit(template.closing + template.after_turn)
+    return F.concat(F.lit(template.opening), "role", F.lit(template.after_role), "text", ending)
 
-    def add_turn(so_far: Column, turn: Column) -> Column:
-        start = so_far["length"] + F.length(heading(turn))
-        end = start + F.length(turn["text"]) + len(template.closing)
-        extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["role"] == template.trained_role, extended).otherwise(so_far["spans"])
-        return F.struct((end + len(template.after_turn)).alias("length"), spans.alias("spans"))
 
-    ending = F.lit(template.closing + template.after_turn)
-    text = F.array_join(F.transform(turns, lambda turn: F.concat(heading(turn), turn["text"], ending)), "")
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<length:long,spans:array<struct<start:long,end:long>>>")
-    return [text.alias("text"), F.aggregate(turns, nothing, add_turn)["spans"].alias("loss_spans")]
+def _part_starts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Where each later part of a long conversation starts in its rendered text."""
+    lengths = turns.where("NOT in_last_part").groupBy(*_PART).agg(F.sum(F.length(_rendered(template))).alias("length"))
+    end = F.sum("length").over(Window.partitionBy("conv_id").orderBy("part"))
+    return lengths.select("conv_id", F.col("part") + 1, end).toDF(*_PART, "part_start")
 
 
 def format_chats(log: DataFrame, template: ChatTemplate = CHATML, part_turns: int = 1024) -> DataFrame:
-    """Render the maximal conversations of a log of ``conv_id, turn, role, text``.
+    """Render the maximal conversations of a log of ``conv_id, turn, role, text``, as one row per turn.
 
     A conversation goes if its roles and texts are the first turns of a longer one. Of equal conversations, that with
-    the smallest id stays, and branches that part ways both stay. Returns ``conv_id, part, n_turns, n_copies, text``
-    and ``loss_spans``: where the trained role's texts lie, with their closing, in code points with exclusive ends.
-    A conversation is one row, unless it has more than ``part_turns`` turns; then its parts, from 0, add up to it.
+    the smallest id stays, and branches that part ways both stay. Returns ``conv_id``, the turn's ``position`` from 0,
+    ``n_turns``, ``n_copies`` and the rendered ``text``. Joined by position, these texts are the conversation's.
+    ``start`` is the turn's place in that, and ``loss_start`` and ``loss_end`` say where a text of the trained role
+    lies, with its closing. All count code points, with exclusive ends.
 
     Turns go by their numbers, which may have gaps, and those without one come last. Ties go by ``ROLE_ORDER`` and
     then by a digest of role and text. Repeated rows count once. A null role is ``unknown``, a null text is empty, and
     no text is cut. Rows without ``conv_id`` are left out. Other columns are ignored, and an empty log gives no rows.
+
+    A task holds at most ``part_turns`` turns of a conversation together, which doesn't change the result.
     """
     if part_turns < 1:
         raise ValueError("A part must hold at least one turn.")
     turns = _in_parts(log, part_turns)
-    kept = turns.join(_maximal_parts(turns, part_turns), _PART).groupBy(*_PART, "n_turns", "n_copies")
-    gathered = kept.agg(_in_order(F.collect_set(F.struct(*_TURN))).alias("turns"))
-    return gathered.select(*_PART, "n_turns", "n_copies", *_render(F.col("turns"), template))
+    parts = _maximal_parts(turns, part_turns).join(_part_starts(turns, template), _PART, "left")
+    kept = turns.drop("in_last_part").repartition(*_PART).distinct().join(parts, _PART)
+    keyed = kept.withColumns(dict(zip(_ORDER, _sort_keys(*map(F.col, _TURN)), strict=True)))
+
+    in_part, length = Window.partitionBy(*_PART).orderBy(*_ORDER), F.length(_rendered(template))
+    placed = keyed.withColumns(
+        {
+            "position": F.col("part") * part_turns + F.row_number().over(in_part) - 1,
+            "end": F.coalesce("part_start", F.lit(0)) + F.sum(length).over(in_part),
+        }
+    )
+    loss_end = F.when(F.col("role") == template.trained_role, F.col("end") - len(template.after_turn))
+    return placed.select(
+        *("conv_id", "position", "n_turns", "n_copies"),
+        _rendered(template).alias("text"),
+        (F.col("end") - length).alias("start"),
+        (loss_end - len(template.closing) - F.length("text")).alias("loss_start"),
+        loss_end.alias("loss_end"),
+    )
