@@ -68,7 +68,7 @@ KINDS = (
     Kind("hex", SECRET, True, "", "[0-9a-f]{24,}", sign=_RUN),
     Kind("phrase", SECRET, False, _setting(_SECRET_NAMES), _ANY_VALUE, f"^.{{1,5}}$|[^{_PLAIN}]", _ASSIGNS),
     Kind("pass", SECRET, False, _setting(_PASS_NAMES), _ANY_VALUE, sign=_ASSIGNS),
-    Kind("url_pass", SECRET, False, r"://[^\s:/@]{1,64}:", r"[^\s/@]{1,128}(?=@)"),
+    Kind("url_pass", SECRET, False, r"://[^\s:/@]++:", r"[^\s/@]++(?=@)"),
     Kind("key", SECRET, False, "", f"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})", "^(?=.*[a-z]).+[A-Z+/]", _RUN),
     Kind("user", IDENTIFIER, False, _setting("user(?:_?name|_?id)?|uid|login|account|client_?id"), _ANY_VALUE),
     Kind("host", ENDPOINT, False, _setting("host(?:name)?|server|endpoint"), _ANY_VALUE),

@@ -115,3 +115,10 @@ def test_redaction_shuffles_only_the_texts_with_a_candidate(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_password_in_an_address_is_found_however_long_it_is(spark):
+    # A made-up login.
+    login = "postgres://" + "User" * 40 + ":{}@db.example/x"
+    redacted = redact_secrets(documents(spark, [(1, login.format("Zq!" * 200))])).first().text
+    assert "Zq!" not in redacted
