@@ -4,30 +4,40 @@ If two sets in a common order overlap by ``a``, their first ``size - a + l`` tok
 Feng, "Can we beat the prefix filtering?", 2012). A longer prefix costs more list entries and leaves fewer candidates,
 and each document picks the length at which the estimated sum of both is least.
 
-Candidate pairs never become rows. Similar documents are gathered into blocks of bounded size, blocks whose prefixes
-share a token are brought together, and each task counts matches, verifies and tallies on its own. A group of ``g``
+Prefixes are matched before any set is moved. Near copies share a home, and the prefixes of a home are merged, so a
+group of copies enters the join on tokens once and candidate pairs of documents never become rows. Only homes that reach
+the demanded number of matches, at sizes that allow a link, are neighbours. Their sets are gathered into blocks of
+bounded size, and each task counts the matches of single documents, verifies and tallies on its own. A group of ``g``
 different near copies still takes ``g * g / 2`` comparisons, because its links are counted, but they are spread evenly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import bounded_slices, from_lists, offsets_of, owners_of, ranges
 from panelspark.llm.frames import bucket_of, column_of, ids_and_texts, spare_name, stage_and_release
 from panelspark.llm.links import TALLY_SCHEMA, LinkTally
-from panelspark.llm.shingles import frequency_of, ordered_sets
+from panelspark.llm.shingles import frequency_of, ordered_sets, token_frequency
 from panelspark.operators.joins import join_lookup
 from panelspark.operators.skew import shuffle_partitions
+from panelspark.sources.tables import counts_schema
 
-# Verifying one token of a candidate costs about this share of reading one entry of an inverted list.
-VERIFY_COST = 0.125
+# Moving and verifying one token of a candidate costs about this share of reading one entry of an inverted list.
+VERIFY_COST = 0.25
+
+# A home is named by this many MinHashes. More would scatter a group of near copies over many homes.
+HOME_HASHES = 2
+
+# In the join on tokens, one that many documents have is salted once for every this many of them.
+DOCUMENTS_PER_SALT = 4096
 
 # However short its documents are, a block holds no more than a task's fair share of them, within these limits.
 MIN_BLOCK_DOCUMENTS, MAX_BLOCK_DOCUMENTS = 64, 1024
@@ -52,44 +62,100 @@ def _ceil_times(sizes: int | np.ndarray, share: Fraction) -> int | np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
-def _shortest_prefix(share: Fraction) -> Column:
-    """The shared tokens among which a set must have a match, if it overlaps another by ``share`` of its size."""
-    overlap = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    return F.slice("tokens", 1, F.greatest(F.size("tokens") - overlap + 1, F.lit(0)).cast("int"))
+def _min_hashes(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each stretch of tokens, a key that similar stretches tend to share."""
+    draws, key = tokens[ranges(starts, lengths)], np.uint64(0)
+    for _ in range(HOME_HASHES):
+        draws = pd.util.hash_array(draws)
+        key = pd.util.hash_array(key + np.minimum.reduceat(draws, offsets_of(lengths)[:-1]))
+    return key.view(np.int64)
+
 
+def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add the ``n_matches`` that each set demands, its prefix lengths ``as_larger`` and ``as_smaller``, and ``home``.
 
-def _home() -> Column:
-    """A key that near copies tend to share: a MinHash of the middle third, where neither edits nor boilerplate lie."""
-    third = (F.size("tokens") / 3).cast("int")
-    middle = F.slice("tokens", third + 1, F.size("tokens") - 2 * third)
-    return F.array_min(F.transform(middle, lambda token: F.xxhash64(token)))
+    The larger set of a linked pair overlaps the other by t of its size, and the smaller by 2t / (1 + t). A home is a
+    key that near copies tend to share: MinHashes of the middle third, where neither edits nor boilerplate lie.
+    """
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sizes, (tokens, offsets) = batch["size"].to_numpy(), from_lists(batch["tokens"])
+            lengths, least = np.diff(offsets), _ceil_times(sizes, threshold)
+            most = _ceil_times(sizes, 2 * threshold / (1 + threshold))
 
-def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Add each set's ``block`` and ``weight``. The sets of one home are salted over as many blocks as they fill."""
-    per_block = min(max(sets.count() // shuffle_partitions(sets), MIN_BLOCK_DOCUMENTS), MAX_BLOCK_DOCUMENTS)
-    sets = sets.withColumn("weight", F.greatest(F.size("tokens"), F.lit(block_tokens // per_block)))
-    homes = sets.groupBy("home").agg(F.ceil(F.sum("weight") / block_tokens).alias("n_blocks"))
-    crowded = stage_and_release(homes.where("n_blocks > 1"), "crowded-homes")
-    salt = bucket_of(F.coalesce("n_blocks", F.lit(1)), "id")
-    return join_lookup(sets, crowded, "home").withColumn("block", F.xxhash64("home", salt))
+            # A set with too few shared tokens to be the smaller one is in no list, and reads none of its own accord.
+            as_smaller, n_matches = np.zeros(len(sizes), np.int64), most - least + 1
+            for row in np.flatnonzero(lengths >= most):
+                as_smaller[row] = adaptive_prefix(frequency_of(tokens[offsets[row] : offsets[row + 1]]), most[row])
+                n_matches[row] = as_smaller[row] - lengths[row] + most[row]
+            n_matches = np.minimum(n_matches, least)
+            as_larger = lengths - least + n_matches
+            home = _min_hashes(tokens, offsets[:-1] + lengths // 3, lengths - 2 * (lengths // 3))
+            added = [n_matches, as_larger, as_smaller, home, _min_hashes(tokens, offsets[:-1], as_larger)]
+            yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *names])
+
+    names = ["n_matches", "as_larger", "as_smaller", "home", "prefix_hash"]
+    return sets.mapInArrow(choose, f"{sets.schema.toDDL()}, {counts_schema(*names)}")
+
+
+def _in_tight_homes(sets: DataFrame) -> DataFrame:
+    """Break up the homes whose sets mostly differ in their prefixes. Those only share a passage, and are no copies."""
+    homes = sets.groupBy("home").agg((F.count("*") >= 2 * F.count_distinct("prefix_hash")).alias("is_tight"))
+    judged = join_lookup(sets, stage_and_release(homes.where("is_tight"), "tight-homes"), "home", salt=True)
+    home = F.when(F.col("is_tight"), F.col("home")).otherwise(F.xxhash64("home", "prefix_hash"))
+    return stage_and_release(judged.withColumn("home", home).drop("is_tight", "prefix_hash"), "shingle-sets")
+
+
+def _neighbours(sets: DataFrame, homes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``one, other``: the pairs of homes whose prefixes match often enough, and whose sizes allow a link."""
+
+    def listed(side: str, prefix: str) -> DataFrame:
+        tokens = F.explode(F.slice("tokens", 1, F.col(prefix).cast("int")))
+        return sets.select(F.col("home").alias(side), tokens.alias("token")).distinct()
+
+    n_salts = F.least(F.ceil(token_frequency("token") / DOCUMENTS_PER_SALT), F.lit(shuffle_partitions(sets)))
+    larger = listed("one", "as_larger").withColumn("salt", bucket_of(n_salts, "one"))
+    smaller = listed("other", "as_smaller").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    pairs = larger.join(smaller, ["token", "salt"]).where("one != other").groupBy("one", "other").count()
 
+    # Each set's prefix holds the one that a lower demand would need, so a pair must meet the lower of its two.
+    limits = homes.select("home", F.struct("n_matches", "smallest", "largest"))
+    pairs = join_lookup(join_lookup(pairs, limits.toDF("one", "a"), "one"), limits.toDF("other", "b"), "other")
+    fits = f"a.largest >= b.smallest AND b.largest * {threshold.denominator} >= a.smallest * {threshold.numerator}"
+    return pairs.where(f"count >= least(a.n_matches, b.n_matches) AND {fits}").select("one", "other")
 
-def _meetings(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+
+def _blocks(homes: DataFrame, neighbours: DataFrame, block_tokens: int) -> DataFrame:
+    """``home, hub, n_blocks`` of the homes that may hold a link. Each moves in with its heaviest neighbour, if heavier.
+
+    So the stragglers of a large group share its blocks, and don't visit each other one by one.
+    """
+    weighed = homes.select(F.col("home").alias("other"), F.struct("weight", "home").alias("hub"))
+    crowded = homes.where("n_sets > 1").selectExpr("home AS one", "home AS other")
+    ends = F.explode(F.array("one", "other"))
+    either_way = neighbours.union(crowded).select("*", ends.alias("home")).select("home", ends.alias("other"))
+    hubs = join_lookup(either_way, weighed, "other").groupBy("home").agg(F.max("hub")["home"].alias("hub"))
+    hubs = stage_and_release(hubs.join(homes.select("home", "weight"), "home"), "hubs")
+    sizes = hubs.groupBy("hub").agg(F.ceil(F.sum("weight") / block_tokens).alias("n_blocks"))
+    return stage_and_release(join_lookup(hubs.drop("weight"), sizes, "hub"), "hub-blocks")
+
+
+def _meetings(sets: DataFrame, places: DataFrame, neighbours: DataFrame, block_tokens: int) -> DataFrame:
     """``block, host, party``: the meetings that each block has to attend so that every possible link is looked at.
 
-    A block meets itself in party -1. Of two blocks that may hold a link, the lighter visits the heavier, and a
-    host's visitors are grouped into parties of about one block's weight.
+    A block meets itself in party -1. Of two blocks of the same hub or of neighbouring ones, the lighter visits the
+    heavier, and a host's visitors are grouped into parties of about one block's weight.
     """
-    # The smaller set of a linked pair overlaps the other by 2t / (1 + t) of its size, and the larger by t.
-    as_smaller = sets.select("block", F.explode(_shortest_prefix(2 * threshold / (1 + threshold))).alias("token"))
-    as_larger = sets.select(F.col("block").alias("other"), F.explode(_shortest_prefix(threshold)).alias("token"))
-    pairs = as_smaller.distinct().join(as_larger.distinct(), "token").where("block != other")
-    pairs = pairs.select(F.least("block", "other").alias("one"), F.greatest("block", "other").alias("other")).distinct()
-
-    blocks = sets.groupBy("block").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_sets"))
-    weighed = blocks.select("block", F.struct("weight", "block"))
-    pairs = join_lookup(join_lookup(pairs, weighed.toDF("one", "a"), "one"), weighed.toDF("other", "b"), "other")
+    blocks = sets.groupBy("hub", "block").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_sets"))
+    blocks = stage_and_release(blocks, "blocks")
+    hub_of = places.select("home", "hub")
+    hubs = join_lookup(join_lookup(neighbours, hub_of.toDF("one", "a"), "one"), hub_of.toDF("other", "b"), "other")
+    hubs = hubs.select(F.least("a", "b"), F.greatest("a", "b")).union(places.select("hub", "hub")).toDF("one", "other")
+
+    weighed = blocks.select("hub", F.struct("weight", "block"))
+    pairs = hubs.distinct().join(weighed.toDF("one", "a"), "one").join(weighed.toDF("other", "b"), "other")
+    pairs = pairs.where("one != other OR a < b")
     visits = pairs.select(F.greatest("a", "b")["block"].alias("host"), F.least("a", "b").alias("guest"))
     seated = F.sum("guest.weight").over(Window.partitionBy("host").orderBy("guest")) - F.col("guest.weight")
     visits = visits.select("host", "guest.block", F.floor(seated / block_tokens).alias("party"))
@@ -99,6 +165,25 @@ def _meetings(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFr
     return away.unionByName(at_home)
 
 
+def sets_to_compare(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+    """The ``ordered_sets`` that may have a link, once for each ``host`` and ``party`` that they must be compared in."""
+    sets = _in_tight_homes(stage_and_release(_with_prefixes(sets, threshold), "prefixed-sets"))
+    per_block = min(max(sets.count() // shuffle_partitions(sets), MIN_BLOCK_DOCUMENTS), MAX_BLOCK_DOCUMENTS)
+    sets = sets.withColumn("weight", F.greatest("size", F.lit(block_tokens // per_block)))
+    homes = sets.groupBy("home").agg(
+        *(F.count("*").alias("n_sets"), F.sum("weight").alias("weight"), F.min("n_matches").alias("n_matches")),
+        *(F.min("size").alias("smallest"), F.max("size").alias("largest")),
+    )
+    neighbours = stage_and_release(_neighbours(sets, homes, threshold), "neighbours")
+    places = _blocks(homes, neighbours, block_tokens)
+
+    sets = join_lookup(sets, places, "home", "inner", salt=True)
+    sets = sets.withColumn("block", F.xxhash64("hub", bucket_of(F.col("n_blocks"), "id")))
+    meetings = stage_and_release(_meetings(sets, places, neighbours, block_tokens), "meetings")
+    attending = sets.join(meetings, "block").withColumn("is_guest", F.col("block") != F.col("host"))
+    return attending.select("host", "party", "is_guest", "id", "size", "n_copies", "tokens")
+
+
 def _prefix_matches(owners: np.ndarray, tokens: np.ndarray, n_hosts: int, n_sets: int) -> np.ndarray:
     """For each guest and host, the prefix tokens that they share, counted along the hosts' inverted lists.
 
@@ -186,11 +271,7 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     share = Fraction(threshold).limit_denominator(1_000_000)
     classes, sets = ordered_sets(ids_and_texts(docs, id_column, text_column), n_words, share, hot_from)
-    sets = _blocks(stage_and_release(sets.withColumn("home", _home()), "shingle-sets"), block_tokens)
-    meetings = stage_and_release(_meetings(sets, share, block_tokens), "meetings")
-
-    attending = sets.join(meetings, "block").withColumn("is_guest", F.col("block") != F.col("host"))
-    attending = attending.select("host", "party", "is_guest", "id", "size", "n_copies", "tokens")
+    attending = sets_to_compare(sets, share, block_tokens)
     tallies = attending.groupBy("host", "party").applyInArrow(lambda rows: _link_meeting(rows, share), TALLY_SCHEMA)
     linked = classes.resolve(stage_and_release(tallies, "link-tallies"))
     return linked.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -202,11 +283,18 @@ def drop_near_duplicates(
     """Keep, with all its columns, the document with the smallest id of each component of ``jaccard_join``.
 
     Texts without words are in no group and stay, and so do rows without an id. Of rows that share an id, one stays:
-    that with the first text in sort order.
+    that with the first text in sort order, and then with the first other values. An empty table stays empty.
     """
-    linked = jaccard_join(ids_and_texts(docs, id_column, text_column), threshold, n_words, "id")
-    firsts = stage_and_release(linked.where("id = component_id").select("id"), "first-of-component")
-    doc_id, turn = column_of(docs, id_column).cast("long"), spare_name(docs, "turn")
-    same_id = Window.partitionBy(doc_id).orderBy(column_of(docs, text_column).asc_nulls_last())
-    kept = docs.join(firsts, doc_id == firsts["id"], "left_semi").withColumn(turn, F.row_number().over(same_id))
-    return kept.where(F.col(turn) == 1).drop(turn).union(docs.where(doc_id.isNull()))
+    ids, doc_id = ids_and_texts(docs, id_column, text_column), column_of(docs, id_column).cast("long")
+    copies = jaccard_join(ids, threshold, n_words, "id").where("id != component_id").select("id")
+    copies = stage_and_release(copies, "copies")
+    kept = docs.join(copies, doc_id == copies["id"], "left_anti")
+
+    # Only the rows of ids that repeat are sorted.
+    repeated = stage_and_release(ids.dropna(subset="id").groupBy("id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    turn, values = spare_name(docs, "turn"), F.struct(*(column_of(docs, name) for name in docs.columns))
+    same_id = Window.partitionBy(doc_id).orderBy(column_of(docs, text_column).asc_nulls_last(), F.to_json(values))
+    ranked = kept.join(repeated, doc_id == repeated["id"], "left_semi").withColumn(turn, F.row_number().over(same_id))
+    return kept.join(repeated, doc_id == repeated["id"], "left_anti").union(ranked.where(F.col(turn) == 1).drop(turn))

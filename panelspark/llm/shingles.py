@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.arrays import (
@@ -83,6 +83,11 @@ def frequency_of(tokens: np.ndarray) -> np.ndarray:
     return np.exp2((tokens >> _NUMBER_BITS) / _LEVELS_PER_DOUBLING)
 
 
+def token_frequency(token: str) -> Column:
+    """``frequency_of`` for a column."""
+    return F.pow(F.lit(2), F.shiftright(token, _NUMBER_BITS) / _LEVELS_PER_DOUBLING)
+
+
 def _tokens(frequencies: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return np.rint(np.log2(frequencies) * _LEVELS_PER_DOUBLING).astype(np.int64) << _NUMBER_BITS | numbers
 

@@ -10,9 +10,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelspark.llm.jaccard_join import adaptive_prefix, drop_near_duplicates, jaccard_join
+from panelspark.llm.jaccard_join import adaptive_prefix, drop_near_duplicates, jaccard_join, sets_to_compare
 from panelspark.llm.queries import near_duplicate_documents
-from tests.llm.support import classes_of, documents, tuples, with_clashes
+from panelspark.llm.shingles import ordered_sets
+from tests.llm.support import classes_of, documents, table, tuples, with_clashes
 from tests.support.tables import assert_same_rows, run_sql
 
 
@@ -80,6 +81,28 @@ def test_no_link_is_lost_however_groups_are_split(spark, threshold, n_words, lay
     assert_same_rows(found, all_pairs(texts, threshold, n_words))
 
 
+def lookalikes(kind: str, n_documents: int) -> dict[int, str]:
+    """Texts that share many shingles without being alike. One in twenty has a near copy."""
+    draw = random.Random(6)
+    passages = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(15)) for _ in range(200)]
+    pieces, count = ("0123456789", 300) if kind == "digits" else (passages, 12)
+    texts = [" ".join(draw.choices(pieces, k=count)) for _ in range(n_documents)]
+    return dict(enumerate(texts + [f"{text} and more" for text in texts[::20]]))
+
+
+@pytest.mark.parametrize("kind", ["digits", "passages"])
+def test_only_sets_with_a_candidate_are_moved_so_the_shuffle_grows_with_the_corpus(spark, kind):
+    def share_moved(n_documents: int) -> float:
+        texts = documents(spark, lookalikes(kind, n_documents).items()).toDF("id", "text")
+        _, sets = ordered_sets(texts, 5, Fraction(3, 4), hot_from=1024)
+        return sets_to_compare(sets, Fraction(3, 4), block_tokens=1 << 19).count() / n_documents
+
+    shares = [share_moved(4000), share_moved(8000)]
+    assert 0.1 <= min(shares) and max(shares) < 0.2, "the near copies and their originals make a tenth"
+    texts = lookalikes(kind, 700)
+    assert_same_rows(jaccard_join(documents(spark, texts.items())), all_pairs(texts))
+
+
 def test_a_prefix_grows_through_rare_tokens_and_stops_before_common_ones():
     assert adaptive_prefix(np.array([2.0] * 120 + [5000.0] * 280), min_overlap=300) == 120
     assert adaptive_prefix(np.array([2.0] * 101 + [5000.0] * 299), min_overlap=300) == 101
@@ -99,5 +122,11 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept.select("doc_id", "text")) == [(None, "a b"), (1, "a b"), (3, None), (4, None), (5, "c")]
 
 
+def test_rows_that_tie_in_id_and_text_go_by_their_other_values(spark):
+    rows = [(1, "a b", "z"), (1, "a b", "m"), (1, "a b", "x"), (2, "c", "z")]
+    kept = drop_near_duplicates(table(spark, "doc_id long, text string, source string", rows))
+    assert tuples(kept) == [(1, "a b", "m"), (2, "c", "z")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
