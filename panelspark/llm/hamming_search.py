@@ -4,32 +4,43 @@ Codes are cut into ``m`` segments with a hash table each (Norouzi, Punjani and F
 space with multi-index hashing", 2014). Step ``r`` of a search widens the radius in one segment by a bit. A code that
 is still unseen after it differs by more than ``r`` bits in all, so a query is done once its k-th distance is covered.
 
-The rows are dealt into shards of bounded size, and each shard is indexed and searched by a block of queries at a
-time. Shards are taken in growing waves, and the k-th distance found so far ends the search early in all later ones.
+Each table is partitioned into cells by the leading bits of its keys, and a probe goes only to the cell that owns it.
+The radii grow in a few rounds. Between them, the queries that are done drop out, and the others learn how far they
+still have to look. A code is moved once per segment and round, however many queries there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from math import ceil, log2
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import bounded_slices, from_binaries, offsets_of, ranges, to_matrix
+from panelspark.llm.arrays import bounded_slices, from_binaries, offsets_of, ranges, run_offsets, to_matrix
 from panelspark.llm.frames import bucket_of, column_of, stage_and_release
+from panelspark.operators.dedupe import top_per_key
+from panelspark.operators.joins import join_lookup, stack
 from panelspark.operators.skew import shuffle_partitions
-from panelspark.workspace import stage
+from panelspark.sources.tables import literal_table
+from panelspark.workspace import stage_observed
 
-# The first wave has this many shards, and each later one multiplies the shards searched by as much.
-WAVE_GROWTH = 8
+# Each round takes the radius in every segment this many times as far.
+ROUND_GROWTH = 3
+
+# A segment has at most 2**20 prefixes, and the list of them is sent to every task. Crowded cells are salted.
+MAX_PREFIX_BITS = 20
 
 # Probes, or candidates, that a task expands at a time.
 _STEP = 1 << 19
 
+_UNBOUNDED = 2**31 - 1
 _FOUND_SCHEMA = "query_id long, neighbor_id long, distance int"
 
 
@@ -41,26 +52,101 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
 
 
-class _Segment:
-    """A direct-address table of a shard's rows by some bits of their codes, and the queries' keys into it."""
-
-    def __init__(self, row_bits: np.ndarray, query_bits: np.ndarray):
-        weights = 1 << np.arange(row_bits.shape[1])
-        keys = row_bits @ weights
-        self.query_keys = query_bits @ weights
-        self.rows = np.argsort(keys)
-        self.counts = np.bincount(keys, minlength=2 ** len(weights))
-        self.starts = offsets_of(self.counts)
+@dataclass(frozen=True)
+class Layout:
+    """The first ``n_bytes`` of each code are indexed, and each segment's cells go by its first ``prefix_bits``."""
+
+    n_bytes: int
+    n_segments: int
+    prefix_bits: int
+
+    @classmethod
+    def of(cls, n_rows: int, n_bytes: int, cell_rows: int, n_tasks: int) -> Layout:
+        """Keys of about log2(rows) bits leave about one row per key. There are cells enough for all tasks."""
+        n_segments = ceil(8 * n_bytes / max(n_rows.bit_length(), 4))
+        prefix_bits = ceil(log2(max(n_rows / cell_rows, n_tasks / n_segments, 1)))
+        return cls(n_bytes, n_segments, min(prefix_bits, 8 * n_bytes // n_segments, MAX_PREFIX_BITS))
+
+    def first_bit(self, segment: int) -> int:
+        """Where a segment starts."""
+        return segment * 8 * self.n_bytes // self.n_segments
+
+    def in_cells(self, coded: DataFrame) -> DataFrame:
+        """Each row once per ``segment``, with the ``cell`` of its own key."""
+        first_bit = f"(segment * {8 * self.n_bytes}L div {self.n_segments})"
+        four_bytes = f"rpad(hex(substring(code, int({first_bit} div 8) + 1, 4)), 8, '0')"
+        from_first = f"bigint(conv({four_bytes}, 16, 10)) >> int(32 - {self.prefix_bits} - {first_bit} % 8)"
+        segments = coded.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(self.n_segments - 1))))
+        n_prefixes = 1 << self.prefix_bits
+        return segments.withColumn("cell", F.expr(f"segment * {n_prefixes}L + ({from_first}) % {n_prefixes}"))
+
+
+class _Codes:
+    """Some rows or queries as one cell sees them. The rare bytes beyond the indexed ones are kept apart, as numbers."""
+
+    def __init__(self, coded: pa.Table, layout: Layout, cell: int):
+        codes, (segment, prefix) = coded["code"].combine_chunks(), divmod(cell, 1 << layout.prefix_bits)
+        octets = to_matrix(*from_binaries(pc.binary_slice(codes, 0, layout.n_bytes)), ceil(layout.n_bytes / 8) * 8)
+        start, stop = layout.first_bit(segment), layout.first_bit(segment + 1)
+        bits = np.unpackbits(octets[:, start // 8 : ceil(stop / 8)], axis=1)[:, start % 8 :][:, : stop - start]
+        self.ids, self.words, self.key_bits = coded["id"], octets.view(np.uint64), stop - start - layout.prefix_bits
+        prefixes, self.keys = np.divmod(bits @ (1 << np.arange(stop - start))[::-1], 1 << self.key_bits)
+        self.off_by = np.bitwise_count(prefixes ^ prefix)
+
+        self.is_long, self.tails = pc.binary_length(codes).to_numpy() > layout.n_bytes, np.zeros(len(codes), object)
+        for row in np.flatnonzero(self.is_long):
+            self.tails[row] = int.from_bytes(codes[row].as_py()[layout.n_bytes :], "little")
+        self.n_bits = 8 * max(pc.max(pc.binary_length(codes)).as_py(), layout.n_bytes)
+
+    def distances(self, own: np.ndarray, others: _Codes, theirs: np.ndarray) -> np.ndarray:
+        """The Hamming distances of some pairs."""
+        distances = np.bitwise_count(self.words[own] ^ others.words[theirs]).sum(axis=1, dtype=np.int64)
+        if (long := self.is_long[own] | others.is_long[theirs]).any():
+            distances[long] += list(map(int.bit_count, self.tails[own[long]] ^ others.tails[theirs[long]]))
+        return distances
+
+
+class _Cell:
+    """A direct-address table of a cell's rows by the rest of their keys."""
+
+    def __init__(self, rows: pa.Table, layout: Layout, cell: int):
+        self.layout, self.cell, self.codes = layout, cell, _Codes(rows.sort_by("id"), layout, cell)
+        self.rows = np.argsort(self.codes.keys)
+        self.counts = np.bincount(self.codes.keys, minlength=1 << self.codes.key_bits)
+        self.starts, self.filled = offsets_of(self.counts), np.flatnonzero(self.counts)
         self.n_flipped = np.bitwise_count(np.arange(len(self.counts)))
 
-    def candidates(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _probe(self, keys: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All (query, row) whose keys differ in exactly ``radius`` bits, a bounded number at a time."""
         flips = np.flatnonzero(self.n_flipped == radius)
-        for some in bounded_slices(np.full(len(queries), len(flips)), _STEP):
-            keys = (self.query_keys[queries[some], None] ^ flips).ravel()
-            askers, counts = np.repeat(queries[some], len(flips)), self.counts[keys]
-            for step in bounded_slices(counts, _STEP):
-                yield np.repeat(askers[step], counts[step]), self.rows[ranges(self.starts[keys[step]], counts[step])]
+        for some in bounded_slices(np.full(len(queries), min(len(flips), len(self.filled))), _STEP):
+            asked = keys[queries[some], None]
+            # A sparse cell has fewer keys to go through than there are ways of flipping bits.
+            probes = asked ^ flips if len(flips) <= len(self.filled) else np.tile(self.filled, (len(asked), 1))
+            askers, places = np.nonzero((self.counts[probes] > 0) & (self.n_flipped[probes ^ asked] == radius))
+            askers, hits = queries[some][askers], probes[askers, places]
+            for step in bounded_slices(counts := self.counts[hits], _STEP):
+                yield np.repeat(askers[step], counts[step]), self.rows[ranges(self.starts[hits[step]], counts[step])]
+
+    def search(self, queries: pa.Table, radii: range, k: int) -> pa.Table:
+        """Each query's ``k`` nearest rows among those at these ``radii``, as far as they are within its ``bound``."""
+        asked, bounds, n_rows = _Codes(queries, self.layout, self.cell), queries["bound"].to_numpy(), len(self.rows)
+
+        # An entry is distance * n_rows + row, and so sorts by distance and then by id.
+        none = (max(asked.n_bits, self.codes.n_bits) + 1) * n_rows
+        best = np.full((len(queries), k), none)
+        for radius in radii:
+            step = radius * self.layout.n_segments + (self.cell >> self.layout.prefix_bits)
+            unfinished = np.minimum(best[:, -1] // n_rows, bounds) >= step
+            for off_by in np.unique(asked.off_by[unfinished]).tolist():
+                alike = np.flatnonzero(unfinished & (asked.off_by == off_by))
+                for askers, rows in self._probe(asked.keys, alike, radius - off_by):
+                    _keep_best(best, askers, asked.distances(askers, self.codes, rows) * n_rows + rows, none)
+
+        askers, places = np.nonzero((best < none) & (best // n_rows <= bounds[:, None]))
+        distances, rows = np.divmod(best[askers, places], n_rows)
+        found = [asked.ids.take(askers), self.codes.ids.take(rows), distances.astype(np.int32)]
+        return pa.table(found, names=["query_id", "neighbor_id", "distance"])
 
 
 def _keep_best(best: np.ndarray, queries: np.ndarray, entries: np.ndarray, none: int) -> None:
@@ -73,41 +159,38 @@ def _keep_best(best: np.ndarray, queries: np.ndarray, entries: np.ndarray, none:
     best[queries[places < k], places[places < k]] = entries[places < k]
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int, n_bytes: int) -> pa.Table:
-    """Each query's ``k`` nearest rows of one shard, as far as they are within its ``bound``."""
-    # Of many equal codes, only the k smallest ids can ever be returned.
-    shard = shard.sort_by("id")
-    same_code = pd.Series(shard["code"].combine_chunks().dictionary_encode().indices)
-    shard = shard.filter((same_code.groupby(same_code).cumcount() < k).to_numpy())
-
-    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        octets = to_matrix(*from_binaries(table["code"].combine_chunks()), ceil(n_bytes / 8) * 8)
-        return octets.view(np.uint64), np.unpackbits(octets[:, :n_bytes], axis=1)
-
-    (codes, row_bits), (asked, query_bits) = unpack(shard), unpack(queries)
-    n_rows, n_bits = max(len(shard), 1), 8 * n_bytes
-
-    # Keys of about log2(rows) bits leave about one row per bucket.
-    cuts = np.array_split(np.arange(n_bits), ceil(n_bits / n_rows.bit_length()))
-    segments = [_Segment(row_bits[:, cut], query_bits[:, cut]) for cut in cuts]
-
-    # An entry is distance * n_rows + row, and so sorts by distance and then by id.
-    none = (n_bits + 1) * n_rows
-    best = np.full((len(queries), k), none)
-    bounds, unfinished = queries["bound"].to_numpy(), np.arange(len(queries))
-    covered = 0
-    while len(unfinished):
-        radius, segment = divmod(covered, len(segments))
-        for askers, rows in segments[segment].candidates(unfinished, radius):
-            distances = np.bitwise_count(asked[askers] ^ codes[rows]).sum(axis=1, dtype=np.int64)
-            _keep_best(best, askers, distances * n_rows + rows, none)
-        unfinished = unfinished[np.minimum(best[unfinished, -1] // n_rows, bounds[unfinished]) > covered]
-        covered += 1
-
-    askers, places = np.nonzero(best // n_rows <= bounds[:, None])
-    distances, rows = np.divmod(best[askers, places], n_rows)
-    found = [queries["query_id"].take(askers), shard["id"].take(rows), distances.astype(np.int32)]
-    return pa.table(found, names=["query_id", "neighbor_id", "distance"])
+def _search(batches: Iterator[pa.RecordBatch], layout: Layout, radii: range, k: int) -> Iterator[pa.RecordBatch]:
+    """Index each cell's rows, and stream past them the queries that follow, of which there may be any number."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int], pa.Table]]:
+        for batch in batches:
+            cells, salts = batch["cell"].to_numpy(), batch["salt"].to_numpy()
+            for start, stop in pairwise(np.union1d(run_offsets(cells), run_offsets(salts))):
+                yield (int(cells[start]), int(salts[start])), pa.table(batch[start:stop])
+
+    for (cell, _), own in groupby(pieces(), key=itemgetter(0)):
+        rows, index = [], None
+        for _, piece in own:
+            n_rows = piece["bound"].null_count
+            rows += [piece[:n_rows]] if n_rows else []
+            if rows and n_rows < len(piece):
+                index = index or _Cell(pa.concat_tables(rows), layout, cell)
+                yield from index.search(piece[n_rows:], radii, k).to_batches()
+
+
+def deal_round(rows: DataFrame, queries: DataFrame, cells: DataFrame, layout: Layout, radii: range) -> DataFrame:
+    """The rows in their cells, and the queries in those of the ``cells`` that own any of their probes at ``radii``."""
+    indexed = join_lookup(layout.in_cells(rows), cells, "cell", salt=True)
+    reach = F.least(F.floor((F.col("bound") - F.col("segment")) / layout.n_segments), F.lit(radii[-1]))
+    reaching = layout.in_cells(queries).where(reach >= radii[0])
+    flips = rows.sparkSession.range(1 << layout.prefix_bits).selectExpr("id AS flip", "bit_count(id) AS n_flipped")
+    flipped = reaching.withColumn("n_flipped", F.explode(F.sequence(F.lit(0), reach)))
+    flipped = flipped.join(F.broadcast(flips), "n_flipped")
+    probing = join_lookup(flipped.withColumn("cell", F.expr("cell ^ flip")), cells, "cell", "inner")
+    return stack(
+        indexed.withColumn("salt", bucket_of(F.col("n_salts"), "id")),
+        probing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))),
+    ).select("cell", "salt", "id", "code", "bound")
 
 
 def hamming_top_k(
@@ -116,58 +199,51 @@ def hamming_top_k(
     k: int = 10,
     id_column: str = "vec_id",
     code_column: str = "code",
-    shard_rows: int = 1 << 18,
-    block_queries: int = 1 << 15,
+    cell_rows: int = 1 << 18,
 ) -> DataFrame:
     """The ``k`` rows nearest to each query by Hamming distance: ``query_id, rank, neighbor_id, distance``.
 
-    Both tables have an integer id and a binary code; shorter codes count as filled up with zeros. Ranks start at 1,
-    and a tie goes to the smaller id. A query that is among the rows finds itself. Rows and queries without an id or a
-    code are left out. Repeated rows count once, and of several codes for one id the smallest. With fewer than ``k``
-    rows all are returned, so an empty table gives an empty result. Other columns are ignored.
+    Both tables have an integer id and a binary code; shorter codes count as filled up with zeros, and a few overlong
+    ones cost the others nothing. Ranks start at 1, and a tie goes to the smaller id. A query that is among the rows
+    finds itself. Rows and queries without an id or a code are left out. Repeated rows count once, and of several codes
+    for one id the smallest. With fewer than ``k`` rows all are returned, so an empty table gives an empty result.
+    Other columns are ignored.
 
-    ``shard_rows`` and ``block_queries`` bound a task's memory and time, and don't change the result.
+    A task holds about ``cell_rows`` rows at a time, which doesn't change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
 
-    def coded(table: DataFrame, purpose: str) -> DataFrame:
+    def coded(table: DataFrame) -> DataFrame:
         pairs = table.select(column_of(table, id_column).cast("long"), column_of(table, code_column))
-        return stage(pairs.toDF("id", "code").dropna().groupBy("id").agg(F.min("code").alias("code")), purpose)
-
-    rows, queries = coded(rows, "codes"), coded(queries, "query-codes").withColumnRenamed("id", "query_id")
-    extent = [F.count("*"), F.greatest(F.max(F.length("code")), F.lit(1))]
-    (n_rows, row_bytes), (n_queries, query_bytes) = rows.agg(*extent).first(), queries.agg(*extent).first()
-    n_bytes = max(row_bytes, query_bytes)
-    n_shards, n_blocks = max(ceil(n_rows / shard_rows), WAVE_GROWTH), max(ceil(n_queries / block_queries), 1)
-
-    def each_of(start: int, stop: int) -> Column:
-        return F.explode(F.sequence(F.lit(start).cast("long"), F.lit(stop - 1).cast("long")))
-
-    def search(first_shard: int, stop_shard: int, bounded: DataFrame) -> DataFrame:
-        wave = rows.withColumn("shard", bucket_of(n_shards, "id"))
-        wave = wave.where(F.col("shard").between(first_shard, stop_shard - 1))
-        shards = wave.withColumn("block", each_of(0, n_blocks))
-        blocks = bounded.withColumn("block", bucket_of(n_blocks, "query_id"))
-        blocks = blocks.withColumn("shard", each_of(first_shard, stop_shard))
+        return pairs.toDF("id", "code").dropna().groupBy("id").agg(F.min("code").alias("code"))
 
+    # Of many equal codes, only the k smallest ids can ever be returned.
+    distinct = top_per_key(coded(rows), ["code"], ["id"], k, "copy").drop("copy")
+    rows, extent = stage_observed(distinct, "codes", usual_bytes=F.percentile_approx(F.length("code"), 0.99))
+    n_tasks = shuffle_partitions(rows)
+    layout = Layout.of(extent.n_rows, extent.usual_bytes or 1, cell_rows, n_tasks)
+    cells = layout.in_cells(rows).groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("n_salts"))
+    cells = stage_and_release(cells, "cells")
+
+    def search(found: DataFrame, pending: DataFrame, radii: range) -> DataFrame:
         # A cell is few bytes and much work, so the number of tasks is fixed and not left to adaptive merging.
-        n_tasks = min((stop_shard - first_shard) * n_blocks, shuffle_partitions(rows))
-        task = ((F.col("shard") * n_blocks + F.col("block")) % n_tasks).cast("int")
-        shards, blocks = (side.withColumn("task", task).repartitionById(n_tasks, "task") for side in (shards, blocks))
-        cells = shards.groupBy("task", "shard", "block").cogroup(blocks.groupBy("task", "shard", "block"))
-        return cells.applyInArrow(lambda shard, asked: _search_shard(shard, asked, k, n_bytes), _FOUND_SCHEMA)
-
-    def nearest(found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
-        return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
-
-    searched = WAVE_GROWTH
-    best = nearest(search(0, searched, queries.withColumn("bound", F.lit(8 * n_bytes))))
-    while searched < n_shards:
-        best = stage_and_release(best, "nearest-so-far")
-        last = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("bound"))
-        bounded = queries.join(last, "query_id", "left").fillna({"bound": 8 * n_bytes})
-        stop = min(searched * WAVE_GROWTH, n_shards)
-        best, searched = nearest(best.drop("rank").unionByName(search(searched, stop, bounded))), stop
+        dealt = deal_round(rows, pending, cells, layout, radii)
+        dealt = dealt.repartitionById(n_tasks, ((F.col("cell") + F.col("salt")) % n_tasks).cast("int"))
+        in_order = dealt.sortWithinPartitions("cell", "salt", F.isnotnull("bound"))
+        more = in_order.mapInArrow(lambda batches: _search(batches, layout, radii, k), _FOUND_SCHEMA)
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id")).alias("rank")
+        ranked = stack(found.drop("rank"), more).select("query_id", rank, "neighbor_id", "distance")
+        return stage_and_release(ranked.where(F.col("rank") <= k).distinct(), "nearest-so-far")
+
+    pending, radii = coded(queries).withColumn("bound", F.lit(_UNBOUNDED)), range(ROUND_GROWTH)
+    best = search(literal_table(rows.sparkSession, [], _FOUND_SCHEMA), pending, radii)
+    while radii.stop * layout.n_segments <= 8 * layout.n_bytes:
+        last = best.where(F.col("rank") == k).selectExpr("query_id AS id", "distance AS bound")
+        bounded = pending.drop("bound").join(last, "id", "left").fillna({"bound": _UNBOUNDED})
+        pending, left = stage_observed(bounded.where(F.col("bound") >= radii.stop * layout.n_segments), "pending")
+        if not left.n_rows:
+            break
+        radii = range(radii.stop, radii.stop * ROUND_GROWTH)
+        best = search(best, pending, radii)
     return best

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.llm import hamming_search
 from panelspark.llm.hamming_search import hamming_top_k, sign_code
 from panelspark.llm.queries import nearest_codes
 from tests.llm.support import table, tuples, with_clashes
@@ -35,8 +36,8 @@ def test_recall_on_the_sample_is_complete(spark, sample_dir):
     assert_same_rows(found, run_sql(sample_dir, "nearest_codes"))
 
 
-@pytest.mark.parametrize(("n_bytes", "layout"), [(2, {"shard_rows": 30, "block_queries": 40}), (13, {})])
-def test_ties_and_a_hot_code_are_exact_across_waves(spark, n_bytes, layout):
+@pytest.mark.parametrize(("n_bytes", "layout"), [(2, {"cell_rows": 30}), (13, {})])
+def test_ties_and_a_hot_code_are_exact_across_rounds(spark, n_bytes, layout):
     draw = random.Random(n_bytes)
     hot = draw.randbytes(n_bytes)
     codes = {vec_id: hot if vec_id % 3 == 0 else draw.randbytes(n_bytes) for vec_id in range(-300, 1800)}
@@ -46,6 +47,19 @@ def test_ties_and_a_hot_code_are_exact_across_waves(spark, n_bytes, layout):
     assert tuples(found) == full_scan(codes, queries, 7)
 
 
+def test_codes_are_not_copied_per_query_and_neither_hot_keys_nor_long_codes_swell_a_cell(spark, monkeypatch):
+    draw, dealt, deal = random.Random(1), [], hamming_search.deal_round
+    codes = {n: (b"same" if n % 3 == 0 else draw.randbytes(4)) + draw.randbytes(4) for n in range(3000)}
+    codes |= {-1: codes[5] + b"\x01" * 100_000, -2: codes[5] + b"\x01" * 99_990, -3: codes[5] + bytes(9)}
+    monkeypatch.setattr(hamming_search, "deal_round", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
+    queries = dict(list(codes.items())[2000:])
+    found = hamming_top_k(table(spark, SCHEMA, codes.items()), table(spark, SCHEMA, queries.items()), 3, cell_rows=100)
+    assert tuples(found) == full_scan(codes, queries, 3)
+
+    sizes = [row["count"] for row in dealt[0].where("bound IS NULL").groupBy("cell", "salt").count().collect()]
+    assert sum(sizes) == 6 * len(codes) and max(sizes) < 250 and len(dealt) <= 3
+
+
 def test_odd_rows_and_fewer_rows_than_asked_for(spark):
     rows = table(spark, SCHEMA, [(1, b"\x00"), (1, b"\x00"), (2, b"\xff"), (3, b""), (4, None), (None, b"\x01")])
     codes = {1: b"\x00", 2: b"\xff", 3: b""}
