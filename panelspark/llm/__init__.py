@@ -4,7 +4,7 @@
 ``language_id``       Language of each text: known words first, shorter and shorter n-grams for the others.
 ``quality``           Calibrated quality scores from kernel ridge regression on document statistics.
 ``jaccard_join``      Near copies by word shingles, exactly, through adaptive multi-match prefixes.
-``embedding_dedup``   Near copies by cosine, exactly, through tiles compared along principal axes.
+``embedding_dedup``   Near copies by cosine, through tiles compared along principal axes.
 ``substring_dedup``   Texts without the passages that occur twice, exactly, through super-k-mer buckets.
 ``spelling``          Words one edit apart, from Gram matrices of letter counts, traced to their common forms.
 ``vector_codes``      Product quantisation, with nearest entries found by intersecting bit masks.

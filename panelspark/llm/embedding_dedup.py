@@ -1,12 +1,14 @@
-"""Exact near-duplicate detection among embeddings, by tiles that are compared along the principal axes.
+"""Near-duplicate detection among embeddings, by tiles that are compared along the principal axes.
 
 Rotated onto the principal axes, unit vectors keep their cosines and have most of their length in front. After some
 leading dimensions, the rest of a dot product is at most the product of the two suffix norms, so a pair is given up as
 soon as that can't lift it to the threshold. What survives is checked in double precision on the original values.
 
-Vectors are sorted along the leading axes and cut into blocks of bounded size. Two blocks meet in a task only if
-their bounding boxes are close enough for a link, and the same test is made for each pair of tiles inside. How much
-that saves depends on the data: where all axes are alike, most blocks meet and the work grows with the square.
+Vectors reach their comparisons in whichever of two ways moves fewer copies of them. They can be sorted along the
+leading axes and cut into blocks, of which those with close bounding boxes meet; where all axes are alike, that is a
+copy per block. Or they are dealt, several times over, into the cells of random hyperplanes (Charikar, "Similarity
+estimation techniques from rounding algorithms", 2002), so often that a link is as good as certain to share a cell. At a
+cosine of 0.95 the copies then grow only with the sixth root of the blocks: 49 for a thousand, 165 for a million.
 """
 
 from __future__ import annotations
@@ -14,18 +16,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, pairwise, product
-from math import ceil, sqrt
+from math import acos, ceil, log, log1p, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numbers import sum_or_zero
 from panelspark.llm.arrays import from_lists, to_lists, to_matrix
-from panelspark.llm.frames import column_of, stage_and_release, sum_over_partitions
+from panelspark.llm.frames import bucket_of, column_of, stage_and_release, sum_over_partitions
 from panelspark.llm.links import TALLY_SCHEMA, CopyClasses, LinkTally
+from panelspark.operators.joins import join_lookup, stack
 from panelspark.operators.ordering import number_rows
+from panelspark.sources.tables import literal_table
 
 # Blocks and tiles are sorted and boxed along this many leading axes.
 BOX_AXES = 8
@@ -36,6 +39,8 @@ TILE_ROWS = 512
 # Even a small table is cut into this many blocks, so that several tasks share its comparisons.
 MIN_BLOCKS = 4
 
+_MEETING = ["deal", "cell", "one", "other"]
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has a direction: all its components are finite numbers, and not all are zero."""
@@ -56,7 +61,12 @@ def _directions(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _principal_axes(vectors: DataFrame, n_vectors: int, width: int) -> np.ndarray:
-    """An orthonormal basis, as columns, by falling variance of all the vectors' directions."""
+    """An orthonormal basis, as columns, by falling variance of all the vectors' directions.
+
+    It would be larger than the data for fewer vectors than dimensions. Those get the first of their own axes.
+    """
+    if n_vectors < width:
+        return np.eye(width, min(width, BOX_AXES))
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         directions = _directions(batch["vector"], width)
@@ -81,7 +91,8 @@ class _Tile:
     def of(cls, rows: pa.Table, first_row: int, axes: np.ndarray) -> _Tile:
         width = len(axes)
         values, norms = _matrix(rows["vector"], width)
-        rotated = (values / norms[:, None] @ axes).astype(np.float32)
+        directions = values / norms[:, None]
+        rotated = (directions @ axes if axes.shape[1] == width else directions).astype(np.float32)
         stops = sorted({0, ceil(width / 4), ceil(width / 2), width})
         parts = [rotated[:, start:stop].copy() for start, stop in pairwise(stops)]
         suffix_norms = [np.linalg.norm(rotated[:, stop:], axis=1) for stop in stops[1:]]
@@ -122,9 +133,16 @@ def _linked_rows(left: _Tile, right: _Tile, threshold: float) -> tuple[np.ndarra
     return left.first_row + rows[one], right.first_row + columns[other]
 
 
-def _link_blocks(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """Tally the links between two blocks or, given only one, within it."""
-    rows = rows.sort_by("position")
+def _cells(vectors: pa.Array | pa.ChunkedArray, planes: np.ndarray) -> np.ndarray:
+    """Each vector's cell in each deal. The products are of whole numbers, so every task comes to the same sides."""
+    n_deals, n_bits, width = planes.shape
+    sides = np.rint(_matrix(vectors, width)[0] * 2**20) @ planes.reshape(-1, width).T > 0
+    return sides.reshape(len(vectors), n_deals, n_bits) @ (1 << np.arange(n_bits))
+
+
+def _link_blocks(rows: pa.Table, axes: np.ndarray, threshold: float, planes: np.ndarray | None) -> pa.Table:
+    """Tally the links between two blocks or, given only one, within it; but none that an earlier deal has found."""
+    rows = rows.sort_by([("block", "ascending"), ("position", "ascending")])
     blocks = rows["block"].to_numpy()
     n_first = int(np.searchsorted(blocks, blocks[0], "right"))
 
@@ -134,7 +152,13 @@ def _link_blocks(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table
     first, second = tiles(0, n_first), tiles(n_first, len(rows))
     tally = LinkTally(rows)
     for left, right in product(first, second) if second else combinations_with_replacement(first, 2):
-        tally.add(*_linked_rows(left, right, threshold))
+        one, other = _linked_rows(left, right, threshold)
+        if planes is not None and len(one):
+            linked, ends = np.unique([one, other], return_inverse=True)
+            for cells in _cells(rows["vector"].take(linked), planes[: rows["deal"][0].as_py()]).T:
+                ends = ends[:, cells[ends[0]] != cells[ends[1]]]
+            one, other = linked[ends]
+        tally.add(one, other)
     return tally.to_table()
 
 
@@ -171,12 +195,61 @@ def _meetings(vectors: DataFrame, n_axes: int, reach: float) -> DataFrame:
     return pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
 
 
+def _hyperplanes(n_blocks: int, width: int, threshold: float, miss_chance: float) -> np.ndarray | None:
+    """``[deal, bit, axis]`` for cells of about a block each; None unless that takes far fewer copies than blocks."""
+    n_bits = max(ceil(log2(n_blocks)), 1)
+    together = (1 - acos(max(_loosened(threshold, width), -1)) / pi) ** n_bits
+    if not miss_chance or together < 1 / n_blocks:
+        return None
+    n_deals = ceil(log(miss_chance) / log1p(-together))
+    if 2 * n_deals > n_blocks:
+        return None
+    return np.rint(np.random.default_rng(0).normal(0, 2**10, (n_deals, n_bits, width)))
+
+
+def _dealt_blocks(vectors: DataFrame, planes: np.ndarray, block_rows: int, limit: int) -> DataFrame | None:
+    """Each vector in its cell of each deal, and in all meetings of a crowded cell's blocks; None beyond ``limit``."""
+
+    @F.arrow_udf("array<long>")
+    def cells_of(some: pa.Array) -> pa.Array:
+        cells = np.vstack([_cells(some[at : at + TILE_ROWS], planes) for at in range(0, len(some), TILE_ROWS)])
+        return to_lists(cells.ravel(), np.arange(len(some) + 1) * len(planes))
+
+    dealt = vectors.select("*", F.posexplode(cells_of("vector")).alias("deal", "cell"))
+    sizes = dealt.groupBy("deal", "cell").count().withColumn("n_blocks", F.ceil(F.col("count") / block_rows))
+    crowded = stage_and_release(sizes.where("n_blocks > 2"), "crowded-cells")
+    if (crowded.agg(F.sum(F.col("count") * F.col("n_blocks").cast("double"))).first()[0] or 0) > limit:
+        return None
+    placed = join_lookup(dealt, crowded.drop("count"), ["deal", "cell"]).fillna({"n_blocks": 1})
+    placed = placed.withColumns({"block": bucket_of(F.col("n_blocks"), "id"), "position": F.col("id")})
+    met = placed.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return met.withColumns({"one": F.least("block", "met"), "other": F.greatest("block", "met")}).drop("met")
+
+
+def vectors_to_compare(
+    vectors: DataFrame, n_vectors: int, axes: np.ndarray, threshold: float, block_bytes: int, miss_chance: float
+) -> tuple[DataFrame, np.ndarray | None]:
+    """Each vector once per ``_MEETING`` that it attends, and the hyperplanes if they were used to arrange those."""
+    width = len(axes)
+    block_rows = max(min(block_bytes // (8 * width), ceil(n_vectors / MIN_BLOCKS)), 1)
+    n_blocks = ceil(n_vectors / block_rows)
+    planes = _hyperplanes(n_blocks, width, threshold, miss_chance)
+    dealt = None if planes is None else _dealt_blocks(vectors, planes, block_rows, limit=n_vectors * n_blocks // 2)
+    if dealt is not None:
+        return dealt, planes
+    reach = sqrt(2 - 2 * _loosened(threshold, width))
+    vectors = _sorted_blocks(vectors, axes, reach, block_rows)
+    meetings = stage_and_release(_meetings(vectors, min(width, BOX_AXES), reach), "meetings")
+    return vectors.drop("head").join(meetings, "block").withColumns({"deal": F.lit(0), "cell": F.lit(0)}), None
+
+
 def embedding_near_duplicates(
     table: DataFrame,
     threshold: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_bytes: int = 16 << 20,
+    miss_chance: float = 1e-9,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is ``threshold`` or more; a tie links.
 
@@ -187,9 +260,11 @@ def embedding_near_duplicates(
     are ignored, and an empty table gives an empty result.
 
     A task holds two blocks of ``block_bytes`` a few times over. Larger blocks mean fewer copies in the shuffle.
+    No pair below the threshold is ever linked. ``miss_chance`` bounds the chance that hyperplanes, which come into use
+    from about sixty blocks, keep a given link apart. With 0 they are never used.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("A cosine threshold lies between -1 and 1.")
+    if not (-1 <= threshold <= 1 and 0 <= miss_chance < 1):
+        raise ValueError("A cosine threshold lies between -1 and 1, and a chance of missing a link below 1.")
     vector = F.col("vector")
     rows = table.select(
         column_of(table, id_column).cast("long").alias("id"),
@@ -200,18 +275,17 @@ def embedding_near_duplicates(
     vectors = rows.where(is_usable(vector)).join(classes.representatives.drop("fingerprint"), "id")
     vectors = stage_and_release(vectors.dropDuplicates(["id"]), "distinct-vectors")
 
-    # A vector that is alone with its length has no link, and must not widen all the others.
-    shared_length = F.coalesce(F.max(F.when(F.col("count") > 1, F.col("size"))), F.lit(1))
-    n_vectors, width = vectors.groupBy("size").count().agg(sum_or_zero("count"), shared_length).first()
-    vectors = vectors.where(F.col("size") <= width)
-    axes = _principal_axes(vectors, n_vectors, width)
-    reach = sqrt(2 - 2 * _loosened(threshold, width))
-    block_rows = max(min(block_bytes // (8 * width), ceil(n_vectors / MIN_BLOCKS)), 1)
-    vectors = _sorted_blocks(vectors, axes, reach, block_rows)
-    meetings = stage_and_release(_meetings(vectors, min(width, BOX_AXES), reach), "meetings")
-
-    attending = vectors.drop("head").join(meetings, "block").groupBy("one", "other")
-    tallies = attending.applyInArrow(lambda rows: _link_blocks(rows, axes, threshold), TALLY_SCHEMA)
-    linked = classes.resolve(stage_and_release(tallies, "link-tallies"))
+    def tally(n_vectors: int, shortest: int, width: int) -> DataFrame:
+        alike = vectors.where(F.col("size").between(shortest, width))
+        axes = _principal_axes(alike, n_vectors, width)
+        attending, planes = vectors_to_compare(alike, n_vectors, axes, threshold, block_bytes, miss_chance)
+        meetings = attending.groupBy(*_MEETING)
+        return meetings.applyInArrow(lambda rows: _link_blocks(rows, axes, threshold, planes), TALLY_SCHEMA)
+
+    # Lengths that are more than a factor of two apart are compared apart, so that long vectors don't widen the rest.
+    lengths = vectors.groupBy(F.ceil(F.log2("size"))).agg(F.count("*").alias("n"), F.min("size"), F.max("size"))
+    tallies = (tally(*extent) for _, *extent in lengths.where("n > 1").collect())
+    no_links = literal_table(table.sparkSession, [], TALLY_SCHEMA)
+    linked = classes.resolve(stage_and_release(stack(no_links, *tallies), "link-tallies"))
     is_first = F.col("id") == F.col("component_id")
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", is_first.alias("kept"))

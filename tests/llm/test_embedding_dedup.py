@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from panelspark.llm.embedding_dedup import embedding_near_duplicates
+from panelspark.llm.embedding_dedup import embedding_near_duplicates, vectors_to_compare
 from panelspark.llm.queries import near_duplicate_embeddings
 from tests.llm.support import classes_of, table, tuples, with_clashes
 from tests.support.tables import assert_same_rows, read_rows, run_sql
@@ -31,7 +31,9 @@ def test_the_sample_matches_all_pairs(spark, sample_dir):
     assert_same_rows(found, run_sql(sample_dir, "near_duplicate_embeddings"))
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_bytes"), [(32, 0.95, 16 << 20), (3, 0.999, 3000)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_bytes"), [(32, 0.95, 16 << 20), (3, 0.999, 3000), (32, 0.99, 14_000)]
+)
 def test_links_around_the_threshold_are_exact_with_a_third_in_one_cluster(spark, width, threshold, block_bytes):
     draw = np.random.default_rng(width)
     spread = draw.normal(size=(1200, width)) * np.linspace(2, 0.5, width)
@@ -54,5 +56,29 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
     assert found[5:] == [(vec_id, 0, vec_id, True) for vec_id in range(9, 24)]
 
 
+def test_two_overlong_vectors_link_without_widening_the_rest(spark):
+    rows = [(n, [1.0, n]) for n in range(2000)] + [(-1, [1.0] * 200_000), (-2, [1.0] * 199_999 + [2.0])]
+    assert tuples(embedding_near_duplicates(table(spark, SCHEMA, rows)))[:2] == [(-2, 1, -2, True), (-1, 1, -2, False)]
+
+
+def test_with_many_blocks_the_copies_of_a_vector_barely_grow_and_no_link_is_lost(spark):
+    def planted(n_vectors: int) -> np.ndarray:
+        draw = np.random.default_rng(n_vectors)
+        even = draw.normal(size=(n_vectors * 9 // 10, 64))
+        return np.vstack((even, even[: n_vectors // 10] + draw.normal(0, 0.33, (n_vectors // 10, 64))))
+
+    def copies_per_vector(n_vectors: int) -> float:
+        vectors = table(spark, "id long, vector array<double>", enumerate(planted(n_vectors).tolist()))
+        return vectors_to_compare(vectors, n_vectors, np.eye(64), 0.95, block_bytes, 1e-9)[0].count() / n_vectors
+
+    block_bytes = 32 * 64 * 8
+    copies = [copies_per_vector(n_vectors) for n_vectors in (2000, 4000, 8000)]
+    assert copies[1] < 1.5 * copies[0] and copies[2] < 1.5 * copies[1] and copies[2] < 8000 / 32 / 4
+
+    vectors = planted(2000)
+    found = embedding_near_duplicates(table(spark, SCHEMA, enumerate(vectors.tolist())), block_bytes=block_bytes)
+    assert_same_rows(found, all_pairs(list(range(2000)), vectors))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_near_duplicates(table(spark, SCHEMA, [])).collect() == []
