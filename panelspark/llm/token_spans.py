@@ -27,6 +27,11 @@ MAX_KNOWN_BYTES = 32 << 20
 # Punctuation before which a word is cut off. Special tokens are spelt with other marks.
 _CLOSING_MARKS = ".,;:!?\")*&%$#"
 
+# Chinese and Japanese have no spaces. A span of more bytes than this is also cut between a letter and these marks.
+_LONG_SPAN_BYTES = 1024
+_WIDE_MARKS = "、。，！？；："
+_WIDE_CUT = re.compile(f"(?<=[ぁ-ゖァ-ヺ一-龥])(?=[\n{_CLOSING_MARKS}{_WIDE_MARKS}])")
+
 # The first bytes of the white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -47,7 +52,7 @@ def _cuts_at_white_space(definition: dict) -> bool:
         return False
     options = ("single_word", "lstrip", "rstrip", "normalized")
     return all(step in harmless for step in steps) and all(
-        not re.search(rf"[\s{_CLOSING_MARKS}]", token["content"]) and not any(token[option] for option in options)
+        not re.search(rf"[\s{_CLOSING_MARKS}{_WIDE_MARKS}]", token["content"]) and not any(map(token.get, options))
         for token in definition["added_tokens"]
     )
 
@@ -65,6 +70,11 @@ def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))[data]
 
 
+def _wide_cuts(data: np.ndarray, start: int, stop: int) -> np.ndarray:
+    clauses = _WIDE_CUT.split(data[start:stop].tobytes().decode(errors="surrogateescape"))
+    return start + np.cumsum([len(clause.encode(errors="surrogateescape")) for clause in clauses])
+
+
 def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts after a word and at the last space before one. Returns the spans, and each text's offset among them."""
     data, text_offsets = from_binaries(texts)
@@ -78,6 +88,9 @@ def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[places[ends_word | starts_word]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
+    if further := [_wide_cuts(data, *cuts[at : at + 2]) for at in np.flatnonzero(np.diff(cuts) > _LONG_SPAN_BYTES)]:
+        is_cut[np.concatenate(further)] = True
+        cuts = np.flatnonzero(is_cut)
     return to_binaries(data, cuts), np.searchsorted(cuts, text_offsets)
 
 

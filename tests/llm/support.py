@@ -32,6 +32,7 @@ AWKWARD_TEXTS = [
     "nul\x00byte \x7f",
     "a" * 47 + " " + "a" * 48 + " " + "a" * 49 + " " + "ab" * 2000 + "!" * 300,
     "many words " * 30_000,
+    "漢字かな、文。。「語」！12，a。書\n\n本.ガ?" * 400,
 ]
 
 

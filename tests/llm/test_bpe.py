@@ -22,6 +22,7 @@ from tests.llm.support import AWKWARD_TEXTS, documents, table, tuples, with_clas
 FILES = [WORD_TOKENIZER, PACKING_TOKENIZER]
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "The", "é", "́", "1", ".", "<|endoftext|>", "an" * 30]
 FRAGMENTS += ["word", ",", "!", "%", '"']
+FRAGMENTS += ["漢字、かな。" * 60, "語", "。", "？"]
 
 
 @cache
@@ -87,3 +88,14 @@ def test_a_tokenizer_that_would_give_other_results_is_refused(spark, tmp_path, p
     (tmp_path / "other.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="other.json"):
         bpe_encode(documents(spark, []), "other.json", str(tmp_path))
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_a_long_text_without_spaces_is_encoded_clause_by_clause(file):
+    draw = np.random.default_rng(0)
+    letters = [*map(chr, range(0x4E00, 0x4E00 + 90)), *"かなカナ、。，！？；"]
+    texts = pa.array(["".join(draw.choice(letters, 100_000))])
+    assert max(map(len, token_spans.cut_spans(texts)[0].to_pylist())) < 1024
+    library, codec = codecs(file)
+    ids, _ = SpanEncoder(codec.encode_spans).encode(texts)
+    assert ids.tolist() == library.encode(texts[0].as_py(), add_special_tokens=False).ids
