@@ -53,8 +53,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and correct ``n_chars`` by what that adds or removes.
 
-    All rows stay, repeated ones too. Null and empty texts are unchanged, and a null ``n_chars`` stays null.
+    All rows stay, repeated ones too. Null and empty texts are unchanged, and a null ``n_chars`` stays null. A table
+    without that column doesn't get one.
     """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     before = spare_name(docs, "length_before")
     redacted = redact_secrets(docs.withColumn(before, F.length("text")))
     growth = F.coalesce(F.length("text") - F.col(before), F.lit(0))
