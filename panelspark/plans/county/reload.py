@@ -19,7 +19,6 @@ from panelspark.sources.landed import CsvFormat
 from panelspark.sources.lines import FileLines
 from panelspark.sources.manifest import LOADED, Manifest
 from panelspark.sources.tables import literal_table
-from panelspark.sources.types import cast_by_name
 from panelspark.workspace import new_folder, run_together, stage_observed, write_observed
 
 log = logging.getLogger(__name__)
@@ -67,18 +66,8 @@ class FeedHistory:
 
 def _typed_records(lines: FileLines) -> DataFrame:
     """A download's records, staged. One that can't be the whole feed is refused, as it would retire good reports."""
-    texts = judge_records(lines, _FORMAT)
-    if absent := [name for name in (*REPORT, *VALUES) if name not in texts.columns]:
-        raise DataQualityError(f"The download has no column {', '.join(absent)}.")
-    typed = cast_by_name(texts.withColumn("_cells", F.to_csv(F.struct(*REPORT, *VALUES))), _FEED_SCHEMA)
-    lacking = F.when(F.isnull("raw_text"), F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in REPORT)))
-    judged = typed.select(
-        *REPORT,
-        F.nullif("fips", F.lit("")).alias("fips"),
-        *("cases", "deaths", "record_no", "first_line"),
-        F.coalesce(lacking, "outcome").alias("outcome"),
-        F.when(lacking.isNotNull(), F.col("_cells")).otherwise(F.col("raw_text")).alias("raw_text"),
-    )
+    judged = judge_records(lines, _FORMAT, _FEED_SCHEMA, required=REPORT).replace("", None, "fips")
+    judged = judged.select(*REPORT, *VALUES, "record_no", "first_line", "outcome", "raw_text")
     is_short = F.col("outcome").isin("too_few_cells", "unclosed_quote")
     records, found = stage_observed(judged, "download", last_short=F.max(F.when(is_short, F.col("record_no"))))
     if found.last_short == found.n_rows:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from panelspark.functions.csv_text import UTF_8
 from panelspark.functions.names import clean_names
 from panelspark.operators.joins import stack
+from panelspark.operators.quality import DataQualityError
 from panelspark.sources import filesystem
 from panelspark.sources.commits import attempt_name
 from panelspark.sources.landed import MAX_RECORD_BYTES, CsvFormat
 from panelspark.sources.lines import FIRST_LINE, RECORD_NO, FileLines
 from panelspark.sources.manifest import LOADED, Delivery, Manifest
 from panelspark.sources.scans import EXTRA_CELLS, ORIGIN, REASON, RECORD, UNCLOSED_QUOTE, decode_csv_lines
-from panelspark.sources.types import cast_by_name
+from panelspark.sources.types import cast_by_name, column_names
 from panelspark.workspace import new_folder, run_together, stage
 
 _OWN_COLUMNS = ["record_no", "first_line", "outcome", "raw_text"]
@@ -25,35 +26,40 @@ _OWN_COLUMNS = ["record_no", "first_line", "outcome", "raw_text"]
 
 def read_if_changed(spark: SparkSession, manifest: Manifest, path: str) -> tuple[list[Delivery], FileLines | None]:
     """The delivery at ``path``, unless the file is untouched, and its lines if their content is new."""
-    received = manifest.receive([filesystem.describe_file(spark, path)])
-    deliveries, lines, named = list(received.values()), None, None
-    for file in received:
-        if file.is_hidden:
-            raise ValueError(f"{file.name} can't be loaded: a name must not start with _ or a dot.")
-        if file.n_bytes:
-            lines = FileLines.read(spark, filesystem.literal_path(file.path))
-            named = lines.numbered().withColumn("name", F.lit(file.name))
-    manifest.examine(deliveries, named)
-    return deliveries, lines if any(delivery.outcome == LOADED for delivery in deliveries) else None
+    file = filesystem.describe_file(spark, path)
+    if file.is_hidden:
+        raise ValueError(f"{file.name} can't be loaded: a name must not start with _ or a dot.")
+    received = manifest.receive([file])
+    lines = manifest.read_and_examine(received)
+    return list(received.values()), lines if received and received[file].outcome == LOADED else None
 
 
-def judge_records(lines: FileLines, csv_format: CsvFormat) -> DataFrame:
-    """``record_no``, ``first_line`` and ``outcome`` of every record, then its cells or else its ``raw_text``."""
+def judge_records(
+    lines: FileLines, csv_format: CsvFormat, schema: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """``record_no``, ``first_line`` and ``outcome`` of every record, then its cells or else its ``raw_text``.
+
+    The columns of ``schema`` must be in the header, and are typed. A record without a ``required`` value is rejected.
+    """
     records = decode_csv_lines(lines, csv_format)
-    header = records.drop(*ORIGIN).columns
-    names = clean_names([*_OWN_COLUMNS, *header])[len(_OWN_COLUMNS) :]
-    outcome = (
-        F.when(F.isnull(REASON), LOADED)
-        .when(F.col(REASON) == UNCLOSED_QUOTE, UNCLOSED_QUOTE)
+    names = clean_names([*_OWN_COLUMNS, *records.drop(*ORIGIN).columns])[len(_OWN_COLUMNS) :]
+    records = records.toDF(*names, *records.columns[len(names) :])
+    if schema:
+        if absent := [name for name in column_names(schema) if name not in names]:
+            raise DataQualityError(f"The download has no column {', '.join(absent)}.")
+        records = cast_by_name(records, schema)
+    misfit = (
+        F.when(F.col(REASON) == UNCLOSED_QUOTE, UNCLOSED_QUOTE)
         .when(F.col(EXTRA_CELLS) > 0, "too_many_cells")
-        .otherwise("too_few_cells")
+        .when(F.col(EXTRA_CELLS) < 0, "too_few_cells")
     )
+    flaw = F.coalesce(misfit, *(F.when(F.isnull(name), f"no_{name}") for name in required))
     return records.select(
         F.col(RECORD_NO).alias("record_no"),
         F.col(FIRST_LINE).alias("first_line"),
-        outcome.alias("outcome"),
-        *(F.col(theirs).alias(ours) for theirs, ours in zip(header, names, strict=True)),
-        F.when(F.isnotnull(REASON), F.col(RECORD)).alias("raw_text"),
+        F.coalesce(flaw, F.lit(LOADED)).alias("outcome"),
+        *names,
+        F.when(flaw.isNotNull(), F.col(RECORD)).alias("raw_text"),
     )
 
 
@@ -79,8 +85,8 @@ def load_download(
     deliveries, lines = read_if_changed(spark, manifest, path)
     folder = manifest.loads[-1]["folder"] if manifest.loads else None
     if lines is not None:
-        records = judge_records(lines, CsvFormat(encoding, 0, tuple(null_values), max_record_bytes))
-        records, folder = stage(cast_by_name(records, schema) if schema else records, "records"), attempt_name()
+        csv_format = CsvFormat(encoding, 0, tuple(null_values), max_record_bytes)
+        records, folder = stage(judge_records(lines, csv_format, schema), "records"), attempt_name()
         tables = {
             "records": records.where(F.col("outcome") == LOADED).drop("raw_text"),
             "rejects": records.where(F.col("outcome") != LOADED).select(*_OWN_COLUMNS),

@@ -85,7 +85,9 @@ class KeyedTable:
             rows = self._newest(stack(self._scan(earlier), rows)).where(~F.col("_deleted"))
         writer = rows.write
         if self.dated_by:
-            writer = rows.withColumn("_month", F.trunc(self.dated_by, "month")).write.partitionBy("_month")
+            # Rebalancing cuts a large month into even files, and keeps each task from writing a sliver of every month.
+            by_month = rows.withColumn("_month", F.trunc(self.dated_by, "month")).hint("rebalance", "_month")
+            writer = by_month.write.partitionBy("_month")
         writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
