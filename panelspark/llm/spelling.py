@@ -35,6 +35,9 @@ BLOCK_WORDS = 4096
 _BUNDLE_LETTERS = 2_000_000
 _TILE_WORDS = 128
 
+# The letters of a larger alphabet share this many counts. An edit then changes them no more than otherwise.
+_MAX_COUNTS = 128
+
 # A block holds words of ``length`` and ``length + 1`` letters that share their ``frame``: all but ``low`` to ``high``.
 _BLOCK = ["length", "low", "high", "frame"]
 _TALLY_SCHEMA = "word string, n_near long, form string, form_n long"
@@ -78,14 +81,14 @@ def edit_blocks(vocabulary: DataFrame, shortest: int, block_words: int) -> DataF
 
 
 def _close_counts(counts: np.ndarray, block_ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tile by tile, the pairs of rows of one block whose letter counts are at a squared distance of one or two."""
+    """Tile by tile, the pairs of rows of one block whose letter counts are at a squared distance of at most two."""
     half_squares = (counts * counts).sum(axis=1) / 2
     for start in range(0, len(counts), _TILE_WORDS):
         tile = slice(start, start + _TILE_WORDS)
         reach = slice(start, block_ends[tile][-1])
         half_distances = half_squares[tile, None] + half_squares[reach] - counts[tile] @ counts[reach].T
         left, right = np.divmod(np.flatnonzero(half_distances <= 1), half_distances.shape[1])
-        wanted = (left < right) & (right + start < block_ends[left + start]) & (half_distances[left, right] > 0)
+        wanted = (left < right) & (right + start < block_ends[left + start])
         yield left[wanted] + start, right[wanted] + start
 
 
@@ -95,9 +98,10 @@ def _near_pairs(members: pa.Table, block_ends: np.ndarray) -> Iterator[tuple[np.
     code_points = np.frombuffer("".join(members["word"].to_pylist()).encode("utf-32-le"), "<u4")
     numbered, offsets = pa.array(code_points).dictionary_encode(), offsets_of(sizes)
     n_letters, letters = len(numbered.dictionary), numbered.indices.to_numpy()
-    counts = np.bincount(owners_of(offsets) * n_letters + letters, minlength=len(sizes) * n_letters)
+    width = min(n_letters, _MAX_COUNTS)
+    counts = np.bincount(owners_of(offsets) * width + letters % width, minlength=len(sizes) * width)
     # Single precision is exact as long as the sum of two squared lengths stays below 2**24.
-    counts = counts.reshape(len(sizes), n_letters).astype(np.float32 if sizes.max() < 2048 else np.float64)
+    counts = counts.reshape(len(sizes), width).astype(np.float32 if sizes.max() < 2048 else np.float64)
     spelt = to_matrix((letters + 1).astype(np.min_scalar_type(n_letters)), offsets, sizes.max() + 1)
 
     for left, right in _close_counts(counts, block_ends):

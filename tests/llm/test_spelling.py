@@ -62,6 +62,12 @@ def test_chains_ties_and_odd_words(spark):
     assert ("variantz", "variants", "variants", 2, 3, 20) in found
 
 
+def test_an_alphabet_of_hundreds_of_letters(spark):
+    letters = [chr(0x4E00 + number) for number in range(300)]
+    counts = {word: 2 for letter in letters for word in (f"ab{letter}", f"ab{letter}{letter}")} | {"ab": 20}
+    assert tuples(group_spellings(occurrences(spark, counts), 2)) == plain_groups(counts, 2)
+
+
 def test_words_that_share_a_long_stem_are_split_into_small_blocks(spark):
     rng = random.Random(1)
     words = {"commonbeginning" + "".join(rng.choices("abcdefghij", k=6)) for _ in range(5000)}
