@@ -213,7 +213,8 @@ def bpe_decode(
     """Decode every row's binary ids: the id and ``decoded``.
 
     Special tokens are kept. A tokenizer without a decoder gives its tokens with spaces between them. Null ids give
-    an empty text, and unknown ids and stray bytes after the last whole id are skipped.
+    an empty text, and unknown ids and stray bytes after the last whole id are skipped. Repeated rows stay repeated,
+    and an empty table stays empty.
     """
     definition = _read_bpe(tokenizer_file, tokenizer_dir)
 

@@ -166,7 +166,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_column: str = "doc_id") ->
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence of packed pieces with ``ids``: its binary ``ids``, and its pieces' ids and offsets."""
+    """One row per sequence of packed pieces with ``ids``: its binary ``ids``, and its pieces' ids and offsets.
+
+    Pieces of repeated documents each keep their place, and an empty table gives no rows.
+    """
     pieces = F.struct("offset", column_of(packed, id_column).alias("id"), "ids")
     sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(pieces)).alias("pieces"))
     return sequences.select(

@@ -53,7 +53,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
-    """The shard and slot of every document. Equal texts stay together, and each weighs its bytes plus a separator."""
+    """The shard and slot of every document. Equal texts stay together, and each weighs its bytes plus a separator.
+
+    A null text counts as an empty one.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,25 @@ def test_held_out_labels_are_predicted(spark, sample_dir, sample_docs):
         assert sum(hits) >= 0.9 * len(hits)
 
 
+def test_held_out_labels_change_no_score(spark, sample_dir, sample_docs, tmp_path):
+    labels = read_rows(sample_dir, "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1
+    for name, rows in {"documents": sample_docs, "labels": labels}.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    np.testing.assert_allclose(*(tuples(quality_scores(spark, str(one))) for one in (sample_dir, tmp_path)), atol=1e-6)
+
+
+def test_calibration_equals_the_min_max_formula_of_isotonic_regression():
+    draw = np.random.default_rng(3)
+    counts = draw.integers(1, 9, 40)
+    scores, hits = np.arange(40.0), draw.binomial(counts, np.linspace(0.1, 0.9, 40))
+    means = {(i, j): hits[i:j].sum() / counts[i:j].sum() for j in range(41) for i in range(j)}
+    fitted = np.array([max(min(means[i, j] for j in range(at + 1, 41)) for i in range(at + 1)) for at in range(40)])
+    knots, probabilities = isotonic_knots(list(zip(counts, counts * scores, hits, strict=True)))
+    assert set(probabilities) == set(fitted) and probabilities.tolist() == fitted[knots.astype(int)].tolist()
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 3))
     features = FourierFeatures.draw(np.full(3, 2.0), 20_000, seed=0)(points)

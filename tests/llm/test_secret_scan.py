@@ -8,8 +8,10 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+import regex
+
 from panelspark.llm.queries import secret_findings
-from panelspark.llm.secret_scan import BASE_KINDS, KINDS, find_secrets, redact_secrets
+from panelspark.llm.secret_scan import BASE_KINDS, BOUNDARY, KINDS, SECRET, find_secrets, redact_secrets
 from panelspark.workspace import stage
 from tests.llm.support import AWKWARD_TEXTS, documents, tuples, with_clashes
 from tests.support.tables import plan_of
@@ -122,3 +124,32 @@ def test_a_password_in_an_address_is_found_however_long_it_is(spark):
     login = "postgres://" + "User" * 40 + ":{}@db.example/x"
     redacted = redact_secrets(documents(spark, [(1, login.format("Zq!" * 200))])).first().text
     assert "Zq!" not in redacted
+
+
+def test_linking_equals_a_comparison_of_all_parts(spark):
+    def plain_spans(text: str, max_gap: int) -> list[tuple]:
+        found = [
+            (match.start(1), number, kind, match.end(1))
+            for number, kind in enumerate(KINDS)
+            for match in regex.finditer(f"{kind.lead}({kind.value})", text, regex.ASCII)
+            if regex.search(kind.must_have, match[1])
+        ]
+        boundaries = [start for start, _, kind, _ in found if kind.role == BOUNDARY]
+        parts = [(*part, sum(at <= part[0] for at in boundaries)) for part in sorted(found) if part[2].role != BOUNDARY]
+        spans = []
+        for start, _, kind, end, scope in parts:
+            gaps = [(max(low - end, start - high), one.role) for low, _, one, high, own in parts if own == scope]
+            near = [role for gap, role in gaps if gap <= max_gap]
+            roles = sorted({role for role in near if (role == SECRET) != (kind.role == SECRET)})
+            spans += [(kind.name, start, end, roles)] if kind.is_strong or roles else []
+        return spans
+
+    # Made-up settings and credentials.
+    pieces = ["user=ann", "pwd: x!", "host=db1", "token=abc", "secret=abcdefgh", "AKIA" + "Q" * 16, "10.0.0.1:80"]
+    pieces += ["ftp://bob:hunter2@example.org", "\n\n", "\n[other]\n", "plain words " * 3, "." * 70]
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(300)]
+    found = sorted(find_secrets(documents(spark, enumerate(texts)), max_gap=40).collect())
+    assert [[(one.kind, one.start, one.end, one.linked_to) for one in row.spans] for row in found] == [
+        plain_spans(text, 40) for text in texts
+    ]

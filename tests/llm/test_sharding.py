@@ -7,7 +7,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from panelspark.llm.queries import balanced_shards
 from panelspark.llm.sharding import assign_shards, karmarkar_karp, write_shards
@@ -33,6 +35,25 @@ def test_differencing_beats_the_greedy_rule_on_the_textbook_case():
     assert karmarkar_karp([3, 2], [0]).tolist() == [0, 0]
 
 
+@pytest.mark.parametrize("n_shards", [2, 3, 8])
+def test_differencing_gives_the_loads_of_the_plain_method(n_shards):
+    draw = random.Random(n_shards)
+    for n_items in range(1, 60):
+        sizes = [draw.randrange(10**12) for _ in range(n_items)]
+        partitions = [[0] * (n_shards - 1) + [size] for size in sizes]
+        while len(partitions) > 1:
+            *partitions, one, other = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+            partitions.append(sorted(map(sum, zip(one, reversed(other), strict=True))))
+        assert sorted(np.bincount(karmarkar_karp(sizes, [0] * n_shards), sizes, n_shards)) == partitions[0]
+
+
+def test_null_and_empty_texts_are_one_group(spark, tmp_path):
+    docs = pa.table({"doc_id": range(4), "text": [None, "", None, "a"]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    *blank, other = tuples(balanced_shards(spark, str(tmp_path)).select("size", "text_crc32", "shard"))
+    assert blank == [(1, 0, blank[0][2])] * 3 and other[2] != blank[0][2]
+
+
 def test_the_sample_is_balanced_to_a_few_bytes(spark, sample_dir, sample_docs):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_docs}
     rows = balanced_shards(spark, sample_dir).collect()
