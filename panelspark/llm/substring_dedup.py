@@ -233,7 +233,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     def count(bucket: pa.Table) -> pa.Table:
         return _count_bucket(bucket, window)
 
-    buckets = parcels.repartition(n_tasks, "bucket").groupBy("bucket")
+    buckets = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
     stretches = buckets.applyInArrow(count, "id long, text_hash long, start long, end long").distinct()
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
