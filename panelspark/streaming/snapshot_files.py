@@ -67,7 +67,8 @@ class SnapshotStore:
         is_live = ~F.col("status").eqNullSafe(REPLACED)
         own = stack(new, self.records.read(batch, among=names.select("file_name")).where(is_live))
         own = stage(join_lookup(own, names, "file_name"), "delivered_records")
-        same_days = self.records.read(batch, among=own.select("date").distinct()).where(is_live)
+        # One row per calendar day, however many records there are.
+        same_days = self.records.read(batch, among=F.broadcast(own.select("date").distinct())).where(is_live)
         touched = stack(own, same_days.join(names, "file_name", "left_anti"))
 
         is_replaced = (F.col("file_id") < F.col("_newest")).eqNullSafe(True)
