@@ -138,11 +138,12 @@ def format_chats(log: DataFrame, template: ChatTemplate = CHATML, part_turns: in
         raise ValueError("A part must hold at least one turn.")
     turns = _in_parts(log, part_turns)
     parts = _maximal_parts(turns, part_turns).join(_part_starts(turns, template), _PART, "left")
-    kept = turns.drop("in_last_part").repartition(*_PART).distinct().join(parts, _PART)
-    keyed = kept.withColumns(dict(zip(_ORDER, _sort_keys(*map(F.col, _TURN)), strict=True)))
+    keyed = turns.join(parts, _PART).withColumns(dict(zip(_ORDER, _sort_keys(*map(F.col, _TURN)), strict=True)))
 
+    # Repeats are dropped in the order that the positions need anyway, so the texts are shuffled only once.
     in_part, length = Window.partitionBy(*_PART).orderBy(*_ORDER), F.length(_rendered(template))
-    placed = keyed.withColumns(
+    marked = keyed.withColumn("is_first", F.rank().over(in_part) == F.row_number().over(in_part))
+    placed = marked.where("is_first").withColumns(
         {
             "position": F.col("part") * part_turns + F.row_number().over(in_part) - 1,
             "end": F.coalesce("part_start", F.lit(0)) + F.sum(length).over(in_part),
