@@ -5,6 +5,8 @@ Lists of lists are held flat throughout: list ``i`` is ``values[offsets[i]:offse
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,13 @@ CHUNK_BYTES = 2 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -84,8 +93,13 @@ def to_matrix(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray
 def text_chunks(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Whole texts in chunks of about ``budget`` bytes, each with the rows that it covers. Null becomes empty."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    is_large = lengths.sum() > CHUNK_BYTES
+    if is_large:
+        release_memory()
     for rows in bounded_slices(lengths, budget):
         yield rows, texts[rows].fill_null("")
+    if is_large:
+        release_memory()
 
 
 def number_pieces(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import bounded_slices, from_lists, offsets_of, owners_of, ranges
+from panelspark.llm.arrays import bounded_slices, from_lists, offsets_of, owners_of, ranges, release_memory
 from panelspark.llm.frames import bucket_of, column_of, ids_and_texts, spare_name, stage_and_release
 from panelspark.llm.links import TALLY_SCHEMA, LinkTally
 from panelspark.llm.shingles import frequency_of, ordered_sets, token_frequency
@@ -167,6 +167,8 @@ def _meetings(sets: DataFrame, places: DataFrame, neighbours: DataFrame, block_t
 
 def sets_to_compare(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
     """The ``ordered_sets`` that may have a link, once for each ``host`` and ``party`` that they must be compared in."""
+    # The sets come from a Python step, and a second one in the same task would take a second worker's memory.
+    sets = stage_and_release(sets, "ordered-sets")
     sets = _in_tight_homes(stage_and_release(_with_prefixes(sets, threshold), "prefixed-sets"))
     per_block = min(max(sets.count() // shuffle_partitions(sets), MIN_BLOCK_DOCUMENTS), MAX_BLOCK_DOCUMENTS)
     sets = sets.withColumn("weight", F.greatest("size", F.lit(block_tokens // per_block)))
@@ -271,8 +273,14 @@ def jaccard_join(
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     share = Fraction(threshold).limit_denominator(1_000_000)
     classes, sets = ordered_sets(ids_and_texts(docs, id_column, text_column), n_words, share, hot_from)
-    attending = sets_to_compare(sets, share, block_tokens)
-    tallies = attending.groupBy("host", "party").applyInArrow(lambda rows: _link_meeting(rows, share), TALLY_SCHEMA)
+
+    def link(meeting: pa.Table) -> pa.Table:
+        links = _link_meeting(meeting, share)
+        if meeting.nbytes > _STEP:
+            release_memory()
+        return links
+
+    tallies = sets_to_compare(sets, share, block_tokens).groupBy("host", "party").applyInArrow(link, TALLY_SCHEMA)
     linked = classes.resolve(stage_and_release(tallies, "link-tallies"))
     return linked.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
 
