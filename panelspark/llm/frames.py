@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.skew import shuffle_partitions
-from panelspark.workspace import stage
+from panelspark.workspace import session_with, stage
 
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -64,6 +65,20 @@ def stage_and_release(table: DataFrame, purpose: str) -> DataFrame:
             settings.set(name, own)
 
 
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """The same table in a session that hands Python only 4 MB at a time, whoever runs the steps built on it.
+
+    By default a task's texts go over in one batch, of which the JVM and the worker each hold several copies.
+    """
+    spark, view = table.sparkSession, f"small_batches_{uuid.uuid4().hex}"
+    session = session_with(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+    table.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def number_shuffled(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of a hash of ``identity``.
 

@@ -39,7 +39,7 @@ from panelspark.llm.links import CopyClasses
 from panelspark.operators.skew import shuffle_partitions
 
 # Shingles are counted in hash buckets of about this many occurrences.
-BUCKET_POSTINGS = 1 << 21
+BUCKET_POSTINGS = 1 << 20
 
 # A shingle is hot if it has at least this share of all occurrences, which bounds the number of hot shingles.
 MAX_HOT_SHINGLES = 1 << 22
