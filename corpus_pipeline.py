@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.frames import spare_name, stage_and_release
+from panelspark.llm.frames import in_small_batches, spare_name, stage_and_release
 from panelspark.llm.jaccard_join import drop_near_duplicates
 from panelspark.llm.language_id import fit_language_model, keep_languages
 from panelspark.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -29,6 +29,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null, empty or without a letter go. A row without ``lang`` is judged like any other, a score at the
     threshold stays, and repeated rows stay or go together. If no row names a language, all texts with a letter stay.
     """
+    docs = in_small_batches(docs)
     model = fit_language_model(docs)
     return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
@@ -39,6 +40,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one, a tie stays, and repeated rows stay or go together. If none of the documents
     has a label, all stay.
     """
+    docs = in_small_batches(docs)
     return keep_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
