@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 HIDDEN_NAME = r"(^|/)[_.]|\._COPYING_(/|$)"
 
+# The scratch folders that this process has made and not yet removed. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class File(NamedTuple):
     """A listed file. ``name`` is its path below the folder that was listed."""
@@ -125,4 +128,14 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _own_folders.add(folder)
     return folder
+
+
+def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``make_scratch_folder`` made in this process. Any other path is left alone."""
+    if folder in _own_folders:
+        system, location = _resolve(spark, folder)
+        if system.delete(location, True):
+            system.cancelDeleteOnExit(location)
+            _own_folders.discard(folder)

@@ -11,6 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,13 +49,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+class Scratch:
+    """Owns what is staged inside its ``with`` blocks, so that a long job can free it before the application ends.
+
+    Blocks may be nested, and a table then belongs to all that are open. Other threads' tables are not taken in, except
+    for those of ``run_together``.
+    """
+
+    def __init__(self) -> None:
+        self.folders: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> Scratch:
+        _owners.set((*_owners.get(), self))
+        return self
+
+    def __exit__(self, *_) -> None:
+        _owners.set(_owners.get()[:-1])
+
+    def free(self) -> None:
+        """Remove the tables. Call it once everything that is built on them has itself been written."""
+        while self.folders:
+            filesystem.remove_scratch_folder(*self.folders.pop())
+
+
+_owners: ContextVar[tuple[Scratch, ...]] = ContextVar("scratch_owners", default=())
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared one, which is removed when the application ends."""
-    return filesystem.make_scratch_folder(spark, _library_folder(spark))
+    """A new, empty folder in the shared one, which lasts until its ``Scratch`` is freed or the application ends."""
+    folder = filesystem.make_scratch_folder(spark, _library_folder(spark))
+    for owner in _owners.get():
+        owner.folders.append((spark, folder))
+    return folder
 
 
 def stage(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``table`` once into Parquet, for as long as the application runs, and return it as read from there.
+    """Compute ``table`` once into Parquet in a scratch folder, and return it as read from there.
 
     For tables that several passes read: each pass then scans only its own columns, and its own partitions.
     """
@@ -100,11 +131,30 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@lru_cache(maxsize=16)
+def _kept_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    return session_with(spark, dict(settings))
+
+
+def with_settings(table: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table in a session with some other settings, which hold for every step that is built on it.
+
+    Threads that share the table's own session see no change.
+    """
+    spark, view = table.sparkSession, f"moved_{uuid.uuid4().hex}"
+    session = _kept_session(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+    table.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so one's last tasks don't leave the cluster idle.
 
     Returns their results in order. A failure is raised once all actions have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
