@@ -126,9 +126,6 @@ def require_equal_counts(label: str, expected: int, found: int) -> None:
         raise DataQualityError(f"{label}: {expected} rows became {found}")
 
 
-def require_same_count(before: DataFrame, after: DataFrame, label: str, weight: str | None = None) -> None:
-    """Count two tables for ``require_equal_counts``.
-
-    Where each row of ``after`` stands for many, ``weight`` names the column with their number.
-    """
-    require_equal_counts(label, before.count(), after.agg(sum_or_zero(weight or F.lit(1))).first()[0])
+def require_same_count(before: DataFrame, after: DataFrame, label: str) -> None:
+    """Count two tables for ``require_equal_counts``. Of a join, that reads only the keys."""
+    require_equal_counts(label, before.count(), after.count())
