@@ -3,7 +3,8 @@
 Rewriting a table in place costs as much as the table, and loses it if the job stops halfway. So each
 change is written as a numbered folder of only the changed rows, and readers take the newest row of each
 key. A folder counts once Spark has marked it with ``_SUCCESS``. Every so often a change is written
-together with all current rows, which keeps the number of folders to read small.
+together with all current rows, which keeps the number of folders to read small. No folder is written
+twice: a change that is repeated gets a new one, and the earlier attempt counts until that is complete.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from panelspark.operators.joins import stack
 from panelspark.sources import filesystem
 from panelspark.sources.types import column_names
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(full|changes)")
+_FOLDER_NAME = re.compile(r"\d{12}(\.\d{6})?-(full|changes)")
 _MONTH_NAME = re.compile(r"_month=(\d{4}-\d\d-01)")
 
 
@@ -88,9 +89,8 @@ class KeyedTable:
             # Rebalancing cuts a large month into even files, and keeps each task from writing a sliver of every month.
             by_month = rows.withColumn("_month", F.trunc(self.dated_by, "month")).hint("rebalance", "_month")
             writer = by_month.write.partitionBy("_month")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{version:012d}-{'full' if is_full else 'changes'}")
+        writer.parquet(f"{self.folder}/{self._next_attempt(version)}-{'full' if is_full else 'changes'}")
 
     def written_by(self, version: int) -> DataFrame:
         """The keys that a version wrote: at least those that it changed."""
@@ -109,7 +109,14 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that no reader and no repeated step needs any more, for the owner's retention job."""
         needed = self._live_folders(before=self.next_version() - 1)
-        return [f"{self.folder}/{name}" for name in self._all_folders() if needed and name < needed[-1]]
+        needed += self._live_folders()[:1]
+        older = (name for name in self._all_folders() if name < max(needed, default=""))
+        return [f"{self.folder}/{name}" for name in older if name not in needed]
+
+    def _next_attempt(self, version: int) -> str:
+        """The start of a folder name for ``version`` that sorts after all earlier attempts at it."""
+        earlier = [_attempt_of(name) for name in self._all_folders() if _version_of(name) == version]
+        return f"{version:012d}.{max(earlier) + 1:06d}" if earlier else f"{version:012d}"
 
     def _newest(self, rows: DataFrame, settled_months: Sequence[str] = ()) -> DataFrame:
         if not settled_months:
@@ -142,12 +149,13 @@ class KeyedTable:
         return [name for name in filesystem.list_names(self.spark, self.folder) if _FOLDER_NAME.fullmatch(name)]
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The complete folders from the newest back to the last full one."""
+        """Each version's last complete folder, from the newest back to the last full one."""
         live = []
         for name in reversed(self._all_folders()):
             in_range = before is None or _version_of(name) < before
             if in_range and filesystem.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 live.append(name)
+                before = _version_of(name)
                 if name.endswith("full"):
                     break
         return live
@@ -159,4 +167,8 @@ def _in_months(condition: Column) -> Column:
 
 
 def _version_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    return int(folder_name[:12])
+
+
+def _attempt_of(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0].partition(".")[2] or 0)
