@@ -11,7 +11,7 @@ from panelspark.operators.dedupe import to_series
 from panelspark.operators.ordering import number_rows
 from panelspark.operators.panel import Panel
 from panelspark.operators.recency import latest_rows, overall_max
-from panelspark.sources.sinks import write_csv
+from panelspark.sources.releases import Release
 from panelspark.sources.tables import LINE_NO, read_table
 from panelspark.workspace import new_folder
 
@@ -71,13 +71,13 @@ def county_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the whole feed in ``<output_dir>/county_feed``, ordered by state, code, county and date.
+    """Release the whole feed as the CSV table ``county_feed``, ordered by state, code, county and date.
 
     The part files, taken in name order, hold the rows by ``sort_position``.
     """
-    output_dir = output_dir or new_folder(spark, "county_sorted_export")
     order = ["state", F.col("fips").asc_nulls_last(), "county", "date", LINE_NO]
     numbered = number_rows(read_table(spark, data_dir, "county_cases"), order, "sort_position")
     export = numbered.select(LINE_NO, "sort_position", "state", "fips", "county", "date", "cases", "deaths")
-    write_csv(export, f"{output_dir}/county_feed")
+    with Release(spark, output_dir or new_folder(spark, "county_sorted_export")) as release:
+        release.write("county_feed", export)
     return export

@@ -1,11 +1,11 @@
-"""One loader per feed. Each returns the typed records and lists what it could not use in ``<output_dir>/rejects``.
+"""One loader per feed. Each returns the typed records and releases what it could not use as ``rejects``.
 
 Repeated records and files that were delivered twice are all loaded; later jobs decide between repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from panelspark.functions.numbers import ratio
 from panelspark.plans.federal.feeds import HOSPITAL_MEASURES
 from panelspark.plans.landing.formats import CSV_FEEDS, JSON_FEED, read_landed
 from panelspark.sources.landed import CsvFormat, Heading, decode_csv_files, decode_json_files
-from panelspark.sources.sinks import set_rejects_aside
+from panelspark.sources.releases import Release
 from panelspark.sources.tables import counts_schema
 from panelspark.sources.types import cast_by_name, column_names
 from panelspark.workspace import new_folder, stage
@@ -49,8 +49,10 @@ def snapshot_date(file_name: str) -> Column:
     return F.regexp_extract(file_name, _SNAPSHOT_NAME, 1).try_cast("date")
 
 
-def _rejects_folder(spark: SparkSession, output_dir: str | None) -> str:
-    return f"{output_dir or new_folder(spark, 'load')}/rejects"
+def _accepted(records: DataFrame, reject_columns: Sequence[str], output_dir: str | None) -> DataFrame:
+    spark = records.sparkSession
+    with Release(spark, output_dir or new_folder(spark, "load")) as release:
+        return release.set_rejects_aside(stage(records, "records"), [*_FILE, *reject_columns])
 
 
 def load_csv_files(
@@ -67,9 +69,8 @@ def load_csv_files(
     names = column_names(schema)
     columns = {name: Heading(name) for name in names} | dict(headings or {})
     records = decode_csv_files(files.select(*_FILE, "content"), csv_format, columns)
-    staged = stage(cast_by_name(records, schema), "records")
-    rejects = _rejects_folder(files.sparkSession, output_dir)
-    return set_rejects_aside(staged, [*_FILE, "record_no", "reason", "record"], rejects).select(*_FILE, *names)
+    accepted = _accepted(cast_by_name(records, schema), ["record_no", "reason", "record"], output_dir)
+    return accepted.select(*_FILE, *names)
 
 
 def read_case_files(
@@ -133,5 +134,4 @@ def read_tracking_json(
         *(as_integer(member("object", camel_case(name))).alias(name) for name in _TRACKING_COUNTS),
         "reason",
     )
-    staged = stage(reports, "records")
-    return set_rejects_aside(staged, [*_FILE, "reason"], _rejects_folder(spark, output_dir)).drop("file_name")
+    return _accepted(reports, ["reason"], output_dir).drop("file_name")

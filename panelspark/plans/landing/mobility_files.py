@@ -14,7 +14,6 @@ from panelspark.plans.landing.formats import read_landed, split_by_feed
 from panelspark.plans.state.lookups import state_attributes
 from panelspark.sources.landed import name_cells
 from panelspark.sources.releases import Release
-from panelspark.sources.sinks import set_rejects_aside
 from panelspark.sources.types import cast_by_name, infer_types, inferred_schema
 from panelspark.workspace import new_folder, stage
 
@@ -38,9 +37,9 @@ class _Found(NamedTuple):
 
 
 def _store(
-    spark: SparkSession, data_dir: str, landing_dir: str | None, output_dir: str
+    spark: SparkSession, data_dir: str, landing_dir: str | None, release: Release
 ) -> tuple[DataFrame, list[_Found]]:
-    """Write the typed records and the rejects, and return the records as stored and their columns."""
+    """Add the typed records and the rejects to a release, and return the records as stored and their columns."""
     named = name_cells(split_by_feed(read_landed(spark, data_dir, landing_dir, "mobility")))
     reason = F.when(F.col("is_cut_off"), "unclosed_quote").when(F.col("extra_cells") != 0, "cell_count")
     rejected_text = F.when(reason.isNotNull(), F.col("record")).alias("record")
@@ -49,13 +48,12 @@ def _store(
     own_names = [*_RECORD, *PLACE_COLUMNS]
     columns = list(map(_Found, types, clean_names([*own_names, *types])[len(own_names) :], types.values()))
 
-    accepted = set_rejects_aside(staged, [*_RECORD, "file_name", "reason", "record"], f"{output_dir}/rejects")
+    accepted = release.set_rejects_aside(staged, [*_RECORD, "file_name", "reason", "record"])
     values = [F.col("cells")[column.name].alias(column.stored_as) for column in columns]
     table = accepted.where("record_no > 0").select(*_RECORD, *values)
     if columns:
         table = cast_by_name(table, inferred_schema({column.stored_as: column.kind for column in columns}))
-    table.write.parquet(f"{output_dir}/mobility_records", mode="overwrite")
-    return spark.read.schema(table.schema).parquet(f"{output_dir}/mobility_records"), columns
+    return release.write_parquet("mobility_records", table), columns
 
 
 def _row_per_cell(cells: Sequence[Sequence[Column]], fields: str) -> Column:
@@ -66,12 +64,13 @@ def _row_per_cell(cells: Sequence[Sequence[Column]], fields: str) -> Column:
 def read_mobility_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Stack the mobility files by clean column name into ``<output_dir>/mobility_records``, typed by all their values.
+    """Stack the mobility files by clean column name and release them as ``mobility_records``, typed by all values.
 
-    A column is null where a file lacks it, and ragged records go to ``<output_dir>/rejects``. As the files decide the
+    A column is null where a file lacks it, and ragged records go to the release's ``rejects``. As the files decide the
     schema, the result lists the stored table cell by cell, each value in the column of its type.
     """
-    table, columns = _store(spark, data_dir, landing_dir, output_dir or new_folder(spark, "read_mobility_files"))
+    with Release(spark, output_dir or new_folder(spark, "read_mobility_files")) as release:
+        table, columns = _store(spark, data_dir, landing_dir, release)
     cells = [
         [F.lit(column.name), F.lit(column.kind), *(column.value_as(kind, [kind]) for kind in _VALUE_TYPES)]
         for column in columns
@@ -87,11 +86,10 @@ def publish_mobility_files(
 
     The result lists the published files cell by cell, as read back, beside each record's state, county and code.
     """
-    output_dir = output_dir or new_folder(spark, "publish_mobility_files")
-    table, columns = _store(spark, data_dir, landing_dir, output_dir)
-    levels = {name: (F.col(name) if name in table.columns else F.lit(None)).cast("string") for name in _LEVELS}
-    report = table.withColumns(levels).where(F.col("country_region") == COUNTRY)
-    with Release(spark, output_dir) as release:
+    with Release(spark, output_dir or new_folder(spark, "publish_mobility_files")) as release:
+        table, columns = _store(spark, data_dir, landing_dir, release)
+        levels = {name: (F.col(name) if name in table.columns else F.lit(None)).cast("string") for name in _LEVELS}
+        report = table.withColumns(levels).where(F.col("country_region") == COUNTRY)
         publish_mobility(report, state_attributes(spark, data_dir), release)
 
     cells = [

@@ -11,7 +11,9 @@ from panelspark.functions.geojson import COLLECTION_END, collection_start, colle
 from panelspark.operators.features import expand_cells
 from panelspark.operators.joins import join_lookup
 from panelspark.plans.maps.sheets import SHAPE_PROPERTIES, SHEET_ORDER, read_included
-from panelspark.sources.sinks import read_published_csv, write_csv, write_lines
+from panelspark.sources.filesystem import literal_path
+from panelspark.sources.releases import Release
+from panelspark.sources.sinks import read_published_csv
 from panelspark.sources.tables import read_table
 from panelspark.workspace import new_folder, stage
 
@@ -88,26 +90,27 @@ def feature_collections(
     folder_per_map: bool = False,
     max_line_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Publish each map layer as one FeatureCollection in sheet order, one per line of ``<output_dir>/collections``.
+    """Release each map layer as one FeatureCollection in sheet order, one per line of ``collections``.
 
     A layer of more than ``max_line_bytes`` is never gathered for that. Its collection has a line per feature, and runs
     on through part files in name order. Only the returned ``geojson`` is one value, which Spark limits to 2 GB.
     """
-    output_dir = output_dir or new_folder(spark, "feature_collections")
     features = stage(_features(spark, data_dir), "features")
     lines = _collection_lines(features, max_line_bytes)
-    write_lines(lines, f"{output_dir}/collections", LAYER if folder_per_map else [])
+    with Release(spark, output_dir or new_folder(spark, "feature_collections")) as release:
+        release.write_lines("collections", lines, LAYER if folder_per_map else [])
     return _gather(features, LAYER).withColumn("geojson", collection_text("features")).drop("run", "features")
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all sheets to ``<output_dir>/map_sheets``, and return their free-text columns as read back.
+    """Release all sheets as the CSV table ``map_sheets``, and return their free-text columns as read back.
 
     Spaces, zeros, quotes and line breaks all survive. Empty text is shown as null, as a spreadsheet shows it.
     """
-    folder = f"{output_dir or new_folder(spark, 'csv_export')}/map_sheets"
     sheets = read_table(spark, data_dir, "map_sheets")
-    write_csv(sheets, folder)
+    with Release(spark, output_dir or new_folder(spark, "csv_export")) as release:
+        release.write("map_sheets", sheets)
+    folder = literal_path(release.published.folder_of("map_sheets"))
     return read_published_csv(spark, folder, sheets.schema, keep_empty=False).select(
         "row_id", *LAYER, "include", "geometry", *SHAPE_PROPERTIES, "plot", "price", "lat", "lon"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.labels import fill_template, recode
 from panelspark.functions.numbers import to_number
 from panelspark.operators.features import expand_cells, read_multipolygons, with_extent
-from panelspark.plans.maps.sheets import PLOTS, SHEET_ORDER, keep_usable, publish_layer, read_included
+from panelspark.plans.maps.sheets import PLOTS, SHEET_ORDER, publish_layer, read_included
 from panelspark.workspace import new_folder
 
 # A plot's fill colour by its status code, and the colour for any other code.
@@ -49,9 +49,8 @@ def plot_layer(
         {"fill_color": status_color(), "title": fill_template(LABEL_TEMPLATES["title"])}
     )
     properties = [*_DISPLAY, "title", *_sheet_properties("ab")]
-    layer = keep_usable(features, [*SHEET_ORDER, "map_id", "geometry_type", *properties, "geometry_json"], output_dir)
-    publish_layer(layer, properties, output_dir, folder_per_map)
-    return layer.drop("geometry_json")
+    columns = [*SHEET_ORDER, "map_id", "geometry_type", *properties, "geometry_json"]
+    return publish_layer(features, columns, properties, output_dir, folder_per_map).drop("geometry_json")
 
 
 def plot_multipolygon_layer(
@@ -63,8 +62,8 @@ def plot_multipolygon_layer(
     features = with_extent(read_multipolygons(plots)).withColumn("fill_color", status_color())
     shape = ["geometry_type", "n_polygons", "n_positions", "geometry_json"]
     properties = [*_DISPLAY, *_sheet_properties("status")]
-    layer = keep_usable(features, [*SHEET_ORDER, "map_id", *shape, *properties], output_dir)
-    publish_layer(layer, properties, output_dir, folder_per_map)
+    columns = [*SHEET_ORDER, "map_id", *shape, *properties]
+    layer = publish_layer(features, columns, properties, output_dir, folder_per_map)
     return layer.drop("feature_index", "geometry_json")
 
 

@@ -19,6 +19,7 @@ from panelspark.plans.maps.sheets import (
     read_included,
     read_points,
 )
+from panelspark.sources.releases import Release
 from panelspark.workspace import new_folder
 
 
@@ -26,7 +27,8 @@ def explode_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """One row per feature of every included row, whatever form its cell takes. Unusable cells become rejects."""
     columns = [*SHEET_ORDER, "cell_form", "geometry_type", "geometry_json", *SHAPE_PROPERTIES]
     features = expand_cells(read_included(spark, data_dir))
-    return keep_usable(features, columns, output_dir or new_folder(spark, "explode_features"))
+    with Release(spark, output_dir or new_folder(spark, "explode_features")) as release:
+        return keep_usable(features, columns, release)
 
 
 def geometry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,4 @@ def shape_point_map(
         }
     )
     columns = [*SHEET_ORDER, "map_id", "layer", "geometry_type", *POINT_PROPERTIES, "lon", "lat", "geometry_json"]
-    layer = keep_usable(stack(shapes, points), columns, output_dir)
-    publish_layer(layer, POINT_PROPERTIES, output_dir, folder_per_map)
-    return layer
+    return publish_layer(stack(shapes, points), columns, POINT_PROPERTIES, output_dir, folder_per_map)

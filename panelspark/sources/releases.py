@@ -1,33 +1,43 @@
 """Published tables that change together or not at all.
 
 A run writes its tables to a folder of its own in ``<output_dir>/releases``. Last of all it adds a numbered pointer to
-``<output_dir>/pointers``: a JSON file with the folder, schema and row count of every published table. The highest
-number is the current release. Nothing that a pointer names is ever written again, so readers get the whole old or the
-whole new release wherever a run stops, and one that is halfway through a table when the next appears is not disturbed.
+``<output_dir>/pointers``: a JSON file with the folder, format, schema and row count of every published table. The
+highest number is the current release. Nothing that a pointer names is ever written again, so readers get the whole old
+or the whole new release wherever a run stops, and one that is halfway through a table is not disturbed by the next.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.sources import filesystem
 from panelspark.sources.commits import CommitLog, ConcurrentCommitError, attempt_name
-from panelspark.sources.sinks import read_published_csv, write_csv
+from panelspark.sources.sinks import read_published_csv, read_published_lines, write_csv, write_lines
 from panelspark.sources.tables import literal_table
 from panelspark.workspace import write_observed
 
 log = logging.getLogger(__name__)
 
+REJECTS = "rejects"
+
 _RELEASES = "releases"
 
 
+def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder)
+
+
+_READERS = {"csv": read_published_csv, "lines": read_published_lines, "parquet": _read_parquet}
+
+
 def _pointers(spark: SparkSession, output_dir: str) -> CommitLog:
     return CommitLog(spark, f"{output_dir}/pointers")
 
@@ -42,14 +52,19 @@ class Published:
     tables: Mapping[str, dict]
 
     def folder_of(self, name: str) -> str:
-        """Where a table's CSV files lie."""
+        """Where a table's files lie."""
         if name not in self.tables:
             raise FileNotFoundError(f"Release {self.number} of {self.output_dir} has no table {name}.")
         return f"{self.output_dir}/{self.tables[name]['folder']}"
 
     def read(self, name: str) -> DataFrame:
         """A table from its files, with the types that it was written with."""
-        return read_published_csv(self.spark, self.folder_of(name), StructType.fromJson(self.tables[name]["schema"]))
+        folder, table = filesystem.literal_path(self.folder_of(name)), self.tables[name]
+        schema = StructType.fromJson(table["schema"])
+        if not table["n_rows"]:
+            # Without rows there are no subfolders, from which Spark would take some of the columns.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return _READERS[table.get("format", "csv")](self.spark, folder, schema)
 
 
 def open_release(spark: SparkSession, output_dir: str, number: int | None = None) -> Published:
@@ -80,17 +95,34 @@ class Release:
 
     def write(self, name: str, table: DataFrame, **metrics: Column) -> Row:
         """Write a table as headed CSV, and return the figures of ``write_observed``. Threads may do so side by side."""
+        return self._add(name, table, "csv", write_csv, metrics)
+
+    def write_lines(self, name: str, rows: DataFrame, folder_per: Sequence[str] = ()) -> None:
+        """Write each row's ``line`` in the order in which the rows lie, in a subfolder for each of ``folder_per``."""
+        self._add(name, rows.select(*folder_per, "line"), "lines", partial(write_lines, folder_per=folder_per), {})
+
+    def write_parquet(self, name: str, table: DataFrame) -> DataFrame:
+        """Write a table as Parquet, and return it as read from there."""
+        self._add(name, table, "parquet", lambda rows, folder: rows.write.parquet(folder), {})
+        return _read_parquet(self.spark, filesystem.literal_path(f"{self.folder}/{name}"), table.schema)
+
+    def set_rejects_aside(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Write ``columns`` of the rows that have a ``reason`` as the Parquet table ``rejects``; return the others."""
+        self.write_parquet(REJECTS, rows.where(F.isnotnull("reason")).select(*columns))
+        return rows.where(F.isnull("reason")).drop("reason")
+
+    def _add(self, name: str, table: DataFrame, kind: str, write: Callable, metrics: Mapping[str, Column]) -> Row:
         if self._failure is not None:
             raise self._failure
         try:
-            found = write_observed(table, partial(write_csv, folder=f"{self.folder}/{name}", mode="error"), **metrics)
+            found = write_observed(table, partial(write, folder=f"{self.folder}/{name}"), **metrics)
             if self._on_written:
                 self._on_written(name)
         except BaseException as failure:
             self._failure = failure
             raise
-        schema = table.schema.toNullable().jsonValue()
-        self._changes[name] = {"folder": f"{self._name}/{name}", "n_rows": found.n_rows, "schema": schema}
+        folder, schema = f"{self._name}/{name}", table.schema.toNullable().jsonValue()
+        self._changes[name] = {"folder": folder, "format": kind, "n_rows": found.n_rows, "schema": schema}
         return found
 
     def withdraw(self, name: str) -> None:

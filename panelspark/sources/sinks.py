@@ -1,17 +1,14 @@
-"""Published outputs: headed CSV, GeoJSON lines and rejects tables.
+"""The formats of published files: headed CSV and lines of text.
 
-Each output is a folder of part files that all tasks write at once. Writing replaces what an earlier run
-left there, so a rerun or a restart never appends. Jobs therefore write only to subfolders that they name
-themselves, never straight to a folder that the caller gave. Tables that have readers while they are being
-replaced go through ``releases``.
+Each output is a folder of part files that all tasks write at once. It is an error if the folder exists, so nothing is
+ever lost to a write. An output that replaces an earlier one goes through ``releases``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Standard CSV that keeps every character. Spark's defaults escape with backslashes and trim spaces.
@@ -28,9 +25,9 @@ CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "﷐"
 
 
-def write_csv(table: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_csv(table: DataFrame, folder: str) -> None:
     """Publish a table as headed UTF-8 CSV. Null is an empty cell, and empty text a pair of quotes."""
-    table.write.mode(mode).options(**CSV_DIALECT).csv(folder)
+    table.write.options(**CSV_DIALECT).csv(folder)
 
 
 def read_published_csv(spark: SparkSession, folder: str, schema: StructType, keep_empty: bool = True) -> DataFrame:
@@ -44,22 +41,9 @@ def read_published_csv(spark: SparkSession, folder: str, schema: StructType, kee
 
 def write_lines(rows: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> None:
     """Publish each row's ``line`` in the order in which the rows lie, in a subfolder for each of ``folder_per``."""
-    writer = rows.select(*folder_per, "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folder_per).text(folder)
+    rows.select(*folder_per, "line").write.partitionBy(*folder_per).text(folder)
 
 
-def write_sorted_lines(
-    rows: DataFrame, line: Column, order: Sequence[str], folder: str, folder_per: Sequence[str] = ()
-) -> None:
-    """Publish one line of text per row, such as a GeoJSON object, in ``order`` through files in name order.
-
-    Rows are spread by range, so a huge group is written by many tasks. ``folder_per`` names leading columns
-    of ``order`` that get subfolders; leave it empty where that would make millions of tiny files.
-    """
-    write_lines(rows.select(*order, line.alias("line")).orderBy(*order), folder, folder_per)
-
-
-def set_rejects_aside(rows: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
-    """Write ``columns`` of the rows that have a ``reason`` as a Parquet table, and return the other rows."""
-    rows.where(F.col("reason").isNotNull()).select(*columns).write.mode("overwrite").parquet(folder)
-    return rows.where(F.col("reason").isNull()).drop("reason")
+def read_published_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read back what ``write_lines`` wrote: each ``line``, and the columns that its subfolders stand for."""
+    return spark.read.schema(schema).text(folder, lineSep="\n").select(*schema.names)

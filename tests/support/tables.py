@@ -64,10 +64,15 @@ def published(folder: Path) -> list[dict]:
     return records
 
 
-def released(output_dir: Path, name: str) -> list[dict]:
-    """The records of a table in the current release, found the way that a reader without Spark would find them."""
+def released_folder(output_dir: Path, name: str) -> Path:
+    """The folder of a table in the current release, found the way that a reader without Spark would find it."""
     pointer = json.loads(max((output_dir / "pointers").glob("[0-9]*.json")).read_text())
-    return published(output_dir / pointer[name]["folder"])
+    return output_dir / pointer[name]["folder"]
+
+
+def released(output_dir: Path, name: str) -> list[dict]:
+    """The records of a CSV table in the current release."""
+    return published(released_folder(output_dir, name))
 
 
 def release_earlier(spark: SparkSession, output_dir: Path, name: str, column: str, value: str) -> None:

@@ -20,7 +20,7 @@ from panelspark.sources.manifest import list_deliveries
 from panelspark.streaming.snapshot_files import SnapshotStore, stream_snapshot_files
 from tests.support.downloads import deliver, stop
 from tests.support.plain_values import number, strict_json, whole_number, year_month_day
-from tests.support.tables import assert_same_rows, read_rows, released, run_sql, write_tables
+from tests.support.tables import assert_same_rows, read_rows, released, released_folder, run_sql, write_tables
 
 CSV_FEEDS = ["cases", "snapshot", "sheet", "mobility", "population", "density"]
 READERS = {"empty": lambda _: None, "bigint": whole_number, "double": number, "date": year_month_day, "string": str}
@@ -344,7 +344,7 @@ def test_rejected_records_are_kept_with_their_file(spark, tmp_path):
         loaded = read_case_files(spark, data, str(tmp_path / "out"))
 
     assert [row.county for row in loaded.collect()] == ["Ash"]
-    assert [tuple(row.values()) for row in pq.read_table(tmp_path / "out/rejects").to_pylist()] == [
+    assert [tuple(row.values()) for row in pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()] == [
         (1, "a.csv", 2, "cell_count", "Elm"),
         (1, "a.csv", 3, "cell_count", "Oak,2,3"),
         (1, "a.csv", 4, "unclosed_quote", 'Yew,"4'),
@@ -362,7 +362,7 @@ def test_a_landing_folder_is_read_like_the_table(spark, tmp_path):
 
     loaded = read_tracking_json(spark, "unused", str(tmp_path / "out"), landing_dir=landing)
     assert [row.state for row in loaded.collect()] == ["MN", "MN"]
-    rejects = pq.read_table(tmp_path / "out/rejects").select(["file_name", "reason"])
+    rejects = pq.read_table(released_folder(tmp_path / "out", "rejects")).select(["file_name", "reason"])
     assert rejects.to_pylist() == [{"file_name": "c.json", "reason": "unreadable"}]
 
     first, again, broken = sorted(landed_file_audit(spark, "unused", landing_dir=landing).collect())

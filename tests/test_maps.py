@@ -12,7 +12,7 @@ from panelspark.plans.maps.exports import feature_collection_pages, feature_coll
 from panelspark.plans.maps.plots import plot_labels, plot_layer, plot_multipolygon_layer
 from panelspark.plans.maps.shapes import explode_features, geometry_rejects, shape_point_map
 from tests.support.plain_values import number, strict_json
-from tests.support.tables import assert_same_rows, read_rows, write_tables
+from tests.support.tables import assert_same_rows, read_rows, released_folder, write_tables
 
 PLOT_COLUMNS = ["row_id", "map_id", "name", "plot", "katha", "statuscode", "zone", "road", "price", "image"]
 TRIANGLE = [[[0, 0], [4, 0], [4, 2], [0, 0]]]
@@ -259,7 +259,7 @@ def test_a_huge_cell_is_cut_into_bounded_pages_and_published_without_being_gathe
 
     layer = feature_collections(spark, data, str(tmp_path / "out"), max_line_bytes=8000).toArrow()
     assert_same_rows(with_canonical(joined_pages(pages), "geojson"), with_canonical(layer, "geojson"))
-    text = "".join(part.read_text() for part in sorted((tmp_path / "out/collections").glob("part-*")))
+    text = "".join(part.read_text() for part in sorted(released_folder(tmp_path / "out", "collections").glob("part-*")))
     assert text.count("\n") == 1501
     assert json.loads(text)["features"] == json.loads(layer["geojson"][0].as_py())["features"]
 
@@ -269,7 +269,7 @@ def test_valid_json_is_read_or_refused_by_name_and_never_called_bad(spark, tmp_p
     # The cells that are cut short or run on are made up for the test.
     data = one_layer(tmp_path / "large", large, "[" * 2000, "[1]," * 500 + "[1]")
     assert [row.row_id for row in explode_features(spark, data, str(tmp_path / "out")).collect()] == [1]
-    rejects = pq.read_table(tmp_path / "out/rejects").to_pylist()
+    rejects = pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()
     assert [(row["row_id"], row["reason"]) for row in rejects] == [(2, "bad_json"), (3, "bad_json")]
     with pytest.raises(Exception, match="JSON_VALUE_TOO_LARGE"):
         geometry_rejects(spark, one_layer(tmp_path / "deep", "[" * 1200 + "]" * 1200)).collect()
@@ -300,35 +300,35 @@ def test_a_plot_layer_is_published_in_sheet_order_and_replaces_the_last(spark, s
     for layout in (not folder_per_map, folder_per_map):
         plot_layer(spark, sheets, str(tmp_path / "out"), layout)
 
-    lines = published_lines(tmp_path / "out/features")
+    lines = published_lines(released_folder(tmp_path / "out", "features"))
     assert [(line["map_id"], line["id"]) for line in lines] == [(1, "9:0"), (1, "9:1"), (1, "10:0"), (2, "2:0")]
     assert lines[0]["properties"]["name"] == "Nine"
     assert lines[2]["geometry"] == {"type": "MultiPolygon", "coordinates": [TRIANGLE]}
     assert take(lines[2]["properties"], "center_lon", "fill_color") == {"center_lon": 2, "fill_color": "red"}
-    assert (tmp_path / "out/features/map_id=2").is_dir() == folder_per_map
-    assert pq.read_table(tmp_path / "out/rejects").to_pylist() == [
+    assert (released_folder(tmp_path / "out", "features") / "map_id=2").is_dir() == folder_per_map
+    assert pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist() == [
         {"row_id": 3, "map_id": 2, "layer": "plots", "reason": "bad_json", "cell": "[[1, 2"}
     ]
 
 
 def test_the_multipolygon_layer_rejects_every_other_cell(spark, sheets, tmp_path):
     plot_multipolygon_layer(spark, sheets, str(tmp_path / "out"))
-    assert [line["id"] for line in published_lines(tmp_path / "out/features")] == ["10:0"]
-    rejects = {row["row_id"]: row["reason"] for row in pq.read_table(tmp_path / "out/rejects").to_pylist()}
+    assert [line["id"] for line in published_lines(released_folder(tmp_path / "out", "features"))] == ["10:0"]
+    rejects = {row["row_id"]: row["reason"] for row in pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()}
     assert rejects == {2: "not_multipolygon", 3: "bad_json", 9: "not_multipolygon"}
 
 
 def test_shapes_and_points_are_published_together(spark, sheets, tmp_path):
     shape_point_map(spark, sheets, str(tmp_path / "out"))
-    lines = published_lines(tmp_path / "out/features")
+    lines = published_lines(released_folder(tmp_path / "out", "features"))
     assert [(line["id"], line["geometry"]["coordinates"]) for line in lines] == [("4:0", [-3, 50]), ("5:0", [1, 2])]
-    (reject,) = pq.read_table(tmp_path / "out/rejects").to_pylist()
+    (reject,) = pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()
     assert (reject["row_id"], json.loads(reject["cell"])) == (6, {"lat": "50,1", "lon": "-3"})
 
 
 def test_each_layer_can_get_a_geojson_file_of_its_own(spark, sheets, tmp_path):
     feature_collections(spark, sheets, str(tmp_path / "out"), folder_per_map=True)
-    (file,) = (tmp_path / "out/collections/map_id=1/layer=plots").glob("part-*")
+    (file,) = (released_folder(tmp_path / "out", "collections") / "map_id=1/layer=plots").glob("part-*")
     collection = json.loads(file.read_text())
     assert collection["type"] == "FeatureCollection"
     assert [feature["properties"]["name"] for feature in collection["features"]] == ["Nine", "Nine", "Ten"]

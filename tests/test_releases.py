@@ -4,16 +4,26 @@ import itertools
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.cli import main
+from panelspark.jobs import JOBS
 from panelspark.plans.dashboard.refresh import daily_refresh, release_downloads
 from panelspark.sources import filesystem, releases
 from panelspark.sources.releases import Release, list_releases, open_release, superseded_folders
 from panelspark.workspace import run_together
 from tests.support.downloads import stop, write_downloads
-from tests.support.tables import release_earlier, released
+from tests.support.tables import release_earlier, released, released_folder
 
 OUTPUTS = ["counties", "states", "mobility"]
+OTHER_OUTPUTS = {
+    "plot_layer": ["features", "rejects"],
+    "feature_collections": ["collections"],
+    "csv_export_round_trip": ["map_sheets"],
+    "county_sorted_export": ["county_feed"],
+    "read_case_files": ["rejects"],
+    "publish_mobility_files": ["mobility", "mobility_records", "rejects"],
+}
 
 
 def sizes(output_dir) -> list[int]:
@@ -90,3 +100,43 @@ def test_going_back_and_what_may_then_be_removed(spark, tmp_path):
     listed = sorted(list_releases(spark, str(tmp_path)).collect())
     assert [row[:3] for row in listed] == [(number, "a", 1) for number in (1, 2, 3, 4)]
     assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/{listed[1].folder.removesuffix('/a')}"]
+
+
+def test_layers_exports_and_rejects_are_replaced_only_by_a_run_that_ends(spark, data_dirs, tmp_path, monkeypatch):
+    def run(job):
+        JOBS[job](spark, data_dirs["awkward"], str(tmp_path / job))
+        return open_release(spark, str(tmp_path / job))
+
+    def files_of(release):
+        folders = (released_folder(tmp_path / release.output_dir, name) for name in release.tables)
+        return {path: path.read_bytes() for folder in folders for path in folder.rglob("part-*")}
+
+    runs = [partial(run, job) for job in OTHER_OUTPUTS]
+    firsts = run_together(spark, *runs)
+    assert [sorted(first.tables) for first in firsts] == list(OTHER_OUTPUTS.values())
+    files = list(map(files_of, firsts))
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(filesystem, "move", stop)
+        run_together(spark, *runs)
+    assert list(map(files_of, firsts)) == files
+
+    for first, second in zip(firsts, run_together(spark, *runs), strict=True):
+        assert second.number == 2
+        for name, table in second.tables.items():
+            assert second.folder_of(name) != first.folder_of(name)
+            assert second.read(name).count() == table["n_rows"] == first.read(name).count()
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_lines_and_parquet_are_read_back_and_lines_keep_their_order(spark, tmp_path, n_rows):
+    rows = spark.range(n_rows).select(F.concat(F.lit("g"), F.col("id") % 2).alias("group"), "id")
+    lines = rows.withColumn("line", F.col("id").cast("string")).orderBy("group", F.desc("id"))
+    with Release(spark, str(tmp_path)) as release:
+        release.write_lines("lines", lines, ["group"])
+        release.write_parquet("rows", rows)
+
+    assert sorted(release.published.read("rows").collect()) == sorted(rows.collect())
+    assert sorted(release.published.read("lines").collect()) == sorted(lines.drop("id").collect())
+    parts = sorted(released_folder(tmp_path, "lines").glob("group=g0/part-*"))
+    assert [int(line) for part in parts for line in part.read_text().split()] == list(range(0, n_rows, 2))[::-1]

@@ -7,6 +7,7 @@ import pytest
 
 from panelspark.cli import build_parser, main
 from panelspark.operators.quality import DataQualityError
+from panelspark.plans.county import enrich
 from panelspark.plans.county import table as county_tables
 from panelspark.plans.county.revisions import apply_load, open_county_store
 from panelspark.plans.county.series import county_sorted_export
@@ -22,6 +23,7 @@ from tests.support.tables import (
     read_rows,
     release_earlier,
     released,
+    released_folder,
     run_sql,
     write_tables,
 )
@@ -74,14 +76,20 @@ def test_a_failed_check_leaves_the_published_table_alone(spark, data_dirs, tmp_p
     assert released(tmp_path, "counties") == [{"stname": "Kept"}]
 
 
+def test_a_join_that_loses_reports_fails_the_row_count(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(enrich, "attach_places", lambda rows, places: rows.join(places, list(enrich.SPELLING.keys)))
+    with pytest.raises(DataQualityError, match="county lookups"):
+        enrich.county_enrich(spark, data_dirs["awkward"])
+
+
 def test_the_sorted_exports_files_hold_the_rows_in_order(spark, data_dirs, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     county_sorted_export(session, data_dirs["awkward"], str(tmp_path))
 
     expected = run_sql(data_dirs["awkward"], "county_sorted_export").sort_by("sort_position")
-    assert [int(row["line_no"]) for row in published(tmp_path / "county_feed")] == expected["line_no"].to_pylist()
-    assert len(list((tmp_path / "county_feed").glob("part-*"))) > 1
+    assert [int(row["line_no"]) for row in released(tmp_path, "county_feed")] == expected["line_no"].to_pylist()
+    assert len(list(released_folder(tmp_path, "county_feed").glob("part-*"))) > 1
 
 
 def test_federal_runs_over_parts_of_the_downloads_add_up_to_one_run_over_all(spark, data_dirs, tmp_path):

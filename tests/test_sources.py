@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelspark import workspace
@@ -83,12 +84,14 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
 def test_published_csv_keeps_every_text_for_spark_and_for_other_readers(spark, tmp_path):
     rows = [(text, n) for n, text in enumerate([*FREE_TEXTS, "\r", "a\rb", "\t", "\\N", "null", "﻿mark", ',"'])]
     table = spark.createDataFrame(rows, "text string, n int").coalesce(2)
-    for _ in range(2):
-        sinks.write_csv(table, str(tmp_path))
+    folder = tmp_path / "texts"
+    sinks.write_csv(table, str(folder))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        sinks.write_csv(table, str(folder))
 
-    assert sorted(sinks.read_published_csv(spark, str(tmp_path), table.schema).collect(), key=lambda row: row.n) == rows
+    assert sorted(sinks.read_published_csv(spark, str(folder), table.schema).collect(), key=lambda row: row.n) == rows
     found = []
-    for part in sorted(tmp_path.glob("part-*")):
+    for part in sorted(folder.glob("part-*")):
         with part.open(encoding="utf-8", newline="") as lines:
             found += [(record["text"], int(record["n"])) for record in csv.DictReader(lines)]
     assert found == [(text or "", n) for text, n in rows]
@@ -150,6 +153,19 @@ class TestKeyedTable:
         with pytest.raises(ValueError, match="past version 0"):
             self.commit(table, 0, a=9)
 
+    def test_a_version_counts_until_its_repeat_is_complete(self, table):
+        self.commit(table, 0, a=1)
+        self.commit(table, 1, b=2)
+        early_reader = table.read()
+        with pytest.raises(Exception, match="lost"):
+            table.commit(1, table.read(before=1).withColumn("v", F.raise_error(F.lit("lost")).cast("int")))
+        assert dict(table.read().collect()) == {"a": 1, "b": 2}
+
+        assert self.commit(table, 1, c=3) == {"a": 1, "c": 3}
+        assert dict(early_reader.collect()) == {"a": 1, "b": 2}
+        superseded = [Path(name).name for name in table.superseded_folders()]
+        assert superseded == ["000000000001-changes", "000000000001.000001-changes"]
+
 
 def test_staged_tables_lie_in_the_sessions_shared_folder(spark):
     staged = workspace.stage(spark.range(3), "numbers")
