@@ -4,7 +4,8 @@ A short word is a row of two contiguous arrays: the token that starts at each pa
 each adjacent pair. A step scans for the lowest rank, deletes that boundary and refreshes the two ranks beside it.
 Words with equally many parts take the step together. The file's own normalizer and pre-tokenizer say what a word is.
 
-Nothing is shuffled: each task works through its own texts.
+Nothing is shuffled: each task works through its own texts. A stretch of text without a break, and a word as long as
+that, are taken a window at a time, so that they cost some tens of bytes of memory per byte and not hundreds.
 """
 
 from __future__ import annotations
@@ -32,11 +33,17 @@ from panelspark.llm.arrays import (
     to_lists,
 )
 from panelspark.llm.frames import column_of, ids_and_texts
-from panelspark.llm.token_spans import ID_TYPE, SpanEncoder, read_tokenizer
+from panelspark.llm.token_spans import ID_TYPE, SpanEncoder, read_tokenizer, words_by_window
 
 # Scanning takes time by the square of a word's length. Longer words than this keep their ranks in a heap.
 MAX_SHORT_WORD = 48
 
+# The characters of a long span, or the parts of a long word, that are worked on at a time. No result depends on it.
+WINDOW = 1 << 14
+
+# The characters of short spans that take their merge steps together.
+_GROUP_CHARACTERS = 1 << 18
+
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -59,25 +66,26 @@ class MergeTable:
 
     def merge_words(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to words given as flat tokens and offsets: lowest rank first, leftmost on a tie."""
-        tokens, starts, given = tokens.copy(), offsets[:-1], np.diff(offsets)
+        merged, starts, given = np.full_like(tokens, -1), offsets[:-1], np.diff(offsets)
         lengths = given.copy()
         for word in np.flatnonzero(given > MAX_SHORT_WORD):
-            merged = self._merge_long_word(tokens[offsets[word] : offsets[word + 1]].tolist())
-            tokens[starts[word] : starts[word] + len(merged)], lengths[word] = merged, len(merged)
+            own = slice(offsets[word], offsets[word + 1])
+            self._merge_long_word(tokens[own], merged[own])
+            lengths[word] = np.count_nonzero(merged[own] >= 0)
 
         words = np.zeros(0, np.int64)
         parts, ranks = np.zeros((0, MAX_SHORT_WORD), np.int64), np.zeros((0, MAX_SHORT_WORD - 1), np.int64)
         for width in range(MAX_SHORT_WORD, 0, -1):
             joining = np.flatnonzero(given == width)
-            fresh = tokens[starts[joining, None] + np.arange(width)]
+            fresh = tokens[starts[joining, None] + np.arange(width)].astype(np.int64)
             words, parts = np.concatenate((words, joining)), np.vstack((parts, fresh))
             ranks = np.vstack((ranks, self.ranks(fresh[:, :-1], fresh[:, 1:])))
 
             done = ranks.min(axis=1, initial=self.never) == self.never
-            tokens[starts[words[done], None] + np.arange(width)], lengths[words[done]] = parts[done], width
+            merged[starts[words[done], None] + np.arange(width)], lengths[words[done]] = parts[done], width
             if width > 1:
                 words, (parts, ranks) = words[~done], self._delete_boundary(parts[~done], ranks[~done])
-        return tokens[ranges(starts, lengths)], offsets_of(lengths)
+        return merged[merged >= 0], offsets_of(lengths)
 
     def _delete_boundary(self, parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n_words, n_pairs = ranks.shape
@@ -91,7 +99,24 @@ class MergeTable:
             ranks[row, pair] = self.ranks(parts[row, pair], parts[row, pair + 1])
         return parts, ranks
 
-    def _merge_long_word(self, parts: list[int]) -> list[int]:
+    def _merge_long_word(self, parts: np.ndarray, merged: np.ndarray) -> None:
+        """Fill ``merged`` with each token at the place of its first part, and with -1 elsewhere.
+
+        Tokens are a word's encoding exactly if every two neighbours are the encoding of their own parts. So a window
+        starts on a token that was found before and counts if it finds that token again. If not, it starts further back.
+        """
+        for reached in range(0, len(parts), WINDOW):
+            start = reached
+            while True:
+                start = max(2 * start - reached - 1, 0)
+                while start and merged[start] < 0:
+                    start -= 1
+                window = self._merge_by_heap(parts[start : reached + WINDOW].tolist())
+                if not start or window[0] == merged[start]:
+                    break
+            merged[start : reached + WINDOW] = window
+
+    def _merge_by_heap(self, parts: list[int]) -> list[int]:
         end = len(parts)
         following, preceding = list(range(1, end + 1)), list(range(-1, end))
 
@@ -111,7 +136,7 @@ class MergeTable:
                 for neighbour in (preceding[at], at):
                     if (rank := rank_at(neighbour)) < self.never:
                         heapq.heappush(heap, rank * end + neighbour)
-        return [part for part in parts if part >= 0]
+        return parts
 
 
 class BpeCodec:
@@ -129,12 +154,32 @@ class BpeCodec:
 
         # The byte-level alphabet lies in the first 512 code points. A word's last letter has ids of its own.
         endings = ("", model["end_of_word_suffix"] or "")
-        self.letters = np.array([[model["vocab"].get(chr(code) + end, -1) for code in range(512)] for end in endings])
+        letters = [[model["vocab"].get(chr(code) + end, -1) for code in range(512)] for end in endings]
+        self.letters = np.array(letters, np.int32)
         text_of = {number: token for token, number in (model["vocab"] | self.added).items()}
         self.token_texts = pa.array([text_of.get(number) for number in range(max(text_of) + 2)], pa.string())
 
     def encode_spans(self, spans: list[str]) -> pa.ListArray:
         """The ids of each span."""
+        lengths = np.fromiter(map(len, spans), np.int64, len(spans))
+        groups = bounded_slices(np.where(lengths > WINDOW, _GROUP_CHARACTERS + 1, lengths), _GROUP_CHARACTERS)
+        encoded = [
+            self._encode_long_span(*spans[group]) if lengths[group.start] > WINDOW else self._encode_group(spans[group])
+            for group in groups
+        ]
+        return pa.concat_arrays(encoded or [self._encode_group([])])
+
+    def _encode_long_span(self, span: str) -> pa.ListArray:
+        if len(pieces := [piece for piece in self.added_pattern.split(span) if piece]) > 1:
+            ids = self.encode_spans(pieces).flatten()
+        elif span in self.added:
+            return self._encode_group([span])
+        else:
+            windows = words_by_window(span, self.normalize, self.split, WINDOW)
+            ids = np.concatenate([self._encode_words(words, {})[0] for words in windows])
+        return to_lists(ids, np.array([0, len(ids)]))
+
+    def _encode_group(self, spans: list[str]) -> pa.ListArray:
         words, word_offsets, added = [], [0], {}
         for span in spans:
             for place, piece in enumerate(self.added_pattern.split(span)):
@@ -145,14 +190,19 @@ class BpeCodec:
                 else:
                     words += [word for word, _ in self.split(self.normalize(piece))]
             word_offsets.append(len(words))
+        tokens, offsets = self._encode_words(words, added)
+        return to_lists(tokens, offsets[word_offsets])
 
+    def _encode_words(self, words: list[str], added: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         codes = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
         offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
         tokens, lasts = self.letters[0, codes], offsets[1:] - 1
         tokens[lasts] = self.letters[1, codes[lasts]]
         tokens[offsets[list(added)]] = list(added.values())
-        tokens, offsets = self.merges.merge_words(tokens[tokens >= 0], offsets_of(tokens >= 0)[offsets])
-        return to_lists(tokens.astype(np.uint32), offsets[word_offsets])
+        if len(unknown := np.flatnonzero(tokens < 0)):
+            tokens, offsets = np.delete(tokens, unknown), offsets - np.searchsorted(unknown, offsets)
+        tokens, offsets = self.merges.merge_words(tokens, offsets)
+        return tokens.view(np.uint32), offsets
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each list of ids. Ids outside the vocabulary are skipped."""
@@ -165,10 +215,15 @@ class BpeCodec:
         return pa.array([self.decoder.decode(own.as_py()) for own in lists], pa.string())
 
 
+def is_plain_bpe(definition: str) -> bool:
+    """Whether ``BpeCodec`` gives the ids that the model in a tokenizer's JSON text would."""
+    model = json.loads(definition)["model"]
+    return model.get("type") == "BPE" and not any(map(model.get, _UNSUPPORTED_OPTIONS))
+
+
 def _read_bpe(file: str, folder: str | None) -> str:
     definition = read_tokenizer(file, folder)
-    model = json.loads(definition)["model"]
-    if model["type"] != "BPE" or any(model.get(option) for option in _UNSUPPORTED_OPTIONS):
+    if not is_plain_bpe(definition):
         raise ValueError(f"{file} must be a BPE model without {', '.join(_UNSUPPORTED_OPTIONS)}.")
     return definition
 

@@ -11,6 +11,7 @@ of each length and joins them to their places. The packing is that of one pass o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,29 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelspark.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, text_chunks, to_binaries, to_lists
+from panelspark.llm.bpe import BpeCodec, is_plain_bpe
 from panelspark.llm.frames import column_of, ids_and_texts, number_shuffled, stage_and_release
 from panelspark.llm.token_spans import SpanEncoder, read_tokenizer
 
 # The tokenizer keeps a few hundred bytes per token, so it gets about this many characters at a time.
 _CHARACTERS_PER_CALL = 1 << 14
 
+# A single span of more characters is encoded window by window, which gives the same ids more slowly.
+_LONGEST_CALL = 1 << 17
+
 
 def _span_encoder(definition: str) -> SpanEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    @cache
+    def windowed_codec() -> BpeCodec | None:
+        return BpeCodec(definition) if is_plain_bpe(definition) else None
+
     def encode_some(spans: list[str]) -> pa.ListArray:
+        if spans and len(spans[0]) > _LONGEST_CALL and (codec := windowed_codec()):
+            return codec.encode_spans(spans)
         encoding = tokenizer.encode(spans, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(spans) + 1))
         return to_lists(np.array(encoding.ids, np.uint32), offsets)

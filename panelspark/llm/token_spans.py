@@ -11,7 +11,8 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,9 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # The word pattern of tokenizers that drop white space. No match of it holds any.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# No supported word pattern looks this many characters beyond the word that it matches.
+_LOOKAHEAD = 4
+
 
 def _cuts_at_white_space(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
@@ -94,6 +98,51 @@ def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return to_binaries(data, cuts), np.searchsorted(cuts, text_offsets)
 
 
+def _stands_alone(character: str) -> bool:
+    """Whether NFC is sure to leave a character apart from those before it, unlike marks and Hangul jamo."""
+    category = unicodedata.category(character)
+    if character > "\uffff":
+        return category == "So" or "\U00020000" <= character <= "\U0003ffff"
+    return category[0] != "M" and category != "Cn" and not "\u1100" <= character <= "\u11ff"
+
+
+def _windows(text: str, size: int) -> Iterator[str]:
+    """A text in pieces of about ``size`` characters that can be normalized one by one."""
+    start = 0
+    while start < len(text):
+        stop = next((at for at in range(start + size, len(text)) if _stands_alone(text[at])), len(text))
+        yield text[start:stop]
+        start = stop
+
+
+def words_by_window(text: str, normalize: Callable[[str], str], split: Callable, size: int) -> Iterator[list[str]]:
+    """The words of ``split(normalize(text))`` in one or more lists, though both see only a window at a time.
+
+    ``split`` gives words with a letter per byte, and their places. What ends near the end of a window is split again
+    with the next. A long word is a run of one class of characters, so its last few suffice to find where it ends.
+    """
+    rest, opening = "", []
+
+    def completed(words: list[str]) -> list[str]:
+        if words:
+            words[0] = "".join([*opening, words[0]])
+            opening.clear()
+        return words
+
+    for window in _windows(text, size):
+        rest += normalize(window)
+        found, resume = split(rest), max(len(rest) - _LOOKAHEAD, 0)
+        if settled := [word for word, (_, end) in found if end <= resume]:
+            yield completed(settled)
+        if len(settled) < len(found):
+            word, (resume, end) = found[len(settled)]
+            if end - resume > 2 * _LOOKAHEAD:
+                resume = end - _LOOKAHEAD
+                opening.append(word[: -len(rest[resume:end].encode())])
+        rest = rest[resume:]
+    yield completed([word for word, _ in split(rest)])
+
+
 class SpanEncoder:
     """Encodes texts by way of a function that gives the lists of ids for a list of spans."""
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 from functools import cache
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelspark.llm import token_spans
+from panelspark.llm import bpe, token_spans
 from panelspark.llm.bpe import BpeCodec, bpe_decode, bpe_encode
 from panelspark.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from panelspark.llm.token_spans import SpanEncoder, read_tokenizer
@@ -24,6 +26,17 @@ FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "The", "é", "́", "
 FRAGMENTS += ["word", ",", "!", "%", '"']
 FRAGMENTS += ["漢字、かな。" * 60, "語", "。", "？"]
 
+# Made up for the tests: alphabets of texts in which no span ends.
+UNBROKEN = {
+    "one letter": "a",
+    "bases": "ACGT",
+    "ideographs": "".join(map(chr, range(0x4E00, 0x4E00 + 90))),
+    "encoded data": "abcXYZ0189+/='",
+    "symbols": "=-'😀",
+    "white space": " \t\n\u2003",
+    "marks and jamo": "eİ\u0301\u0323\u1100\u1161\u11a8",
+}
+
 
 @cache
 def codecs(file: str) -> tuple[Tokenizer, BpeCodec]:
@@ -99,3 +112,60 @@ def test_a_long_text_without_spaces_is_encoded_clause_by_clause(file):
     library, codec = codecs(file)
     ids, _ = SpanEncoder(codec.encode_spans).encode(texts)
     assert ids.tolist() == library.encode(texts[0].as_py(), add_special_tokens=False).ids
+
+
+def unbroken_text(kind: str, length: int) -> str:
+    return "".join(np.random.default_rng(1).choice(list(UNBROKEN[kind]), length))
+
+
+@pytest.mark.parametrize("file", FILES)
+@pytest.mark.parametrize("kind", UNBROKEN)
+def test_a_text_without_any_break_is_encoded_window_by_window(monkeypatch, file, kind):
+    monkeypatch.setattr(bpe, "WINDOW", 101)
+    text, (library, codec) = unbroken_text(kind, 2500), codecs(file)
+    assert codec.encode_spans([text]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
+@pytest.mark.parametrize("file", FILES)
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    runs=st.lists(st.tuples(st.sampled_from(FRAGMENTS[:20]) | st.text(max_size=2), st.integers(1, 12))),
+    size=st.integers(1, 30),
+)
+def test_words_do_not_depend_on_the_window(file, runs, size):
+    text, (_, codec) = "".join(fragment * n for fragment, n in runs), codecs(file)
+    found = token_spans.words_by_window(text, codec.normalize, codec.split, size)
+    assert [word for words in found for word in words] == [word for word, _ in codec.split(codec.normalize(text))]
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_special_tokens_inside_a_long_span_stay_whole(monkeypatch, file):
+    monkeypatch.setattr(bpe, "WINDOW", 7)
+    library, codec = codecs(file)
+    spans = ["a", "<|endoftext|>", "", "banana" * 12 + "<|endoftext|>" * 2 + "x<|endof", "b"]
+    expected = [library.encode(span, add_special_tokens=False).ids for span in spans]
+    assert codec.encode_spans(spans).to_pylist() == expected
+
+
+def test_a_last_letter_that_changes_every_token_before_it_reaches_back_over_all_windows(monkeypatch):
+    monkeypatch.setattr(bpe, "WINDOW", 10)
+    letters = [chr(0x100 + number) for number in range(121)]
+    later_pairs_first = list(pairwise(letters))[::-1]
+    vocabulary = {token: number for number, token in enumerate([*letters, *map("".join, later_pairs_first)])}
+    tokens, _ = bpe.MergeTable(vocabulary, later_pairs_first).merge_words(np.arange(121), np.array([0, 121]))
+    assert tokens.tolist() == [0, *(vocabulary[letters[at] + letters[at + 1]] for at in range(1, 121, 2))]
+
+
+def test_one_huge_word_takes_a_few_tens_of_bytes_per_byte(monkeypatch):
+    monkeypatch.setattr(bpe, "WINDOW", 1024)
+    texts, (_, codec) = pa.array([unbroken_text("ideographs", 60_000)]), codecs(WORD_TOKENIZER)
+    lengths, split = [], codec.split
+    monkeypatch.setattr(codec, "split", lambda text: lengths.append(len(text)) or split(text))
+    codec.encode_spans(["warm"])
+    tracemalloc.start()
+    try:
+        SpanEncoder(codec.encode_spans).encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * texts.nbytes and max(lengths) < 2 * 1024

@@ -102,3 +102,10 @@ def test_an_empty_table_gives_no_rows_and_impossible_lengths_are_refused(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), 16, PACKING_TOKENIZER), 16).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(table(spark, "doc_id long, piece int, length long", [(1, 0, None), (2, 0, 17), (3, 0, 16)]), 16)
+
+
+def test_a_word_too_long_for_one_call_gets_the_ids_of_the_library(spark):
+    # Made up for the test: a run of bases without any break, between ordinary words.
+    texts = ["before " + "".join(np.random.default_rng(0).choice(list("ACGT"), 140_000)) + " after", "short"]
+    pieces = sorted(cut_pieces(documents(spark, enumerate(texts)), 2048, PACKING_TOKENIZER).collect())
+    assert [b"".join(piece.ids for piece in pieces if piece.doc_id == own) for own in (0, 1)] == token_bytes(texts)
