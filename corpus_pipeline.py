@@ -21,6 +21,7 @@ from panelspark.llm.quality import fit_quality_model, keep_quality
 from panelspark.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table
 from panelspark.llm.secret_scan import redact_secrets
 from panelspark.session import build_session
+from panelspark.workspace import Scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,10 +87,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read from there.
+
+    A stage's input and working tables are then freed, so that at most two copies of the corpus lie there at a time.
+    """
+    docs, consumed = read_corpus_table(spark, sf_dir, "documents"), Scratch()
     for name, apply_stage in STAGES:
-        docs = stage_and_release(apply_stage(spark, docs, sf_dir), name)
+        with consumed:
+            result = apply_stage(spark, docs, sf_dir)
+        with Scratch() as written:
+            docs = stage_and_release(result, name)
+        consumed.free()
+        consumed = written
     return docs
 
 
