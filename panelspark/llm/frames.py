@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.skew import shuffle_partitions
-from panelspark.workspace import session_with, stage
+from panelspark.workspace import scratch_folder, with_settings
 
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,17 +51,12 @@ def bucket_of(n_buckets: int | Column, *columns: str | Column) -> Column:
 def stage_and_release(table: DataFrame, purpose: str) -> DataFrame:
     """Stage a table in small Arrow batches, and have Spark free the shuffle files behind it at once.
 
-    Otherwise they stay until some later garbage collection. The session's own settings are put back afterwards.
+    Otherwise they stay until some later garbage collection. The settings of the table's session are never touched.
     """
-    settings = table.sparkSession.conf
-    before = {name: own for name, lean in _LEAN_SETTINGS.items() if (own := settings.get(name)) != lean}
-    try:
-        for name in before:
-            settings.set(name, _LEAN_SETTINGS[name])
-        return stage(table, purpose)
-    finally:
-        for name, own in before.items():
-            settings.set(name, own)
+    spark = table.sparkSession
+    folder = f"{scratch_folder(spark)}/{purpose}"
+    with_settings(table, _LEAN_SETTINGS).write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def in_small_batches(table: DataFrame) -> DataFrame:
@@ -70,13 +64,7 @@ def in_small_batches(table: DataFrame) -> DataFrame:
 
     By default a task's texts go over in one batch, of which the JVM and the worker each hold several copies.
     """
-    spark, view = table.sparkSession, f"small_batches_{uuid.uuid4().hex}"
-    session = session_with(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
-    table.createGlobalTempView(view)
-    try:
-        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    return with_settings(table, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
 
 def number_shuffled(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.joins import join_lookup
-from panelspark.workspace import stage
+from panelspark.workspace import Scratch, stage
 
 TALLY_SCHEMA = "id long, n_links long, root long"
 
@@ -51,8 +51,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Each pass hooks a node to its smallest neighbour's smallest neighbour and moves every other edge up to the
     parents of its ends. Depths halve, so long chains take logarithmically many passes, and edges never multiply.
+    A pass's edges are freed as soon as those of the next are written.
     """
     edges = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).where("high > low")
+    last_pass = Scratch()
     while True:
         parents = edges.groupBy("high").agg(F.min("low").alias("high_parent"))
         hooked = join_lookup(join_lookup(edges, parents, "high"), parents.toDF("low", "low_parent"), "low")
@@ -63,8 +65,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             F.least(one, other).alias("low"),
             ((one != F.col("high")) | (other != F.col("low"))).alias("moved"),
         )
-        merged = stage(moved.where("high > low").groupBy("high", "low").agg(F.max("moved").alias("moved")), "edges")
-        edges = merged.drop("moved")
+        with Scratch() as this_pass:
+            merged = stage(moved.where("high > low").groupBy("high", "low").agg(F.max("moved").alias("moved")), "edges")
+        last_pass.free()
+        edges, last_pass = merged.drop("moved"), this_pass
         if merged.where("moved").isEmpty():
             return edges.toDF("id", "component_id")
 

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from panelspark.workspace import stage
+from panelspark.sources import filesystem
+from panelspark.workspace import Scratch, stage
 from tests.llm.support import table, tuples, with_clashes
 from tests.llm.test_jaccard_join import all_pairs
 from tests.llm.test_packing import checked_sequences, token_bytes
@@ -92,6 +93,13 @@ def test_a_corpus_that_names_no_language_keeps_its_texts(spark, sample_dir):
     assert tuples(corpus_pipeline.filter_languages(spark, table(spark, SCHEMA, rows), sample_dir)) == rows[:2]
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, sample_dir):
+    with Scratch() as made:
+        pieces = corpus_pipeline.run(spark, sample_dir)
+    assert [name for folder in made.folders for name in filesystem.list_names(*folder)] == ["best_fit_packing"]
+    assert checked_sequences(pieces.collect(), 2048)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(f"{sample_dir}/labels.parquet", tmp_path)

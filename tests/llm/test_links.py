@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.frames import ROWS_PER_SUM, number_shuffled, stage_and_release, sum_over_partitions
 from panelspark.llm.links import connected_components
+from panelspark.sources import filesystem
+from panelspark.workspace import Scratch
 from tests.llm.support import classes_of, table, tuples
 
 
@@ -19,7 +21,10 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(300, 600)), (7000, 7000)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(220)]
     expected = classes_of({node for edge in edges for node in edge}, edges)
-    found = connected_components(table(spark, "a long, b long", edges), "a", "b")
+    with Scratch() as passes:
+        found = connected_components(table(spark, "a long, b long", edges), "a", "b")
+    *earlier, last = (filesystem.exists(*folder) for folder in passes.folders)
+    assert earlier and not any(earlier) and last
     assert tuples(found) == sorted((node, root) for node, (root, _) in expected.items() if root != node)
 
 
@@ -53,7 +58,8 @@ def test_a_sum_keeps_its_shape_with_empty_cells_and_without_rows(spark):
     assert sum_over_partitions(spark.range(0), 0, corners, (2, 2)).tolist() == [[0, 0], [0, 0]]
 
 
-def test_staging_leaves_the_settings_of_the_session_alone(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def test_staging_leaves_the_settings_of_the_session_alone(spark, monkeypatch):
+    setting, changes = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    monkeypatch.setattr(spark.conf, "set", lambda *change: changes.append(change))
     assert stage_and_release(spark.range(5).repartition(2), "numbers").count() == 5
-    assert spark.conf.get(setting) == "false"
+    assert spark.conf.get(setting) == "false" and not changes
