@@ -314,7 +314,8 @@ def test_a_plot_layer_is_published_in_sheet_order_and_replaces_the_last(spark, s
 def test_the_multipolygon_layer_rejects_every_other_cell(spark, sheets, tmp_path):
     plot_multipolygon_layer(spark, sheets, str(tmp_path / "out"))
     assert [line["id"] for line in published_lines(released_folder(tmp_path / "out", "features"))] == ["10:0"]
-    rejects = {row["row_id"]: row["reason"] for row in pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()}
+    listed = pq.read_table(released_folder(tmp_path / "out", "rejects")).to_pylist()
+    rejects = {row["row_id"]: row["reason"] for row in listed}
     assert rejects == {2: "not_multipolygon", 3: "bad_json", 9: "not_multipolygon"}
 
 
