@@ -21,8 +21,12 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak for good."""
+    """Hand freed memory back to the system. Workers are reused, and each allocator would keep its own peak for good.
+
+    From then on Arrow shares the allocator of NumPy, so that each reuses what the other has freed.
+    """
     pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 

@@ -135,7 +135,7 @@ class LanguageModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["language"].dictionary_encode()
-        for rows, chunk in text_chunks(batch["text"], 2 * CHUNK_BYTES):
+        for rows, chunk in text_chunks(batch["text"]):
             vocabulary, words, offsets = _words(chunk)
             languages = np.repeat(labels.indices[rows].to_numpy().astype(np.int64), np.diff(offsets))
             pairs, counts = np.unique(languages << 32 | words, return_counts=True)
@@ -212,7 +212,7 @@ def fit_language_model(
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     # A chunk's words are scored for every language, so many languages call for smaller chunks.
-    budget = CHUNK_BYTES // (len(model.languages) // 32 + 1)
+    budget = CHUNK_BYTES // (len(model.languages) // 32 + 2)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
