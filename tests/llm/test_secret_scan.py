@@ -24,9 +24,9 @@ HEX = "0123456789abcdef" * 2
 ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     text = text or ""
-    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -35,7 +35,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def test_the_sample_matches_and_runs_no_python(spark, sample_dir, sample_docs):
     expected = []
     for row in sample_docs:
-        spans = base_spans(row["text"])
+        spans = base_spans(row["text"], group=0)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest()))
@@ -46,6 +46,16 @@ def test_the_sample_matches_and_runs_no_python(spark, sample_dir, sample_docs):
     assert not any(word in plan_of(findings) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # Made-up credentials. The second access id runs on into the name of the assignment.
+    texts = [f'😀 token = "{HEX}"', f"{ACCESS_ID}TOKEN: abcdef", "user=bob pwd=abc"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:43,hex:11:43", "access:0:25,assign:20:33", ""]
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert [row.base_sha256 for row in found] == [sha256(spans.encode()).hexdigest() for spans in base]
+    assert [row.spans for row in found] == [*base[:2], "user:5:8,pass:13:16"]
+
+
 def test_strong_findings_are_exact_in_odd_texts(spark):
     draw = random.Random(6)
     bits = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n"]
