@@ -28,14 +28,16 @@ from panelspark.plans.reports import save_report
 from panelspark.plans.state.lookups import states_by_code
 from panelspark.sources.panel_store import PanelStore
 from panelspark.sources.releases import Release
-from panelspark.sources.tables import literal_table, read_table, read_with_extras
-from panelspark.workspace import new_folder, stage_observed
+from panelspark.sources.sinks import is_long
+from panelspark.sources.tables import literal_table, read_table, read_with_extras, session_for
+from panelspark.workspace import new_folder, reusable, stage_compact, stage_observed
 
 log = logging.getLogger(__name__)
 
 # The jobs that build the three panels. The first decides which rows the table has.
 PANELS = {"cases": case_death_panel, "testing": testing_panel, "hospital": hospitals.hospital_panel}
 
+_LONG_FEEDS = ["case_death", "lab_tests", "hospital_history"]
 _LATEST_KNOWN = {"last_hosp": HOSPITALIZED, "last_case_7d": "new_case_7d_avg", "last_death_7d": "new_death_7d_avg"}
 _ADDED_COLUMNS = ["hosp_date", "state_name", "region", "population", "max_date_ind", *_LATEST_KNOWN]
 
@@ -65,25 +67,23 @@ def fill_and_smooth(merged: DataFrame, state_lookups: DataFrame, test_date: date
 
 
 def _release_table(
-    release: Release, data_dir: str, merged: DataFrame, test_date: datetime.date | None
+    release: Release, data_dir: str, merged: DataFrame, n_rows: int, test_date: datetime.date | None
 ) -> tuple[DataFrame, Row]:
     """Finish, check and write the table. Also returns the last date of its ``cases`` and its ``testing``."""
     table = fill_and_smooth(merged, read_with_extras(release.spark, data_dir, "state_lookups"), test_date)
-    keys = KeyWatch(STATE)
-    found = release.write("federal", keys.on(table), **last_dates({"cases": "new_case", "testing": "new_tests"}))
+    keys, dates = KeyWatch(STATE), last_dates({"cases": "new_case", "testing": "new_tests"})
+    found = release.write("federal", keys.on(table), compress=is_long(n_rows), **dates)
     keys.require_unique("federal table keys")
     return table, found
 
 
-def _merge_feeds(
-    spark: SparkSession, data_dir: str, snapshots: DataFrame
-) -> tuple[DataFrame, datetime.date | None, Row]:
-    """The three panels side by side and staged, the testing feed's last date, and the case feed's share of keys."""
+def _merge_feeds(spark: SparkSession, data_dir: str, snapshots: DataFrame) -> tuple[DataFrame, Row, Row]:
+    """The three panels side by side and staged, their ``n_rows`` and ``test_date``, and the case feed's key share."""
     cases, spelt_keys = first_case_reports(read_table(spark, data_dir, "case_death"))
     beds = hospitals.extend_history(read_table(spark, data_dir, "hospital_history"), snapshots)
     panels = align_panels(smooth_cases(cases), testing_panel(spark, data_dir), beds, on=STATE.row_key)
-    merged, found = stage_observed(panels, "federal_panels", test_date=F.max("test_date"))
-    return merged, found.test_date, spelt_keys
+    merged, found = stage_compact(panels, "federal_panels", test_date=F.max("test_date"))
+    return merged, found, spelt_keys
 
 
 def federal_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,12 +91,13 @@ def federal_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Provisional hospital rows come from the downloads in ``data_dir`` alone; ``federal_daily_run`` keeps a store.
     """
+    spark = session_for(spark, data_dir, *_LONG_FEEDS)
     snapshots = hospitals.surviving_downloads(read_table(spark, data_dir, "hospital_daily"))
-    merged, test_date, spelt_keys = _merge_feeds(spark, data_dir, snapshots)
+    merged, extent, spelt_keys = _merge_feeds(spark, data_dir, snapshots)
     with Release(spark, output_dir or new_folder(spark, "federal_table")) as release:
-        table, _ = _release_table(release, data_dir, merged, test_date)
+        table, _ = _release_table(release, data_dir, merged, extent.n_rows, extent.test_date)
         save_report(release, "federal", [("case_death_keys", spelt_keys)])
-    return table
+    return reusable(table)
 
 
 def federal_table_from_store(
@@ -121,22 +122,23 @@ def federal_table_from_store(
 
     cases, tests, beds = map(store.read, PANELS)
     (test_date,) = tests.join(cases, STATE.row_key, "left_semi").agg(F.max("test_date")).first()
+    merged = align_panels(cases, tests, beds, on=STATE.row_key)
     with Release(spark, output_dir or new_folder(spark, "federal_table")) as release:
-        table, found = _release_table(release, data_dir, align_panels(cases, tests, beds, on=STATE.row_key), test_date)
+        table, found = _release_table(release, data_dir, merged, cases.count(), test_date)
         save_report(release, "federal", [(f"last_{feed}", Row(date=found[feed])) for feed in ("cases", "testing")])
     return table
 
 
 def publish_federal_run(release: Release, data_dir: str, store_dir: str | None) -> dict[str, datetime.date | None]:
     """Save the hospital downloads, and add ``federal`` and its report to a release. Returns each feed's last date."""
-    spark = release.spark
+    spark = session_for(release.spark, data_dir, *_LONG_FEEDS)
     store_dir = store_dir or new_folder(spark, "federal_store")
     snapshots = hospitals.save_and_replay(read_table(spark, data_dir, "hospital_daily"), store_dir)
     provisional = hospitals.provisional_rows(snapshots, read_table(spark, data_dir, "hospital_history"))
     provisional, beds = stage_observed(provisional, "provisional_rows", **last_dates({"hospital": HOSPITALIZED}))
 
-    merged, test_date, spelt_keys = _merge_feeds(spark, data_dir, provisional)
-    _, found = _release_table(release, data_dir, merged, test_date)
+    merged, extent, spelt_keys = _merge_feeds(spark, data_dir, provisional)
+    _, found = _release_table(release, data_dir, merged, extent.n_rows, extent.test_date)
     figures = [("case_death_keys", spelt_keys)]
     # One row for each of a few days.
     for day in sorted(hospitals.national_totals(provisional).collect()):
