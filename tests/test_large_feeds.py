@@ -40,3 +40,10 @@ def test_a_full_run_leaves_compressed_tables_and_no_stages(session, data_dirs, t
     assert not staged_tables(tmp_path)
     assert_gzipped_and_whole(session, tmp_path / "out", "counties", "states", "federal")
     assert_same_rows(report, run_sql(data_dirs["awkward"], "run_report"))
+
+
+def test_a_refresh_leaves_compressed_tables_and_no_stages(session, data_dirs, tmp_path):
+    summary = JOBS["daily_refresh"](session, data_dirs["awkward"], str(tmp_path / "out"))
+    assert not staged_tables(tmp_path)
+    assert_gzipped_and_whole(session, tmp_path / "out", "counties", "states", "mobility")
+    assert_same_rows(summary, run_sql(data_dirs["awkward"], "daily_refresh"))
