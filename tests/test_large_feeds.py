@@ -8,8 +8,10 @@ import pytest
 
 from panelspark import workspace
 from panelspark.jobs import JOBS
+from panelspark.plans.dashboard.refresh import release_downloads
 from panelspark.sources import sinks
 from panelspark.sources.releases import open_release
+from tests.support.downloads import write_downloads
 from tests.support.tables import assert_same_rows, released_folder, run_sql
 
 
@@ -47,3 +49,18 @@ def test_a_refresh_leaves_compressed_tables_and_no_stages(session, data_dirs, tm
     assert not staged_tables(tmp_path)
     assert_gzipped_and_whole(session, tmp_path / "out", "counties", "states", "mobility")
     assert_same_rows(summary, run_sql(data_dirs["awkward"], "daily_refresh"))
+
+
+def test_a_stopped_release_of_gzipped_downloads_leaves_no_stages(session, tmp_path):
+    def stop(table: str) -> None:
+        raise InterruptedError(table)
+
+    plain, landing = Path(write_downloads(tmp_path / "plain", n_days=9)), tmp_path / "in"
+    for file in filter(Path.is_file, plain.rglob("*")):
+        packed = landing / f"{file.relative_to(plain)}{'' if file.suffix in ('.gz', '.bz2') else '.gz'}"
+        packed.parent.mkdir(parents=True, exist_ok=True)
+        packed.write_bytes(file.read_bytes() if packed.name == file.name else gzip.compress(file.read_bytes()))
+    with pytest.raises(InterruptedError):
+        release_downloads(session, str(landing), str(tmp_path / "out"), on_written=stop)
+    assert not staged_tables(tmp_path)
+    assert open_release(session, str(tmp_path / "out")).number == 0
