@@ -8,18 +8,30 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.dedupe import first_per_key
+from panelspark.operators.dedupe import safe_to_shuffle
+from panelspark.operators.joins import stack
 from panelspark.operators.quality import DataQualityError
+from panelspark.plans.county.series import PLACE
 from panelspark.plans.landing.download import judge_records, read_if_changed
+from panelspark.sources import filesystem
 from panelspark.sources.commits import attempt_name
 from panelspark.sources.landed import CsvFormat
 from panelspark.sources.lines import FileLines
 from panelspark.sources.manifest import LOADED, Manifest
 from panelspark.sources.tables import literal_table
-from panelspark.workspace import new_folder, run_together, stage_observed, write_observed
+from panelspark.workspace import (
+    COMPACT_PARQUET,
+    new_folder,
+    reusable,
+    run_together,
+    sized_session,
+    stage_compact,
+    temporary_stages,
+    write_observed,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +46,9 @@ _REJECT_SCHEMA = "run int, record_no bigint, first_line bigint, outcome string,
 # Names are exact text, so a county may be called "NA".
 _FORMAT = CsvFormat(null_values=())
 
+# A download is about this many times as large as its reports are in Parquet.
+_TEXT_RATIO = 8
+
 
 class FeedHistory:
     """The committed runs of a store."""
@@ -41,12 +56,17 @@ class FeedHistory:
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark, self.folder, self.manifest = spark, store_dir, Manifest(spark, store_dir)
 
+    def changes(self) -> DataFrame:
+        """One row for each report and run that added, revised or withdrew it."""
+        return self._read("changes", _CHANGE_SCHEMA)
+
     def versions(self) -> DataFrame:
         """One row per version of a report, with the run that loaded it and the one that retired it, if any has."""
-        changes, version = self._read("changes", _CHANGE_SCHEMA), [*REPORT, "loaded_run"]
-        opened = changes.where("opens").withColumnRenamed("run", "loaded_run")
-        retired = changes.where(F.isnotnull("retires")).select(*REPORT, "retires", "run").toDF(*version, "retired_run")
-        return opened.join(retired, version, "left").select(*version, "retired_run", *VALUES)
+        # A version is retired by the next change of its report.
+        in_turn = Window.partitionBy(*PLACE.keys).orderBy("date", "run")
+        next_run = F.when(F.lead("date").over(in_turn) == F.col("date"), F.lead("run").over(in_turn))
+        opened = self.changes().withColumn("retired_run", next_run).where("opens")
+        return opened.select(*REPORT, F.col("run").alias("loaded_run"), "retired_run", *VALUES)
 
     def as_of(self, run: int) -> DataFrame:
         """The feed as it stood after a run."""
@@ -69,29 +89,47 @@ def _typed_records(lines: FileLines) -> DataFrame:
     judged = judge_records(lines, _FORMAT, _FEED_SCHEMA, required=REPORT).replace("", None, "fips")
     judged = judged.select(*REPORT, *VALUES, "record_no", "first_line", "outcome", "raw_text")
     is_short = F.col("outcome").isin("too_few_cells", "unclosed_quote")
-    records, found = stage_observed(judged, "download", last_short=F.max(F.when(is_short, F.col("record_no"))))
+    records, found = stage_compact(judged, "download", last_short=F.max(F.when(is_short, F.col("record_no"))))
     if found.last_short == found.n_rows:
         raise DataQualityError(f"The download is cut off in record {found.n_rows}.")
     return records
 
 
-def _changes(stored: DataFrame, reports: DataFrame, run: int) -> DataFrame:
-    before = stored.select(*REPORT, F.col("loaded_run").alias("retires"), F.struct(*VALUES).alias("_stored"))
-    both = reports.withColumn("opens", F.lit(True)).join(before, REPORT, "full").fillna({"opens": False})
-    differs = ~F.col("opens") | ~F.struct(*VALUES).eqNullSafe(F.col("_stored"))
-    return both.where(differs).select(*REPORT, *VALUES, F.lit(run).alias("run"), "opens", "retires")
+def _changes(earlier: DataFrame, records: DataFrame, run: int) -> DataFrame:
+    """What a download's records change, given the ``earlier`` changes.
+
+    One shuffle by place lines up each report's changes and then its records. So the first record follows the change
+    that says how the report stands, and a last change that no record follows belongs to an absent report.
+    """
+    in_turn = Window.partitionBy(*PLACE.keys).orderBy("date", "run", "record_no")
+    before = {name: F.lag(name).over(in_turn) for name in ("date", "run", "opens", *VALUES)}
+    new = records.select(*REPORT, *VALUES, F.lit(run).alias("run"), "record_no")
+    rows = stack(earlier.drop("retires"), new).withColumns(
+        {f"_last_{name}": value for name, value in before.items()} | {"_next_date": F.lead("date").over(in_turn)}
+    )
+    is_record, follows = F.col("run") == run, F.col("_last_date").eqNullSafe(F.col("date"))
+    is_repeat, was_open = follows & (F.col("_last_run") == run), follows & F.col("_last_opens").eqNullSafe(True)
+    is_same = was_open & F.expr(" AND ".join(f"{name} <=> _last_{name}" for name in VALUES))
+    is_withdrawn = F.col("opens") & ~F.col("_next_date").eqNullSafe(F.col("date"))
+    return rows.where(F.when(is_record, ~is_repeat & ~is_same).otherwise(is_withdrawn)).select(
+        *REPORT,
+        *(F.when(is_record, F.col(name)).alias(name) for name in VALUES),
+        F.lit(run).alias("run"),
+        is_record.alias("opens"),
+        F.when(~is_record, F.col("run")).when(was_open, F.col("_last_run")).alias("retires"),
+    )
 
 
 def _write_run(history: FeedHistory, lines: FileLines, run: int) -> str:
     records, folder = _typed_records(lines), attempt_name()
-    reports = first_per_key(records.where(F.col("outcome") == LOADED), REPORT, "record_no")
+    reports = safe_to_shuffle(records.where(F.col("outcome") == LOADED), PLACE, "record_no")
     rejects = records.where(F.col("outcome") != LOADED).withColumn("run", F.lit(run)).drop(*REPORT, *VALUES)
     counts = dict(n_opened=F.count_if("opens"), n_retired=F.count("retires"))
     found, _ = run_together(
         history.spark,
         lambda: write_observed(
-            _changes(history.as_of(run - 1), reports, run),
-            lambda changes: changes.write.parquet(f"{history.folder}/changes/{folder}"),
+            _changes(history.changes(), reports, run),
+            lambda changes: changes.write.options(**COMPACT_PARQUET).parquet(f"{history.folder}/changes/{folder}"),
             **counts,
         ),
         lambda: rejects.write.parquet(f"{history.folder}/rejects/{folder}"),
@@ -111,8 +149,11 @@ def reload_county_download(
     that is unchanged or empty changes nothing, and ``list_deliveries`` tells which it was. A download that lacks a
     column or visibly ends inside a record is refused. A run that stops has no effect, and the next takes its number.
     """
-    history = FeedHistory(spark, store_dir or new_folder(spark, "county_feed_history"))
-    deliveries, lines = read_if_changed(spark, history.manifest, f"{landing_dir}/{file_name}")
-    folder = None if lines is None else _write_run(history, lines, len(history.manifest.loads) + 1)
+    path, store_dir = f"{landing_dir}/{file_name}", store_dir or new_folder(spark, "county_feed_history")
+    downloads = [filesystem.describe_file(spark, path), *Manifest(spark, store_dir).deliveries]
+    history = FeedHistory(sized_session(spark, max(one.n_bytes for one in downloads) // _TEXT_RATIO), store_dir)
+    with temporary_stages():
+        deliveries, lines = read_if_changed(history.spark, history.manifest, path)
+        folder = None if lines is None else _write_run(history, lines, len(history.manifest.loads) + 1)
     history.manifest.commit(deliveries, folder=folder)
-    return history.versions()
+    return reusable(history.versions())

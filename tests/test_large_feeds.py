@@ -8,11 +8,12 @@ import pytest
 
 from panelspark import workspace
 from panelspark.jobs import JOBS
+from panelspark.plans.county.reload import reload_county_download
 from panelspark.plans.dashboard.refresh import release_downloads
 from panelspark.sources import sinks
 from panelspark.sources.releases import open_release
 from tests.support.downloads import write_downloads
-from tests.support.tables import assert_same_rows, released_folder, run_sql
+from tests.support.tables import assert_same_rows, day, plan_of, released_folder, run_sql
 
 
 @pytest.fixture
@@ -64,3 +65,22 @@ def test_a_stopped_release_of_gzipped_downloads_leaves_no_stages(session, tmp_pa
         release_downloads(session, str(landing), str(tmp_path / "out"), on_written=stop)
     assert not staged_tables(tmp_path)
     assert open_release(session, str(tmp_path / "out")).number == 0
+
+
+def test_a_reload_leaves_no_stages_and_its_history_takes_one_shuffle(session, tmp_path):
+    # Days and their cases. Day 1 is repeated and revised; day 2 is withdrawn, stays away and comes back as it was.
+    downloads = [[(0, 5), (1, 6), (1, 7), (2, 8)], [(0, 5), (1, 7), (1, 6)], [(1, 7), (0, "")], [(2, 8), (0, "")] * 2]
+    for download in downloads:
+        records = "".join(f"{day(number)},Ash,Maine,,{cases},\n" for number, cases in download)
+        (tmp_path / "county_cases.csv").write_text(f"date,county,state,fips,cases,deaths\n{records}")
+        versions = reload_county_download(session, str(tmp_path), str(tmp_path / "store"))
+    assert not staged_tables(tmp_path)
+    assert plan_of(versions).count("Exchange") == 1 and "Join" not in plan_of(versions)
+    assert sorted(versions.select("date", "loaded_run", "retired_run", "cases").collect()) == [
+        (day(0), 1, 3, 5),
+        (day(0), 3, None, None),
+        (day(1), 1, 2, 6),
+        (day(1), 2, 4, 7),
+        (day(2), 1, 2, 8),
+        (day(2), 4, None, 8),
+    ]
