@@ -5,15 +5,19 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark import workspace
 from panelspark.jobs import JOBS
+from panelspark.plans.county import enrich
 from panelspark.plans.county.reload import reload_county_download
+from panelspark.plans.county.table import COUNTY, county_series
 from panelspark.plans.dashboard.refresh import release_downloads
 from panelspark.sources import sinks
 from panelspark.sources.releases import open_release
+from panelspark.sources.tables import read_table
 from tests.support.downloads import write_downloads
-from tests.support.tables import assert_same_rows, day, plan_of, released_folder, run_sql
+from tests.support.tables import assert_same_rows, day, plan_of, released_folder, run_sql, write_tables
 
 
 @pytest.fixture
@@ -84,3 +88,19 @@ def test_a_reload_leaves_no_stages_and_its_history_takes_one_shuffle(session, tm
         (day(2), 1, 2, 8),
         (day(2), 4, None, 8),
     ]
+
+
+@pytest.mark.parametrize("hashes_clash", [False, True])
+def test_county_reports_are_shuffled_without_their_names_unless_hashes_clash(
+    session, tmp_path, monkeypatch, hashes_clash
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if hashes_clash:
+        monkeypatch.setattr(enrich, "fingerprint", lambda _: F.length("county"))
+    spellings = [("Ash", "1"), ("Ash", None), ("Elm", None)]
+    reports = [{"state": "S", "county": name, "fips": code, "date": day(n)} for n, (name, code) in enumerate(spellings)]
+    feed = read_table(session, write_tables(tmp_path / "in", county_cases=reports), "county_cases")
+    places = feed.selectExpr("state", "county", "fips", "state stname", "county ctyname", "fips code", "1 n_rows")
+    series = county_series(feed, workspace.stage(places, "places"), COUNTY)
+    assert ("hashpartitioning(coalesce(state" in plan_of(series)) == hashes_clash
+    assert [(row.ctyname, row.code) for row in series.orderBy("date").collect()] == spellings
