@@ -1,8 +1,11 @@
 """A file stream over a landing folder whose files get overwritten.
 
 Spark's file source knows a file by its path, so it would never see new bytes under an old name, nor any empty file. An
-inbox gives every delivery a path of its own, and lists it under the name that it came with. The copies are committed by
+inbox copies every delivery byte for byte, and lists it under the name that it came with. The copies are committed by
 the manifest. Those of a stopped intake are in no list, and are passed over.
+
+A file stream brings every path that it has ever had to the driver, several times a run. So the copies are kept in
+bundles: Parquet files that hold many deliveries, each whole and undecoded in a row of its own.
 """
 
 from __future__ import annotations
@@ -19,18 +22,28 @@ from panelspark.sources.commits import attempt_name
 from panelspark.sources.landed import landed_deliveries
 from panelspark.sources.manifest import Delivery, Manifest
 from panelspark.sources.tables import literal_table
-from panelspark.workspace import stage_observed
+from panelspark.workspace import stage_observed, write_observed
 
 _LIST_SCHEMA = "intake string, file_id bigint, file_name string, digest string"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_COPY_PATH = r"/([^/]+)/file_id=(-?[0-9]+)/[^/]+\z"
+_COPY_SCHEMA = "intake string, file_id bigint, content binary"
+
+# A row may be a large file, so Parquet must weigh what it has buffered after every one.
+_BUNDLE_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 class Inbox:
-    """The deliveries of one feed. One that has the same bytes as the previous one of its name is ignored."""
+    """The deliveries of one feed. One that has the same bytes as the previous one of its name is ignored.
+
+    ``files_per_batch`` bounds the bundles that are written from now on, and has the stream take one at a time.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
         self.spark, self.folder, self.manifest = spark, folder, Manifest(spark, folder)
+        self.files_per_batch = files_per_batch
 
     def deliveries(self) -> DataFrame:
         """The ``file_id``, ``file_name`` and ``digest`` of every delivery, and the ``intake`` that copied it."""
@@ -47,17 +60,12 @@ class Inbox:
         numbers = {file: delivery.number for file, delivery in received.items()}
         self._take(landed_deliveries(self.spark, numbers), list(received.values()))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The copies as a stream of ``intake, file_id, content``. Join each batch to the ``deliveries``."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(f"{self.folder}/copies").select(
-            F.regexp_extract("path", _COPY_PATH, 1).alias("intake"),
-            F.regexp_extract("path", _COPY_PATH, 2).try_cast("long").alias("file_id"),
-            # Each copy ends in a line feed of its own, so that an empty delivery makes a file that Spark reads.
-            F.substring("content", 1, F.length("content") - 1).alias("content"),
-        )
+        reader = self.spark.readStream.schema(_COPY_SCHEMA)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", 1)
+        return reader.parquet(f"{self.folder}/copies", recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
     def _listed(self, intakes: Sequence[str]) -> DataFrame:
         if not intakes:
@@ -66,6 +74,7 @@ class Inbox:
 
     def _take(self, files: DataFrame, received: Sequence[Delivery] = ()) -> None:
         intake = attempt_name()
+        list_folder = f"{self.folder}/lists/{intake}"
         hashed = files.select(F.lit(intake).alias("intake"), "file_id", "file_name", F.sha2("content", 256))
         offered, found = stage_observed(hashed.toDF(*self._listed([]).columns), "offered", last=F.max("file_id"))
         if self.manifest.loads and not found.n_rows:
@@ -73,9 +82,11 @@ class Inbox:
         history = stack(self.deliveries().join(offered, "file_name", "left_semi"), offered)
         compared = with_previous(history, ["file_name"], "file_id", "digest", "previous")
         changed = compared.where((F.col("intake") == intake) & ~F.col("digest").eqNullSafe(F.col("previous")))
-        changed.select(*offered.columns).write.parquet(f"{self.folder}/lists/{intake}")
+        listed = write_observed(changed.select(*offered.columns), lambda rows: rows.write.parquet(list_folder))
 
-        copies = files.join(self._listed([intake]), "file_id", "left_semi")
-        texts = copies.select("file_id", F.col("content").cast("string"))
-        texts.write.partitionBy("file_id").text(f"{self.folder}/copies/{intake}", compression="none", lineSep="\n")
+        # The first intake makes the folder that the stream reads, even if it has nothing to put there.
+        if listed.n_rows or not self.manifest.loads:
+            copies = files.join(self._listed([intake]), "file_id", "left_semi")
+            writer = copies.select(F.lit(intake).alias("intake"), "file_id", "content").write.options(**_BUNDLE_OPTIONS)
+            writer.option("maxRecordsPerFile", self.files_per_batch or 0).parquet(f"{self.folder}/copies/{intake}")
         self.manifest.commit(received, folder=intake, last_file_id=found.last)

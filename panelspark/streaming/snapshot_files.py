@@ -33,14 +33,14 @@ _REJECT_SCHEMA = f"{_ORIGIN_SCHEMA}, reason string, record string"
 class SnapshotStore:
     """The deliveries so far, their accepted ``records`` with how each stands, and their ``rejects``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.inbox = spark, folder, Inbox(spark, f"{folder}/inbox")
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+        self.spark, self.folder, self.inbox = spark, folder, Inbox(spark, f"{folder}/inbox", files_per_batch)
         self.records = KeyedTable(spark, f"{folder}/records", _RECORD_SCHEMA, _RECORD)
         self.rejects = KeyedTable(spark, f"{folder}/rejects", _REJECT_SCHEMA, _RECORD)
 
-    def catch_up(self, files_per_batch: int | None) -> None:
+    def catch_up(self) -> None:
         """Stream all that the inbox has taken in since the last run."""
-        for_each_batch(self.inbox.stream(files_per_batch), self._apply, self.folder)
+        for_each_batch(self.inbox.stream(), self._apply, self.folder)
 
     def _apply(self, copies: DataFrame, batch: int) -> None:
         deliveries = self.inbox.deliveries()
@@ -96,14 +96,14 @@ def stream_snapshot_files(
     The files are those in ``<landing_dir>/snapshot``, where they may be overwritten between runs. Without a landing
     folder, those of the archive table are taken in ``n_runs`` runs. Neither such cuts nor a stop change the result.
     """
-    store = SnapshotStore(spark, store_dir or new_folder(spark, "stream_snapshot_files"))
+    store = SnapshotStore(spark, store_dir or new_folder(spark, "stream_snapshot_files"), files_per_batch)
     if landing_dir:
         store.inbox.take_folder(f"{landing_dir}/{FEED}")
-        store.catch_up(files_per_batch)
+        store.catch_up()
     else:
         for files in split_into_loads(read_landed(spark, data_dir, None, FEED), "file_id", n_runs):
             store.inbox.take_archived(files)
-            store.catch_up(files_per_batch)
+            store.catch_up()
 
     settled_through = latest_date(read_table(spark, data_dir, "hospital_history"), "hospital_history")
     standing = F.when(F.col("date") <= settled_through, "settled").otherwise("provisional")

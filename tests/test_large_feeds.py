@@ -104,3 +104,16 @@ def test_county_reports_are_shuffled_without_their_names_unless_hashes_clash(
     series = county_series(feed, workspace.stage(places, "places"), COUNTY)
     assert ("hashpartitioning(coalesce(state" in plan_of(series)) == hashes_clash
     assert [(row.ctyname, row.code) for row in series.orderBy("date").collect()] == spellings
+
+
+@pytest.mark.parametrize(("files_per_batch", "n_bundles"), [(None, 1), (25, 2)])
+def test_a_snapshot_stream_lists_bundles_and_not_every_delivery(spark, tmp_path, files_per_batch, n_bundles):
+    files = [
+        {"feed": "snapshot", "file_name": f"{n}.csv", "content": f"state,date\nS{n},2021-01-01".encode()}
+        for n in range(1, 41)
+    ]
+    data, store = write_tables(tmp_path / "in", landed_files=files), tmp_path / "store"
+    records = JOBS["stream_snapshot_files"](spark, data, str(store), files_per_batch, n_runs=1)
+    assert sorted(records.select("file_id", "state").collect()) == [(n, f"S{n}") for n in range(1, 41)]
+    assert len(list(store.glob("inbox/copies/**/part-*"))) == n_bundles
+    assert len(list(store.glob("checkpoint/commits/[0-9]*"))) == n_bundles
