@@ -11,7 +11,8 @@ from panelspark.functions.codes import zero_pad
 from panelspark.operators.joins import stack
 from panelspark.operators.quality import approx_key_profile, distinct_share, key_profile
 from panelspark.plans.county.lookups import DESCRIPTIONS, SOURCES, coded_rows
-from panelspark.sources.tables import LINE_NO, read_table
+from panelspark.sources.tables import LINE_NO, read_table, session_for
+from panelspark.workspace import reusable
 
 # The columns by which each feed should have one row.
 FEED_KEYS = {
@@ -37,12 +38,15 @@ def _measure_each(
 
 def row_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows of every feed and lookup, which shows deliveries that came twice."""
-    return _measure_each(spark, data_dir, [*FEED_KEYS, *LOOKUPS], lambda table, _: distinct_share(table))
+    spark = session_for(spark, data_dir, *FEED_KEYS, *LOOKUPS)
+    return reusable(_measure_each(spark, data_dir, [*FEED_KEYS, *LOOKUPS], lambda table, _: distinct_share(table)))
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed has one row per place and day, telling harmless repeats from conflicting ones."""
-    return _measure_each(spark, data_dir, FEED_KEYS, lambda feed, name: key_profile(feed, FEED_KEYS[name]))
+    # Nearly every row has a key of its own, so a task's hash table is as large as its share of the feed.
+    spark = session_for(spark, data_dir, *FEED_KEYS)
+    return reusable(_measure_each(spark, data_dir, FEED_KEYS, lambda feed, name: key_profile(feed, FEED_KEYS[name])))
 
 
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

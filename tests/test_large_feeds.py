@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pytest
@@ -117,3 +118,18 @@ def test_a_snapshot_stream_lists_bundles_and_not_every_delivery(spark, tmp_path,
     assert sorted(records.select("file_id", "state").collect()) == [(n, f"S{n}") for n in range(1, 41)]
     assert len(list(store.glob("inbox/copies/**/part-*"))) == n_bundles
     assert len(list(store.glob("checkpoint/commits/[0-9]*"))) == n_bundles
+
+
+@pytest.mark.parametrize("name", ["key_uniqueness", "row_uniqueness"])
+def test_a_larger_feed_has_its_keys_counted_by_more_tasks(session, tmp_path, name):
+    def n_tasks(n_rows: int) -> int:
+        reports = [{"state": "S", "county": f"C{n // 2}", "date": day(0), "cases": n // 3} for n in range(n_rows)]
+        data = write_tables(tmp_path / str(n_rows), county_cases=reports)
+        counts = JOBS[name](session, data)
+        widest = max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(counts))))
+        assert int(counts.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")) <= 8 << 20
+        assert_same_rows(counts, run_sql(data, name))
+        return widest
+
+    assert n_tasks(4000) >= 3 * n_tasks(1000)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
