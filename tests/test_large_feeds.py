@@ -133,3 +133,10 @@ def test_a_larger_feed_has_its_keys_counted_by_more_tasks(session, tmp_path, nam
 
     assert n_tasks(4000) >= 3 * n_tasks(1000)
     assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_the_finished_state_rows_are_not_shuffled_to_meet_their_ranks(session, data_dirs):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = JOBS["state_table"](session, data_dirs["awkward"])
+    assert "hashpartitioning" not in plan_of(table)
+    assert_same_rows(table, run_sql(data_dirs["awkward"], "state_table"))
