@@ -50,7 +50,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are in no group and stay, as do rows without an id. Of rows that share an id, one stays.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     All rows stay, repeated ones too. Null and empty texts are unchanged, and a null ``n_chars`` stays null. A table
     without that column doesn't get one.
     """
+    docs = in_small_batches(docs)
     if "n_chars" not in docs.columns:
         return redact_secrets(docs)
     before = spare_name(docs, "length_before")
@@ -73,7 +74,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is packed, repeated ones and those without an id too. A null or empty text is the end token alone, and a
     text that is longer than a sequence is cut into pieces. Pieces of equal length are placed by a hash of their ids.
     """
-    pieces = cut_pieces(docs, SEQUENCE_TOKENS, PACKING_TOKENIZER)
+    pieces = cut_pieces(in_small_batches(docs), SEQUENCE_TOKENS, PACKING_TOKENIZER)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 

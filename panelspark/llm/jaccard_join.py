@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import bounded_slices, from_lists, offsets_of, owners_of, ranges, release_memory
+from panelspark.llm.arrays import bounded_slices, from_lists, lean_result, lean_task, offsets_of, owners_of, ranges
 from panelspark.llm.frames import bucket_of, column_of, ids_and_texts, spare_name, stage_and_release
 from panelspark.llm.links import TALLY_SCHEMA, LinkTally
 from panelspark.llm.shingles import frequency_of, ordered_sets, token_frequency
@@ -96,7 +96,7 @@ def _with_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
             yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *names])
 
     names = ["n_matches", "as_larger", "as_smaller", "home", "prefix_hash"]
-    return sets.mapInArrow(choose, f"{sets.schema.toDDL()}, {counts_schema(*names)}")
+    return sets.mapInArrow(lean_task(choose), f"{sets.schema.toDDL()}, {counts_schema(*names)}")
 
 
 def _in_tight_homes(sets: DataFrame) -> DataFrame:
@@ -275,10 +275,7 @@ def jaccard_join(
     classes, sets = ordered_sets(ids_and_texts(docs, id_column, text_column), n_words, share, hot_from)
 
     def link(meeting: pa.Table) -> pa.Table:
-        links = _link_meeting(meeting, share)
-        if meeting.nbytes > _STEP:
-            release_memory()
-        return links
+        return lean_result(_link_meeting(meeting, share), meeting)
 
     tallies = sets_to_compare(sets, share, block_tokens).groupBy("host", "party").applyInArrow(link, TALLY_SCHEMA)
     linked = classes.resolve(stage_and_release(tallies, "link-tallies"))

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, text_chunks, to_binaries, to_lists
+from panelspark.llm.arrays import (
+    bounded_slices,
+    lean_task,
+    offsets_of,
+    owners_of,
+    ranges,
+    text_chunks,
+    to_binaries,
+    to_lists,
+)
 from panelspark.llm.bpe import BpeCodec, is_plain_bpe
 from panelspark.llm.frames import column_of, ids_and_texts, number_shuffled, stage_and_release
 from panelspark.llm.token_spans import SpanEncoder, read_tokenizer
@@ -93,7 +102,8 @@ def cut_pieces(
                 )
 
     schema = "id long, piece int, start long, length long, ids binary"
-    return ids_and_texts(docs, id_column, text_column).mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    pieces = ids_and_texts(docs, id_column, text_column).mapInArrow(lean_task(cut), schema)
+    return pieces.withColumnRenamed("id", id_column)
 
 
 def _best_two(unpacked: np.ndarray, gap: int) -> list[int]:

@@ -27,6 +27,8 @@ from panelspark.llm.arrays import (
     from_lists,
     hash_texts,
     hash_windows,
+    lean_result,
+    lean_task,
     offsets_of,
     ranges,
     run_offsets,
@@ -114,7 +116,7 @@ def _profiles(texts: DataFrame, n_words: int) -> DataFrame:
                 )
 
     schema = "id long, size long, fingerprint binary, common array<struct<shingle:long,n:long>>"
-    return texts.mapInArrow(profile, schema)
+    return texts.mapInArrow(lean_task(profile, 2 * CHUNK_BYTES), schema)
 
 
 def _hot_tokens(profiles: DataFrame, least: int) -> pd.Series:
@@ -164,8 +166,9 @@ def _shared_postings(texts: DataFrame, n_words: int, hot: pd.Series, n_buckets:
 
     # Buckets go to the tasks in turn. Hashing so few keys would leave some tasks idle and give others several.
     n_tasks = min(n_buckets, 2 * shuffle_partitions(texts))
-    postings = texts.mapInArrow(by_shingle, _POSTINGS_SCHEMA).repartitionById(n_tasks, "bucket")
-    return postings.groupBy("bucket").applyInArrow(count, _POSTINGS_SCHEMA)
+    postings = texts.mapInArrow(lean_task(by_shingle, 2 * CHUNK_BYTES), _POSTINGS_SCHEMA)
+    buckets = postings.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(lambda bucket: lean_result(count(bucket), bucket), _POSTINGS_SCHEMA)
 
 
 def _gather_sets(postings: DataFrame, representatives: DataFrame, n_buckets: int, min_shared: Fraction) -> DataFrame:
@@ -186,7 +189,8 @@ def _gather_sets(postings: DataFrame, representatives: DataFrame, n_buckets: int
 
     sets = representatives.select("id", "size", "n_copies", bucket_of_id("id").alias("bucket")).groupBy("bucket")
     schema = "id long, size long, n_copies long, tokens array<long>"
-    return sets.cogroup(postings.groupBy("bucket")).applyInArrow(gather, schema)
+    buckets = sets.cogroup(postings.groupBy("bucket"))
+    return buckets.applyInArrow(lambda sets, own: lean_result(gather(sets, own), own), schema)
 
 
 def ordered_sets(texts: DataFrame, n_words: int, min_shared: Fraction, hot_from: int) -> tuple[CopyClasses, DataFrame]:
